@@ -36,3 +36,22 @@ class TraceTables:
         if name in TABLES:
             return read_table(self.spark, self.base, name)
         raise AttributeError(name)
+
+
+def stream_table(spark: SparkSession, path: str, name: str | None = None, max_files_per_trigger: int | None = None):
+    """A streaming read of a Parquet table with its declared schema.
+
+    ``path`` is a folder that new files arrive in, or a single Parquet file; files
+    are taken in the order they appear, ``max_files_per_trigger`` at a time.
+    """
+    schema = TABLES[name] if name else None
+    reader = spark.readStream
+    if schema is not None:
+        reader = reader.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if os.path.isfile(path):
+        # A file stream source watches a folder or a glob; a one-character class
+        # turns a single file's path into a glob that matches just that file.
+        path = path[:-1] + "[" + path[-1] + "]"
+    return reader.parquet(path)
