@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 
@@ -14,16 +16,20 @@ def use_utc(spark: SparkSession) -> None:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    Jobs that cut lineage or keep streaming state need it; a session that names no
-    such folder is a configuration error, reported here rather than worked around
-    with a machine-local folder.
+    Jobs that cut lineage or keep streaming state need it.  On a cluster a session
+    that names no such folder is a configuration error; a local session (one
+    machine) gets a temporary folder of its own.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        master = spark.sparkContext.master or ""
+        if not master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        # A single-machine session: its own temporary folder is shared by all tasks.
+        configured = tempfile.mkdtemp(prefix="spantide-checkpoints-")
     spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir() or configured
 
