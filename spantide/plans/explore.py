@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spantide.operators import explore, search
+from spantide.operators.skew import numbered
 from spantide.operators.versions import latest_by_trace_id, latest_spans as resolve_spans, with_start_ms
 from spantide.plans.common import CURRENT_SPANS_SQL, CURRENT_TRACES_SQL, current_spans, current_traces, table
 from spantide.plans.dashboard import DEFAULT_AS_OF
@@ -93,6 +94,38 @@ def lookup_trace(spark: SparkSession, base: str, trace_id: str | None = None) ->
     )
 
 
+def trace_detail(spark: SparkSession, base: str, trace_id: str | None = None) -> DataFrame:
+    """One trace's header (with tags) beside each of its span summaries, in start
+    order; no rows if the trace has no summary.  Without ``trace_id`` the most
+    recently received trace is shown.
+
+    Rows stay flat (one per span) rather than nesting the spans in one value, so
+    a very large trace is not gathered into a single row.
+    """
+    versions = table(spark, base, "trace_versions")
+    if trace_id is None:
+        ids = _newest_trace_id(versions)
+    else:
+        ids = spark.range(1).select(F.lit(trace_id).alias("trace_id"))
+    header = latest_by_trace_id(versions.join(F.broadcast(ids), "trace_id", "left_semi")).select(
+        "trace_id",
+        F.col("service_name").alias("trace_service_name"),
+        epoch_to_ms_timestamp("start_time").alias("trace_start"),
+        epoch_to_ms_timestamp("end_time").alias("trace_end"),
+        F.col("total_duration_ms").alias("trace_duration_ms"),
+        F.col("status").alias("trace_status"),
+        "error_count",
+        F.col("total_tokens").alias("trace_tokens"),
+        F.col("total_cost").alias("trace_cost"),
+        "tags",
+    )
+    spans = explore.span_summaries(_spans_for(spark, base)(ids, 1)).withColumn("_start_us", F.unix_micros("start_time"))
+    ordered = numbered(spans, ["trace_id"], ["_start_us", "span_id", "service_name"], "position").drop(
+        "_start_us", "_group_min"
+    )
+    return header.join(ordered, "trace_id", "left")
+
+
 def span_summaries(spark: SparkSession, base: str) -> DataFrame:
     """Every current span as its 17 summary fields."""
     return explore.span_summaries(current_spans(spark, base))
