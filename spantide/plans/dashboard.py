@@ -90,3 +90,54 @@ SELECT t.service_name, total_traces, CAST(coalesce(s.n, 0) AS BIGINT) AS total_s
 FROM t LEFT JOIN s USING (service_name)
 """
 )
+
+SERVICE_STATS_WINDOW_SQL = (
+    "WITH"
+    + CURRENT_TRACES_SQL
+    + """,
+kept AS (
+  SELECT * FROM current_traces
+  WHERE start_ms BETWEEN TIMESTAMP '2026-05-01 00:00:00' - INTERVAL 24 HOUR AND TIMESTAMP '2026-05-01 00:00:00'
+)
+SELECT service_name, count(*) AS trace_count, count(*) FILTER (WHERE status = 'error') AS error_count,
+  count(*) FILTER (WHERE status = 'error') / count(*) AS error_rate, avg(total_duration_ms) AS avg_duration_ms,
+  quantile_cont(total_duration_ms, 0.5) AS p50_duration_ms, quantile_cont(total_duration_ms, 0.95) AS p95_duration_ms,
+  quantile_cont(total_duration_ms, 0.99) AS p99_duration_ms, CAST(sum(total_tokens) AS BIGINT) AS total_tokens,
+  sum(total_cost) AS total_cost
+FROM kept GROUP BY 1"""
+)
+
+HOURLY_SERVICE_STATS_SQL = (
+    "WITH"
+    + CURRENT_TRACES_SQL
+    + """
+SELECT service_name, date_trunc('hour', start_ms) AS hour, count(*) AS trace_count,
+  count(*) FILTER (WHERE status = 'error') AS error_count, sum(total_duration_ms) AS total_duration_ms,
+  CAST(sum(total_tokens) AS BIGINT) AS total_tokens, sum(total_cost) AS total_cost
+FROM current_traces GROUP BY 1, 2"""
+)
+
+LATENCY_PROFILE_SQL = (
+    "WITH"
+    + CURRENT_TRACES_SQL
+    + """,
+q AS (
+  SELECT service_name, quantile_cont(total_duration_ms, 0.5) AS p50, quantile_cont(total_duration_ms, 0.95) AS p95,
+         quantile_cont(total_duration_ms, 0.99) AS p99
+  FROM current_traces GROUP BY 1
+)
+SELECT service_name, 'p50' AS percentile, p50 AS duration_ms FROM q
+UNION ALL SELECT service_name, 'p95', p95 FROM q
+UNION ALL SELECT service_name, 'p99', p99 FROM q"""
+)
+
+TABLE_COUNTS_SQL = (
+    "WITH"
+    + CURRENT_TRACES_SQL
+    + ","
+    + CURRENT_SPANS_SQL
+    + """
+SELECT (SELECT count(*) FROM current_traces) AS traces, (SELECT count(*) FROM current_spans) AS spans"""
+)
+
+LIST_SERVICES_SQL = "SELECT DISTINCT service_name FROM trace_versions ORDER BY service_name"

@@ -128,3 +128,43 @@ SELECT trace_id,
 FROM per_span GROUP BY trace_id
 """
 )
+
+NORMALIZE_SPANS_SQL = """
+WITH d AS (SELECT DISTINCT ON (ingest_seq) * FROM span_versions)
+SELECT ingest_seq,
+  """ + TO_MS_SQL.format(c="start_time") + """ AS start_time,
+  """ + TO_MS_SQL.format(c="end_time") + """ AS end_time,
+  coalesce((end_time - start_time) * 1000, 0) AS duration_ms,
+  CAST((SELECT coalesce(sum(coalesce(c.token_usage.total_tokens, 0)), 0) FROM unnest(llm_calls) AS t(c)) AS BIGINT)
+    AS total_tokens,
+  CAST((SELECT coalesce(sum(coalesce(c.token_usage.prompt_tokens, 0) * 0.00003
+        + coalesce(c.token_usage.completion_tokens, 0) * 0.00006), 0) FROM unnest(llm_calls) AS t(c)) AS DOUBLE)
+    AS total_cost,
+  CAST(year(""" + TO_MS_SQL.format(c="start_time") + """) * 100 + month(""" + TO_MS_SQL.format(c="start_time") + """)
+    AS INTEGER) AS month,
+  date_trunc('hour', """ + TO_MS_SQL.format(c="start_time") + """) AS hour,
+  coalesce(input, '') AS input, coalesce(output, '') AS output, coalesce(reasoning, '') AS reasoning
+FROM d"""
+
+CONTEXT_UTILIZATION_SQL = """
+SELECT DISTINCT ingest_seq,
+  CASE WHEN context_tokens_limit = 0 THEN 0.0 ELSE context_tokens_used / context_tokens_limit END
+    AS context_utilization
+FROM span_versions"""
+
+CLAMP_CONFIDENCE_SQL = """
+SELECT DISTINCT ingest_seq, CASE WHEN confidence IS NULL THEN NULL ELSE greatest(0.0, least(1.0, confidence)) END
+  AS confidence
+FROM span_versions"""
+
+RESOLVE_SPAN_STATUS_SQL = """
+WITH d AS (SELECT DISTINCT ON (ingest_seq) * FROM span_versions),
+r AS (
+  SELECT *, CASE WHEN status = 'error' OR error_type IS NOT NULL THEN 'error'
+                 WHEN status = 'unset' AND end_time IS NOT NULL THEN 'ok' ELSE status END AS resolved_status
+  FROM d
+)
+SELECT ingest_seq, status, resolved_status,
+  CASE WHEN resolved_status = 'error' THEN error_type END AS error_type,
+  CASE WHEN resolved_status = 'error' THEN error_message END AS error_message
+FROM r"""
