@@ -347,9 +347,9 @@ def function_spans(calls: DataFrame) -> DataFrame:
         .when(rt == "fn.thought", F.lit("thought"))
         .otherwise(F.lit("decision"))
     )
-    name = F.when(
-        rt == "fn.llm", F.concat(F.lit("llm_"), F.coalesce(_req("$.provider"), F.lit("")), F.lit("_"), F.coalesce(_req("$.model"), F.lit("")))
-    ).otherwise(F.col("name"))
+    provider = F.coalesce(_req("$.provider"), F.lit("unknown"))
+    model = F.coalesce(_req("$.model"), F.lit("unknown"))
+    name = F.when(rt == "fn.llm", F.concat(F.lit("llm_"), provider, F.lit("_"), model)).otherwise(F.col("name"))
     df = df.withColumn("_tool_args", F.when((rt == "fn.tool") & capture_in, bounded_arguments(_json_text("request", "$.args"))))
     tool_call = F.struct(
         F.col("name").alias("name"),
@@ -358,8 +358,7 @@ def function_spans(calls: DataFrame) -> DataFrame:
         F.col("exception.message").alias("error"),
         F.col("duration_ms").alias("duration_ms"),
     )
-    llm_call = _llm_call(F.coalesce(_req("$.model"), F.lit("unknown")), "", F.lit(0), F.lit(0), F.lit(1.0))
-    llm_call = llm_call.withField("provider", _req("$.provider"))
+    llm_call = _llm_call(model, "", F.lit(0), F.lit(0), F.lit(1.0)).withField("provider", provider)
     return _finish(
         df,
         name=name,

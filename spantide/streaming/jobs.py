@@ -326,7 +326,8 @@ def drain_traces(spark: SparkSession, control: str, name: str = "drain") -> None
 
 def emitted_traces(spark: SparkSession, out: str) -> DataFrame:
     """Trace summaries emitted so far, with times and cost in their final types."""
-    df = read_batches(spark, out, TRACE_STATE_OUTPUT.add("batch", T.IntegerType()))
+    schema = T.StructType(TRACE_STATE_OUTPUT.fields + [T.StructField("batch", T.IntegerType())])
+    df = read_batches(spark, out, schema)
     return df.select(
         "trace_id",
         "service_name",
