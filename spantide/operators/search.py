@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spantide.functions import duration_ms, empty_if_null, search_snippet
+from spantide.operators.skew import with_scalars
 
 SEARCH_FIELDS = ["name", "input", "output", "reasoning", "error_message"]
 DEFAULT_LIMIT = 20
@@ -131,7 +132,7 @@ def search_spans_filtered(
     hits = df.where(cond)
     total = hits.agg(F.count(F.lit(1)).alias("total"))
     top = hits.orderBy(*newest_first()).limit(limit)
-    return top.crossJoin(total).select(
+    return with_scalars(top, total).select(
         "trace_id",
         "span_id",
         "name",

@@ -101,3 +101,12 @@ def salted(df: DataFrame, group: Sequence[str], target_rows: int, seed_cols: Seq
     h = F.xxhash64(*[F.col(c) if isinstance(c, str) else c for c in seed_cols])
     salt = F.when(F.col("_shards").isNull(), F.lit(0).cast("long")).otherwise(F.pmod(h, F.col("_shards")))
     return joined.withColumn("_salt", salt).drop("_shards")
+
+
+def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Attach the columns of a one-row aggregate (a global count, a total) to every
+    row of ``df``.  The aggregate has exactly one row by construction, so it is
+    broadcast and joined on a constant key: no row of ``df`` is repeated."""
+    key = "_scalar_key"
+    right = F.broadcast(one_row.withColumn(key, F.lit(1)))
+    return df.withColumn(key, F.lit(1)).join(right, key, "left").drop(key)

@@ -106,9 +106,10 @@ def latency_profile(current_traces: DataFrame) -> DataFrame:
 
 def table_counts(current_traces: DataFrame, current_spans: DataFrame) -> DataFrame:
     """One row: the number of current traces and of current spans."""
-    t = current_traces.agg(F.count(F.lit(1)).alias("traces"))
-    s = current_spans.agg(F.count(F.lit(1)).alias("spans"))
-    return t.crossJoin(s)
+    tagged = current_traces.select(F.lit(True).alias("_trace")).unionByName(
+        current_spans.select(F.lit(False).alias("_trace"))
+    )
+    return tagged.agg(F.count_if("_trace").alias("traces"), F.count_if(~F.col("_trace")).alias("spans"))
 
 
 def list_services(trace_versions: DataFrame) -> DataFrame:

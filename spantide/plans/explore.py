@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spantide.operators import explore, search
-from spantide.operators.skew import numbered
+from spantide.operators.skew import numbered, with_scalars
 from spantide.operators.versions import latest_by_trace_id, latest_spans as resolve_spans, with_start_ms
 from spantide.plans.common import CURRENT_SPANS_SQL, CURRENT_TRACES_SQL, current_spans, current_traces, table
 from spantide.plans.dashboard import DEFAULT_AS_OF
@@ -50,7 +50,7 @@ def page_traces(
     offset = (page - 1) * page_size
     rows = explore.trace_page(filtered, _spans_for(spark, base), offset, page_size)
     total = filtered.agg(F.count(F.lit(1)).alias("total"))
-    return rows.crossJoin(total).withColumn("has_more", F.lit(offset + page_size) < F.col("total"))
+    return with_scalars(rows, total).withColumn("has_more", F.lit(offset + page_size) < F.col("total"))
 
 
 def list_traces(
