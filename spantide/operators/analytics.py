@@ -21,7 +21,7 @@ from spantide.functions import (
     span_tokens,
 )
 from spantide.functions.columns import COST_TYPE
-from spantide.operators.quantiles import percentile_agg, unpack
+from spantide.operators.quantiles import with_percentiles
 from spantide.operators.rollup import rollup_traces
 from spantide.operators.stats import hourly_service_stats
 from spantide.operators.versions import SPAN_IDENTITY, latest_by_trace_id, with_start_ms
@@ -62,19 +62,20 @@ def tool_latency_stats(current_spans: DataFrame) -> DataFrame:
         F.col("c.error").isNotNull().alias("_failed"),
         F.col("c.duration_ms").alias("_ms"),
     )
-    out = calls.groupBy("tool_name").agg(
+    totals = calls.groupBy("tool_name").agg(
         F.count(F.lit(1)).alias("calls"),
         F.count_if("_failed").alias("failed"),
         F.avg("_ms").alias("avg_ms"),
-        percentile_agg("_ms", {"p50": 0.5, "p95": 0.95}),
     )
+    out = with_percentiles(totals, calls, ["tool_name"], "_ms", {"p50_ms": 0.5, "p95_ms": 0.95})
     return out.select(
         "tool_name",
         "calls",
         "failed",
         (F.col("failed") / F.col("calls")).alias("failure_rate"),
         "avg_ms",
-        *unpack({"p50_ms": "p50", "p95_ms": "p95"}),
+        "p50_ms",
+        "p95_ms",
     )
 
 
@@ -99,20 +100,20 @@ def version_comparison(current_spans: DataFrame) -> DataFrame:
         span_tokens("llm_calls").alias("_tokens"),
         span_cost_decimal("llm_calls").alias("_cost"),
     )
-    out = df.groupBy("service_name", "service_version").agg(
+    totals = df.groupBy("service_name", "service_version").agg(
         F.count(F.lit(1)).alias("spans"),
         F.count_if(F.col("status") == "error").alias("error_spans"),
-        percentile_agg("_ms", {"p95": 0.95}),
         F.sum("_tokens").alias("total_tokens"),
         _decimal_sum_as_double("_cost").alias("total_cost"),
     )
+    out = with_percentiles(totals, df, ["service_name", "service_version"], "_ms", {"p95_duration_ms": 0.95})
     return out.select(
         "service_name",
         "service_version",
         "spans",
         "error_spans",
         (F.col("error_spans") / F.col("spans")).alias("error_rate"),
-        F.col("_pct")[0].alias("p95_duration_ms"),
+        "p95_duration_ms",
         "total_tokens",
         "total_cost",
     )
@@ -123,21 +124,23 @@ def experiment_comparison(current_traces: DataFrame) -> DataFrame:
     tagged = current_traces.where(F.map_contains_key("tags", F.lit("experiment"))).withColumn(
         "experiment", F.col("tags")["experiment"]
     )
-    out = tagged.groupBy("service_name", "experiment").agg(
+    totals = tagged.groupBy("service_name", "experiment").agg(
         F.count(F.lit(1)).alias("traces"),
         F.avg(F.when(F.col("status") == "error", 1.0).otherwise(0.0)).alias("error_rate"),
         F.avg("total_duration_ms").alias("avg_duration_ms"),
-        percentile_agg("total_duration_ms", {"p95": 0.95}),
         F.avg("total_tokens").alias("avg_tokens"),
         F.avg("total_cost").alias("avg_cost"),
     )
+    out = with_percentiles(
+        totals, tagged, ["service_name", "experiment"], "total_duration_ms", {"p95_duration_ms": 0.95}
+    )
     return out.select(
         "service_name",
         "experiment",
         "traces",
         "error_rate",
         "avg_duration_ms",
-        F.col("_pct")[0].alias("p95_duration_ms"),
+        "p95_duration_ms",
         "avg_tokens",
         "avg_cost",
     )
@@ -223,20 +226,13 @@ def model_comparison(current_spans: DataFrame) -> DataFrame:
     per_span = calls.groupBy(*SPAN_IDENTITY, "status", "_ms", "provider", "model").agg(
         F.count(F.lit(1)).alias("_calls"), F.sum("_tokens").alias("_tokens")
     )
-    out = per_span.groupBy("provider", "model").agg(
+    totals = per_span.groupBy("provider", "model").agg(
         F.count(F.lit(1)).alias("spans"),
         F.avg(F.when(F.col("status") == "error", 1.0).otherwise(0.0)).alias("error_rate"),
-        percentile_agg("_ms", {"p50": 0.5, "p95": 0.95}),
         (F.sum("_tokens") / F.sum("_calls")).alias("tokens_per_call"),
     )
-    return out.select(
-        "provider",
-        "model",
-        "spans",
-        "error_rate",
-        *unpack({"p50_ms": "p50", "p95_ms": "p95"}),
-        "tokens_per_call",
-    )
+    out = with_percentiles(totals, per_span, ["provider", "model"], "_ms", {"p50_ms": 0.5, "p95_ms": 0.95})
+    return out.select("provider", "model", "spans", "error_rate", "p50_ms", "p95_ms", "tokens_per_call")
 
 
 def step_profile(current_spans: DataFrame) -> DataFrame:
@@ -244,32 +240,31 @@ def step_profile(current_spans: DataFrame) -> DataFrame:
     df = current_spans.select(
         "service_name", "kind", "name", "status", "end_time", closed_duration_ms("start_time", "end_time").alias("_ms")
     )
-    out = df.groupBy("service_name", "kind", "name").agg(
+    totals = df.groupBy("service_name", "kind", "name").agg(
         F.count(F.lit(1)).alias("spans"),
         F.count_if(F.col("status") == "error").alias("errors"),
         F.count_if(F.col("end_time").isNull()).alias("open"),
         F.coalesce(F.sum("_ms"), F.lit(0.0)).alias("total_ms"),
-        percentile_agg("_ms", {"p95": 0.95}),
-    )
-    return out.select(
-        "service_name", "kind", "name", "spans", "errors", "open", "total_ms", F.col("_pct")[0].alias("p95_ms")
     )
+    out = with_percentiles(totals, df, ["service_name", "kind", "name"], "_ms", {"p95_ms": 0.95})
+    return out.select("service_name", "kind", "name", "spans", "errors", "open", "total_ms", "p95_ms")
 
 
 def ingest_lag(span_rows: DataFrame, late_after_s: float = 3600.0) -> DataFrame:
     """Receipt delay per service and UTC day of receipt, over distinct receipts."""
     lag = F.unix_micros("created_at") / F.lit(1_000_000.0) - F.coalesce(F.col("end_time"), F.col("start_time"))
     df = span_rows.select("service_name", F.to_date("created_at").alias("day"), lag.alias("_lag"))
-    out = df.groupBy("service_name", "day").agg(
+    totals = df.groupBy("service_name", "day").agg(
         F.count(F.lit(1)).alias("rows"),
-        percentile_agg("_lag", {"p50": 0.5, "p95": 0.95}),
         F.count_if(F.col("_lag") > F.lit(late_after_s)).alias("late_rows"),
     )
+    out = with_percentiles(totals, df, ["service_name", "day"], "_lag", {"p50_lag_s": 0.5, "p95_lag_s": 0.95})
     return out.select(
         "service_name",
         "day",
         "rows",
-        *unpack({"p50_lag_s": "p50", "p95_lag_s": "p95"}),
+        "p50_lag_s",
+        "p95_lag_s",
         "late_rows",
         (F.col("late_rows") / F.col("rows")).alias("late_share"),
     )

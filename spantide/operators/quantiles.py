@@ -3,8 +3,9 @@
 Exact percentiles interpolate linearly at the 0-based position ``p * (n - 1)`` of
 the ascending values, as Spark's ``percentile`` does.  That aggregate merges
 partial results across tasks, but its buffer holds every distinct value of a
-group, so for very large groups use :func:`approx_percentile_agg`, whose buffer is
-a bounded-size sketch with a known rank error.
+group; :func:`percentiles_by_group` therefore uses it only for groups of bounded
+size and ranks the values of larger groups in bounded windows instead.
+:func:`approx_percentile_agg` is the bounded-size sketch with a known rank error.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spantide.operators.skew import DEFAULT_HOT_ROWS, hot_groups, numbered
+
 LATENCY_PERCENTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 
 
@@ -42,3 +45,78 @@ def exact_percentiles(df: DataFrame, groups: list[str], value: str, ps: Mapping[
     """Per group, the exact percentiles ``ps`` (output column name -> fraction)."""
     out = df.groupBy(*groups).agg(percentile_agg(value, ps))
     return out.select(*groups, *unpack({k: k for k in ps}))
+
+
+def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Join on ``keys`` treating NULL keys as equal (a NULL group is a group)."""
+    renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        term = left[k].eqNullSafe(renamed[f"_r_{k}"])
+        cond = term if cond is None else cond & term
+    out = left.join(renamed, cond, how)
+    return out.drop(*[f"_r_{k}" for k in keys]) if how not in ("left_semi", "left_anti") else out
+
+
+def percentiles_by_group(
+    df: DataFrame, groups: list[str], value: str, ps: Mapping[str, float], hot_rows: int | None = None
+) -> DataFrame:
+    """Exact percentiles per group (linear interpolation at ``p * (n - 1)``).
+
+    Ordinary groups use Spark's ``percentile`` aggregate, whose buffer holds the
+    group's distinct values (bounded by ``hot_rows``).  Groups with more non-NULL
+    values than that are ranked instead: their values are numbered in order in
+    time-cell-sized windows (see :mod:`spantide.operators.skew`), and the values at
+    the two ranks around each target position are joined back and interpolated.
+    No task ever holds a whole large group.  Returns ``groups`` plus one column
+    per name in ``ps``.
+    """
+    limit = DEFAULT_HOT_ROWS if hot_rows is None else hot_rows
+    values = df.select(*groups, F.col(value).cast("double").alias("_v"))
+    hot = hot_groups(values.where(F.col("_v").isNotNull()), groups, "_v", limit).select(*groups, "_g_rows")
+    hot = F.broadcast(hot)
+
+    normal = _null_safe_join(values, hot.select(*groups), groups, "left_anti")
+    small = normal.groupBy(*groups).agg(percentile_agg("_v", ps)).select(*groups, *unpack({k: k for k in ps}))
+
+    heavy_rows = _null_safe_join(values.where(F.col("_v").isNotNull()), hot.select(*groups), groups, "left_semi")
+    ranked = numbered(heavy_rows, groups, ["_v"], "_rank", limit).drop("_group_min")
+    names = list(ps)
+    targets = hot.select(
+        *groups,
+        "_g_rows",
+        F.explode(
+            F.array(*[F.struct(F.lit(n).alias("name"), F.lit(float(p)).alias("p")) for n, p in ps.items()])
+        ).alias("_t"),
+    ).select(*groups, "_g_rows", F.col("_t.name").alias("_name"), F.col("_t.p").alias("_p"))
+    pos = F.col("_p") * (F.col("_g_rows") - 1)
+    lo = F.floor(pos)
+    frac = pos - lo
+    # Each target reads the value at rank lo+1 (weight 1 - frac) and lo+2 (weight frac).
+    picks = targets.select(
+        *groups,
+        "_name",
+        F.explode(
+            F.array(
+                F.struct((lo + 1).cast("long").alias("rank"), (F.lit(1.0) - frac).alias("w")),
+                F.struct(F.least(lo + 2, F.col("_g_rows")).cast("long").alias("rank"), frac.alias("w")),
+            )
+        ).alias("_pick"),
+    ).select(*groups, "_name", F.col("_pick.rank").alias("_rank"), F.col("_pick.w").alias("_w"))
+    # Picks hold 2 * len(ps) rows per hot group: a bounded table.
+    joined = _null_safe_join(ranked, F.broadcast(picks), groups + ["_rank"], "inner")
+    weighted = joined.groupBy(*groups, "_name").agg(F.sum(F.col("_v") * F.col("_w")).alias("_val"))
+    large = weighted.groupBy(*groups).agg(*[F.max(F.when(F.col("_name") == n, F.col("_val"))).alias(n) for n in names])
+    return small.unionByName(large)
+
+
+def with_percentiles(
+    aggregated: DataFrame,
+    df: DataFrame,
+    groups: list[str],
+    value: str,
+    ps: Mapping[str, float],
+    hot_rows: int | None = None,
+) -> DataFrame:
+    """``aggregated`` (one row per group) with exact percentiles of ``value`` added."""
+    return _null_safe_join(aggregated, percentiles_by_group(df, groups, value, ps, hot_rows), groups, "left")

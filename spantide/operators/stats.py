@@ -11,11 +11,13 @@ from spantide.functions import hour_bucket, month_key
 from spantide.operators.quantiles import (
     LATENCY_PERCENTILES,
     approx_percentile_agg,
-    percentile_agg,
+    percentiles_by_group,
     unpack,
+    with_percentiles,
 )
 
 PCT_COLUMNS = {"p50_duration_ms": "p50", "p95_duration_ms": "p95", "p99_duration_ms": "p99"}
+DURATION_PERCENTILES = {"p50_duration_ms": 0.5, "p95_duration_ms": 0.95, "p99_duration_ms": 0.99}
 
 
 def _trace_aggs(count_name: str, error_name: str) -> list[F.Column]:
@@ -25,7 +27,6 @@ def _trace_aggs(count_name: str, error_name: str) -> list[F.Column]:
         F.avg("total_duration_ms").alias("avg_duration_ms"),
         F.sum("total_tokens").alias("total_tokens"),
         F.sum("total_cost").alias("total_cost"),
-        percentile_agg("total_duration_ms", LATENCY_PERCENTILES),
     ]
 
 
@@ -35,7 +36,8 @@ def service_stats(current_traces: DataFrame, current_spans: DataFrame) -> DataFr
 
     A service with spans but no traces gives no row.
     """
-    traces = current_traces.groupBy("service_name").agg(*_trace_aggs("total_traces", "error_traces"))
+    totals = current_traces.groupBy("service_name").agg(*_trace_aggs("total_traces", "error_traces"))
+    traces = with_percentiles(totals, current_traces, ["service_name"], "total_duration_ms", DURATION_PERCENTILES)
     spans = current_spans.groupBy("service_name").agg(F.count(F.lit(1)).alias("total_spans"))
     joined = traces.join(spans, "service_name", "left")
     return joined.select(
@@ -45,7 +47,7 @@ def service_stats(current_traces: DataFrame, current_spans: DataFrame) -> DataFr
         "error_traces",
         (F.col("error_traces") / F.col("total_traces")).alias("error_rate"),
         "avg_duration_ms",
-        *unpack(PCT_COLUMNS),
+        *DURATION_PERCENTILES,
         "total_tokens",
         "total_cost",
     )
@@ -58,14 +60,15 @@ def service_stats_window(current_traces: DataFrame, as_of: dt.datetime | str, ho
     end = F.to_timestamp(F.lit(str(as_of)))
     start = end - F.make_interval(hours=F.lit(hours))
     kept = current_traces.where(F.col("start_ms").between(start, end))
-    out = kept.groupBy("service_name").agg(*_trace_aggs("trace_count", "error_count"))
+    totals = kept.groupBy("service_name").agg(*_trace_aggs("trace_count", "error_count"))
+    out = with_percentiles(totals, kept, ["service_name"], "total_duration_ms", DURATION_PERCENTILES)
     return out.select(
         "service_name",
         "trace_count",
         "error_count",
         (F.col("error_count") / F.col("trace_count")).alias("error_rate"),
         "avg_duration_ms",
-        *unpack(PCT_COLUMNS),
+        *DURATION_PERCENTILES,
         "total_tokens",
         "total_cost",
     )
@@ -99,8 +102,7 @@ def with_hour_month(series: DataFrame) -> DataFrame:
 
 def latency_profile(current_traces: DataFrame) -> DataFrame:
     """Each service's p50, p95 and p99 trace duration as one row per percentile."""
-    pct = current_traces.groupBy("service_name").agg(percentile_agg("total_duration_ms", LATENCY_PERCENTILES))
-    wide = pct.select("service_name", *unpack({k: k for k in LATENCY_PERCENTILES}))
+    wide = percentiles_by_group(current_traces, ["service_name"], "total_duration_ms", LATENCY_PERCENTILES)
     return wide.unpivot("service_name", list(LATENCY_PERCENTILES), "percentile", "duration_ms")
 
 

@@ -196,3 +196,19 @@ def test_otel_and_root_cause_summary(spark):
     attrs = {a["key"]: a["value"] for a in records["tool"]["attributes"]}
     assert attrs["gen_ai.usage.input_tokens"] == {"intValue": "10"}
     assert tree.span_tree(current).where("orphan").count() == 0
+
+
+def test_percentiles_of_large_groups_equal_exact_aggregate(spark, sf01):
+    from spantide.operators.quantiles import exact_percentiles, percentiles_by_group
+    from spantide.operators.versions import latest_traces
+    from spantide.tables import read_table
+
+    traces = latest_traces(read_table(spark, sf01, "trace_versions"))
+    ps = {"p0": 0.0, "p50": 0.5, "p95": 0.95, "p99": 0.99, "p100": 1.0}
+    want = {r.service_name: r for r in exact_percentiles(traces, ["service_name"], "total_duration_ms", ps).collect()}
+    for hot_rows in (3, 10**9):
+        got = percentiles_by_group(traces, ["service_name"], "total_duration_ms", ps, hot_rows=hot_rows).collect()
+        assert len(got) == len(want)
+        for r in got:
+            for name in ps:
+                assert r[name] == pytest.approx(want[r.service_name][name], rel=1e-12), (hot_rows, name)
