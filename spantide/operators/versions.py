@@ -61,3 +61,34 @@ def latest_by_trace_id(trace_versions: DataFrame) -> DataFrame:
 def distinct_rows(df: DataFrame, key: str = "ingest_seq") -> DataFrame:
     """One row per receipt: rows sharing ``key`` are exact copies."""
     return df.dropDuplicates([key])
+
+
+def epoch_seconds(bound) -> float:
+    """A bound given as text or datetime, in UTC epoch seconds."""
+    import datetime as dt
+
+    if isinstance(bound, (int, float)):
+        return float(bound)
+    if isinstance(bound, str):
+        bound = dt.datetime.fromisoformat(bound.replace("Z", "+00:00"))
+    if bound.tzinfo is None:
+        bound = bound.replace(tzinfo=dt.timezone.utc)
+    return bound.timestamp()
+
+
+def prefilter_identity(versions: DataFrame, service_name=None, start_from=None, start_to=None) -> DataFrame:
+    """Narrow a version log by service and start before resolving versions.
+
+    Both are part of every identity, so dropping rows outside them changes no
+    identity's winner.  The start range is widened by a millisecond on the raw
+    ``start_time`` so that Parquet statistics can skip row groups; the exact test
+    on the millisecond start follows after resolution.
+    """
+    df = versions
+    if service_name not in (None, ""):
+        df = df.where(F.col("service_name") == F.lit(service_name))
+    if start_from not in (None, ""):
+        df = df.where(F.col("start_time") >= F.lit(epoch_seconds(start_from) - 0.001))
+    if start_to not in (None, ""):
+        df = df.where(F.col("start_time") <= F.lit(epoch_seconds(start_to) + 0.001))
+    return df

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spantide.operators import stats
+from spantide.operators import stats, versions
 from spantide.plans.common import CURRENT_SPANS_SQL, CURRENT_TRACES_SQL, current_spans, current_traces, table
 from spantide.sources.sinks import write_partitioned
 
@@ -24,7 +24,11 @@ def service_stats(spark: SparkSession, base: str) -> DataFrame:
 
 def service_stats_window(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF, hours: int = 24) -> DataFrame:
     """Service statistics over traces that started in the ``hours`` before ``as_of``."""
-    return stats.service_stats_window(current_traces(spark, base), as_of, hours)
+    end = versions.epoch_seconds(as_of)
+    if not isinstance(hours, int) or isinstance(hours, bool) or not 1 <= hours <= 720:
+        raise ValueError("hours must be an integer from 1 to 720")
+    narrowed = versions.prefilter_identity(table(spark, base, "trace_versions"), None, end - hours * 3600.0, end)
+    return stats.service_stats_window(versions.latest_traces(narrowed), as_of, hours)
 
 
 def hourly_service_stats(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:

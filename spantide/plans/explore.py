@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from spantide.operators import explore, search
 from spantide.operators.skew import numbered, with_scalars
-from spantide.operators.versions import latest_by_trace_id, latest_spans as resolve_spans, with_start_ms
+from spantide.operators.versions import latest_by_trace_id, latest_spans as resolve_spans, prefilter_identity, with_start_ms
+from spantide.operators.versions import latest_traces as resolve_traces
 from spantide.plans.common import CURRENT_SPANS_SQL, CURRENT_TRACES_SQL, current_spans, current_traces, table
 from spantide.plans.dashboard import DEFAULT_AS_OF
 from spantide.functions import epoch_to_ms_timestamp
@@ -25,11 +26,18 @@ def _spans_for(spark: SparkSession, base: str):
     return current_of
 
 
+def _traces_in(spark: SparkSession, base: str, service_name=None, start_from=None, start_to=None) -> DataFrame:
+    """Current traces, narrowed by service and start before version resolution."""
+    versions = prefilter_identity(table(spark, base, "trace_versions"), service_name, start_from, start_to)
+    return resolve_traces(versions)
+
+
 def filter_traces(
     spark: SparkSession, base: str, service_name=None, status=None, start_from=None, start_to=None
 ) -> DataFrame:
     """Current traces by optional service, status and inclusive start range."""
-    kept = explore.filter_traces(current_traces(spark, base), service_name, status, start_from, start_to)
+    kept = explore.filter_traces(_traces_in(spark, base, service_name, start_from, start_to), service_name, status,
+                                 start_from, start_to)
     return kept.select("service_name", "start_ms", "trace_id", "status", "total_duration_ms")
 
 
@@ -46,7 +54,8 @@ def page_traces(
     """One page of the newest-first trace list with the total and a more-pages flag."""
     if not isinstance(page, int) or page < 1 or not isinstance(page_size, int) or page_size < 1:
         raise ValueError("page and page_size must be integers of at least 1")
-    filtered = explore.filter_traces(current_traces(spark, base), service_name, status, start_from, start_to)
+    traces = _traces_in(spark, base, service_name, start_from, start_to)
+    filtered = explore.filter_traces(traces, service_name, status, start_from, start_to)
     offset = (page - 1) * page_size
     rows = explore.trace_page(filtered, _spans_for(spark, base), offset, page_size)
     total = filtered.agg(F.count(F.lit(1)).alias("total"))
@@ -61,7 +70,7 @@ def list_traces(
         raise ValueError("limit must be an integer from 1 to 1000")
     if not isinstance(offset, int) or offset < 0:
         raise ValueError("offset must be a non-negative integer")
-    filtered = explore.filter_traces(current_traces(spark, base), service_name, status)
+    filtered = explore.filter_traces(_traces_in(spark, base, service_name), service_name, status)
     return explore.trace_page(filtered, _spans_for(spark, base), offset, limit)
 
 
@@ -179,10 +188,7 @@ def search_spans_filtered(
     limit: int = 20,
 ) -> DataFrame:
     """Span search narrowed by service, status, duration and start, with the total."""
-    versions = table(spark, base, "span_versions")
-    if service_name not in (None, ""):
-        # Service is part of the span identity: filtering before resolution is exact.
-        versions = versions.where(F.col("service_name") == F.lit(service_name))
+    versions = prefilter_identity(table(spark, base, "span_versions"), service_name, start_from, start_to)
     current = resolve_spans(with_start_ms(versions))
     return search.search_spans_filtered(
         current, q, None, status, min_duration_ms, max_duration_ms, start_from, start_to, limit
