@@ -13,27 +13,33 @@ from spantide.plans.common import CURRENT_SPANS_SQL, CURRENT_TRACES_SQL, current
 from spantide.sources.sinks import write_partitioned
 
 
+# Columns shown beside the identity by the version-resolution jobs; the compacted
+# tables they write keep every column.
+LATEST_SPAN_FIELDS = ["ingest_seq", "created_at", "start_time", "end_time", "status", "name", "output"]
+LATEST_TRACE_FIELDS = ["ingest_seq", "created_at", "status", "total_duration_ms", "total_tokens", "total_cost", "error_count"]
+
+
 def latest_spans(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Current version of every span identity, all columns kept, plus ``start_ms``.
+    """Current version of every span identity, with ``start_ms``.
 
-    With ``out`` the compacted table is written there, partitioned by the month of
-    the start and sorted by identity, and the written table is returned.
-    Compacting the output again changes nothing.
+    With ``out`` the compacted table (every column) is written there, partitioned
+    by the month of the start and sorted by identity, and read back.  Compacting
+    the output again changes nothing.
     """
     current = resolve_spans(table(spark, base, "span_versions"))
-    if out is None:
-        return current
-    write_partitioned(current.withColumn("month", month_key("start_ms")), out, SPAN_IDENTITY)
-    return spark.read.parquet(out).drop("month")
+    if out is not None:
+        write_partitioned(current.withColumn("month", month_key("start_ms")), out, SPAN_IDENTITY)
+        current = spark.read.parquet(out).drop("month")
+    return current.select(*SPAN_IDENTITY, *LATEST_SPAN_FIELDS)
 
 
 def latest_traces(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Current version of every trace summary identity, plus ``start_ms``."""
     current = resolve_traces(table(spark, base, "trace_versions"))
-    if out is None:
-        return current
-    write_partitioned(current.withColumn("month", month_key("start_ms")), out, TRACE_IDENTITY)
-    return spark.read.parquet(out).drop("month")
+    if out is not None:
+        write_partitioned(current.withColumn("month", month_key("start_ms")), out, TRACE_IDENTITY)
+        current = spark.read.parquet(out).drop("month")
+    return current.select(*TRACE_IDENTITY, *LATEST_TRACE_FIELDS)
 
 
 def build_traces(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
@@ -51,7 +57,20 @@ def build_traces(spark: SparkSession, base: str, out: str | None = None) -> Data
 
 def normalize_spans(spark: SparkSession, base: str) -> DataFrame:
     """Each received span row (one per ingest_seq) as a stored row."""
-    return span_ops.normalize_spans(distinct_rows(table(spark, base, "span_versions")))
+    stored = span_ops.normalize_spans(distinct_rows(table(spark, base, "span_versions")))
+    return stored.select(
+        "ingest_seq",
+        "start_time",
+        "end_time",
+        "duration_ms",
+        "total_tokens",
+        "total_cost",
+        "month",
+        "hour",
+        "input",
+        "output",
+        "reasoning",
+    )
 
 
 def context_utilization(spark: SparkSession, base: str) -> DataFrame:
