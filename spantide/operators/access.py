@@ -140,7 +140,8 @@ def rate_limit_replay(request_log: DataFrame, api_keys: DataFrame, hot_rows: int
 def key_usage_report(request_log: DataFrame, api_keys: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Per known key and UTC day: requests, allowed, denied and rate-limited counts."""
     replay = rate_limit_replay(request_log, api_keys, hot_rows).where(F.col("_key_hash").isNotNull())
-    denied = ~F.coalesce(_scope_ok(), F.lit(False))
+    # As in the audit, a request that names no scope is not denied.
+    denied = F.col("required_scope").isNotNull() & ~F.coalesce(_scope_ok(), F.lit(False))
     return replay.groupBy(F.col("_key_hash").alias("key_hash"), F.to_date("ts").alias("day")).agg(
         F.first("_key_name").alias("name"),
         F.count(F.lit(1)).alias("requests"),

@@ -80,9 +80,10 @@ SELECT request_id, client, "window", allowed, remaining, reset FROM replay"""
 KEY_USAGE_REPORT_SQL = (
     "WITH" + _KEYED + _REPLAY + """
 SELECT m_hash AS key_hash, CAST(ts AS DATE) AS day, any_value(m_name) AS name, count(*) AS requests,
-  count(*) FILTER (WHERE list_contains(m_scopes, required_scope) OR list_contains(m_scopes, 'admin')) AS allowed,
-  count(*) FILTER (WHERE NOT (list_contains(m_scopes, required_scope) OR list_contains(m_scopes, 'admin')))
-    AS denied,
+  count(*) FILTER (WHERE required_scope IS NULL OR list_contains(m_scopes, required_scope)
+                   OR list_contains(m_scopes, 'admin')) AS allowed,
+  count(*) FILTER (WHERE required_scope IS NOT NULL AND NOT (list_contains(m_scopes, required_scope)
+                   OR list_contains(m_scopes, 'admin'))) AS denied,
   count(*) FILTER (WHERE NOT allowed) AS rate_limited
 FROM replay WHERE m_hash IS NOT NULL GROUP BY 1, 2"""
 )

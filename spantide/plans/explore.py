@@ -266,7 +266,7 @@ FROM current_spans"""
 LATE_SPANS_SQL = (
     "WITH" + CURRENT_SPANS_SQL + """,
 roots AS (
-  SELECT trace_id, arg_min(end_time, (start_time, span_id)) AS root_end
+  SELECT trace_id, arg_min_null(end_time, (start_time, span_id)) AS root_end
   FROM current_spans WHERE parent_span_id IS NULL GROUP BY trace_id
 )
 SELECT s.trace_id, s.span_id, s.service_name, s.start_ms AS start_time,

@@ -40,12 +40,31 @@ def sf001() -> str:
     return os.path.join(data_root(), "sf0.001")
 
 
-@pytest.fixture(scope="session")
-def duck(sf01):
+def duck_over(folder: str):
+    """A DuckDB connection with one view per store table of ``folder``."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in STORE_TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{sf01}/{name}.parquet')")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
+    return con
+
+
+@pytest.fixture(scope="session")
+def duck(sf01):
+    con = duck_over(sf01)
+    yield con
+    con.close()
+
+
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def store_dir(request):
+    """The sf0.01 tables and the small copy with NULLs, repeats and repeated keys."""
+    return os.path.join(data_root(), request.param)
+
+
+@pytest.fixture(scope="session")
+def duck_store(store_dir):
+    con = duck_over(store_dir)
     yield con
     con.close()
 
