@@ -13,8 +13,6 @@ splits at run time.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,8 +20,6 @@ from spantide.functions import closed_duration_ms, epoch_to_ms_timestamp
 from spantide.operators.skew import DEFAULT_HOT_ROWS, with_cells
 from spantide.session import checkpoint_dir
 
-_STATE = ["trace_id", "span_id", "anc", "dist", "seg", "root_span_id", "depth", "path", "done", "orphan"]
-
 
 def tree_nodes(current_spans: DataFrame) -> DataFrame:
     """Distinct (trace_id, span_id) nodes; the parent is that of the node's newest
@@ -36,34 +32,43 @@ def tree_nodes(current_spans: DataFrame) -> DataFrame:
     )
 
 
-def resolve_chains(nodes: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def resolve_chains(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Root, depth and path of every node from ``(trace_id, span_id, parent_span_id)``.
 
-    Returns ``trace_id, span_id, root_span_id, depth, path, orphan``.
+    Returns ``trace_id, span_id, root_span_id, depth, path, orphan``.  Each round
+    joins the still unresolved nodes with the state of their current ancestors;
+    only unresolved nodes are rewritten (and checkpointed), resolved ones are kept
+    as they are.  A chain longer than its trace has nodes is a cycle.
     """
-    spark = nodes.sparkSession
-    checkpoint_dir(spark)
+    checkpoint_dir(nodes.sparkSession)
     base = nodes.select("trace_id", "span_id", "parent_span_id")
+    sizes = base.groupBy("trace_id").agg(F.count(F.lit(1)).alias("_limit"))
     is_root = F.col("parent_span_id").isNull()
-    state = base.select(
-        "trace_id",
-        "span_id",
-        F.col("parent_span_id").alias("anc"),
-        F.when(is_root, F.lit(0)).otherwise(F.lit(1)).alias("dist"),
-        F.array("span_id").alias("seg"),
-        F.when(is_root, F.col("span_id")).alias("root_span_id"),
-        F.when(is_root, F.lit(0)).alias("depth"),
-        F.when(is_root, F.array("span_id")).alias("path"),
-        is_root.alias("done"),
-        F.lit(False).alias("orphan"),
-    ).checkpoint()
-    if max_rounds is None:
-        largest = nodes.groupBy("trace_id").count().agg(F.max("count")).first()[0] or 1
-        max_rounds = int(math.ceil(math.log2(largest + 1))) + 2
+    start = (
+        base.join(sizes, "trace_id")
+        .select(
+            "trace_id",
+            "span_id",
+            F.col("parent_span_id").alias("anc"),
+            F.when(is_root, F.lit(0)).otherwise(F.lit(1)).alias("dist"),
+            F.array("span_id").alias("seg"),
+            F.when(is_root, F.col("span_id")).alias("root_span_id"),
+            F.when(is_root, F.lit(0)).alias("depth"),
+            F.when(is_root, F.array("span_id")).alias("path"),
+            is_root.alias("done"),
+            F.lit(False).alias("orphan"),
+            "_limit",
+        )
+        .checkpoint()
+    )
+    resolved = [start.where("done")]
+    pending = start.where(~F.col("done"))
     for _ in range(max_rounds):
-        pending = state.where(~F.col("done"))
         if pending.isEmpty():
             break
+        state = pending
+        for part in resolved:
+            state = state.unionByName(part)
         a = state.select(
             "trace_id",
             F.col("span_id").alias("anc"),
@@ -79,22 +84,30 @@ def resolve_chains(nodes: DataFrame, max_rounds: int | None = None) -> DataFrame
         )
         stepped = pending.join(a, ["trace_id", "anc"], "left")
         missing = F.col("a_found").isNull()
-        resolved = ~missing & F.col("a_done") & ~F.col("a_orphan")
-        broken = missing | (F.col("a_done") & F.col("a_orphan"))
+        resolved_now = ~missing & F.col("a_done") & ~F.col("a_orphan")
+        jump = ~missing & ~F.col("a_done")
+        dist = F.when(jump, F.col("dist") + F.col("a_dist")).otherwise(F.col("dist"))
+        looped = jump & (dist > F.col("_limit"))
+        broken = missing | (F.col("a_done") & F.col("a_orphan")) | looped
         stepped = stepped.select(
             "trace_id",
             "span_id",
-            F.when(missing | F.col("a_done"), F.lit(None)).otherwise(F.col("a_anc")).alias("anc"),
-            F.when(missing | F.col("a_done"), F.col("dist")).otherwise(F.col("dist") + F.col("a_dist")).alias("dist"),
-            F.when(missing | F.col("a_done"), F.col("seg")).otherwise(F.concat("a_seg", "seg")).alias("seg"),
-            F.when(resolved, F.col("a_root")).alias("root_span_id"),
-            F.when(resolved, F.col("a_depth") + F.col("dist")).alias("depth"),
-            F.when(resolved, F.concat("a_path", "seg")).alias("path"),
-            (resolved | broken).alias("done"),
+            F.when(jump, F.col("a_anc")).alias("anc"),
+            dist.alias("dist"),
+            F.when(jump, F.concat("a_seg", "seg")).otherwise(F.col("seg")).alias("seg"),
+            F.when(resolved_now, F.col("a_root")).alias("root_span_id"),
+            F.when(resolved_now, F.col("a_depth") + F.col("dist")).alias("depth"),
+            F.when(resolved_now, F.concat("a_path", "seg")).alias("path"),
+            (resolved_now | broken).alias("done"),
             broken.alias("orphan"),
-        )
-        state = state.where("done").unionByName(stepped).checkpoint()
-    final = state.select(
+            "_limit",
+        ).checkpoint()
+        resolved.append(stepped.where("done"))
+        pending = stepped.where(~F.col("done"))
+    state = pending
+    for part in resolved:
+        state = state.unionByName(part)
+    return state.select(
         "trace_id",
         "span_id",
         F.when(F.col("done") & ~F.col("orphan"), F.col("root_span_id")).alias("root_span_id"),
@@ -102,7 +115,6 @@ def resolve_chains(nodes: DataFrame, max_rounds: int | None = None) -> DataFrame
         F.when(F.col("done") & ~F.col("orphan"), F.col("path")).alias("path"),
         (~F.col("done") | F.col("orphan")).alias("orphan"),
     )
-    return final
 
 
 def span_tree(current_spans: DataFrame) -> DataFrame:
