@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spantide.operators.versions import latest_spans, latest_traces
 from spantide.session import use_utc
-from spantide.tables import read_table
+from spantide.tables import read_table, spread
 
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -14,6 +14,11 @@ def table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return read_table(spark, base, name)
 
 
+def raw_table(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """A table of raw JSON text to be parsed, spread over the task slots."""
+    return spread(table(spark, base, name))
+
+
 def current_spans(spark: SparkSession, base: str) -> DataFrame:
     return latest_spans(table(spark, base, "span_versions"))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spantide.plans.common import table
+from spantide.plans.common import raw_table, table
 from spantide.sources import ingest
 from spantide.sources.sinks import append_partitioned
 
@@ -28,7 +28,7 @@ def ingest_span_batches(
     With ``out`` they are appended to the span table partitioned by month; with
     ``quarantine`` rejected bodies and spans are appended there with reasons.
     """
-    batches = table(spark, base, "span_batches").where(F.col("route") == F.lit(ingest.NESTED_ROUTE))
+    batches = raw_table(spark, base, "span_batches").where(F.col("route") == F.lit(ingest.NESTED_ROUTE))
     spans = ingest.ingest_nested(batches)
     _store(spark, spans, out, quarantine, batches)
     return spans.select(
@@ -54,7 +54,7 @@ def ingest_span_batches(
 
 def ingest_flat_spans(spark: SparkSession, base: str, out: str | None = None, quarantine: str | None = None) -> DataFrame:
     """Accepted legacy flat spans (route /ingest) as stored rows."""
-    batches = table(spark, base, "span_batches").where(F.col("route") == F.lit(ingest.FLAT_ROUTE))
+    batches = raw_table(spark, base, "span_batches").where(F.col("route") == F.lit(ingest.FLAT_ROUTE))
     spans = ingest.ingest_flat(batches)
     _store(spark, spans, out, quarantine, batches)
     return spans.select(
@@ -82,7 +82,7 @@ def validate_records(spark: SparkSession, base: str, quarantine: str | None = No
 
     With ``quarantine`` the rejects are also written there with their raw text.
     """
-    rejects = ingest.rejected_records(table(spark, base, "span_batches"))
+    rejects = ingest.rejected_records(raw_table(spark, base, "span_batches"))
     if quarantine is not None:
         rejects.write.mode("append").parquet(quarantine)
     return rejects.drop("raw")
@@ -90,4 +90,4 @@ def validate_records(spark: SparkSession, base: str, quarantine: str | None = No
 
 def batch_report(spark: SparkSession, base: str) -> DataFrame:
     """Spans received, accepted and rejected per ingest batch."""
-    return ingest.batch_report(table(spark, base, "span_batches"))
+    return ingest.batch_report(raw_table(spark, base, "span_batches"))

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spantide.operators import records, tree
-from spantide.plans.common import current_spans, table
+from spantide.plans.common import raw_table, current_spans, table
 
 
 def span_tree(spark: SparkSession, base: str) -> DataFrame:
@@ -31,4 +31,4 @@ def critical_path(spark: SparkSession, base: str) -> DataFrame:
 
 def attach_span_records(spark: SparkSession, base: str) -> DataFrame:
     """Current spans with the calls, events and values logged against them."""
-    return records.attach_span_records(current_spans(spark, base), table(spark, base, "span_records"))
+    return records.attach_span_records(current_spans(spark, base), raw_table(spark, base, "span_records"))

@@ -55,3 +55,16 @@ def stream_table(spark: SparkSession, path: str, name: str | None = None, max_fi
         # turns a single file's path into a glob that matches just that file.
         path = path[:-1] + "[" + path[-1] + "]"
     return reader.parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all task slots before CPU-heavy parsing.
+
+    A large input already arrives in many splits and is left alone; a small one
+    (fewer splits than the cluster has task slots, e.g. a single row group of raw
+    JSON bodies) is dealt round-robin so parsing runs in parallel.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
