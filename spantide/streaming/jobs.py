@@ -367,13 +367,15 @@ def start_hourly_stats(
     stream = stream_table(spark, source, "trace_versions", max_files_per_trigger)
 
     def sink(df: DataFrame, batch_id: int) -> None:
-        batch = with_start_ms(df).withColumn("hour", F.date_trunc("hour", "start_ms"))
-        write_batch(batch, versions_path, batch_id)
-        touched = batch.select("service_name", "hour").distinct()
+        hour = F.date_trunc("hour", "start_ms")
+        batch = with_start_ms(df).withColumn("hour_key", (F.unix_seconds(hour) / 3600).cast("long"))
+        write_batch(batch, versions_path, batch_id, partition_by="hour_key")
+        touched = batch.select("service_name", "hour_key").distinct()
         every = read_batches(df.sparkSession, versions_path).where(F.col("batch") <= batch_id).drop("batch")
-        # Touched keys are bounded by the micro-batch size; broadcast them.
-        affected = every.join(F.broadcast(touched), ["service_name", "hour"], "left_semi")
-        hours = hourly_service_stats(latest_traces(affected.drop("hour")))
+        # Touched keys are bounded by the micro-batch size; broadcasting them lets
+        # dynamic partition pruning read only the touched hours' folders.
+        affected = every.join(F.broadcast(touched), ["service_name", "hour_key"], "left_semi")
+        hours = hourly_service_stats(latest_traces(affected.drop("hour_key", "start_ms")))
         write_batch(hours, hours_path, batch_id)
 
     writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
