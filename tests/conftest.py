@@ -32,7 +32,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sf01() -> str:
-    return os.path.join(data_root(), "sf0.01")
+    """The main test tables: sf0.01, or another folder named by TEST_TABLES (e.g. odd)."""
+    return os.path.join(data_root(), os.environ.get("TEST_TABLES", "sf0.01"))
 
 
 @pytest.fixture(scope="session")
