@@ -36,8 +36,8 @@ def _c(col: Column | str) -> Column:
 
 
 def epoch_micros(seconds: Column | str) -> Column:
-    """Epoch seconds rounded to whole microseconds, as a long."""
-    return F.round(_c(seconds) * F.lit(1_000_000)).cast("long")
+    """Epoch seconds rounded to whole microseconds, as a long (NULL if not finite)."""
+    return F.round(_c(seconds) * F.lit(1_000_000)).try_cast("long")
 
 
 def epoch_to_ms_timestamp(seconds: Column | str) -> Column:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spantide.functions import closed_duration_ms, empty_if_null, epoch_to_ms_timestamp, span_tokens
+from spantide.functions import closed_duration_ms, empty_if_null, epoch_micros, epoch_to_ms_timestamp, span_tokens
 from spantide.operators.rollup import rollup_traces
 from spantide.operators.skew import with_scalars
 from spantide.operators.tree import resolve_chains, tree_nodes
@@ -192,7 +192,7 @@ _OTEL_STATUS = {"ok": "STATUS_CODE_OK", "error": "STATUS_CODE_ERROR", "unset": "
 
 
 def _nanos(seconds: Column) -> Column:
-    return (F.round(seconds * F.lit(1_000_000)).cast("long") * F.lit(1000)).cast("string")
+    return (epoch_micros(seconds) * F.lit(1000)).cast("string")
 
 
 def _attr(key: str, kind: str, value: Column) -> Column:

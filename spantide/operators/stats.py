@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spantide.functions import hour_bucket, month_key
+from spantide.functions import epoch_to_timestamp, hour_bucket, month_key
 from spantide.operators.quantiles import (
     LATENCY_PERCENTILES,
     approx_percentile_agg,
@@ -138,7 +138,7 @@ def approx_distinct_traces(span_versions: DataFrame, rsd: float = 0.01) -> DataF
     HyperLogLog++ sketches merge across tasks; ``rsd`` is the relative standard
     deviation (1% keeps every estimate well inside 5%).
     """
-    day = F.to_date(F.timestamp_micros(F.round(F.col("start_time") * F.lit(1_000_000)).cast("long")))
+    day = F.to_date(epoch_to_timestamp("start_time"))
     return (
         span_versions.withColumn("day", day)
         .groupBy("service_name", "day")

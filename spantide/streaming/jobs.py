@@ -284,8 +284,8 @@ def start_traces(
         cost_units(F.col("llm_calls")).alias("cost_units"),
         F.coalesce(F.size("tool_calls"), F.lit(0)).cast("long").alias("tools"),
         F.coalesce(F.size("llm_calls"), F.lit(0)).cast("long").alias("llms"),
-        F.timestamp_micros(F.round(event_s * 1_000_000).cast("long")).alias("event_ts"),
-        F.round(event_s * 1000).cast("long").alias("event_ms"),
+        F.timestamp_micros(F.round(event_s * 1_000_000).try_cast("long")).alias("event_ts"),
+        F.round(event_s * 1000).try_cast("long").alias("event_ms"),
     ).withWatermark("event_ts", delay)
     # The drain marker passes through to the grouped operator (a filter would be
     # pushed below the watermark) and is ignored there.
