@@ -144,3 +144,16 @@ def test_flat_span_folds_model_and_tokens(spark):
     assert [t.name for t in row.tool_calls] == ["search", "fetch"]
     assert row.duration_ms == 500.0
     assert json.loads(row.attributes) == {"env": "prod"}
+
+
+def test_batch_report_counts(spark, sf01):
+    batches = pd.read_parquet(os.path.join(sf01, "span_batches.parquet"))
+    got = {r.batch_id: (r.received, r.accepted, r.rejected) for r in ingest_jobs.batch_report(spark, sf01).collect()}
+    assert len(got) == len(batches)
+    for r in batches.itertuples():
+        rejected = expected_reasons(r.route, r.body)
+        if rejected and rejected[0][0] is None:
+            assert got[r.batch_id] == (None, 0, 0)
+            continue
+        n = len(json.loads(r.body)["spans"])
+        assert got[r.batch_id] == (n, n - len(rejected), len(rejected))
