@@ -5,6 +5,7 @@ import datetime as dt
 import json
 from decimal import Decimal
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -212,3 +213,27 @@ def test_percentiles_of_large_groups_equal_exact_aggregate(spark, sf01):
         for r in got:
             for name in ps:
                 assert r[name] == pytest.approx(want[r.service_name][name], rel=1e-12), (hot_rows, name)
+
+
+def test_approximate_figures_stay_within_their_bounds(spark, sf01):
+    from spantide.plans import dashboard
+    from spantide.operators.versions import latest_traces
+    from spantide.tables import read_table
+
+    spans = read_table(spark, sf01, "span_versions").toPandas()
+    spans["day"] = pd.to_datetime((spans.start_time * 1e6).round().astype("int64"), unit="us").dt.date
+    exact = spans.groupby(["service_name", "day"]).trace_id.nunique()
+    for r in dashboard.approx_distinct_traces(spark, sf01).collect():
+        want = exact[(r.service_name, r.day)]
+        assert abs(r.traces_approx - want) <= 0.05 * want
+
+    traces = latest_traces(read_table(spark, sf01, "trace_versions")).toPandas()
+    for r in dashboard.approx_latency_percentiles(spark, sf01).collect():
+        values = sorted(traces[traces.service_name == r.service_name].total_duration_ms)
+        n = len(values)
+        assert r.traces == n
+        for p, got in ((0.5, r.p50_duration_ms), (0.95, r.p95_duration_ms), (0.99, r.p99_duration_ms)):
+            ranks = [i + 1 for i, v in enumerate(values) if v == got]
+            assert ranks, "an approximate percentile is one of the values"
+            slack = max(1.0, 0.01 * n)
+            assert any(abs(k - p * n) <= slack + 1 for k in ranks)
