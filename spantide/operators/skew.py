@@ -61,8 +61,9 @@ def numbered(
 ) -> DataFrame:
     """Add ``out``: the 1-based position of each row within ``group`` by ``order``.
 
-    ``order[0]`` must be numeric (a time).  Also adds ``_group_min``: the smallest
-    ``order[0]`` of the group, which callers often need beside the position.
+    ``order[0]`` must be numeric (a time) and not NULL.  Also adds ``_group_min``:
+    the smallest ``order[0]`` of the group, which callers often need beside the
+    position.
     """
     value = order[0]
     cells = with_cells(df, group, value, hot_rows)
