@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spantide.plans.common import raw_table, table
+from spantide.plans.common import raw_table
 from spantide.sources import ingest
 from spantide.sources.sinks import append_partitioned
 

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spantide.operators import records, tree
-from spantide.plans.common import raw_table, current_spans, table
+from spantide.plans.common import current_spans, raw_table
 
 
 def span_tree(spark: SparkSession, base: str) -> DataFrame:

@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-from spantide.functions import call_tokens, epoch_to_ms_timestamp, month_key, span_tokens
+from spantide.functions import epoch_to_ms_timestamp, month_key, span_tokens
 from spantide.operators import access
 from spantide.operators.stats import hourly_service_stats
-from spantide.operators.versions import SPAN_IDENTITY, TRACE_IDENTITY, latest_spans, latest_traces, with_start_ms
+from spantide.operators.versions import latest_spans, latest_traces, with_start_ms
 from spantide.sources import ingest
-from spantide.streaming.runner import read_batches, run_available, use_rocksdb_state, write_batch, write_marker
+from spantide.streaming.runner import read_batches, use_rocksdb_state, write_batch, write_marker
 from spantide.tables import TABLES, stream_table
 
 
@@ -427,23 +427,3 @@ def current_rate_limits(spark: SparkSession, out: str) -> DataFrame:
     newest = rows.groupBy("client", "minute").agg(F.max("batch").alias("batch"))
     latest = rows.join(newest, ["client", "minute", "batch"]).drop("batch")
     return access.allowed_rejected(latest)
-
-
-__all__ = [
-    "TraceAssembler",
-    "call_tokens",
-    "current_hourly_stats",
-    "current_rate_limits",
-    "current_span_view",
-    "drain_traces",
-    "emitted_traces",
-    "ingested_spans",
-    "run_available",
-    "start_hourly_stats",
-    "start_ingest",
-    "start_rate_limit",
-    "start_span_versions",
-    "start_traces",
-    "SPAN_IDENTITY",
-    "TRACE_IDENTITY",
-]
