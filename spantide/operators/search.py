@@ -144,3 +144,20 @@ def search_spans_filtered(
         empty_if_null("output").alias("output"),
         "total",
     )
+
+
+def current_matches(span_versions: DataFrame, q: str | None) -> DataFrame:
+    """Current spans whose text matches ``q``, resolving versions only where needed.
+
+    The text test runs first on every received version (inside the scan tasks);
+    only identities with a matching version are resolved to their current
+    version, which must match too.  The result equals resolving everything and
+    then filtering, but the shuffle carries the candidate identities' versions
+    instead of the whole span log.
+    """
+    from spantide.operators.versions import SPAN_IDENTITY, latest_spans, with_start_ms
+
+    predicate = match_predicate(query_terms(q))
+    versions = with_start_ms(span_versions)
+    candidates = versions.where(predicate).select(*SPAN_IDENTITY).distinct()
+    return latest_spans(versions.join(candidates, SPAN_IDENTITY, "left_semi")).where(predicate)

@@ -167,12 +167,12 @@ def open_traces(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF, min_
 
 def search_spans(spark: SparkSession, base: str, q: str = DEFAULT_QUERY) -> DataFrame:
     """Every current span matching any term of ``q``."""
-    return search.search_spans(current_spans(spark, base), q)
+    return search.search_spans(search.current_matches(table(spark, base, "span_versions"), q), q)
 
 
 def search_top_k(spark: SparkSession, base: str, q: str = DEFAULT_QUERY, limit: int = 20) -> DataFrame:
     """The newest ``limit`` current spans matching ``q``, with snippets."""
-    return search.search_top_k(current_spans(spark, base), q, limit)
+    return search.search_top_k(search.current_matches(table(spark, base, "span_versions"), q), q, limit)
 
 
 def search_spans_filtered(
@@ -189,7 +189,7 @@ def search_spans_filtered(
 ) -> DataFrame:
     """Span search narrowed by service, status, duration and start, with the total."""
     versions = prefilter_identity(table(spark, base, "span_versions"), service_name, start_from, start_to)
-    current = resolve_spans(with_start_ms(versions))
+    current = search.current_matches(versions, q)
     return search.search_spans_filtered(
         current, q, None, status, min_duration_ms, max_duration_ms, start_from, start_to, limit
     )
