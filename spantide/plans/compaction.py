@@ -1,0 +1,56 @@
+"""Compacted current-span tables for repeated queries over a growing log.
+
+Resolving the whole version log for every query shuffles every span each time.
+A compaction writes the current version of every span identity once, as a
+month-partitioned table, and records the highest ``ingest_seq`` it covers.
+Queries then combine that base with the versions received since:
+
+* identities that received nothing new are taken from the base as they are
+  (an anti-join against the new identities, which are few and broadcast by
+  adaptive execution when small);
+* identities with new versions are resolved again from their base row and
+  their new versions.
+
+Resolution is idempotent, so the result equals resolving the whole log.  Each
+compaction writes a new base folder and then a pointer to it, so readers never
+see a half-written base; older bases are left for the operator to expire.
+"""
+
+from __future__ import annotations
+
+import os
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from spantide.functions import month_key
+from spantide.operators.versions import SPAN_IDENTITY, latest_spans, with_start_ms
+from spantide.plans.common import table
+from spantide.sources.sinks import write_partitioned
+
+POINTER = "_current"
+
+
+def compact_spans(spark: SparkSession, base: str, store: str) -> str:
+    """Write a new compacted base of current spans under ``store``; return its path."""
+    versions = table(spark, base, "span_versions")
+    current = latest_spans(versions)
+    target = os.path.join(store, f"base-{uuid.uuid4().hex}")
+    write_partitioned(current.withColumn("month", month_key("start_ms")), target, SPAN_IDENTITY)
+    covered = spark.read.parquet(target).agg(F.max("ingest_seq").alias("watermark")).first()["watermark"]
+    pointer = spark.createDataFrame([(target, -1 if covered is None else int(covered))], "path string, watermark long")
+    pointer.coalesce(1).write.mode("overwrite").json(os.path.join(store, POINTER))
+    return target
+
+
+def current_spans_from_store(spark: SparkSession, base: str, store: str) -> DataFrame:
+    """Current spans: the compacted base combined with versions received since."""
+    pointer = spark.read.json(os.path.join(store, POINTER)).first()
+    compacted = spark.read.parquet(pointer["path"]).drop("month")
+    versions = table(spark, base, "span_versions")
+    fresh = with_start_ms(versions.where(F.col("ingest_seq") > F.lit(pointer["watermark"])))
+    touched = fresh.select(*SPAN_IDENTITY).distinct()
+    untouched = compacted.join(touched, SPAN_IDENTITY, "left_anti")
+    redone = latest_spans(compacted.join(touched, SPAN_IDENTITY, "left_semi").unionByName(fresh))
+    return untouched.unionByName(redone)
