@@ -98,13 +98,13 @@ def test_compacted_store_plus_new_versions_equals_full_resolution(spark, sf01):
     cols = ["service_name", "trace_id", "start_ms", "span_id", "ingest_seq", "created_at", "status", "output"]
     _same(combined.select(*cols), full.select(*cols))
 
-    from spantide.plans import dashboard
+    from spantide.plans import store as store_jobs
     from spantide.plans.common import SPAN_STORE_SETTING
 
-    plain = dashboard.service_stats(spark, folder).collect()
+    plain = store_jobs.build_traces(spark, folder).collect()
     spark.conf.set(SPAN_STORE_SETTING, store)
     try:
-        stored = dashboard.service_stats(spark, folder).collect()
+        stored = store_jobs.build_traces(spark, folder).collect()
     finally:
         spark.conf.unset(SPAN_STORE_SETTING)
     assert sorted(plain) == sorted(stored)
