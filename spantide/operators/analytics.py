@@ -67,7 +67,7 @@ def tool_latency_stats(current_spans: DataFrame) -> DataFrame:
         F.count_if("_failed").alias("failed"),
         F.avg("_ms").alias("avg_ms"),
     )
-    out = with_percentiles(totals, calls, ["tool_name"], "_ms", {"p50_ms": 0.5, "p95_ms": 0.95})
+    out = with_percentiles(totals, calls, ["tool_name"], "_ms", {"p50_ms": 0.5, "p95_ms": 0.95}, size="calls")
     return out.select(
         "tool_name",
         "calls",
@@ -106,7 +106,9 @@ def version_comparison(current_spans: DataFrame) -> DataFrame:
         F.sum("_tokens").alias("total_tokens"),
         _decimal_sum_as_double("_cost").alias("total_cost"),
     )
-    out = with_percentiles(totals, df, ["service_name", "service_version"], "_ms", {"p95_duration_ms": 0.95})
+    out = with_percentiles(
+        totals, df, ["service_name", "service_version"], "_ms", {"p95_duration_ms": 0.95}, size="spans"
+    )
     return out.select(
         "service_name",
         "service_version",
@@ -132,7 +134,7 @@ def experiment_comparison(current_traces: DataFrame) -> DataFrame:
         F.avg("total_cost").alias("avg_cost"),
     )
     out = with_percentiles(
-        totals, tagged, ["service_name", "experiment"], "total_duration_ms", {"p95_duration_ms": 0.95}
+        totals, tagged, ["service_name", "experiment"], "total_duration_ms", {"p95_duration_ms": 0.95}, size="traces"
     )
     return out.select(
         "service_name",
@@ -231,7 +233,9 @@ def model_comparison(current_spans: DataFrame) -> DataFrame:
         F.avg(F.when(F.col("status") == "error", 1.0).otherwise(0.0)).alias("error_rate"),
         (F.sum("_tokens") / F.sum("_calls")).alias("tokens_per_call"),
     )
-    out = with_percentiles(totals, per_span, ["provider", "model"], "_ms", {"p50_ms": 0.5, "p95_ms": 0.95})
+    out = with_percentiles(
+        totals, per_span, ["provider", "model"], "_ms", {"p50_ms": 0.5, "p95_ms": 0.95}, size="spans"
+    )
     return out.select("provider", "model", "spans", "error_rate", "p50_ms", "p95_ms", "tokens_per_call")
 
 
@@ -246,7 +250,7 @@ def step_profile(current_spans: DataFrame) -> DataFrame:
         F.count_if(F.col("end_time").isNull()).alias("open"),
         F.coalesce(F.sum("_ms"), F.lit(0.0)).alias("total_ms"),
     )
-    out = with_percentiles(totals, df, ["service_name", "kind", "name"], "_ms", {"p95_ms": 0.95})
+    out = with_percentiles(totals, df, ["service_name", "kind", "name"], "_ms", {"p95_ms": 0.95}, size="spans")
     return out.select("service_name", "kind", "name", "spans", "errors", "open", "total_ms", "p95_ms")
 
 
@@ -258,7 +262,9 @@ def ingest_lag(span_rows: DataFrame, late_after_s: float = 3600.0) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("_lag") > F.lit(late_after_s)).alias("late_rows"),
     )
-    out = with_percentiles(totals, df, ["service_name", "day"], "_lag", {"p50_lag_s": 0.5, "p95_lag_s": 0.95})
+    out = with_percentiles(
+        totals, df, ["service_name", "day"], "_lag", {"p50_lag_s": 0.5, "p95_lag_s": 0.95}, size="rows"
+    )
     return out.select(
         "service_name",
         "day",

@@ -59,7 +59,12 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
 
 
 def percentiles_by_group(
-    df: DataFrame, groups: list[str], value: str, ps: Mapping[str, float], hot_rows: int | None = None
+    df: DataFrame,
+    groups: list[str],
+    value: str,
+    ps: Mapping[str, float],
+    hot_rows: int | None = None,
+    candidates: DataFrame | None = None,
 ) -> DataFrame:
     """Exact percentiles per group (linear interpolation at ``p * (n - 1)``).
 
@@ -70,11 +75,17 @@ def percentiles_by_group(
     the two ranks around each target position are joined back and interpolated.
     No task ever holds a whole large group.  Returns ``groups`` plus one column
     per name in ``ps``.
+
+    ``candidates`` optionally lists the groups that may be large (e.g. groups
+    whose row count, known from another aggregate, exceeds ``hot_rows``); only
+    they are counted again, which saves a pass over all rows.
     """
     limit = DEFAULT_HOT_ROWS if hot_rows is None else hot_rows
     values = df.select(*groups, F.col(value).cast("double").alias("_v"))
-    hot = hot_groups(values.where(F.col("_v").isNotNull()), groups, "_v", limit).select(*groups, "_g_rows")
-    hot = F.broadcast(hot)
+    present = values.where(F.col("_v").isNotNull())
+    if candidates is not None:
+        present = _null_safe_join(present, F.broadcast(candidates.select(*groups)), groups, "left_semi")
+    hot = F.broadcast(hot_groups(present, groups, "_v", limit).select(*groups, "_g_rows"))
 
     normal = _null_safe_join(values, hot.select(*groups), groups, "left_anti")
     small = normal.groupBy(*groups).agg(percentile_agg("_v", ps)).select(*groups, *unpack({k: k for k in ps}))
@@ -117,6 +128,18 @@ def with_percentiles(
     value: str,
     ps: Mapping[str, float],
     hot_rows: int | None = None,
+    size: str | None = None,
 ) -> DataFrame:
-    """``aggregated`` (one row per group) with exact percentiles of ``value`` added."""
-    return _null_safe_join(aggregated, percentiles_by_group(df, groups, value, ps, hot_rows), groups, "left")
+    """``aggregated`` (one row per group) with exact percentiles of ``value`` added.
+
+    ``size`` names a column of ``aggregated`` holding each group's row count; the
+    groups above ``hot_rows`` rows are then taken from it instead of counting
+    all rows again.  Groups above the limit are few (rows / ``hot_rows``), so the
+    list is safe to broadcast.
+    """
+    candidates = None
+    if size is not None:
+        limit = DEFAULT_HOT_ROWS if hot_rows is None else hot_rows
+        candidates = aggregated.where(F.col(size) > F.lit(limit)).select(*groups)
+    ranked = percentiles_by_group(df, groups, value, ps, hot_rows, candidates)
+    return _null_safe_join(aggregated, ranked, groups, "left")

@@ -37,7 +37,9 @@ def service_stats(current_traces: DataFrame, current_spans: DataFrame) -> DataFr
     A service with spans but no traces gives no row.
     """
     totals = current_traces.groupBy("service_name").agg(*_trace_aggs("total_traces", "error_traces"))
-    traces = with_percentiles(totals, current_traces, ["service_name"], "total_duration_ms", DURATION_PERCENTILES)
+    traces = with_percentiles(
+        totals, current_traces, ["service_name"], "total_duration_ms", DURATION_PERCENTILES, size="total_traces"
+    )
     spans = current_spans.groupBy("service_name").agg(F.count(F.lit(1)).alias("total_spans"))
     joined = traces.join(spans, "service_name", "left")
     return joined.select(
@@ -61,7 +63,9 @@ def service_stats_window(current_traces: DataFrame, as_of: dt.datetime | str, ho
     start = end - F.make_interval(hours=F.lit(hours))
     kept = current_traces.where(F.col("start_ms").between(start, end))
     totals = kept.groupBy("service_name").agg(*_trace_aggs("trace_count", "error_count"))
-    out = with_percentiles(totals, kept, ["service_name"], "total_duration_ms", DURATION_PERCENTILES)
+    out = with_percentiles(
+        totals, kept, ["service_name"], "total_duration_ms", DURATION_PERCENTILES, size="trace_count"
+    )
     return out.select(
         "service_name",
         "trace_count",
