@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spantide.operators import explore, search
 from spantide.operators.skew import numbered, with_scalars
-from spantide.operators.versions import latest_by_trace_id, latest_spans as resolve_spans, prefilter_identity, with_start_ms
+from spantide.operators.versions import latest_by_trace_id, latest_spans as resolve_spans, prefilter_identity
 from spantide.operators.versions import latest_traces as resolve_traces
 from spantide.plans.common import CURRENT_SPANS_SQL, CURRENT_TRACES_SQL, current_spans, current_traces, table
 from spantide.plans.dashboard import DEFAULT_AS_OF
