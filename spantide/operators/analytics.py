@@ -31,12 +31,15 @@ def _decimal_sum_as_double(col: str) -> F.Column:
     return F.coalesce(F.sum(col), F.lit(0).cast(COST_TYPE)).cast("double")
 
 
-def cost_by_model(current_spans: DataFrame) -> DataFrame:
-    """Calls, failures, tokens and estimated cost per service, provider and model."""
-    calls = current_spans.select("service_name", F.explode("llm_calls").alias("c"))
+def cost_by_model(current_spans: DataFrame, by_day: bool = False) -> DataFrame:
+    """Calls, failures, tokens and estimated cost per service, provider and model
+    (and UTC day of the span's start with ``by_day``)."""
+    extra = [F.to_date("start_ms").alias("day")] if by_day else []
+    calls = current_spans.select("service_name", *extra, F.explode("llm_calls").alias("c"))
     usage = F.col("c.token_usage")
     per_call = calls.select(
         "service_name",
+        *(["day"] if by_day else []),
         F.coalesce(F.col("c.provider"), F.lit("")).alias("provider"),
         F.coalesce(F.col("c.model"), F.lit("unknown")).alias("model"),
         F.col("c.error").isNotNull().alias("_failed"),
@@ -45,7 +48,8 @@ def cost_by_model(current_spans: DataFrame) -> DataFrame:
         call_tokens(F.col("c")).alias("_total"),
         call_cost(F.col("c")).alias("_cost"),
     )
-    return per_call.groupBy("service_name", "provider", "model").agg(
+    keys = ["service_name", *(["day"] if by_day else []), "provider", "model"]
+    return per_call.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("calls"),
         F.count_if("_failed").alias("failed_calls"),
         F.sum("_prompt").alias("prompt_tokens"),

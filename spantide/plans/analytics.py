@@ -18,6 +18,11 @@ def cost_by_model(spark: SparkSession, base: str) -> DataFrame:
     return analytics.cost_by_model(current_spans(spark, base))
 
 
+def cost_by_model_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Token use and estimated cost per service, UTC day, provider and model."""
+    return analytics.cost_by_model(current_spans(spark, base), by_day=True)
+
+
 def tool_latency_stats(spark: SparkSession, base: str) -> DataFrame:
     """Calls, failures and latency percentiles per tool name."""
     return analytics.tool_latency_stats(current_spans(spark, base))
@@ -94,6 +99,18 @@ SELECT service_name, coalesce(c.provider, '') AS provider, coalesce(c.model, 'un
 FROM calls GROUP BY ALL"""
 )
 
+COST_BY_MODEL_DAILY_SQL = (
+    "WITH" + CURRENT_SPANS_SQL + """,
+calls AS (SELECT service_name, CAST(start_ms AS DATE) AS day, unnest(llm_calls) AS c FROM current_spans)
+SELECT service_name, day, coalesce(c.provider, '') AS provider, coalesce(c.model, 'unknown') AS model,
+  count(*) AS calls, count(*) FILTER (WHERE c.error IS NOT NULL) AS failed_calls,
+  CAST(sum(coalesce(c.token_usage.prompt_tokens, 0)) AS BIGINT) AS prompt_tokens,
+  CAST(sum(coalesce(c.token_usage.completion_tokens, 0)) AS BIGINT) AS completion_tokens,
+  CAST(sum(coalesce(c.token_usage.total_tokens, 0)) AS BIGINT) AS total_tokens,
+  CAST(sum(""" + _CALL_COST + """) AS DOUBLE) AS cost
+FROM calls GROUP BY ALL"""
+)
+
 TOOL_LATENCY_STATS_SQL = (
     "WITH" + CURRENT_SPANS_SQL + """,
 calls AS (SELECT unnest(tool_calls) AS c FROM current_spans)
