@@ -69,9 +69,13 @@ def assign_ids(elements: DataFrame, given_ids: DataFrame) -> DataFrame:
         ).alias("_trace"),
         F.coalesce(*[F.when(F.col("_round") == r, span_id_for(key, r)) for r in range(ROUNDS)]).alias("_span"),
     )
-    ids = given_ids.select(F.col("id").alias("_given")).distinct()
-    free = rounds.join(ids, rounds["_span"] == ids["_given"], "left_anti")
-    free = free.join(ids, free["_trace"] == ids["_given"], "left_anti")
+    # Candidate ids are few (one pair per record lacking ids and round); the
+    # supplied ids that collide with them are found by probing the large id set
+    # with the small candidate set, which adaptive execution broadcasts.
+    proposed = rounds.select(F.col("_span").alias("_id")).unionByName(rounds.select(F.col("_trace").alias("_id")))
+    taken = given_ids.select(F.col("id").alias("_id")).join(proposed, "_id", "left_semi").distinct()
+    free = rounds.join(taken.withColumnRenamed("_id", "_span"), "_span", "left_anti")
+    free = free.join(taken.withColumnRenamed("_id", "_trace"), "_trace", "left_anti")
     chosen = free.groupBy("batch_id", "span_index").agg(F.min_by(F.struct("_trace", "_span"), "_round").alias("_ids"))
     out = elements.join(chosen, ["batch_id", "span_index"], "left")
     missing_trace = F.col("trace_id").isNull()
