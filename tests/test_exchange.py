@@ -159,3 +159,16 @@ def test_unparseable_lines_are_listed(spark):
     df = spark.createDataFrame(rows, "file_name string, line_no long, line string")
     assert [r.line_no for r in export_log.unparseable_lines(df).orderBy("line_no").collect()] == [2, 4]
     assert [r.line_no for r in export_log.read_export_log(df).collect()] == [1]
+
+
+def test_assigned_ids_avoid_supplied_ids(spark):
+    from spantide.functions.ids import assign_ids, position_key, span_id_for
+
+    elements = spark.createDataFrame([(5, 0, None, None), (5, 1, "t" * 32, None)], "batch_id long, span_index int, trace_id string, span_id string")
+    first_choice = elements.select(span_id_for(position_key(F.col("batch_id"), F.col("span_index"))).alias("id")).first()["id"]
+    # A supplied id made up for the test that equals the first candidate of record (5, 0).
+    given = spark.createDataFrame([(first_choice,), ("t" * 32,)], "id string")
+    rows = {r.span_index: r for r in assign_ids(elements, given).collect()}
+    assert rows[0].span_id != first_choice and len(rows[0].span_id) == 16
+    assert rows[1].trace_id == "t" * 32 and rows[1].assigned == "span_id"
+    assert rows[0].assigned == "trace_id,span_id"
