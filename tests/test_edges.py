@@ -237,3 +237,25 @@ def test_approximate_figures_stay_within_their_bounds(spark, sf01):
             assert ranks, "an approximate percentile is one of the values"
             slack = max(1.0, 0.01 * n)
             assert any(abs(k - p * n) <= slack + 1 for k in ranks)
+
+
+def test_rollup_of_small_traces(spark):
+    # Traces made up for the test, shaped like small agent runs.
+    tool = {"name": "search", "arguments": "{}", "result": "[1, 2]", "error": None, "duration_ms": 5.0}
+    rows = [
+        {"trace_id": "a", "span_id": "root", "llm_calls": [call(None, None, 100)], "tool_calls": [tool]},
+        {"trace_id": "a", "span_id": "bad", "parent_span_id": "root", "status": "error", "error_type": "ValueError"},
+        {"trace_id": "b", "span_id": "only", "llm_calls": [call(None, None, 100), call(None, None, 200)]},
+        {"trace_id": "c", "span_id": "agent"},
+        {"trace_id": "c", "span_id": "thought", "parent_span_id": "agent", "llm_calls": [call(50, 20, 70)]},
+        {"trace_id": "c", "span_id": "tool", "parent_span_id": "agent", "kind": "tool_call", "tool_calls": [tool]},
+    ]
+    got = {r.trace_id: r for r in rollup_traces(latest_spans(span_rows(spark, rows))).collect()}
+    a = got["a"]
+    assert (a.total_tokens, a.total_tool_calls, a.total_llm_calls, a.error_count, a.status) == (100, 1, 1, 1, "error")
+    assert a.root_span_id == "root" and a.span_count == 2
+    b = got["b"]
+    assert (b.total_tokens, b.total_cost, b.status) == (300, 0.0, "ok")
+    c = got["c"]
+    assert (c.span_count, c.total_tool_calls, c.total_llm_calls, c.total_tokens) == (3, 1, 1, 70)
+    assert c.total_cost == pytest.approx(0.0027, abs=1e-12)
