@@ -195,25 +195,39 @@ class TraceAssembler(StatefulProcessor):
             # The tombstone's time is up: forget the trace entirely.
             self.emitted.clear()
             return iter([])
-        values = list(self.spans.iterator())
-        if not values:
+        # One pass over the held spans with running totals: memory stays constant
+        # however many spans the trace holds.
+        count = errors = tokens = cost = 0
+        all_ok = True
+        start = end = None
+        first = first_root = None
+        for k, v in self.spans.iterator():
+            count += 1
+            status = v[3]
+            errors += status == "error"
+            all_ok = all_ok and status == "ok"
+            tokens += v[6]
+            cost += v[7]
+            start = v[4] if start is None else min(start, v[4])
+            if v[5] is not None:
+                end = v[5] if end is None else max(end, v[5])
+            rank = (v[4], k[2], k[0])
+            if first is None or rank < first[0]:
+                first = (rank, k[0])
+            if v[2] and (first_root is None or rank[:2] < first_root[0]):
+                first_root = (rank[:2], k[0])
+        if count == 0:
             return iter([])
-        roots = [kv for kv in values if kv[1][2]]
-        first_root = min(roots, key=lambda kv: (kv[1][4], kv[0][2])) if roots else None
-        first = min(values, key=lambda kv: (kv[1][4], kv[0][2], kv[0][0]))
-        starts = [v[4] for _, v in values]
-        ends = [v[5] for _, v in values if v[5] is not None]
-        statuses = [v[3] for _, v in values]
         row = {
             "trace_id": key[0],
-            "service_name": (first_root or first)[0][0],
-            "start_s": min(starts),
-            "end_s": max(ends) if ends else None,
-            "span_count": len(values),
-            "error_count": sum(1 for s in statuses if s == "error"),
-            "total_tokens": sum(v[6] for _, v in values),
-            "cost_units": sum(v[7] for _, v in values),
-            "status": "error" if "error" in statuses else ("ok" if all(s == "ok" for s in statuses) else "unset"),
+            "service_name": (first_root or first)[1],
+            "start_s": start,
+            "end_s": end,
+            "span_count": count,
+            "error_count": errors,
+            "total_tokens": tokens,
+            "cost_units": cost,
+            "status": "error" if errors else ("ok" if all_ok else "unset"),
             "complete": first_root is not None,
         }
         self.spans.clear()
