@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 
 from spantide.functions import month_key
 from spantide.operators.versions import SPAN_IDENTITY, latest_spans, with_start_ms
-from spantide.plans.common import table
+from spantide.session import use_utc
+from spantide.tables import read_table
 from spantide.sources.sinks import write_partitioned
 
 POINTER = "_current"
@@ -34,8 +35,8 @@ POINTER = "_current"
 
 def compact_spans(spark: SparkSession, base: str, store: str) -> str:
     """Write a new compacted base of current spans under ``store``; return its path."""
-    versions = table(spark, base, "span_versions")
-    current = latest_spans(versions)
+    use_utc(spark)
+    current = latest_spans(read_table(spark, base, "span_versions"))
     target = os.path.join(store, f"base-{uuid.uuid4().hex}")
     write_partitioned(current.withColumn("month", month_key("start_ms")), target, SPAN_IDENTITY)
     covered = spark.read.parquet(target).agg(F.max("ingest_seq").alias("watermark")).first()["watermark"]
@@ -48,7 +49,8 @@ def current_spans_from_store(spark: SparkSession, base: str, store: str) -> Data
     """Current spans: the compacted base combined with versions received since."""
     pointer = spark.read.json(os.path.join(store, POINTER)).first()
     compacted = spark.read.parquet(pointer["path"]).drop("month")
-    versions = table(spark, base, "span_versions")
+    use_utc(spark)
+    versions = read_table(spark, base, "span_versions")
     fresh = with_start_ms(versions.where(F.col("ingest_seq") > F.lit(pointer["watermark"])))
     touched = fresh.select(*SPAN_IDENTITY).distinct()
     untouched = compacted.join(touched, SPAN_IDENTITY, "left_anti")
