@@ -259,3 +259,36 @@ def test_rollup_of_small_traces(spark):
     c = got["c"]
     assert (c.span_count, c.total_tool_calls, c.total_llm_calls, c.total_tokens) == (3, 1, 1, 70)
     assert c.total_cost == pytest.approx(0.0027, abs=1e-12)
+
+
+def test_root_names_and_counts_with_two_roots_or_none(spark):
+    spans = latest_spans(
+        span_rows(
+            spark,
+            [
+                {"trace_id": "two", "span_id": "late_root", "name": "second", "start_time": 1772323205.0},
+                {"trace_id": "two", "span_id": "early_root", "name": "first", "start_time": 1772323201.0},
+            ],
+        )
+    )
+    traces = spark.createDataFrame(
+        [("svc", T0, "two"), ("svc", T0, "empty")], "service_name string, start_ms timestamp, trace_id string"
+    )
+    names = {r.trace_id: r.root_span_name for r in explore.trace_root_names(traces, spans).collect()}
+    counts = {r.trace_id: r.span_count for r in explore.trace_span_counts(traces, spans).collect()}
+    assert names == {"two": "first", "empty": None}
+    assert counts == {"two": 2, "empty": 0}
+
+
+def test_start_bounds_are_inclusive_across_months(spark):
+    from spantide.operators.versions import latest_traces, prefilter_identity
+
+    schema = "ingest_seq long, created_at timestamp, trace_id string, service_name string, start_time double, status string"
+    feb_end = dt.datetime(2026, 2, 28, 23, 59, 59, 999000, tzinfo=dt.timezone.utc).timestamp()
+    mar_start = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc).timestamp()
+    rows = [(1, T0, "a", "s", feb_end, "ok"), (2, T0, "b", "s", mar_start, "ok"), (3, T0, "c", "s", mar_start + 1, "ok")]
+    versions = spark.createDataFrame(rows, schema)
+    lo, hi = "2026-02-28 23:59:59.999", "2026-03-01 00:00:00"
+    narrowed = latest_traces(prefilter_identity(versions, None, lo, hi))
+    kept = explore.filter_traces(narrowed, start_from=lo, start_to=hi)
+    assert sorted(r.trace_id for r in kept.collect()) == ["a", "b"]
