@@ -114,6 +114,11 @@ TRACE_STATE_OUTPUT = T.StructType(
         T.StructField("cost_units", T.LongType()),
         T.StructField("status", T.StringType()),
         T.StructField("complete", T.BooleanType()),
+        # "summary" rows carry the fields above; "late" rows list a span version
+        # that arrived after its trace was emitted (span_id, its start and end).
+        T.StructField("record", T.StringType()),
+        T.StructField("span_id", T.StringType()),
+        T.StructField("span_end_s", T.DoubleType()),
     ]
 )
 # Trace id of the end-of-input marker row (not a valid 32-hex trace id).
@@ -128,8 +133,8 @@ class TraceAssembler(StatefulProcessor):
     identity, so re-sends replace) and emits one summary when the event-time
     watermark passes the end of the trace's first root, or after ``idle_ms``
     without activity when no closed root is known.  A trace's state is dropped
-    once emitted; a tombstone ignores its late spans until the watermark is
-    ``tombstone_ms`` past the emission."""
+    once emitted; a tombstone lists its late span versions (``record`` = late)
+    until the watermark is ``tombstone_ms`` past the emission."""
 
     def __init__(self, idle_ms: int, tombstone_ms: int):
         self.idle_ms = idle_ms
@@ -143,10 +148,12 @@ class TraceAssembler(StatefulProcessor):
         self.emitted = handle.getValueState("emitted", "at_ms long")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        if key[0] == DRAIN_TRACE_ID or self.emitted.exists():
+        if key[0] == DRAIN_TRACE_ID:
             for _ in rows:
                 pass
             return iter([])
+        if self.emitted.exists():
+            return self._late(key, rows)
         last = self.last.get()[0] if self.last.exists() else None
         root = self.root.get() if self.root.exists() else None
         for pdf in rows:
@@ -190,6 +197,23 @@ class TraceAssembler(StatefulProcessor):
             self.handle.registerTimer(last + self.idle_ms)
         return iter([])
 
+    def _late(self, key, rows) -> Iterator[pd.DataFrame]:
+        for pdf in rows:
+            n = len(pdf)
+            blank = pd.Series([None] * n, dtype=object)
+            frame = {name: blank for name in TRACE_STATE_OUTPUT.fieldNames()}
+            frame.update(
+                {
+                    "trace_id": pd.Series([key[0]] * n, dtype=object),
+                    "service_name": pdf["service_name"].astype(object),
+                    "start_s": pdf["start_time"].astype(object),
+                    "record": pd.Series(["late"] * n, dtype=object),
+                    "span_id": pdf["span_id"].astype(object),
+                    "span_end_s": pdf["end_time"].astype(object).where(pdf["end_time"].notna(), None),
+                }
+            )
+            yield pd.DataFrame(frame).reset_index(drop=True)
+
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         if self.emitted.exists():
             # The tombstone's time is up: forget the trace entirely.
@@ -229,6 +253,9 @@ class TraceAssembler(StatefulProcessor):
             "cost_units": cost,
             "status": "error" if errors else ("ok" if all_ok else "unset"),
             "complete": first_root is not None,
+            "record": "summary",
+            "span_id": None,
+            "span_end_s": None,
         }
         self.spans.clear()
         self.root.clear()
@@ -341,7 +368,7 @@ def drain_traces(spark: SparkSession, control: str, name: str = "drain") -> None
 def emitted_traces(spark: SparkSession, out: str) -> DataFrame:
     """Trace summaries emitted so far, with times and cost in their final types."""
     schema = T.StructType(TRACE_STATE_OUTPUT.fields + [T.StructField("batch", T.IntegerType())])
-    df = read_batches(spark, out, schema)
+    df = read_batches(spark, out, schema).where(F.col("record") == "summary")
     return df.select(
         "trace_id",
         "service_name",
@@ -356,6 +383,21 @@ def emitted_traces(spark: SparkSession, out: str) -> DataFrame:
     )
 
 
+def late_stream_spans(spark: SparkSession, out: str) -> DataFrame:
+    """Span versions that reached the stream after their trace's summary was
+    emitted: left out of that summary, listed here."""
+    schema = T.StructType(TRACE_STATE_OUTPUT.fields + [T.StructField("batch", T.IntegerType())])
+    df = read_batches(spark, out, schema).where(F.col("record") == "late")
+    return df.select(
+        "trace_id",
+        "span_id",
+        "service_name",
+        epoch_to_ms_timestamp("start_s").alias("start_time"),
+        epoch_to_ms_timestamp("span_end_s").alias("end_time"),
+        F.col("batch").alias("arrived_in_batch"),
+    )
+
+
 # ---------------------------------------------------------------- hourly series
 
 

@@ -134,3 +134,39 @@ def test_stream_rate_limit_restart_equals_batch(spark, sf01):
     got = jobs.current_rate_limits(spark, out)
     want = access.minute_counts(access.limited_requests(read_table(spark, sf01, "request_log"), keys))
     _same(got, want, ["client", "minute", "requests", "allowed", "rejected"])
+
+
+def test_stream_traces_lists_versions_that_arrive_after_emission(spark):
+    import datetime as dt
+    import glob
+
+    from spantide.schemas import SPAN_VERSIONS
+
+    def rows(items):
+        # Spans made up for the test: (seq, trace, span, parent, start, end).
+        out = []
+        for seq, trace, span, parent, start, end in items:
+            out.append((seq, dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc), trace, span, parent, "step", "agent", "ok",
+                        start, end, "svc", "", "", "", "", None, [], [], [], 0, 0, None, None, None, "{}", []))
+        return spark.createDataFrame(out, SPAN_VERSIONS)
+
+    t0 = 1772323200.0
+    files = [
+        rows([(1, "a", "root", None, t0, t0 + 10), (2, "a", "kid", "root", t0 + 1, t0 + 5), (3, "b", "r", None, t0 + 1000, t0 + 1001)]),
+        rows([(4, "c", "r", None, t0 + 1100, t0 + 1101)]),
+        rows([(5, "a", "late", "root", t0 + 2, t0 + 2000)]),
+    ]
+    run = tempfile.mkdtemp(prefix="run-")
+    source, control, out, ckpt = (os.path.join(run, n) for n in ("source", "control", "out", "ckpt"))
+    os.makedirs(source)
+    jobs.init_control(spark, control)
+    for i, df in enumerate(files):
+        staged = os.path.join(run, f"staged{i}")
+        df.coalesce(1).write.parquet(staged)
+        part = glob.glob(os.path.join(staged, "part-*.parquet"))[0]
+        os.link(part, os.path.join(source, f"f{i}.parquet"))
+    run_available(jobs.start_traces(spark, source, control, out, ckpt, delay="1 minute", max_files_per_trigger=1))
+    summaries = {r.trace_id: r for r in jobs.emitted_traces(spark, out).collect()}
+    assert summaries["a"].span_count == 2
+    late = [(r.trace_id, r.span_id) for r in jobs.late_stream_spans(spark, out).collect()]
+    assert late == [("a", "late")]
