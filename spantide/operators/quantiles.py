@@ -15,7 +15,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spantide.operators.skew import DEFAULT_HOT_ROWS, hot_groups, numbered
+from spantide.operators.skew import DEFAULT_HOT_ROWS, collected, hot_groups, numbered
 
 LATENCY_PERCENTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 
@@ -85,7 +85,10 @@ def percentiles_by_group(
     present = values.where(F.col("_v").isNotNull())
     if candidates is not None:
         present = _null_safe_join(present, F.broadcast(candidates.select(*groups)), groups, "left_semi")
-    hot = F.broadcast(hot_groups(present, groups, "_v", limit).select(*groups, "_g_rows"))
+    hot = collected(hot_groups(present, groups, "_v", limit).select(*groups, "_g_rows"))
+    if hot is None:
+        return values.groupBy(*groups).agg(percentile_agg("_v", ps)).select(*groups, *unpack({k: k for k in ps}))
+    hot = F.broadcast(hot)
 
     normal = _null_safe_join(values, hot.select(*groups), groups, "left_anti")
     small = normal.groupBy(*groups).agg(percentile_agg("_v", ps)).select(*groups, *unpack({k: k for k in ps}))
@@ -137,9 +140,14 @@ def with_percentiles(
     all rows again.  Groups above the limit are few (rows / ``hot_rows``), so the
     list is safe to broadcast.
     """
-    candidates = None
     if size is not None:
         limit = DEFAULT_HOT_ROWS if hot_rows is None else hot_rows
-        candidates = aggregated.where(F.col(size) > F.lit(limit)).select(*groups)
-    ranked = percentiles_by_group(df, groups, value, ps, hot_rows, candidates)
+        candidates = collected(aggregated.where(F.col(size) > F.lit(limit)).select(*groups))
+        if candidates is None:
+            values = df.select(*groups, F.col(value).cast("double").alias("_v"))
+            ranked = values.groupBy(*groups).agg(percentile_agg("_v", ps)).select(*groups, *unpack({k: k for k in ps}))
+        else:
+            ranked = percentiles_by_group(df, groups, value, ps, hot_rows, candidates)
+    else:
+        ranked = percentiles_by_group(df, groups, value, ps, hot_rows)
     return _null_safe_join(aggregated, ranked, groups, "left")

@@ -8,7 +8,9 @@ partition, and cell offsets (a running sum of cell sizes) make the numbering
 continuous.
 
 The table of hot groups has at most ``rows / hot_rows`` entries, so it is safe
-to broadcast; everything else is ordinary partial aggregation and windows.
+to collect and broadcast; it is computed first, and when it is empty (the common
+case) the plain window is used.  Everything else is ordinary partial
+aggregation and windows.
 Cells are contiguous value ranges, so a hot group whose ordering values are
 spread over time is split evenly; values piled on one instant share a cell.
 """
@@ -40,9 +42,26 @@ def hot_groups(df: DataFrame, group: Sequence[str], value: str, hot_rows: int) -
     )
 
 
-def with_cells(df: DataFrame, group: Sequence[str], value: str, hot_rows: int) -> DataFrame:
-    """Add ``_cell`` (0 for ordinary groups) and ``_g_min`` for hot groups."""
-    hot = hot_groups(df, group, value, hot_rows)
+def collected(table: DataFrame) -> DataFrame | None:
+    """A small table materialised once as a local relation, or None when empty.
+
+    Only used for tables with a proven size bound (hot groups, their cells)."""
+    rows = table.collect()
+    if not rows:
+        return None
+    return table.sparkSession.createDataFrame(rows, table.schema)
+
+
+def with_cells(
+    df: DataFrame, group: Sequence[str], value: str, hot_rows: int, hot: DataFrame | None = None
+) -> DataFrame:
+    """Add ``_cell`` (0 for ordinary groups) and ``_g_min`` for hot groups.
+
+    ``hot`` is the collected hot-group table (see :func:`hot_groups`); None means
+    there are no hot groups.
+    """
+    if hot is None:
+        return df.withColumn("_cell", F.lit(0).cast("long")).withColumn("_g_min", F.lit(None).cast("double"))
     joined = df.join(F.broadcast(hot), list(group), "left")
     span = F.col("_g_max") - F.col("_g_min")
     raw = F.floor((F.col(value) - F.col("_g_min")) / span * F.col("_g_cells"))
@@ -66,7 +85,15 @@ def numbered(
     position.
     """
     value = order[0]
-    cells = with_cells(df, group, value, hot_rows)
+    hot = collected(hot_groups(df, group, value, hot_rows))
+    if hot is None:
+        w = Window.partitionBy(*group).orderBy(*[F.col(c) for c in order])
+        return df.select(
+            *df.columns,
+            F.row_number().over(w).cast("long").alias(out),
+            F.min(value).over(Window.partitionBy(*group)).alias("_group_min"),
+        )
+    cells = with_cells(df, group, value, hot_rows, hot)
     cell_sizes = (
         cells.where(F.col("_g_min").isNotNull())
         .groupBy(*group, "_cell")
@@ -95,9 +122,13 @@ def salted(df: DataFrame, group: Sequence[str], target_rows: int, seed_cols: Seq
     """
     sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_g_rows"))
     # Only groups above target_rows are listed: at most rows / target_rows entries.
-    big = sizes.where(F.col("_g_rows") > F.lit(target_rows)).select(
-        *group, F.ceil(F.col("_g_rows") / F.lit(target_rows)).cast("long").alias("_shards")
+    big = collected(
+        sizes.where(F.col("_g_rows") > F.lit(target_rows)).select(
+            *group, F.ceil(F.col("_g_rows") / F.lit(target_rows)).cast("long").alias("_shards")
+        )
     )
+    if big is None:
+        return df.withColumn("_salt", F.lit(0).cast("long"))
     joined = df.join(F.broadcast(big), list(group), "left")
     h = F.xxhash64(*[F.col(c) if isinstance(c, str) else c for c in seed_cols])
     salt = F.when(F.col("_shards").isNull(), F.lit(0).cast("long")).otherwise(F.pmod(h, F.col("_shards")))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spantide.functions import closed_duration_ms, epoch_to_ms_timestamp
-from spantide.operators.skew import DEFAULT_HOT_ROWS, with_cells
+from spantide.operators.skew import DEFAULT_HOT_ROWS, collected, hot_groups, with_cells
 from spantide.session import checkpoint_dir
 
 
@@ -180,12 +180,16 @@ def span_self_time(current_spans: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -
         F.least("c_end", "p_end").alias("e"),
     ).where(F.col("e") > F.col("s"))
     family = ["trace_id", "parent_span_id", "p_service", "p_start_ms"]
-    cells = with_cells(clipped, family, "s", hot_rows)
-    cell_max = cells.where(F.col("_g_min").isNotNull()).groupBy(*family, "_cell").agg(F.max("e").alias("_cell_max"))
-    earlier = Window.partitionBy(*family).orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
-    # Only very large families have cells: a bounded table, broadcast.
-    carry = cell_max.select(*family, "_cell", F.max("_cell_max").over(earlier).alias("_carry"))
-    cells = cells.join(F.broadcast(carry), [*family, "_cell"], "left")
+    hot = collected(hot_groups(clipped, family, "s", hot_rows))
+    cells = with_cells(clipped, family, "s", hot_rows, hot)
+    if hot is None:
+        cells = cells.withColumn("_carry", F.lit(None).cast("double"))
+    else:
+        cell_max = cells.where(F.col("_g_min").isNotNull()).groupBy(*family, "_cell").agg(F.max("e").alias("_cell_max"))
+        earlier = Window.partitionBy(*family).orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
+        # Only very large families have cells: a bounded table, broadcast.
+        carry = cell_max.select(*family, "_cell", F.max("_cell_max").over(earlier).alias("_carry"))
+        cells = cells.join(F.broadcast(carry), [*family, "_cell"], "left")
     before = Window.partitionBy(*family, "_cell").orderBy("s", "e", "c_id").rowsBetween(Window.unboundedPreceding, -1)
     reach = F.greatest(F.max("e").over(before), F.col("_carry"))
     added = F.greatest(F.lit(0.0), F.col("e") - F.greatest(F.col("s"), F.coalesce(reach, F.col("s"))))
