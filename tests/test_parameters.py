@@ -48,3 +48,17 @@ def test_window_hours_narrow_the_traces(spark, sf01):
     day = dashboard.service_stats_window(spark, sf01, hours=24).agg(F.sum("trace_count")).first()[0] or 0
     month = dashboard.service_stats_window(spark, sf01, hours=720).agg(F.sum("trace_count")).first()[0] or 0
     assert month >= day and month > 0
+
+
+def test_empty_key_table_allows_everything(spark, sf01):
+    from spantide.operators import access
+    from spantide.schemas import API_KEYS
+
+    requests = read_table(spark, sf01, "request_log")
+    no_keys = spark.createDataFrame([], API_KEYS)
+    verdicts = access.audit_access(requests, no_keys)
+    assert verdicts.where(F.col("verdict") != "allowed").count() == 0
+    assert verdicts.where(F.col("status_code") != 200).count() == 0
+    assert verdicts.count() == requests.count()
+    clients = access.rate_limit_replay(requests, no_keys).select("client").distinct().collect()
+    assert all(r.client.startswith("ip:") for r in clients)
