@@ -13,7 +13,6 @@ from spantide.functions.columns import (
     call_tokens,
     clamp_unit,
     closed_duration_ms,
-    compact_json,
     context_utilization,
     cut,
     duration_ms,
@@ -23,7 +22,6 @@ from spantide.functions.columns import (
     epoch_to_timestamp,
     hour_bucket,
     month_key,
-    render_json_value,
     search_snippet,
     span_cost,
     span_cost_decimal,
@@ -47,7 +45,6 @@ __all__ = [
     "call_tokens",
     "clamp_unit",
     "closed_duration_ms",
-    "compact_json",
     "context_utilization",
     "cut",
     "duration_ms",
@@ -57,7 +54,6 @@ __all__ = [
     "epoch_to_timestamp",
     "hour_bucket",
     "month_key",
-    "render_json_value",
     "search_snippet",
     "span_cost",
     "span_cost_decimal",

@@ -164,22 +164,6 @@ def search_snippet(error_message, reasoning, output, input_) -> Column:
     return F.substring(first, 1, SNIPPET_CHARS)
 
 
-def compact_json(text: Column | str) -> Column:
-    """JSON text with the white space outside string literals removed.
-
-    Key order and number spelling stay as written, which re-serialising through a
-    typed value would not guarantee.
-    """
-    return F.regexp_replace(_c(text), r'("(?:[^"\\]|\\.)*")|\s+', "$1")
-
-
-def render_json_value(text: Column | str) -> Column:
-    """Render a JSON value as text: a string as itself, anything else as compact JSON."""
-    t = F.trim(_c(text))
-    as_string = F.get_json_object(F.concat(F.lit('{"v":'), t, F.lit("}")), "$.v")
-    return F.when(t.startswith('"'), as_string).otherwise(compact_json(t))
-
-
 def stable_hex_id(key: Column, n: int) -> Column:
     """``n`` lower-case hex characters derived from ``key`` (SHA-256), the same on
     every run."""

@@ -292,3 +292,12 @@ def test_start_bounds_are_inclusive_across_months(spark):
     narrowed = latest_traces(prefilter_identity(versions, None, lo, hi))
     kept = explore.filter_traces(narrowed, start_from=lo, start_to=hi)
     assert sorted(r.trace_id for r in kept.collect()) == ["a", "b"]
+
+
+def test_text_layout_keeps_text_that_is_not_json(spark):
+    from spantide.functions.json_columns import tool_calls_json
+
+    tools = [{"name": "t", "arguments": '{"a": [1, 2]}', "result": "not json", "error": None, "duration_ms": 1.0}]
+    df = span_rows(spark, [{"tool_calls": tools}])
+    parsed = json.loads(df.select(tool_calls_json("tool_calls")).first()[0])
+    assert parsed == [{"name": "t", "arguments": {"a": [1, 2]}, "result": "not json", "error": None, "duration_ms": 1.0}]
