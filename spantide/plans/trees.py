@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spantide.operators import records, tree
-from spantide.plans.common import current_spans, raw_table
+from spantide.plans.common import CURRENT_SPANS_SQL, current_spans, raw_table
 
 
 def span_tree(spark: SparkSession, base: str) -> DataFrame:
@@ -32,3 +32,35 @@ def critical_path(spark: SparkSession, base: str) -> DataFrame:
 def attach_span_records(spark: SparkSession, base: str) -> DataFrame:
     """Current spans with the calls, events and values logged against them."""
     return records.attach_span_records(current_spans(spark, base), raw_table(spark, base, "span_records"))
+
+
+SPAN_SELF_TIME_SQL = (
+    "WITH" + CURRENT_SPANS_SQL + """,
+pairs AS (
+  SELECT p.trace_id, p.span_id, p.service_name, p.start_ms, c.start_time AS cs, c.end_time AS ce,
+         p.start_time AS ps, p.end_time AS pe
+  FROM current_spans p JOIN current_spans c ON c.trace_id = p.trace_id AND c.parent_span_id = p.span_id
+),
+clipped AS (
+  SELECT trace_id, span_id, service_name, start_ms, greatest(cs, ps) AS s, least(ce, pe) AS e
+  FROM pairs WHERE ce IS NOT NULL AND pe IS NOT NULL AND least(ce, pe) > greatest(cs, ps)
+),
+swept AS (
+  SELECT *, max(e) OVER (PARTITION BY trace_id, span_id, service_name, start_ms ORDER BY s, e
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach
+  FROM clipped
+),
+covered AS (
+  SELECT trace_id, span_id, service_name, start_ms,
+         sum(greatest(0, e - greatest(s, coalesce(reach, s)))) * 1000 AS child_ms
+  FROM swept GROUP BY ALL
+),
+kids AS (SELECT trace_id, span_id, service_name, start_ms, count(*) AS children FROM pairs GROUP BY ALL)
+SELECT s.trace_id, s.span_id, s.service_name, s.start_ms, CAST(coalesce(k.children, 0) AS BIGINT) AS children,
+  (s.end_time - s.start_time) * 1000 AS duration_ms,
+  CASE WHEN s.end_time IS NOT NULL THEN coalesce(c.child_ms, 0) END AS child_ms,
+  (s.end_time - s.start_time) * 1000 - CASE WHEN s.end_time IS NOT NULL THEN coalesce(c.child_ms, 0) END AS self_ms
+FROM current_spans s
+LEFT JOIN covered c USING (trace_id, span_id, service_name, start_ms)
+LEFT JOIN kids k USING (trace_id, span_id, service_name, start_ms)"""
+)
