@@ -64,3 +64,33 @@ FROM current_spans s
 LEFT JOIN covered c USING (trace_id, span_id, service_name, start_ms)
 LEFT JOIN kids k USING (trace_id, span_id, service_name, start_ms)"""
 )
+
+ATTACH_SPAN_RECORDS_SQL = (
+    "WITH" + CURRENT_SPANS_SQL + """,
+recs AS (SELECT DISTINCT ON (trace_id, span_id, seq) * FROM span_records),
+per_span AS (
+  SELECT trace_id, span_id,
+    count(*) FILTER (WHERE record_type = 'llm_call') AS n_llm,
+    count(*) FILTER (WHERE record_type = 'tool_call') AS n_tool,
+    count(*) FILTER (WHERE record_type = 'event') AS n_event,
+    list(json_extract_string(payload, '$.value') ORDER BY seq) FILTER (WHERE record_type = 'alternative') AS alts,
+    max(seq) FILTER (WHERE record_type = 'reasoning') AS r_seq,
+    arg_max_null(json_extract_string(payload, '$.text'), seq) FILTER (WHERE record_type = 'reasoning') AS r_text,
+    max(seq) FILTER (WHERE record_type = 'confidence') AS c_seq,
+    arg_max_null(TRY_CAST(json_extract_string(payload, '$.value') AS DOUBLE), seq)
+      FILTER (WHERE record_type = 'confidence') AS c_value,
+    coalesce(sum(coalesce(TRY_CAST(json_extract_string(payload, '$.token_usage.total_tokens') AS BIGINT), 0))
+      FILTER (WHERE record_type = 'llm_call'), 0) AS r_tokens
+  FROM recs GROUP BY trace_id, span_id
+)
+SELECT s.service_name, s.trace_id, s.start_ms, s.span_id,
+  CAST(len(s.llm_calls) + n_llm AS INTEGER) AS llm_calls_count,
+  CAST(len(s.tool_calls) + n_tool AS INTEGER) AS tool_calls_count,
+  CAST(len(s.events) + n_event AS INTEGER) AS events_count,
+  list_concat(coalesce(s.alternatives, []), coalesce(alts, [])) AS alternatives,
+  CASE WHEN r_seq IS NOT NULL THEN coalesce(r_text, '') ELSE coalesce(s.reasoning, '') END AS reasoning,
+  CASE WHEN c_seq IS NOT NULL THEN greatest(0.0, least(1.0, c_value)) ELSE s.confidence END AS confidence,
+  CAST((SELECT coalesce(sum(coalesce(c.token_usage.total_tokens, 0)), 0) FROM unnest(s.llm_calls) AS t(c)) + r_tokens
+       AS BIGINT) AS total_tokens
+FROM current_spans s JOIN per_span USING (trace_id, span_id)"""
+)
