@@ -14,7 +14,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spantide.plans.common import table
+from spantide.plans.common import CURRENT_SPANS_SQL, table
+from spantide.plans.dashboard import HOURLY_SERVICE_STATS_SQL
 from spantide.session import checkpoint_dir, use_utc
 from spantide.streaming import jobs
 from spantide.streaming.runner import run_available
@@ -106,3 +107,37 @@ def stream_rate_limit(spark: SparkSession, base: str) -> DataFrame:
         jobs.start_rate_limit(spark, table_path(base, "request_log"), keys, out, os.path.join(run, "checkpoint"))
     )
     return jobs.current_rate_limits(spark, out)
+
+
+# DuckDB statements: a drained stream returns what the batch job returns.
+
+STREAM_LATEST_SPANS_SQL = (
+    "WITH" + CURRENT_SPANS_SQL + """
+SELECT service_name, trace_id, start_ms AS start_time, span_id, ingest_seq, created_at, status, output
+FROM current_spans"""
+)
+
+STREAM_HOURLY_STATS_SQL = HOURLY_SERVICE_STATS_SQL
+
+STREAM_TRACES_SQL = (
+    "WITH" + CURRENT_SPANS_SQL + """,
+per_span AS (
+  SELECT *,
+    (SELECT coalesce(sum(coalesce(c.token_usage.total_tokens, 0)), 0) FROM unnest(llm_calls) AS t(c)) AS tok,
+    (SELECT coalesce(sum(coalesce(c.token_usage.prompt_tokens, 0) * 0.00003
+                      + coalesce(c.token_usage.completion_tokens, 0) * 0.00006), 0)
+       FROM unnest(llm_calls) AS t(c)) AS cost
+  FROM current_spans
+)
+SELECT trace_id,
+  coalesce(arg_min(service_name, (start_time, span_id)) FILTER (WHERE parent_span_id IS NULL),
+           arg_min(service_name, (start_time, span_id, service_name))) AS service_name,
+  make_timestamp(CAST(round(min(start_time) * 1e6) AS BIGINT) - CAST(round(min(start_time) * 1e6) AS BIGINT) % 1000)
+    AS start_time,
+  coalesce((max(end_time) - min(start_time)) * 1000, 0) AS duration_ms,
+  count(*) AS span_count, count(*) FILTER (WHERE status = 'error') AS error_count,
+  CAST(sum(tok) AS BIGINT) AS total_tokens, CAST(sum(cost) AS DOUBLE) AS total_cost,
+  CASE WHEN bool_or(status = 'error') THEN 'error' WHEN bool_and(status = 'ok') THEN 'ok' ELSE 'unset' END AS status,
+  bool_or(parent_span_id IS NULL) AS complete
+FROM per_span GROUP BY trace_id"""
+)

@@ -94,3 +94,38 @@ SELECT s.service_name, s.trace_id, s.start_ms, s.span_id,
        AS BIGINT) AS total_tokens
 FROM current_spans s JOIN per_span USING (trace_id, span_id)"""
 )
+
+_TREE_WALK = """,
+nodes AS (
+  SELECT trace_id, span_id, arg_max_null(parent_span_id, (created_at, ingest_seq)) AS parent,
+         arg_max_null(status, (created_at, ingest_seq)) AS status,
+         arg_max_null(struct_pack(name, error_type, error_message, start_time), (created_at, ingest_seq)) AS r
+  FROM current_spans GROUP BY trace_id, span_id
+),
+walk AS (
+  SELECT trace_id, span_id, span_id AS root, 0 AS depth, [span_id] AS path FROM nodes WHERE parent IS NULL
+  UNION ALL
+  SELECT n.trace_id, n.span_id, w.root, w.depth + 1, list_append(w.path, n.span_id)
+  FROM nodes n JOIN walk w ON n.trace_id = w.trace_id AND n.parent = w.span_id
+),
+tree AS (
+  SELECT n.*, w.root AS root_span_id, CAST(w.depth AS INTEGER) AS depth, w.path, w.span_id IS NULL AS orphan
+  FROM nodes n LEFT JOIN walk w USING (trace_id, span_id)
+)"""
+
+SPAN_TREE_SQL = (
+    "WITH RECURSIVE" + CURRENT_SPANS_SQL + _TREE_WALK + """
+SELECT trace_id, span_id, root_span_id, depth, path, orphan FROM tree"""
+)
+
+ROOT_CAUSE_SPANS_SQL = (
+    "WITH RECURSIVE" + CURRENT_SPANS_SQL + _TREE_WALK + """,
+failed AS (SELECT * FROM tree WHERE status = 'error'),
+pick AS (
+  SELECT trace_id, arg_min(struct_pack(span_id, depth, r), (-depth, r.start_time, span_id)) AS p
+  FROM failed WHERE NOT orphan GROUP BY trace_id
+)
+SELECT trace_id, p.span_id AS span_id, p.depth AS depth, p.r.name AS name, p.r.error_type AS error_type,
+  p.r.error_message AS error_message, (SELECT count(*) FROM failed f WHERE f.trace_id = pick.trace_id) AS failed_spans
+FROM pick"""
+)
