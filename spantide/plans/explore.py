@@ -325,3 +325,15 @@ SELECT trace_id, span_id, name, kind, status, start_ms, coalesce((end_time - sta
   coalesce(input, '') AS input, coalesce(output, '') AS output, (SELECT count(*) FROM hits) AS total
 FROM hits ORDER BY start_ms DESC, trace_id, span_id LIMIT 20"""
 )
+
+LOOKUP_TRACE_SQL = """
+WITH newest AS (SELECT arg_max(trace_id, (created_at, ingest_seq)) AS trace_id FROM trace_versions),
+row AS (
+  SELECT v.* FROM trace_versions v JOIN newest USING (trace_id)
+  ORDER BY created_at DESC, ingest_seq DESC LIMIT 1
+)
+SELECT trace_id, service_name,
+  make_timestamp(CAST(round(start_time * 1e6) AS BIGINT) - CAST(round(start_time * 1e6) AS BIGINT) % 1000) AS start_ms,
+  make_timestamp(CAST(round(end_time * 1e6) AS BIGINT) - CAST(round(end_time * 1e6) AS BIGINT) % 1000) AS end_ms,
+  status, total_duration_ms, total_tokens, total_cost, error_count
+FROM row"""

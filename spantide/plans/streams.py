@@ -141,3 +141,25 @@ SELECT trace_id,
   bool_or(parent_span_id IS NULL) AS complete
 FROM per_span GROUP BY trace_id"""
 )
+
+STREAM_RATE_LIMIT_SQL = """
+WITH keyed AS (
+  SELECT r.*, coalesce(nullif(header_key, ''),
+      nullif(CASE WHEN starts_with("authorization", 'Bearer ') THEN substr("authorization", 8) END, ''),
+      nullif(query_key, '')) AS raw_key
+  FROM request_log r WHERE path NOT IN ('/health', '/healthz', '/ready')
+),
+matched AS (
+  SELECT k.*, a.key_hash AS m_hash, a.rate_limit AS m_limit
+  FROM keyed k LEFT JOIN api_keys a ON a.key_hash = sha256(k.raw_key)
+),
+counts AS (
+  SELECT CASE WHEN m_hash IS NOT NULL THEN m_hash ELSE 'ip:' || client_ip END AS client,
+         CASE WHEN m_hash IS NOT NULL THEN m_limit ELSE 100 END AS lim,
+         date_trunc('minute', ts) AS minute, count(*) AS requests
+  FROM matched GROUP BY ALL
+)
+SELECT client, minute, requests,
+  CASE WHEN lim <= 0 THEN requests ELSE least(requests, lim) END AS allowed,
+  requests - CASE WHEN lim <= 0 THEN requests ELSE least(requests, lim) END AS rejected
+FROM counts"""
