@@ -335,5 +335,5 @@ row AS (
 SELECT trace_id, service_name,
   make_timestamp(CAST(round(start_time * 1e6) AS BIGINT) - CAST(round(start_time * 1e6) AS BIGINT) % 1000) AS start_ms,
   make_timestamp(CAST(round(end_time * 1e6) AS BIGINT) - CAST(round(end_time * 1e6) AS BIGINT) % 1000) AS end_ms,
-  status, total_duration_ms, total_tokens, total_cost, error_count
+  status, total_duration_ms, total_tokens, total_cost, error_count, tags
 FROM row"""
