@@ -91,3 +91,61 @@ def validate_records(spark: SparkSession, base: str, quarantine: str | None = No
 def batch_report(spark: SparkSession, base: str) -> DataFrame:
     """Spans received, accepted and rejected per ingest batch."""
     return ingest.batch_report(raw_table(spark, base, "span_batches"))
+
+
+# DuckDB statement stating what the nested-envelope ingest returns.
+
+INGEST_SPAN_BATCHES_SQL = r"""
+WITH bodies AS (
+  SELECT batch_id, received_at, CAST(body AS JSON) AS doc FROM span_batches
+  WHERE route = '/v1/ingest' AND json_valid(body) AND json_type(body) = 'OBJECT'
+    AND json_type(body, '$.spans') = 'ARRAY'
+),
+elements AS (
+  SELECT batch_id, received_at, doc->>'$.service_name' AS env_service, doc->>'$.service_version' AS env_version,
+         unnest(CAST(json_extract(doc, '$.spans') AS JSON[])) AS e,
+         generate_subscripts(CAST(json_extract(doc, '$.spans') AS JSON[]), 1) - 1 AS span_index
+  FROM bodies
+),
+checked AS (
+  SELECT *,
+    json_type(e) = 'OBJECT' AS is_object,
+    coalesce(json_type(e, '$.trace_id'), 'NULL') <> 'NULL' AND coalesce(json_type(e, '$.span_id'), 'NULL') <> 'NULL'
+      AND coalesce(json_type(e, '$.name'), 'NULL') <> 'NULL'
+      AND coalesce(json_type(e, '$.start_time'), 'NULL') <> 'NULL' AS has_required,
+    coalesce(json_type(e, '$.start_time'), 'NULL') IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')
+      AND coalesce(json_type(e, '$.end_time'), 'NULL') IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')
+      AS times_ok,
+    coalesce(json_type(e, '$.kind'), 'NULL') = 'NULL' OR (json_type(e, '$.kind') = 'VARCHAR' AND e->>'$.kind' IN
+      ('agent', 'thought', 'tool_call', 'llm', 'decision', 'action', 'retrieval')) AS kind_ok,
+    coalesce(json_type(e, '$.status'), 'NULL') = 'NULL' OR (json_type(e, '$.status') = 'VARCHAR' AND e->>'$.status' IN
+      ('unset', 'ok', 'error')) AS status_ok
+  FROM elements
+),
+accepted AS (
+  SELECT *, TRY_CAST(e->>'$.start_time' AS DOUBLE) AS s, TRY_CAST(e->>'$.end_time' AS DOUBLE) AS t,
+    CASE WHEN json_type(e, '$.llm_calls') = 'ARRAY' THEN CAST(json_extract(e, '$.llm_calls') AS JSON[]) ELSE [] END
+      AS calls
+  FROM checked WHERE is_object AND has_required AND times_ok AND kind_ok AND status_ok
+),
+stored AS (
+  SELECT *,
+    make_timestamp(CAST(round(s * 1e6) AS BIGINT) - CAST(round(s * 1e6) AS BIGINT) % 1000) AS start_ms,
+    make_timestamp(CAST(round(t * 1e6) AS BIGINT) - CAST(round(t * 1e6) AS BIGINT) % 1000) AS end_ms
+  FROM accepted
+)
+SELECT batch_id, CAST(span_index AS INTEGER) AS span_index, e->>'$.trace_id' AS trace_id, e->>'$.span_id' AS span_id,
+  e->>'$.parent_span_id' AS parent_span_id, e->>'$.name' AS name, coalesce(e->>'$.kind', 'agent') AS kind,
+  coalesce(e->>'$.status', 'unset') AS status, start_ms AS start_time, end_ms AS end_time,
+  coalesce((t - s) * 1000, 0) AS duration_ms,
+  coalesce(env_service, e->>'$.service_name', 'default') AS service_name,
+  coalesce(env_version, e->>'$.service_version', '') AS service_version,
+  CAST(coalesce(list_sum(list_transform(calls,
+    lambda c: coalesce(TRY_CAST(c->>'$.token_usage.total_tokens' AS BIGINT), 0))), 0) AS BIGINT) AS total_tokens,
+  CAST(coalesce(list_sum(list_transform(calls,
+    lambda c: coalesce(TRY_CAST(c->>'$.token_usage.prompt_tokens' AS BIGINT), 0) * 0.00003
+            + coalesce(TRY_CAST(c->>'$.token_usage.completion_tokens' AS BIGINT), 0) * 0.00006)), 0) AS DOUBLE)
+    AS total_cost,
+  CAST(year(start_ms) * 100 + month(start_ms) AS INTEGER) AS month,
+  received_at AS created_at
+FROM stored"""
