@@ -149,3 +149,51 @@ SELECT batch_id, CAST(span_index AS INTEGER) AS span_index, e->>'$.trace_id' AS
   CAST(year(start_ms) * 100 + month(start_ms) AS INTEGER) AS month,
   received_at AS created_at
 FROM stored"""
+
+VALIDATE_RECORDS_SQL = r"""
+WITH checked AS (
+  SELECT batch_id, route, body, CASE WHEN json_valid(body) THEN CAST(body AS JSON) END AS doc FROM span_batches
+),
+parsed AS (
+  SELECT batch_id, route, CASE WHEN json_type(doc) = 'OBJECT' AND json_type(doc, '$.spans') = 'ARRAY' THEN doc END
+    AS doc, coalesce(json_type(doc) = 'OBJECT' AND json_type(doc, '$.spans') = 'ARRAY', false) AS good
+  FROM checked
+),
+bad AS (SELECT batch_id, CAST(NULL AS INTEGER) AS span_index, route, ['bad_body'] AS reasons FROM parsed WHERE NOT good),
+elements AS (
+  SELECT batch_id, route, unnest(CAST(json_extract(doc, '$.spans') AS JSON[])) AS e,
+         generate_subscripts(CAST(json_extract(doc, '$.spans') AS JSON[]), 1) - 1 AS span_index
+  FROM parsed WHERE good
+),
+typed AS (
+  SELECT *, json_type(e) = 'OBJECT' AS obj,
+    coalesce(json_type(e, '$.start_time'), 'NULL') AS st, coalesce(json_type(e, '$.end_time'), 'NULL') AS et
+  FROM elements
+),
+reasoned AS (
+  SELECT batch_id, CAST(span_index AS INTEGER) AS span_index, route, list_sort(list_distinct(list_filter([
+    CASE WHEN NOT obj THEN 'not_object' END,
+    CASE WHEN coalesce(json_type(e, '$.trace_id'), 'NULL') = 'NULL' THEN 'missing:trace_id' END,
+    CASE WHEN coalesce(json_type(e, '$.span_id'), 'NULL') = 'NULL' THEN 'missing:span_id' END,
+    CASE WHEN coalesce(json_type(e, '$.name'), 'NULL') = 'NULL' THEN 'missing:name' END,
+    CASE WHEN st = 'NULL' THEN 'missing:start_time' END,
+    CASE WHEN obj AND st <> 'NULL' AND NOT (st IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') OR (route <> '/v1/ingest'
+      AND st = 'VARCHAR' AND regexp_full_match(e->>'$.start_time',
+        '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)')
+      AND TRY_CAST(e->>'$.start_time' AS TIMESTAMPTZ) IS NOT NULL)) THEN 'type:start_time' END,
+    CASE WHEN obj AND et <> 'NULL' AND NOT (et IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') OR (route <> '/v1/ingest'
+      AND et = 'VARCHAR' AND regexp_full_match(e->>'$.end_time',
+        '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)')
+      AND TRY_CAST(e->>'$.end_time' AS TIMESTAMPTZ) IS NOT NULL)) THEN 'type:end_time' END,
+    CASE WHEN route = '/v1/ingest' AND obj AND coalesce(json_type(e, '$.kind'), 'NULL') <> 'NULL'
+      AND NOT (json_type(e, '$.kind') = 'VARCHAR' AND e->>'$.kind' IN
+        ('agent', 'thought', 'tool_call', 'llm', 'decision', 'action', 'retrieval')) THEN 'enum:kind' END,
+    CASE WHEN route = '/v1/ingest' AND obj AND coalesce(json_type(e, '$.status'), 'NULL') <> 'NULL'
+      AND NOT (json_type(e, '$.status') = 'VARCHAR' AND e->>'$.status' IN ('unset', 'ok', 'error'))
+      THEN 'enum:status' END
+  ], lambda r: r IS NOT NULL))) AS reasons
+  FROM typed
+)
+SELECT * FROM bad
+UNION ALL
+SELECT * FROM reasoned WHERE len(reasons) > 0"""
