@@ -197,3 +197,65 @@ reasoned AS (
 SELECT * FROM bad
 UNION ALL
 SELECT * FROM reasoned WHERE len(reasons) > 0"""
+
+INGEST_FLAT_SPANS_SQL = r"""
+WITH bodies AS (
+  SELECT batch_id, CAST(body AS JSON) AS doc FROM span_batches
+  WHERE route = '/ingest' AND json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.spans') = 'ARRAY'
+),
+elements AS (
+  SELECT batch_id, doc->>'$.service_name' AS env_service, unnest(CAST(json_extract(doc, '$.spans') AS JSON[])) AS e,
+         generate_subscripts(CAST(json_extract(doc, '$.spans') AS JSON[]), 1) - 1 AS span_index
+  FROM bodies
+),
+times AS (
+  SELECT *,
+    coalesce(json_type(e, '$.start_time'), 'NULL') AS st, coalesce(json_type(e, '$.end_time'), 'NULL') AS et,
+    CASE WHEN coalesce(json_type(e, '$.start_time'), 'NULL') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')
+         THEN CAST(round(TRY_CAST(e->>'$.start_time' AS DOUBLE) * 1e6) AS BIGINT)
+         WHEN json_type(e, '$.start_time') = 'VARCHAR' AND regexp_full_match(e->>'$.start_time',
+           '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)')
+         THEN epoch_us(TRY_CAST(e->>'$.start_time' AS TIMESTAMPTZ)) END AS s_us,
+    CASE WHEN coalesce(json_type(e, '$.end_time'), 'NULL') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')
+         THEN CAST(round(TRY_CAST(e->>'$.end_time' AS DOUBLE) * 1e6) AS BIGINT)
+         WHEN json_type(e, '$.end_time') = 'VARCHAR' AND regexp_full_match(e->>'$.end_time',
+           '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)')
+         THEN epoch_us(TRY_CAST(e->>'$.end_time' AS TIMESTAMPTZ)) END AS e_us,
+    CASE WHEN coalesce(json_type(e, '$.start_time'), 'NULL') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')
+         THEN TRY_CAST(e->>'$.start_time' AS DOUBLE)
+         ELSE epoch_us(TRY_CAST(e->>'$.start_time' AS TIMESTAMPTZ)) / 1e6 END AS s_sec,
+    CASE WHEN coalesce(json_type(e, '$.end_time'), 'NULL') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')
+         THEN TRY_CAST(e->>'$.end_time' AS DOUBLE)
+         ELSE epoch_us(TRY_CAST(e->>'$.end_time' AS TIMESTAMPTZ)) / 1e6 END AS e_sec
+  FROM elements
+),
+accepted AS (
+  SELECT *,
+    TRY_CAST(e->>'$.input_tokens' AS BIGINT) AS it, TRY_CAST(e->>'$.output_tokens' AS BIGINT) AS ot,
+    TRY_CAST(e->>'$.total_tokens' AS BIGINT) AS tt
+  FROM times
+  WHERE json_type(e) = 'OBJECT'
+    AND coalesce(json_type(e, '$.trace_id'), 'NULL') <> 'NULL' AND coalesce(json_type(e, '$.span_id'), 'NULL') <> 'NULL'
+    AND coalesce(json_type(e, '$.name'), 'NULL') <> 'NULL' AND st <> 'NULL' AND s_us IS NOT NULL
+    AND (et = 'NULL' OR e_us IS NOT NULL)
+),
+flagged AS (
+  SELECT *, (e->>'$.model') IS NOT NULL OR it IS NOT NULL OR ot IS NOT NULL OR tt IS NOT NULL AS has_call,
+    make_timestamp(s_us - s_us % 1000) AS start_ms,
+    CASE WHEN e_us IS NOT NULL THEN make_timestamp(e_us - e_us % 1000) END AS end_ms
+  FROM accepted
+)
+SELECT batch_id, CAST(span_index AS INTEGER) AS span_index, e->>'$.trace_id' AS trace_id, e->>'$.span_id' AS span_id,
+  e->>'$.name' AS name, coalesce(e->>'$.kind', 'agent') AS kind, coalesce(e->>'$.status', 'ok') AS status,
+  start_ms AS start_time, end_ms AS end_time,
+  coalesce(TRY_CAST(e->>'$.duration_ms' AS DOUBLE), (e_sec - s_sec) * 1000, 0) AS duration_ms,
+  coalesce(env_service, 'default') AS service_name,
+  CAST(CASE WHEN has_call THEN 1 ELSE 0 END AS INTEGER) AS llm_call_count,
+  CAST(CASE WHEN json_type(e, '$.tools_called') = 'ARRAY' THEN json_array_length(e, '$.tools_called') ELSE 0 END
+    AS INTEGER) AS tool_call_count,
+  CAST(CASE WHEN has_call THEN coalesce(tt, coalesce(it, 0) + coalesce(ot, 0)) ELSE 0 END AS BIGINT) AS total_tokens,
+  coalesce(TRY_CAST(e->>'$.cost' AS DOUBLE),
+    CASE WHEN has_call THEN CAST(coalesce(it, 0) * 0.00003 + coalesce(ot, 0) * 0.00006 AS DOUBLE) END, 0.0)
+    AS total_cost,
+  CAST(year(start_ms) * 100 + month(start_ms) AS INTEGER) AS month
+FROM flagged"""
