@@ -259,3 +259,20 @@ SELECT batch_id, CAST(span_index AS INTEGER) AS span_index, e->>'$.trace_id' AS
     AS total_cost,
   CAST(year(start_ms) * 100 + month(start_ms) AS INTEGER) AS month
 FROM flagged"""
+
+BATCH_REPORT_SQL = (
+    "WITH rejected AS (" + VALIDATE_RECORDS_SQL + """),
+counts AS (
+  SELECT batch_id, count(*) FILTER (WHERE span_index IS NOT NULL) AS n_rejected FROM rejected GROUP BY batch_id
+),
+sizes AS (
+  SELECT batch_id, route, CASE WHEN json_valid(body) THEN CAST(body AS JSON) END AS doc FROM span_batches
+)
+SELECT s.batch_id, s.route,
+  CASE WHEN json_type(s.doc) = 'OBJECT' AND json_type(s.doc, '$.spans') = 'ARRAY'
+       THEN CAST(json_array_length(s.doc, '$.spans') AS BIGINT) END AS received,
+  CAST(CASE WHEN json_type(s.doc) = 'OBJECT' AND json_type(s.doc, '$.spans') = 'ARRAY'
+       THEN json_array_length(s.doc, '$.spans') - coalesce(c.n_rejected, 0) ELSE 0 END AS BIGINT) AS accepted,
+  CAST(coalesce(c.n_rejected, 0) AS BIGINT) AS rejected
+FROM sizes s LEFT JOIN counts c USING (batch_id)"""
+)
