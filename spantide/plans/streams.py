@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from spantide.plans.common import CURRENT_SPANS_SQL, table
 from spantide.plans.dashboard import HOURLY_SERVICE_STATS_SQL
+from spantide.plans.ingest import INGEST_FLAT_SPANS_SQL, INGEST_SPAN_BATCHES_SQL
 from spantide.session import checkpoint_dir, use_utc
 from spantide.streaming import jobs
 from spantide.streaming.runner import run_available
@@ -163,3 +164,12 @@ SELECT client, minute, requests,
   CASE WHEN lim <= 0 THEN requests ELSE least(requests, lim) END AS allowed,
   requests - CASE WHEN lim <= 0 THEN requests ELSE least(requests, lim) END AS rejected
 FROM counts"""
+
+_INGEST_COLUMNS = (
+    "batch_id, span_index, trace_id, span_id, service_name, status, start_time, duration_ms, total_tokens, "
+    "total_cost, month"
+)
+STREAM_INGEST_SQL = (
+    "SELECT " + _INGEST_COLUMNS + " FROM (" + INGEST_SPAN_BATCHES_SQL + ")\nUNION ALL\nSELECT "
+    + _INGEST_COLUMNS + " FROM (" + INGEST_FLAT_SPANS_SQL + ")"
+)
