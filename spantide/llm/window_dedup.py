@@ -16,8 +16,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spantide.llm.common import stored
-
 #: Words of a minimiser, and words handled at once in a task.
 GROUP, CHUNK = 3, 500_000
 #: Minimisers that hold more than this share of a chunk are avoided where a window has another.
@@ -143,7 +141,8 @@ def packed_windows(docs: DataFrame, frequent: np.ndarray, window: int, buckets:
             hashes = word_hashes(words)
             owner = ids[place]
             settled = least_owner(hashes, at, owner, window) < owner
-            yield _covered(ids, place[settled], (at - starts[place])[settled], window).reindex(columns=columns)
+            found = _covered(ids, place[settled], (at - starts[place])[settled], window)
+            yield found.assign(bucket=found["doc"] % buckets).reindex(columns=columns)
             at, place = at[~settled], place[~settled]
             groups = rolling(hashes, GROUP)
             # the first bit puts frequent groups behind all others
@@ -183,7 +182,10 @@ def _covered(ids: np.ndarray, place: np.ndarray, start: np.ndarray, window: int)
 
 
 def repeated_ranges(packed: DataFrame, window: int) -> DataFrame:
-    """Per bucket, the word ranges of windows that a smaller document holds: ``doc`` and ``covered``."""
+    """Per bucket, the word ranges of windows that a smaller document holds: ``doc`` and ``covered``.
+
+    ``packed`` comes in order of bucket; ranges that were settled before pass through.
+    """
 
     def settle(rows: list) -> Iterator[pd.DataFrame]:
         import zstandard
@@ -206,7 +208,10 @@ def repeated_ranges(packed: DataFrame, window: int) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bucket, rows = None, []
         for batch in batches:
-            for key, *row in batch[["bucket", "strings", "docs", "starts"]].itertuples(index=False, name=None):
+            settled = batch["strings"].isna()
+            if settled.any():
+                yield batch.loc[settled, ["doc", "covered"]].astype({"doc": "int64"})
+            for key, *row in batch.loc[~settled, ["bucket", "strings", "docs", "starts"]].itertuples(index=False, name=None):
                 if key != bucket and rows:
                     yield from settle(rows)
                     rows = []
@@ -231,9 +236,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     known = texts.where("id is not null and text is not null")
     total = known.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
     buckets = max(1, int(total // (6 * CHUNK)))  # a bucket holds some CHUNK windows
-    packed = stored(packed_windows(known, frequent_groups(known), window, buckets))
-    apart = packed.where("bucket is not null").select("bucket", "strings", "docs", "starts").repartition("bucket").sortWithinPartitions("bucket")
-    ranges = repeated_ranges(apart, window).unionByName(packed.where("bucket is null").select("doc", "covered"))
+    packed = packed_windows(known, frequent_groups(known), window, buckets).repartition("bucket").sortWithinPartitions("bucket")
+    ranges = repeated_ranges(packed, window)
     by_doc = ranges.groupBy("doc").agg(F.collect_list("covered").alias("covered"))
 
     @F.pandas_udf("n_words long, n_removed long, kept string")
