@@ -77,7 +77,7 @@ def _clusters(vectors: np.ndarray, k: int) -> np.ndarray:
     return centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
 
 
-def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", sample: int = 4000, clusters: int = 3) -> LanguageModel:
+def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", sample: int = 1500, clusters: int = 3) -> LanguageModel:
     """Fit on at most ``sample`` texts in all, as many of each language.
 
     The sample is drawn by a hash of the id.  Rows without a language or text are left
