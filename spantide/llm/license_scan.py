@@ -46,7 +46,7 @@ def license_notices(files: DataFrame, templates: list[tuple[str, str]] = TEMPLAT
     Only the templates' own words are broadcast.  Rows of one path count as one file.
     """
     spark = files.sparkSession
-    sentences = F.filter(F.split("text", r"\n|(?<=[.;:!?])\s+"), lambda s: s.rlike(HINT))
+    sentences = F.filter(F.split("text", r"\n|(?<=\w[.;:?])\s+"), lambda s: s.rlike(HINT))
     words = (
         files.select("path", F.posexplode(sentences).alias("at", "sentence"))
         .select("path", "at", F.xxhash64("sentence").alias("of"), F.explode(_terms(F.col("sentence"))).alias("term"))

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from spantide.llm.common import WORD_BREAKS, stored, words
 
 SYMBOLS = "#*$%&|<>"
-#: Quantiles of the labelled rows at which a rule may cut a statistic.
-CUTS = (0.02, 0.05, 0.15, 0.5, 0.85, 0.95, 0.98)
+#: Quantiles of good and of poor texts at which a rule may cut a statistic.
+CUTS = (0.02, 0.1, 0.9, 0.98)
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -123,7 +123,7 @@ def learn_rules(statistics: DataFrame, labels: DataFrame, id_col: str = "doc_id"
     """Rules that single out texts labelled 0, from all labelled rows.
 
     The rows are counted by the cell of thresholds into which their statistics fall, at
-    most ``8 ** 6`` cells, and the rules are learned from those counts.  Two thirds of the
+    most ``9 ** 6`` cells, and the rules are learned from those counts.  Two thirds of the
     ids grow rules and the others prune them; a rule must be right on ``precision`` of those.
     Null labels are left out; without labels of both kinds there are no rules.
     """
@@ -131,8 +131,8 @@ def learn_rules(statistics: DataFrame, labels: DataFrame, id_col: str = "doc_id"
     tests = features()
     names = list(tests)
     rows = stored(statistics.join(known, F.col(id_col) == F.col("_id")).select("_id", "good", *[c.alias(n) for n, c in tests.items()]))
-    quantiles = rows.agg(*[F.percentile_approx(n, list(CUTS), 10_000).alias(n) for n in names]).first()
-    cuts = [sorted(set(quantiles[n] or [])) for n in names]
+    quantiles = rows.groupBy("good").agg(*[F.percentile_approx(n, list(CUTS), 10_000).alias(n) for n in names]).collect()
+    cuts = [sorted({value for side in quantiles for value in side[n] or ()}) for n in names]
     place = lambda n, c: sum(((F.col(n) >= t).cast("int") for t in c), F.lit(0))
     grow = F.crc32(F.col("_id").cast("string")) % 3 > 0
     count = lambda good, growing: F.count_if((F.col("good") == good) & (grow == growing))
