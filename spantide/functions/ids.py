@@ -33,9 +33,14 @@ def _hex16(x: Column) -> Column:
 
 
 def position_key(batch_id: Column, index: Column) -> Column:
-    """(batch_id, span_index) packed into one long: the index (below 2**20, far
-    above the envelope size) in the low 20 bits."""
-    return F.shiftleft(batch_id.cast("long"), 20).bitwiseOR(index.cast("long"))
+    """(batch_id, span_index) packed into one long: the batch, the index, and the
+    index's length in bits, which tells them apart.  A pair that needs more than 58
+    bits raises an error instead of repeating another pair's key."""
+    batch, index = batch_id.cast("long"), index.cast("long")
+    bits = F.length(F.bin(index))
+    fits = (batch >= 0) & (index >= 0) & (F.length(F.bin(batch)) + bits <= 58)
+    packed = F.call_function("shiftleft", batch, bits).bitwiseOR(index)
+    return F.when(fits, F.shiftleft(packed, 5).bitwiseOR(bits.cast("long"))).otherwise(F.raise_error("batch_id and span_index need more than 58 bits").cast("long"))
 
 
 def span_id_for(key: Column, round_: int = 0) -> Column:

@@ -17,6 +17,18 @@ from pyspark.sql import types as T
 from spantide.schemas import EVENT, LLM_CALL, TOOL_CALL
 
 _ALL_FIELDS = {"ignoreNullFields": "false"}
+#: Spark refuses longer strings in JSON by default.
+ANY_LENGTH = {"maxStringLen": "2147483647"}
+
+
+def is_json_object(text: Column) -> Column:
+    """Whether the whole text is one JSON object.
+
+    JSON readers stop after the first value; inside an array, text behind it is an
+    error or a second element.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.coalesce(text.rlike(r"^[ \t\r\n]*\{") & alone, F.lit(False))
 
 
 def json_value(text: Column) -> Column:

@@ -23,7 +23,7 @@ def record_summaries(span_records: DataFrame) -> DataFrame:
     reasoning and confidence, and tokens of the logged LLM calls."""
     records = span_records.dropDuplicates(["trace_id", "span_id", "seq"])
     rt = F.col("record_type")
-    tokens = F.coalesce(_payload("$.token_usage.total_tokens").cast("long"), F.lit(0).cast("long"))
+    tokens = F.coalesce(_payload("$.token_usage.total_tokens").try_cast("long"), F.lit(0).cast("long"))
     alt = F.when(rt == "alternative", F.struct("seq", _payload("$.value").alias("value")))
     return records.groupBy("trace_id", "span_id").agg(
         F.count_if(rt == "llm_call").alias("_llm"),
@@ -35,7 +35,7 @@ def record_summaries(span_records: DataFrame) -> DataFrame:
         ),
         F.max(F.when(rt == "reasoning", F.col("seq"))).alias("_reasoning_seq"),
         F.max_by(
-            F.when(rt == "confidence", _payload("$.value").cast("double")), F.when(rt == "confidence", F.col("seq"))
+            F.when(rt == "confidence", _payload("$.value").try_cast("double")), F.when(rt == "confidence", F.col("seq"))
         ).alias("_confidence"),
         F.max(F.when(rt == "confidence", F.col("seq"))).alias("_confidence_seq"),
         F.sum(F.when(rt == "llm_call", tokens).otherwise(F.lit(0).cast("long"))).alias("_tokens"),

@@ -136,18 +136,18 @@ def approx_latency_percentiles(current_traces: DataFrame, accuracy: int = 10_000
     return out.select("service_name", "traces", *unpack(PCT_COLUMNS))
 
 
-def approx_distinct_traces(span_versions: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_traces(span_versions: DataFrame, bits: int = 14) -> DataFrame:
     """Estimated distinct traces per service and UTC day of start, from all rows.
 
-    HyperLogLog++ sketches merge across tasks; ``rsd`` is the relative standard
-    deviation (1% keeps every estimate well inside 5%).
+    HyperLogLog sketches merge across tasks.  They list the ids of small groups, so those
+    counts are exact; with 2**14 registers large ones have a standard error of 0.8%.
     """
     day = F.to_date(epoch_to_timestamp("start_time"))
     return (
         span_versions.withColumn("day", day)
         .groupBy("service_name", "day")
         .agg(
-            F.approx_count_distinct("trace_id", rsd).alias("traces_approx"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("trace_id", bits)).alias("traces_approx"),
             F.count(F.lit(1)).alias("span_rows"),
         )
     )

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spantide.operators.versions import latest_spans, latest_traces
-from spantide.plans.compaction import current_spans_from_store
 from spantide.session import use_utc
 from spantide.tables import read_table, spread
 
@@ -20,15 +19,7 @@ def raw_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spread(table(spark, base, name))
 
 
-# Session setting naming a compacted span store (see spantide.plans.compaction);
-# when set, every job reads current spans from it plus the versions received since.
-SPAN_STORE_SETTING = "spantide.spanStore"
-
-
 def current_spans(spark: SparkSession, base: str) -> DataFrame:
-    store = spark.conf.get(SPAN_STORE_SETTING, None)
-    if store:
-        return current_spans_from_store(spark, base, store)
     return latest_spans(table(spark, base, "span_versions"))
 
 

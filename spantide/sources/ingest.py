@@ -28,6 +28,7 @@ from spantide.functions import (
     span_tokens,
     token_cost,
 )
+from spantide.functions.json_columns import ANY_LENGTH, is_json_object
 from spantide.schemas import EVENT, SPAN, SPAN_KINDS, SPAN_STATUSES, TOOL_CALL
 
 NESTED_ROUTE = "/v1/ingest"
@@ -113,8 +114,9 @@ _ISO_WITH_OFFSET = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d
 
 def parse_bodies(span_batches: DataFrame) -> DataFrame:
     """Add ``_body``: the envelope parsed with its declared schema (NULL spans if
-    the body is not a JSON object with a spans array)."""
-    return span_batches.withColumn("_body", F.from_json("body", BODY_SCHEMA))
+    the whole body is not one JSON object with a spans array)."""
+    body = F.when(is_json_object(F.col("body")), F.from_json("body", BODY_SCHEMA, ANY_LENGTH))
+    return span_batches.withColumn("_body", body)
 
 
 def bad_bodies(parsed: DataFrame) -> DataFrame:
@@ -123,19 +125,21 @@ def bad_bodies(parsed: DataFrame) -> DataFrame:
 
 def span_elements(parsed: DataFrame) -> DataFrame:
     """One row per element of each good body's spans array, with its position,
-    raw JSON text and a variant of it for type checks."""
+    raw JSON text and its value in the body as a variant for type checks: text that
+    holds an object is still text."""
     good = parsed.where(F.col("_body.spans").isNotNull())
+    values = F.try_variant_get(F.try_parse_json("body"), "$.spans", "array<variant>")
     exploded = good.select(
         "batch_id",
         "received_at",
         "route",
         F.col("_body.service_name").alias("_env_service"),
         F.col("_body.service_version").alias("_env_version"),
-        F.posexplode("_body.spans").alias("span_index", "span_text"),
-    )
-    return exploded.withColumn("span_index", F.col("span_index").cast("int")).withColumn(
-        "_v", F.try_parse_json("span_text")
+        F.posexplode(F.arrays_zip(F.col("_body.spans").alias("text"), values.alias("value"))).alias("span_index", "_element"),
     )
+    return exploded.select(
+        "*", F.col("_element.text").alias("span_text"), F.col("_element.value").alias("_v")
+    ).drop("_element").withColumn("span_index", F.col("span_index").cast("int"))
 
 
 def _field_type(field: str) -> Column:
@@ -149,7 +153,7 @@ def _present(field: str) -> Column:
 
 
 def _is_object() -> Column:
-    return F.col("_v").isNotNull() & F.ltrim(F.col("span_text")).startswith("{")
+    return F.coalesce(F.schema_of_variant(F.col("_v")).startswith("OBJECT"), F.lit(False))
 
 
 def _iso_text(field: str) -> Column:

@@ -77,34 +77,3 @@ def test_hourly_series_adds_up_to_service_totals(spark, sf01):
     merged = stats.merge_hourly(stats.hourly_service_stats(halves[0]).unionByName(stats.hourly_service_stats(halves[1])))
     cols = ["service_name", "hour", "trace_count", "error_count", "total_tokens"]
     _same(merged.select(*cols), stats.hourly_service_stats(traces).select(*cols))
-
-
-def test_compacted_store_plus_new_versions_equals_full_resolution(spark, sf01):
-    import os
-    import tempfile
-
-    import pyarrow.parquet as pq
-
-    from spantide.plans import compaction
-
-    table_ = pq.read_table(os.path.join(sf01, "span_versions.parquet")).sort_by("ingest_seq")
-    early, folder = tempfile.mkdtemp(prefix="early-"), tempfile.mkdtemp(prefix="all-")
-    pq.write_table(table_.slice(0, table_.num_rows * 2 // 3), os.path.join(early, "span_versions.parquet"))
-    pq.write_table(table_, os.path.join(folder, "span_versions.parquet"))
-    store = tempfile.mkdtemp(prefix="store-")
-    compaction.compact_spans(spark, early, store)
-    combined = compaction.current_spans_from_store(spark, folder, store)
-    full = latest_spans(read_table(spark, folder, "span_versions"))
-    cols = ["service_name", "trace_id", "start_ms", "span_id", "ingest_seq", "created_at", "status", "output"]
-    _same(combined.select(*cols), full.select(*cols))
-
-    from spantide.plans import store as store_jobs
-    from spantide.plans.common import SPAN_STORE_SETTING
-
-    plain = store_jobs.build_traces(spark, folder).collect()
-    spark.conf.set(SPAN_STORE_SETTING, store)
-    try:
-        stored = store_jobs.build_traces(spark, folder).collect()
-    finally:
-        spark.conf.unset(SPAN_STORE_SETTING)
-    assert sorted(plain) == sorted(stored)
