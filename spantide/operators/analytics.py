@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from spantide.functions import (
     call_cost,
     call_tokens,
+    clamp_unit,
     closed_duration_ms,
     context_utilization,
     span_cost_decimal,
@@ -336,3 +337,20 @@ def reconcile_trace_totals(trace_versions: DataFrame, current_spans: DataFrame)
         (F.col("supplied_status") == F.col("computed_status")).alias("status_match"),
     )
 
+
+
+def confidence_calibration(current_spans: DataFrame, bands: int = 10) -> DataFrame:
+    """Stated confidence against the success rate, per service and confidence band.
+
+    Only spans with a confidence and a final status count.  ``gap`` is positive where
+    agents are overconfident.
+    """
+    stated = current_spans.where(
+        F.col("confidence").isNotNull() & ~F.isnan("confidence") & F.col("status").isin("ok", "error")
+    ).select("service_name", clamp_unit("confidence").alias("_c"), (F.col("status") == "ok").cast("int").alias("_ok"))
+    # Comparing with each lower border avoids the rounding of a product.
+    band = sum(((F.col("_c") >= F.lit(b / bands)).cast("int") for b in range(1, bands)), F.lit(0))
+    rates = stated.groupBy("service_name", band.alias("band")).agg(
+        F.count(F.lit(1)).alias("spans"), F.avg("_c").alias("mean_confidence"), F.avg("_ok").alias("success_rate")
+    )
+    return rates.withColumn("gap", F.col("mean_confidence") - F.col("success_rate"))

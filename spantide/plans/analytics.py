@@ -5,12 +5,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spantide.operators import analytics
+from spantide.operators import analytics, workflow
 from spantide.operators.versions import distinct_rows
 from spantide.plans.common import CURRENT_SPANS_SQL, CURRENT_TRACES_SQL, current_spans, current_traces, table
 
 # Latency threshold used by the service-level report when none is given.
 DEFAULT_SLA_MS = 10_000.0
+# Instant at which unfinished steps are looked for when none is given.
+DEFAULT_AS_OF = "2026-05-01 00:00:00"
 
 
 def cost_by_model(spark: SparkSession, base: str) -> DataFrame:
@@ -83,6 +85,21 @@ def reconcile_trace_totals(spark: SparkSession, base: str) -> DataFrame:
     return analytics.reconcile_trace_totals(table(spark, base, "trace_versions"), current_spans(spark, base))
 
 
+def confidence_calibration(spark: SparkSession, base: str) -> DataFrame:
+    """Whether stated confidence can be trusted, per service and confidence band."""
+    return analytics.confidence_calibration(current_spans(spark, base))
+
+
+def workflow_graph(spark: SparkSession, base: str) -> DataFrame:
+    """Which steps call which, and where failures spread to the caller."""
+    return workflow.workflow_graph(workflow.newest_steps(table(spark, base, "span_versions")))
+
+
+def stuck_steps(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The innermost steps still open at ``as_of`` (UTC), on which unfinished runs hang."""
+    return workflow.stuck_steps(workflow.newest_steps(table(spark, base, "span_versions")), as_of)
+
+
 _CALL_COST = (
     "coalesce(c.token_usage.prompt_tokens, 0) * 0.00003 + coalesce(c.token_usage.completion_tokens, 0) * 0.00006"
 )
@@ -261,3 +278,42 @@ SELECT coalesce(sup.trace_id, comp.trace_id) AS trace_id, sup.trace_id IS NOT NU
   sup.status = comp.st AS status_match
 FROM sup FULL OUTER JOIN comp ON sup.trace_id = comp.trace_id"""
 )
+
+CONFIDENCE_CALIBRATION_SQL = (
+    "WITH" + CURRENT_SPANS_SQL + """,
+stated AS (
+  SELECT service_name, greatest(0.0, least(1.0, confidence)) AS c, CASE WHEN status = 'ok' THEN 1.0 ELSE 0.0 END AS good
+  FROM current_spans WHERE confidence IS NOT NULL AND NOT isnan(confidence) AND status IN ('ok', 'error')
+)
+SELECT service_name, CAST(len(list_filter(range(1, 10), lambda b: c >= b / 10)) AS INTEGER) AS band,
+  count(*) AS spans, avg(c) AS mean_confidence, avg(good) AS success_rate, avg(c) - avg(good) AS gap
+FROM stated GROUP BY 1, 2"""
+)
+
+NEWEST_STEPS_SQL = """
+steps AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY trace_id, span_id ORDER BY created_at DESC, ingest_seq DESC) AS rn
+    FROM span_versions) WHERE rn = 1
+)"""
+
+WORKFLOW_GRAPH_SQL = (
+    "WITH" + NEWEST_STEPS_SQL + """
+SELECT c.service_name, p.kind AS parent_kind, p.name AS parent_name, c.kind, c.name, count(*) AS calls,
+  count(DISTINCT c.trace_id) AS traces, count(*) FILTER (WHERE c.status = 'error') AS failed,
+  count(*) FILTER (WHERE c.status = 'error' AND p.status = 'error') AS spread,
+  count(*) FILTER (WHERE c.status = 'error' AND p.status = 'error')
+    / nullif(count(*) FILTER (WHERE c.status = 'error'), 0) AS spread_rate
+FROM steps c JOIN steps p ON p.trace_id = c.trace_id AND p.span_id = c.parent_span_id
+GROUP BY ALL"""
+)
+
+STUCK_STEPS_SQL = (
+    "WITH" + NEWEST_STEPS_SQL + """,
+running AS (SELECT * FROM steps WHERE end_time IS NULL AND start_time <= epoch(TIMESTAMP '""" + DEFAULT_AS_OF + """'))
+SELECT r.trace_id, r.span_id, r.service_name, r.kind, r.name, p.name AS parent_name,
+  (epoch(TIMESTAMP '""" + DEFAULT_AS_OF + """') - r.start_time) * 1000 AS elapsed_ms
+FROM running r LEFT JOIN steps p ON p.trace_id = r.trace_id AND p.span_id = r.parent_span_id
+WHERE NOT EXISTS (SELECT 1 FROM running c
+                  WHERE c.trace_id = r.trace_id AND c.parent_span_id = r.span_id AND c.span_id <> r.span_id)"""
+)
