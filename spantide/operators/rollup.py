@@ -80,8 +80,8 @@ def with_call_measures(spans: DataFrame) -> DataFrame:
     )
 
 
-def finish_rollup(agg: DataFrame) -> DataFrame:
-    """Turn the aggregate buffer columns into a trace summary row."""
+def finish_rollup(agg: DataFrame, *extra: str) -> DataFrame:
+    """Turn the aggregate buffer columns into a trace summary row; ``extra`` columns stay."""
     return agg.select(
         "trace_id",
         F.coalesce(F.col("_root.service_name"), F.col("_first_service")).alias("service_name"),
@@ -96,6 +96,7 @@ def finish_rollup(agg: DataFrame) -> DataFrame:
         "total_tool_calls",
         "total_llm_calls",
         trace_status(F.col("_any_error"), F.col("_all_ok")).alias("status"),
+        *extra,
     )
 
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spantide.operators.versions import latest_spans, latest_traces
-from spantide.session import use_utc
+from spantide.session import checkpoint_dir, use_utc
 from spantide.tables import read_table, spread
 
 
@@ -27,6 +29,20 @@ def current_traces(spark: SparkSession, base: str) -> DataFrame:
     return latest_traces(table(spark, base, "trace_versions"))
 
 
+def run_folder(spark: SparkSession, name: str) -> str:
+    """A new folder for one run's tables under the session's shared checkpoint folder.
+
+    It is removed when the driver's JVM ends.
+    """
+    use_utc(spark)
+    path = f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files.mkdirs(folder)
+    files.deleteOnExit(folder)
+    return path
+
+
 # DuckDB common table expressions for current traces and spans, used by the
 # statements that state what each job returns.
 

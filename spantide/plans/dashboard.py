@@ -17,9 +17,14 @@ from spantide.sources.sinks import write_partitioned
 DEFAULT_AS_OF = "2026-05-01 00:00:00"
 
 
-def service_stats(spark: SparkSession, base: str) -> DataFrame:
-    """Per service: traces, error rate, mean/p50/p95/p99 duration, tokens, cost, spans."""
-    return stats.service_stats(current_traces(spark, base), current_spans(spark, base))
+def service_stats(spark: SparkSession, base: str, service_name: str | None = None) -> DataFrame:
+    """Per service: traces, error rate, mean/p50/p95/p99 duration, tokens, cost, spans.
+
+    With ``service_name`` only that service's rows are read.
+    """
+    traces = versions.prefilter_identity(table(spark, base, "trace_versions"), service_name)
+    spans = versions.prefilter_identity(table(spark, base, "span_versions"), service_name)
+    return stats.service_stats(versions.latest_traces(traces), versions.latest_spans(spans))
 
 
 def service_stats_window(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF, hours: int = 24) -> DataFrame:

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spantide.plans.common import raw_table
-from spantide.sources import ingest
+from spantide.plans import dashboard
+from spantide.plans.common import raw_table, run_folder
+from spantide.sources import ingest, span_store
 from spantide.sources.sinks import append_partitioned
 
 STORED_KEY = ["service_name", "trace_id", "start_time", "span_id"]
@@ -93,6 +94,23 @@ def batch_report(spark: SparkSession, base: str) -> DataFrame:
     return ingest.batch_report(raw_table(spark, base, "span_batches"))
 
 
+def ingest_to_service_stats(
+    spark: SparkSession, base: str, service_name: str | None = None, out: str | None = None
+) -> DataFrame:
+    """From raw ingest requests to each service's headline figures.
+
+    Builds a store in the new folder ``out`` (by default one that lasts as long as the
+    session): accepted spans, the traces built from them, and rejected bodies and spans
+    with their reasons in ``quarantine``.  Every span and trace job can read it.
+    """
+    store = out or run_folder(spark, "ingested")
+    batches = raw_table(spark, base, "span_batches")
+    ingest.rejected_records(batches).write.parquet(f"{store}/quarantine")
+    span_store.append_spans(span_store.ingested_versions(ingest.ingest_all(batches)), store)
+    span_store.write_traces(span_store.trace_summaries(span_store.stored_spans(spark, store)), store)
+    return dashboard.service_stats(spark, store, service_name)
+
+
 # DuckDB statement stating what the nested-envelope ingest returns.
 
 INGEST_SPAN_BATCHES_SQL = r"""
@@ -198,7 +216,7 @@ SELECT * FROM bad
 UNION ALL
 SELECT * FROM reasoned WHERE len(reasons) > 0"""
 
-INGEST_FLAT_SPANS_SQL = r"""
+FLAT_SPAN_ROWS_SQL = r"""
 WITH bodies AS (
   SELECT batch_id, CAST(body AS JSON) AS doc FROM span_batches
   WHERE route = '/ingest' AND json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.spans') = 'ARRAY'
@@ -257,8 +275,9 @@ SELECT batch_id, CAST(span_index AS INTEGER) AS span_index, e->>'$.trace_id' AS
   coalesce(TRY_CAST(e->>'$.cost' AS DOUBLE),
     CASE WHEN has_call THEN CAST(coalesce(it, 0) * 0.00003 + coalesce(ot, 0) * 0.00006 AS DOUBLE) END, 0.0)
     AS total_cost,
-  CAST(year(start_ms) * 100 + month(start_ms) AS INTEGER) AS month
-FROM flagged"""
+  CAST(year(start_ms) * 100 + month(start_ms) AS INTEGER) AS month"""
+
+INGEST_FLAT_SPANS_SQL = FLAT_SPAN_ROWS_SQL + "\nFROM flagged"
 
 BATCH_REPORT_SQL = (
     "WITH rejected AS (" + VALIDATE_RECORDS_SQL + """),
@@ -276,3 +295,37 @@ SELECT s.batch_id, s.route,
   CAST(coalesce(c.n_rejected, 0) AS BIGINT) AS rejected
 FROM sizes s LEFT JOIN counts c USING (batch_id)"""
 )
+
+INGEST_TO_SERVICE_STATS_SQL = (
+    "WITH nested AS (" + INGEST_SPAN_BATCHES_SQL + """),
+flat AS (""" + FLAT_SPAN_ROWS_SQL + """, e->>'$.parent_span_id' AS parent_span_id
+FROM flagged),
+stored AS (
+  SELECT batch_id, span_index, trace_id, span_id, parent_span_id, service_name, status, start_time, end_time,
+    total_tokens, total_cost FROM nested
+  UNION ALL
+  SELECT batch_id, span_index, trace_id, span_id, parent_span_id, service_name, status, start_time, end_time,
+    total_tokens, total_cost FROM flat
+),
+spans AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT s.*, row_number() OVER (PARTITION BY service_name, trace_id, start_time, span_id
+                                   ORDER BY received_at DESC, batch_id DESC, span_index DESC) AS rn
+    FROM stored s JOIN span_batches USING (batch_id)) WHERE rn = 1
+),
+traces AS (
+  SELECT trace_id,
+    coalesce(arg_min(service_name, (start_time, span_id)) FILTER (WHERE parent_span_id IS NULL),
+             arg_min(service_name, (start_time, span_id, service_name))) AS service_name,
+    bool_or(status = 'error') AS failed, min(start_time) AS start_time,
+    coalesce((epoch_us(max(end_time)) - epoch_us(min(start_time))) / 1000, 0) AS ms,
+    sum(total_tokens) AS tokens, sum(total_cost) AS cost
+  FROM spans GROUP BY trace_id
+)
+SELECT t.service_name, count(*) AS total_traces,
+  (SELECT count(*) FROM spans s WHERE s.service_name = t.service_name) AS total_spans,
+  count(*) FILTER (WHERE failed) AS error_traces, count(*) FILTER (WHERE failed) / count(*) AS error_rate,
+  avg(ms) AS avg_duration_ms, quantile_cont(ms, 0.5) AS p50_duration_ms, quantile_cont(ms, 0.95) AS p95_duration_ms,
+  quantile_cont(ms, 0.99) AS p99_duration_ms, CAST(sum(tokens) AS BIGINT) AS total_tokens, sum(cost) AS total_cost
+FROM traces t GROUP BY t.service_name"""
+)

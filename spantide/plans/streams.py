@@ -9,15 +9,13 @@ The same ``start_*`` functions run continuously with a processing-time trigger.
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spantide.plans.common import CURRENT_SPANS_SQL, table
+from spantide.plans.common import CURRENT_SPANS_SQL, run_folder, table
 from spantide.plans.dashboard import HOURLY_SERVICE_STATS_SQL
 from spantide.plans.ingest import INGEST_FLAT_SPANS_SQL, INGEST_SPAN_BATCHES_SQL
-from spantide.session import checkpoint_dir, use_utc
 from spantide.streaming import jobs
 from spantide.streaming.runner import run_available
 from spantide.tables import table_path
@@ -27,14 +25,9 @@ from spantide.tables import table_path
 WHOLE_LOG_DELAY = "3650 days"
 
 
-def _run_folder(spark: SparkSession, name: str) -> str:
-    use_utc(spark)
-    return os.path.join(checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex}")
-
-
 def stream_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Ingest envelopes as a stream; returns the stored span rows once drained."""
-    run = _run_folder(spark, "stream-ingest")
+    run = run_folder(spark, "stream-ingest")
     out = os.path.join(run, "out")
     run_available(jobs.start_ingest(spark, table_path(base, "span_batches"), out, os.path.join(run, "checkpoint")))
     spans = jobs.ingested_spans(spark, out)
@@ -55,7 +48,7 @@ def stream_ingest(spark: SparkSession, base: str) -> DataFrame:
 
 def stream_latest_spans(spark: SparkSession, base: str) -> DataFrame:
     """Current span versions kept from a stream of span versions."""
-    run = _run_folder(spark, "stream-latest-spans")
+    run = run_folder(spark, "stream-latest-spans")
     out = os.path.join(run, "versions")
     run_available(
         jobs.start_span_versions(spark, table_path(base, "span_versions"), out, os.path.join(run, "checkpoint"))
@@ -75,7 +68,7 @@ def stream_latest_spans(spark: SparkSession, base: str) -> DataFrame:
 
 def stream_traces(spark: SparkSession, base: str, delay: str = WHOLE_LOG_DELAY) -> DataFrame:
     """Trace summaries assembled from a stream of span versions, then drained."""
-    run = _run_folder(spark, "stream-traces")
+    run = run_folder(spark, "stream-traces")
     control = os.path.join(run, "control")
     jobs.init_control(spark, control)
     out = os.path.join(run, "summaries")
@@ -89,7 +82,7 @@ def stream_traces(spark: SparkSession, base: str, delay: str = WHOLE_LOG_DELAY)
 
 def stream_hourly_stats(spark: SparkSession, base: str) -> DataFrame:
     """Hourly per-service statistics kept current from a stream of trace summaries."""
-    run = _run_folder(spark, "stream-hourly")
+    run = run_folder(spark, "stream-hourly")
     out = os.path.join(run, "out")
     run_available(
         jobs.start_hourly_stats(spark, table_path(base, "trace_versions"), out, os.path.join(run, "checkpoint"))
@@ -101,7 +94,7 @@ def stream_hourly_stats(spark: SparkSession, base: str) -> DataFrame:
 
 def stream_rate_limit(spark: SparkSession, base: str) -> DataFrame:
     """Allowed and rejected requests per client and minute from a request stream."""
-    run = _run_folder(spark, "stream-rate-limit")
+    run = run_folder(spark, "stream-rate-limit")
     out = os.path.join(run, "out")
     keys = table(spark, base, "api_keys")
     run_available(

@@ -6,6 +6,7 @@ import os
 
 import pandas as pd
 
+from spantide.plans import analytics, dashboard, explore
 from spantide.plans import ingest as ingest_jobs
 from spantide.schemas import SPAN_BATCHES
 from spantide.sources import ingest
@@ -157,3 +158,31 @@ def test_batch_report_counts(spark, sf01):
             continue
         n = len(json.loads(r.body)["spans"])
         assert got[r.batch_id] == (n, n - len(rejected), len(rejected))
+
+
+def _store_of(spark, tmp_path, name, batches):
+    folder = str(tmp_path / name)
+    batches.write.parquet(f"{folder}/span_batches.parquet")
+    store = f"{folder}/store"
+    stats = ingest_jobs.ingest_to_service_stats(spark, folder, out=store)
+    return store, sorted(tuple(r) for r in stats.collect())
+
+
+def test_ingested_spans_are_read_by_every_query(spark, tmp_path):
+    # Spans made up for the test: a root and a failed step, then the step sent again as ok.
+    root = {"trace_id": "t1", "span_id": "a", "name": "run", "start_time": 1772323200.0, "end_time": 1772323204.0, "status": "ok"}
+    step = {**root, "span_id": "b", "parent_span_id": "a", "name": "search", "end_time": 1772323202.0, "status": "error"}
+    requests = [
+        ("/v1/ingest", json.dumps({"spans": [root, step, {"name": "no ids"}], "service_name": "svc"})),
+        ("/v1/ingest", json.dumps({"spans": [{**step, "status": "ok"}], "service_name": "svc"})),
+    ]
+    store, stats = _store_of(spark, tmp_path, "once", _batches(spark, requests))
+    assert [(r[0], r[1], r[2], r[3], r[5]) for r in stats] == [("svc", 1, 2, 0, 4000.0)]
+    assert sorted(tuple(r) for r in dashboard.service_stats(spark, store).collect()) == stats
+    page = explore.page_traces(spark, store).collect()
+    assert [(r.trace_id, r.span_count, r.root_span_name) for r in page] == [("t1", 2, "run")]
+    assert [(r.parent_name, r.name, r.calls) for r in analytics.workflow_graph(spark, store).collect()] == [("run", "search", 1)]
+    assert spark.read.parquet(f"{store}/quarantine").count() == 1
+
+    _, again = _store_of(spark, tmp_path, "twice", _batches(spark, requests + requests))
+    assert again == stats
