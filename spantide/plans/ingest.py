@@ -296,8 +296,8 @@ SELECT s.batch_id, s.route,
 FROM sizes s LEFT JOIN counts c USING (batch_id)"""
 )
 
-INGEST_TO_SERVICE_STATS_SQL = (
-    "WITH nested AS (" + INGEST_SPAN_BATCHES_SQL + """),
+INGESTED_TRACES_SQL = (
+    " nested AS (" + INGEST_SPAN_BATCHES_SQL + """),
 flat AS (""" + FLAT_SPAN_ROWS_SQL + """, e->>'$.parent_span_id' AS parent_span_id
 FROM flagged),
 stored AS (
@@ -321,7 +321,11 @@ traces AS (
     coalesce((epoch_us(max(end_time)) - epoch_us(min(start_time))) / 1000, 0) AS ms,
     sum(total_tokens) AS tokens, sum(total_cost) AS cost
   FROM spans GROUP BY trace_id
+)"""
 )
+
+INGEST_TO_SERVICE_STATS_SQL = (
+    "WITH" + INGESTED_TRACES_SQL + """
 SELECT t.service_name, count(*) AS total_traces,
   (SELECT count(*) FROM spans s WHERE s.service_name = t.service_name) AS total_spans,
   count(*) FILTER (WHERE failed) AS error_traces, count(*) FILTER (WHERE failed) / count(*) AS error_rate,

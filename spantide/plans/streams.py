@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from spantide.plans.common import CURRENT_SPANS_SQL, run_folder, table
 from spantide.plans.dashboard import HOURLY_SERVICE_STATS_SQL
-from spantide.plans.ingest import INGEST_FLAT_SPANS_SQL, INGEST_SPAN_BATCHES_SQL
+from spantide.plans.ingest import INGEST_FLAT_SPANS_SQL, INGEST_SPAN_BATCHES_SQL, INGESTED_TRACES_SQL
 from spantide.streaming import jobs
 from spantide.streaming.runner import run_available
 from spantide.tables import table_path
@@ -92,6 +92,14 @@ def stream_hourly_stats(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def stream_ingest_to_hourly_stats(spark: SparkSession, base: str) -> DataFrame:
+    """The hourly series kept current straight from a stream of ingest requests."""
+    run = run_folder(spark, "stream-request-hours")
+    out = os.path.join(run, "out")
+    run_available(jobs.start_request_hours(spark, table_path(base, "span_batches"), out, os.path.join(run, "checkpoint")))
+    return jobs.current_request_hours(spark, out)
+
+
 def stream_rate_limit(spark: SparkSession, base: str) -> DataFrame:
     """Allowed and rejected requests per client and minute from a request stream."""
     run = run_folder(spark, "stream-rate-limit")
@@ -166,3 +174,11 @@ STREAM_INGEST_SQL = (
     "SELECT " + _INGEST_COLUMNS + " FROM (" + INGEST_SPAN_BATCHES_SQL + ")\nUNION ALL\nSELECT "
     + _INGEST_COLUMNS + " FROM (" + INGEST_FLAT_SPANS_SQL + ")"
 )
+
+STREAM_INGEST_TO_HOURLY_STATS_SQL = (
+    "WITH" + INGESTED_TRACES_SQL + """
+SELECT service_name, date_trunc('hour', start_time) AS hour, count(*) AS trace_count,
+  count(*) FILTER (WHERE failed) AS error_count, sum(ms) AS total_duration_ms,
+  CAST(sum(tokens) AS BIGINT) AS total_tokens, sum(cost) AS total_cost
+FROM traces GROUP BY 1, 2"""
+)

@@ -21,11 +21,14 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 from spantide.functions import epoch_to_ms_timestamp, month_key, span_tokens
 from spantide.operators import access
 from spantide.operators.stats import hourly_service_stats
-from spantide.operators.versions import latest_spans, latest_traces, with_start_ms
-from spantide.sources import ingest
+from spantide.operators.versions import latest_spans, latest_traces, newest_per_key, with_start_ms
+from spantide.sources import ingest, span_store
 from spantide.streaming.runner import read_batches, use_rocksdb_state, write_batch, write_marker
 from spantide.tables import TABLES, stream_table
 
+# Folders that a micro-batch's spans are dealt into by trace.
+TRACE_BUCKETS = 64
+
 
 def _trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
@@ -445,6 +448,54 @@ def current_hourly_stats(spark: SparkSession, out: str) -> DataFrame:
     return hours.join(newest, ["service_name", "hour", "batch"]).drop("batch")
 
 
+# ---------------------------------------------------------------- hourly series from requests
+
+
+def start_request_hours(
+    spark: SparkSession,
+    source: str,
+    out: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+    interval: str = "10 seconds",
+):
+    """Keep trace summaries current from a stream of ingest requests.
+
+    Each micro-batch stores its accepted spans (``out/spans``) and rejects
+    (``out/quarantine``), then summarises the traces it touched anew from all their
+    current spans (``out/traces``).  Spans of any age count, a replayed batch replaces its
+    own folders, and nothing waits for a watermark, so draining is an ``available_now`` run.
+    Spans are stored in buckets of traces, so a small batch reads few of them.
+    """
+    spans_path, traces_path = os.path.join(out, "spans"), os.path.join(out, "traces")
+    batches = stream_table(spark, source, "span_batches", max_files_per_trigger)
+
+    def sink(df: DataFrame, batch_id: int) -> None:
+        write_batch(ingest.rejected_records(df), os.path.join(out, "quarantine"), batch_id)
+        versions = span_store.ingested_versions(ingest.ingest_all(df)).drop("month")
+        bucket = F.pmod(F.xxhash64("trace_id"), F.lit(TRACE_BUCKETS)).cast("int")
+        # Rebalancing splits the bucket of a very large trace over several tasks.
+        by_bucket = versions.withColumn("bucket", bucket).hint("rebalance", "bucket")
+        write_batch(by_bucket, spans_path, batch_id, partition_by="bucket")
+        schema = T.StructType(
+            [*versions.schema.fields, T.StructField("batch", T.IntegerType()), T.StructField("bucket", T.IntegerType())]
+        )
+        stored = read_batches(df.sparkSession, spans_path, schema).where(F.col("batch") <= batch_id)
+        touched = stored.where(F.col("batch") == batch_id).select("bucket", "trace_id").distinct()
+        affected = stored.join(touched, ["bucket", "trace_id"], "left_semi").drop("batch", "bucket")
+        write_batch(span_store.trace_summaries(affected).drop("month"), traces_path, batch_id)
+
+    writer = batches.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now, interval).start()
+
+
+def current_request_hours(spark: SparkSession, out: str) -> DataFrame:
+    """The hourly series over the newest summary of every trace."""
+    traces = read_batches(spark, os.path.join(out, "traces"))
+    return hourly_service_stats(with_start_ms(newest_per_key(traces, ["trace_id"], ["batch"])))
+
+
 # ---------------------------------------------------------------- rate limits
 
 

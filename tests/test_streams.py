@@ -6,12 +6,14 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from conftest import assert_same_rows
 from pyspark.sql import functions as F
 
 from spantide.operators import access
 from spantide.operators.stats import hourly_service_stats
 from spantide.operators.versions import latest_spans, latest_traces
 from spantide.operators.rollup import rollup_traces
+from spantide.plans import streams
 from spantide.sources import ingest
 from spantide.streaming import jobs
 from spantide.streaming.runner import run_available
@@ -170,3 +172,14 @@ def test_stream_traces_lists_versions_that_arrive_after_emission(spark):
     assert summaries["a"].span_count == 2
     late = [(r.trace_id, r.span_id) for r in jobs.late_stream_spans(spark, out).collect()]
     assert late == [("a", "late")]
+
+
+def test_request_hours_do_not_depend_on_batches_or_stops(spark, sf001, tmp_path):
+    requests = spark.read.parquet(os.path.join(sf001, "span_batches.parquet"))
+    source, out, progress = str(tmp_path / "requests"), str(tmp_path / "out"), str(tmp_path / "progress")
+    for part in range(3):
+        # Every third request arrives after a stop; the series must go on from there.
+        requests.where(F.col("batch_id") % 3 == part).coalesce(1).write.mode("append").parquet(source)
+        run_available(jobs.start_request_hours(spark, source, out, progress, max_files_per_trigger=1))
+    expected = streams.stream_ingest_to_hourly_stats(spark, sf001).toPandas()
+    assert_same_rows(jobs.current_request_hours(spark, out), expected)
