@@ -19,6 +19,7 @@ copy of function arguments, whose depth is unknown (a small vectorised UDF).
 from __future__ import annotations
 
 import json
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -36,12 +37,14 @@ from spantide.functions import (
     stable_hex_id,
     truncate_with_ellipsis,
 )
-from spantide.schemas import LLM_CALL, TOOL_CALL
+from spantide.functions.json_columns import ANY_LENGTH
+from spantide.schemas import LLM_CALL, MESSAGE, SPAN_FIELDS, TOOL_CALL
 
 # Items kept of every list and object inside a traced function's arguments.
 ARGUMENT_ITEMS = 10
 
 _LLM_CALLS = T.ArrayType(LLM_CALL)
+_MESSAGES = T.ArrayType(MESSAGE)
 _TOOL_CALLS = T.ArrayType(TOOL_CALL)
 
 _USAGE = "struct<prompt_tokens:bigint,completion_tokens:bigint,input_tokens:bigint,output_tokens:bigint>"
@@ -70,14 +73,37 @@ def _failed() -> Column:
     return F.col("exception").isNotNull()
 
 
-def _llm_call(model: Column, provider: str, prompt: Column, completion: Column, temperature: Column) -> Column:
+def _messages(path: str) -> Column:
+    """Role and content of each message of the request, uncut; content that is not text
+    as compact JSON."""
+    return F.coalesce(F.from_json(_json_text("request", path), _MESSAGES, ANY_LENGTH), _no_messages())
+
+
+def _no_messages() -> Column:
+    return F.array().cast(_MESSAGES)
+
+
+def _prompt(role: str | None, path: str) -> Column:
+    """A plain prompt as one message."""
+    return F.array(F.struct(F.lit(role).cast("string").alias("role"), _json_text("request", path).alias("content")))
+
+
+def _llm_call(
+    model: Column,
+    provider: Column,
+    messages: Column,
+    response: Column,
+    prompt: Column,
+    completion: Column,
+    temperature: Column,
+) -> Column:
     prompt = F.coalesce(prompt, F.lit(0).cast("long"))
     completion = F.coalesce(completion, F.lit(0).cast("long"))
     return F.struct(
         model.alias("model"),
-        F.lit(provider).alias("provider"),
-        F.array().cast("array<struct<role:string,content:string>>").alias("messages"),
-        F.lit(None).cast("string").alias("response"),
+        provider.alias("provider"),
+        messages.alias("messages"),
+        response.alias("response"),
         F.struct(
             prompt.alias("prompt_tokens"), completion.alias("completion_tokens"), (prompt + completion).alias("total_tokens")
         ).alias("token_usage"),
@@ -161,17 +187,22 @@ def completion_spans(calls: DataFrame) -> DataFrame:
     df = _base(calls.where(F.col("run_type") == "openai.completion"))
     df = df.withColumn("_resp", F.from_json("response", _OPENAI_RESPONSE))
     usage = F.col("_resp.usage")
+    output = F.coalesce(cut(F.get(F.col("_resp.choices"), 0)["text"], CALL_TEXT_CHARS), F.lit(""))
     call = _llm_call(
-        _model(), "openai", usage["prompt_tokens"], usage["completion_tokens"], F.coalesce(_req("$.temperature", "double"), F.lit(1.0))
+        _model(),
+        F.lit("openai"),
+        _prompt("user", "$.prompt"),
+        output,
+        usage["prompt_tokens"],
+        usage["completion_tokens"],
+        F.coalesce(_req("$.temperature", "double"), F.lit(1.0)),
     )
     return _finish(
         df,
         name=F.concat(F.lit("openai_completion_"), _model()),
         kind=F.lit("llm"),
         input=F.coalesce(cut(_json_text("request", "$.prompt"), CALL_TEXT_CHARS), F.lit("")),
-        output=F.when(_failed(), F.lit("")).otherwise(
-            F.coalesce(cut(F.get(F.col("_resp.choices"), 0)["text"], CALL_TEXT_CHARS), F.lit(""))
-        ),
+        output=F.when(_failed(), F.lit("")).otherwise(output),
         llm_calls=F.when(_failed(), _no_llm_calls()).otherwise(F.array(call)),
     )
 
@@ -183,8 +214,15 @@ def chat_spans(calls: DataFrame) -> DataFrame:
     df = df.withColumn("_resp", F.from_json("response", _OPENAI_RESPONSE))
     message = F.get(F.col("_resp.choices"), 0)["message"]
     usage = F.col("_resp.usage")
+    output = F.coalesce(cut(message["content"], CALL_TEXT_CHARS), F.lit(""))
     call = _llm_call(
-        _model(), "openai", usage["prompt_tokens"], usage["completion_tokens"], F.coalesce(_req("$.temperature", "double"), F.lit(1.0))
+        _model(),
+        F.lit("openai"),
+        _messages("$.messages"),
+        output,
+        usage["prompt_tokens"],
+        usage["completion_tokens"],
+        F.coalesce(_req("$.temperature", "double"), F.lit(1.0)),
     )
     requested = F.coalesce(message["tool_calls"], F.array().cast("array<struct<function:struct<name:string,arguments:string>>>"))
     tools = F.transform(
@@ -205,7 +243,7 @@ def chat_spans(calls: DataFrame) -> DataFrame:
         name=F.concat(F.lit("openai_chat_"), _model()),
         kind=F.lit("llm"),
         input=F.coalesce(cut(_json_text("request", "$.messages"), CALL_TEXT_CHARS), F.lit("")),
-        output=F.when(_failed(), F.lit("")).otherwise(F.coalesce(cut(message["content"], CALL_TEXT_CHARS), F.lit(""))),
+        output=F.when(_failed(), F.lit("")).otherwise(output),
         llm_calls=F.when(_failed(), _no_llm_calls()).otherwise(F.array(call)),
         tool_calls=F.when(_failed(), _no_tool_calls()).otherwise(tools),
         unparsed_arguments=F.when(_failed(), F.lit(0)).otherwise(unparsed),
@@ -217,16 +255,17 @@ def message_spans(calls: DataFrame) -> DataFrame:
     df = _base(calls.where(F.col("run_type") == "anthropic.messages"))
     df = df.withColumn("_resp", F.from_json("response", _ANTHROPIC_RESPONSE))
     usage = F.col("_resp.usage")
-    call = _llm_call(_model(), "anthropic", usage["input_tokens"], usage["output_tokens"], F.lit(None))
     texts = F.filter(F.coalesce(F.col("_resp.content"), F.array().cast("array<struct<type:string,text:string>>")), lambda b: b["text"].isNotNull())
+    output = cut(F.array_join(F.transform(texts, lambda b: b["text"]), " "), CALL_TEXT_CHARS)
+    call = _llm_call(
+        _model(), F.lit("anthropic"), _messages("$.messages"), output, usage["input_tokens"], usage["output_tokens"], F.lit(None)
+    )
     return _finish(
         df,
         name=F.concat(F.lit("anthropic_"), _model()),
         kind=F.lit("llm"),
         input=F.coalesce(cut(_json_text("request", "$.messages"), CALL_TEXT_CHARS), F.lit("")),
-        output=F.when(_failed(), F.lit("")).otherwise(
-            cut(F.array_join(F.transform(texts, lambda b: b["text"]), " "), CALL_TEXT_CHARS)
-        ),
+        output=F.when(_failed(), F.lit("")).otherwise(output),
         llm_calls=F.when(_failed(), _no_llm_calls()).otherwise(F.array(call)),
     )
 
@@ -263,7 +302,16 @@ def framework_spans(calls: DataFrame) -> DataFrame:
         .when(rt == "langchain.tool", F.lit("tool_call"))
         .otherwise(F.lit("agent"))
     )
-    llm_call = _llm_call(model, "langchain", usage["prompt_tokens"], usage["completion_tokens"], F.lit(1.0))
+    output = F.coalesce(cut(output, CALL_TEXT_CHARS), F.lit(""))
+    llm_call = _llm_call(
+        model,
+        F.coalesce("class_name", F.lit("unknown")),
+        _prompt(None, "$.input"),
+        output,
+        usage["prompt_tokens"],
+        usage["completion_tokens"],
+        F.lit(1.0),
+    )
     with_call = (rt == "langchain.llm") & F.col("_resp.llm_output").isNotNull() & ~_failed()
     tool_args = F.to_json(F.struct(F.try_variant_get(F.col("_req"), "$.input", "variant").alias("input")), {"ignoreNullFields": "false"})
     tool_call = F.struct(
@@ -278,7 +326,7 @@ def framework_spans(calls: DataFrame) -> DataFrame:
         name=name,
         kind=kind,
         input=F.coalesce(cut(_json_text("request", "$.input"), CALL_TEXT_CHARS), F.lit("")),
-        output=F.when(_failed(), F.lit("")).otherwise(F.coalesce(cut(output, CALL_TEXT_CHARS), F.lit(""))),
+        output=F.when(_failed(), F.lit("")).otherwise(output),
         llm_calls=F.when(with_call, F.array(llm_call)).otherwise(_no_llm_calls()),
         tool_calls=F.when((rt == "langchain.tool") & ~_failed(), F.array(tool_call)).otherwise(_no_tool_calls()),
         tool_description=F.when(rt == "langchain.tool", cut(_req("$.description"), TOOL_DESCRIPTION_CHARS)),
@@ -338,7 +386,8 @@ def function_spans(calls: DataFrame) -> DataFrame:
         ),
         ", ",
     )
-    result = truncate_with_ellipsis(_rendered("response", "$.return"), RESULT_CHARS)
+    returned = _rendered("response", "$.return")
+    result = truncate_with_ellipsis(returned, RESULT_CHARS)
     output = F.when(_failed() | ~capture_out, F.lit("")).otherwise(F.coalesce(result, F.lit("")))
     kind = (
         F.when(rt == "fn.agent", F.lit("agent"))
@@ -358,7 +407,8 @@ def function_spans(calls: DataFrame) -> DataFrame:
         F.col("exception.message").alias("error"),
         F.col("duration_ms").alias("duration_ms"),
     )
-    llm_call = _llm_call(model, "", F.lit(0), F.lit(0), F.lit(1.0)).withField("provider", provider)
+    messages = F.when(capture_in, _messages("$.args.messages")).otherwise(_no_messages())
+    llm_call = _llm_call(model, provider, messages, F.when(capture_out, returned), F.lit(0), F.lit(0), F.lit(1.0))
     return _finish(
         df,
         name=name,
@@ -372,19 +422,43 @@ def function_spans(calls: DataFrame) -> DataFrame:
     )
 
 
-NORMALIZERS = [completion_spans, chat_spans, message_spans, framework_spans, function_spans]
+# The normaliser of every call whose run type starts with the key.
+NORMALIZERS = {
+    "openai.completion": completion_spans,
+    "openai.chat": chat_spans,
+    "anthropic.messages": message_spans,
+    "langchain.": framework_spans,
+    "fn.": function_spans,
+}
 
 
-def distinct_calls(call_logs: DataFrame) -> DataFrame:
-    """One row per call_id (rows sharing it are copies)."""
-    return call_logs.dropDuplicates(["call_id"])
+def distinct_calls(call_logs: DataFrame, run_type: str = "") -> DataFrame:
+    """One row per call_id (rows sharing it are copies) of the calls whose type starts with
+    ``run_type``.  Copies share their type, so only those calls are shuffled."""
+    return call_logs.where(F.col("run_type").startswith(run_type)).dropDuplicates(["call_id"])
 
 
 def all_call_spans(call_logs: DataFrame) -> DataFrame:
     """Every logged call of every kind as one span."""
-    calls = distinct_calls(call_logs)
-    out = None
-    for normalizer in NORMALIZERS:
-        part = normalizer(calls)
-        out = part if out is None else out.unionByName(part)
-    return out
+    parts = [normalizer(distinct_calls(call_logs, run_type)) for run_type, normalizer in NORMALIZERS.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def call_versions(spans: DataFrame) -> DataFrame:
+    """Call spans in the layout of ``span_versions``, received when the call ended."""
+    given = set(spans.columns)
+    empty = {
+        "service_version": F.lit(""),
+        "alternatives": F.array(),
+        "events": F.array(),
+        "context_tokens_used": F.lit(0),
+        "context_tokens_limit": F.lit(0),
+        "attributes": F.lit("{}"),
+    }
+    columns = [
+        (F.col(f.name) if f.name in given else empty.get(f.name, F.lit(None))).cast(f.dataType).alias(f.name)
+        for f in SPAN_FIELDS
+    ]
+    return spans.select(
+        F.monotonically_increasing_id().alias("ingest_seq"), F.col("end_ms").alias("created_at"), *columns, "call_id"
+    )

@@ -63,8 +63,9 @@ def rollup_aggregates(has_calls: bool = True) -> list[F.Column]:
     return aggs
 
 
-def with_call_measures(spans: DataFrame) -> DataFrame:
-    """Per span: tokens, exact cost, tool and LLM call counts from the call arrays."""
+def with_call_measures(spans: DataFrame, *extra: str) -> DataFrame:
+    """Per span: tokens, exact cost, tool and LLM call counts from the call arrays;
+    ``extra`` columns stay."""
     return spans.select(
         "trace_id",
         "span_id",
@@ -77,6 +78,7 @@ def with_call_measures(spans: DataFrame) -> DataFrame:
         span_cost_decimal("llm_calls").alias("_cost"),
         array_size0("tool_calls").cast("long").alias("_tools"),
         array_size0("llm_calls").cast("long").alias("_llms"),
+        *extra,
     )
 
 

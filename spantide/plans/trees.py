@@ -6,7 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spantide.operators import records, tree
-from spantide.plans.common import CURRENT_SPANS_SQL, current_spans, raw_table
+from spantide.plans.common import CURRENT_SPANS_SQL, current_spans, raw_table, run_folder
+from spantide.sources import span_store
+from spantide.tables import table_path
 
 
 def span_tree(spark: SparkSession, base: str) -> DataFrame:
@@ -34,6 +36,19 @@ def attach_span_records(spark: SparkSession, base: str) -> DataFrame:
     return records.attach_span_records(current_spans(spark, base), raw_table(spark, base, "span_records"))
 
 
+def records_to_traces(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Trace summaries in which the calls logged against open spans count.
+
+    The completed spans, with the logged calls, events and alternatives themselves, are
+    stored in the new folder ``out`` (by default one that lasts as long as the session),
+    where every span job can read them.
+    """
+    store = out or run_folder(spark, "completed-spans")
+    completed = records.complete_spans(current_spans(spark, base), raw_table(spark, base, "span_records"))
+    span_store.append_spans(span_store.with_totals(completed.drop("start_ms")), store)
+    return records.completed_traces(spark.read.parquet(table_path(store, "span_versions")))
+
+
 SPAN_SELF_TIME_SQL = (
     "WITH" + CURRENT_SPANS_SQL + """,
 pairs AS (
@@ -129,3 +144,39 @@ SELECT trace_id, p.span_id AS span_id, p.depth AS depth, p.r.name AS name, p.r.e
   p.r.error_message AS error_message, (SELECT count(*) FROM failed f WHERE f.trace_id = pick.trace_id) AS failed_spans
 FROM pick"""
 )
+
+_LOGGED_COUNT = """CASE WHEN record_type = 'llm_call' AND json_valid(payload)
+           AND json_type(payload, '$.token_usage.{0}') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+         THEN CAST(payload->>'$.token_usage.{0}' AS BIGINT) ELSE 0 END"""
+
+RECORDS_TO_TRACES_SQL = (
+    "WITH" + CURRENT_SPANS_SQL + """,
+recs AS (SELECT DISTINCT ON (trace_id, span_id, seq) * FROM span_records),
+logged AS (
+  SELECT trace_id, span_id, count(*) AS n, count(*) FILTER (WHERE record_type = 'llm_call') AS n_llm,
+    count(*) FILTER (WHERE record_type = 'tool_call') AS n_tool,
+    sum(""" + _LOGGED_COUNT.format("total_tokens") + """) AS tok,
+    sum(""" + _LOGGED_COUNT.format("prompt_tokens") + """) * 0.00003
+      + sum(""" + _LOGGED_COUNT.format("completion_tokens") + """) * 0.00006 AS cost
+  FROM recs GROUP BY ALL
+),
+own AS (
+  SELECT s.*, l.n, l.n_llm, l.n_tool, l.tok, l.cost,
+    (SELECT coalesce(sum(coalesce(c.token_usage.total_tokens, 0)), 0) FROM unnest(llm_calls) AS t(c)) AS own_tok,
+    (SELECT coalesce(sum(coalesce(c.token_usage.prompt_tokens, 0) * 0.00003
+                      + coalesce(c.token_usage.completion_tokens, 0) * 0.00006), 0)
+       FROM unnest(llm_calls) AS t(c)) AS own_cost
+  FROM current_spans s LEFT JOIN logged l USING (trace_id, span_id)
+)
+SELECT trace_id,
+  coalesce(arg_min(service_name, (start_time, span_id)) FILTER (WHERE parent_span_id IS NULL),
+           arg_min(service_name, (start_time, span_id, service_name))) AS service_name,
+  count(*) AS span_count, count(*) FILTER (WHERE status = 'error') AS error_count,
+  CAST(sum(coalesce(n, 0)) AS BIGINT) AS attached_records,
+  CAST(sum(len(llm_calls) + coalesce(n_llm, 0)) AS BIGINT) AS total_llm_calls,
+  CAST(sum(len(tool_calls) + coalesce(n_tool, 0)) AS BIGINT) AS total_tool_calls,
+  CAST(sum(own_tok + coalesce(tok, 0)) AS BIGINT) AS total_tokens,
+  CAST(sum(own_cost + coalesce(cost, 0)) AS DOUBLE) AS total_cost,
+  CASE WHEN bool_or(status = 'error') THEN 'error' WHEN bool_and(status = 'ok') THEN 'ok' ELSE 'unset' END AS status
+FROM own GROUP BY trace_id"""
+)

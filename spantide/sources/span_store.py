@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spantide.functions import array_size0, month_key, to_epoch_seconds
+from spantide.functions import array_size0, epoch_to_ms_timestamp, month_key, span_cost, span_tokens, to_epoch_seconds
 from spantide.operators.rollup import finish_rollup, rollup_aggregates
 from spantide.operators.versions import SPAN_IDENTITY, latest_spans
 from spantide.schemas import SPAN_COLUMNS, SPAN_VERSIONS, TRACE_COLUMNS
@@ -45,6 +45,17 @@ def ingested_versions(stored: DataFrame) -> DataFrame:
     )
 
 
+def with_totals(spans: DataFrame) -> DataFrame:
+    """Spans in the layout of ``span_versions`` with totals from their calls, and their month."""
+    return spans.withColumns(
+        {
+            "total_tokens": span_tokens("llm_calls"),
+            "total_cost": span_cost("llm_calls"),
+            "month": month_key(epoch_to_ms_timestamp("start_time")),
+        }
+    )
+
+
 def append_spans(versions: DataFrame, folder: str) -> None:
     """Append rows of ``span_versions`` with their month; a repeated append adds only
     exact copies, which every query counts once."""

@@ -1,6 +1,7 @@
 """Call trees, root causes, self time, critical paths and span records against
 plain-Python walks over the current spans, plus hand-made broken trees."""
 
+import datetime as dt
 import json
 import os
 
@@ -10,7 +11,7 @@ import pytest
 from spantide.operators import tree
 from spantide.operators.versions import latest_spans
 from spantide.plans import trees
-from spantide.schemas import SPAN_VERSIONS
+from spantide.schemas import SPAN_RECORDS, SPAN_VERSIONS
 from spantide.tables import read_table
 
 
@@ -160,3 +161,22 @@ def test_attach_span_records(spark, sf01, current):
             value = json.loads(confidence.payload.iloc[-1]).get("value")
             assert g.confidence == (None if value is None else min(1.0, max(0.0, value)))
     assert len(got) == expected_keys
+
+
+def test_logged_calls_are_on_their_spans_and_count(spark, tmp_path):
+    # A span and its records, made up for the test: one sent twice, some with broken payloads.
+    span = {"ingest_seq": 1, "created_at": dt.datetime(2026, 3, 1), "trace_id": "t", "span_id": "s", "name": "run",
+            "kind": "agent", "status": "ok", "start_time": 1772323200.0, "service_name": "svc",
+            "alternatives": ["a"], "tool_calls": [], "llm_calls": [], "events": []}
+    call = '{"model": "m", "response": "yes", "token_usage": {"prompt_tokens": 100, "total_tokens": 120, "completion_tokens": "20"}}'
+    logged = [("llm_call", call), ("llm_call", "not json"), ("alternative", '{"value": "b"}'), ("event", '{"name": "tick"}')]
+    rows = [("t", "s", 10 - i, kind, payload) for i, (kind, payload) in enumerate(logged)]
+    folder, store = str(tmp_path), str(tmp_path / "store")
+    spark.createDataFrame([span], SPAN_VERSIONS).write.parquet(f"{folder}/span_versions.parquet")
+    spark.createDataFrame(rows + rows[:1], SPAN_RECORDS).write.parquet(f"{folder}/span_records.parquet")
+    trace = trees.records_to_traces(spark, folder, out=store).collect()[0]
+    assert (trace.attached_records, trace.total_llm_calls, trace.total_tool_calls, trace.total_tokens) == (4, 2, 0, 120)
+    assert abs(trace.total_cost - 0.003) < 1e-12
+    done = read_table(spark, store, "span_versions").collect()[0]
+    assert [c.response for c in done.llm_calls] == [None, "yes"]
+    assert done.alternatives == ["a", "b"] and [e.name for e in done.events] == ["tick"]
