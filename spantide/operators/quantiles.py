@@ -15,7 +15,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spantide.operators.skew import DEFAULT_HOT_ROWS, collected, hot_groups, numbered
+from spantide.operators.skew import DEFAULT_HOT_ROWS, collected, hot_groups, running_total
 
 LATENCY_PERCENTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 
@@ -70,8 +70,8 @@ def percentiles_by_group(
 
     Ordinary groups use Spark's ``percentile`` aggregate, whose buffer holds the
     group's distinct values (bounded by ``hot_rows``).  Groups with more non-NULL
-    values than that are ranked instead: their values are numbered in order in
-    time-cell-sized windows (see :mod:`spantide.operators.skew`), and the values at
+    values than that are ranked instead: equal values are counted, the counts are summed
+    in order in cells of even size (see :mod:`spantide.operators.skew`), and the values at
     the two ranks around each target position are joined back and interpolated.
     No task ever holds a whole large group.  Returns ``groups`` plus one column
     per name in ``ps``.
@@ -94,7 +94,8 @@ def percentiles_by_group(
     small = normal.groupBy(*groups).agg(percentile_agg("_v", ps)).select(*groups, *unpack({k: k for k in ps}))
 
     heavy_rows = _null_safe_join(values.where(F.col("_v").isNotNull()), hot.select(*groups), groups, "left_semi")
-    ranked = numbered(heavy_rows, groups, ["_v"], "_rank", limit).drop("_group_min")
+    counted = heavy_rows.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_n"))
+    ranked = running_total(counted, groups, "_v", "_n", "_upto", limit)
     names = list(ps)
     targets = hot.select(
         *groups,
@@ -118,7 +119,9 @@ def percentiles_by_group(
         ).alias("_pick"),
     ).select(*groups, "_name", F.col("_pick.rank").alias("_rank"), F.col("_pick.w").alias("_w"))
     # Picks hold 2 * len(ps) rows per hot group: a bounded table.
-    joined = _null_safe_join(ranked, F.broadcast(picks), groups + ["_rank"], "inner")
+    joined = _null_safe_join(ranked, F.broadcast(picks), groups, "inner").where(
+        (F.col("_rank") <= F.col("_upto")) & (F.col("_rank") > F.col("_upto") - F.col("_n"))
+    )
     weighted = joined.groupBy(*groups, "_name").agg(F.sum(F.col("_v") * F.col("_w")).alias("_val"))
     large = weighted.groupBy(*groups).agg(*[F.max(F.when(F.col("_name") == n, F.col("_val"))).alias(n) for n in names])
     return small.unionByName(large)

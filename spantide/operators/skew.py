@@ -7,12 +7,13 @@ cells of their first ordering value, each cell is numbered in its own window
 partition, and cell offsets (a running sum of cell sizes) make the numbering
 continuous.
 
-The table of hot groups has at most ``rows / hot_rows`` entries, so it is safe
-to collect and broadcast; it is computed first, and when it is empty (the common
-case) the plain window is used.  Everything else is ordinary partial
-aggregation and windows.
-Cells are contiguous value ranges, so a hot group whose ordering values are
-spread over time is split evenly; values piled on one instant share a cell.
+Cells are cut by rank: their borders are approximate percentiles of the group, so cells
+hold about as many rows each, however far apart the values lie.  Only rows that share one
+value stay together.
+
+The table of hot groups has at most ``rows / hot_rows`` entries, and their borders are no
+more, so both are safe to collect and broadcast.  They are computed first, and with no hot
+group (the common case) the plain window is used.
 """
 
 from __future__ import annotations
@@ -23,23 +24,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_HOT_ROWS = 2_000_000
-CELLS_PER_HOT_CHUNK = 4
+#: Steps of a search among up to 2**30 borders.
+SEARCH_STEPS = [2**i for i in range(29, -1, -1)]
 
 
 def hot_groups(df: DataFrame, group: Sequence[str], value: str, hot_rows: int) -> DataFrame:
-    """Groups with more than ``hot_rows`` rows, with min and max of ``value``.
+    """Groups with more than ``hot_rows`` rows, with their size and smallest ``value``.
 
     At most ``count(df) / hot_rows`` rows, so broadcasting it is bounded.
     """
-    stats = df.groupBy(*group).agg(
-        F.count(F.lit(1)).alias("_g_rows"),
-        F.min(value).alias("_g_min"),
-        F.max(value).alias("_g_max"),
-    )
-    return stats.where(F.col("_g_rows") > F.lit(hot_rows)).withColumn(
-        "_g_cells",
-        (F.ceil(F.col("_g_rows") / F.lit(hot_rows)) * F.lit(CELLS_PER_HOT_CHUNK)).cast("long"),
-    )
+    stats = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_g_rows"), F.min(value).alias("_g_min"))
+    return stats.where(F.col("_g_rows") > F.lit(hot_rows))
 
 
 def collected(table: DataFrame) -> DataFrame | None:
@@ -52,23 +47,49 @@ def collected(table: DataFrame) -> DataFrame | None:
     return table.sparkSession.createDataFrame(rows, table.schema)
 
 
-def with_cells(
-    df: DataFrame, group: Sequence[str], value: str, hot_rows: int, hot: DataFrame | None = None
-) -> DataFrame:
+def split_groups(df: DataFrame, group: Sequence[str], value: str, hot_rows: int) -> DataFrame | None:
+    """The hot groups with ``_g_borders``, which cut each into cells of about ``hot_rows``
+    rows; None if there are none."""
+    hot = collected(hot_groups(df, group, value, hot_rows))
+    if hot is None:
+        return None
+    cells = F.ceil(F.col("_g_rows") / F.lit(hot_rows))
+    most = hot.agg(F.max(cells)).first()[0]
+    fractions = F.array(*[F.lit(i / most) for i in range(1, most)])
+    borders = (
+        df.join(F.broadcast(hot), list(group))
+        .groupBy(*group, "_g_min", "_g_rows")
+        .agg(F.percentile_approx(value, fractions, max(10_000, 4 * most)).alias("_all"))
+    )
+    # A smaller group keeps only as many of the evenly spaced borders as it has cells.
+    needed = F.filter("_all", lambda _, i: F.floor((i + 1) * cells / most) > F.floor(i * cells / most))
+    return collected(borders.select(*group, "_g_min", needed.alias("_g_borders")))
+
+
+def with_cells(df: DataFrame, group: Sequence[str], value: str, hot: DataFrame | None) -> DataFrame:
     """Add ``_cell`` (0 for ordinary groups) and ``_g_min`` for hot groups.
 
-    ``hot`` is the collected hot-group table (see :func:`hot_groups`); None means
-    there are no hot groups.
+    ``hot`` comes from :func:`split_groups`; a row's cell is the number of borders up to
+    its value, so cells follow the order of the values.
     """
     if hot is None:
-        return df.withColumn("_cell", F.lit(0).cast("long")).withColumn("_g_min", F.lit(None).cast("double"))
-    joined = df.join(F.broadcast(hot), list(group), "left")
-    span = F.col("_g_max") - F.col("_g_min")
-    raw = F.floor((F.col(value) - F.col("_g_min")) / span * F.col("_g_cells"))
-    cell = F.when(F.col("_g_cells").isNull() | (span <= 0), F.lit(0)).otherwise(
-        F.least(F.greatest(raw, F.lit(0)), F.col("_g_cells") - 1)
+        return df.withColumn("_cell", F.lit(0)).withColumn("_g_min", F.lit(None).cast("double"))
+    cell = F.aggregate(
+        F.array(*[F.lit(step) for step in SEARCH_STEPS]),
+        F.lit(0),
+        lambda found, step: F.when(F.get("_g_borders", found + step - 1) <= F.col(value), found + step).otherwise(found),
     )
-    return joined.withColumn("_cell", cell.cast("long")).drop("_g_rows", "_g_max", "_g_cells")
+    return df.join(F.broadcast(hot), list(group), "left").withColumn("_cell", cell).drop("_g_borders")
+
+
+def _with_offsets(cells: DataFrame, group: Sequence[str], size: Column) -> DataFrame:
+    """Add ``_cell_offset``: the total ``size`` of the group's earlier cells."""
+    sizes = cells.where(F.col("_g_min").isNotNull()).groupBy(*group, "_cell").agg(size.alias("_size"))
+    before = Window.partitionBy(*group).orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*group, "_cell", F.sum("_size").over(before).alias("_cell_offset"))
+    # Hot groups have about rows / hot_rows cells in all.
+    joined = cells.join(F.broadcast(offsets), [*group, "_cell"], "left")
+    return joined.withColumn("_cell_offset", F.coalesce("_cell_offset", F.lit(0)))
 
 
 def numbered(
@@ -85,7 +106,7 @@ def numbered(
     position.
     """
     value = order[0]
-    hot = collected(hot_groups(df, group, value, hot_rows))
+    hot = split_groups(df, group, value, hot_rows)
     if hot is None:
         w = Window.partitionBy(*group).orderBy(*[F.col(c) for c in order])
         return df.select(
@@ -93,27 +114,29 @@ def numbered(
             F.row_number().over(w).cast("long").alias(out),
             F.min(value).over(Window.partitionBy(*group)).alias("_group_min"),
         )
-    cells = with_cells(df, group, value, hot_rows, hot)
-    cell_sizes = (
-        cells.where(F.col("_g_min").isNotNull())
-        .groupBy(*group, "_cell")
-        .agg(F.count(F.lit(1)).alias("_cell_rows"))
-    )
-    before = Window.partitionBy(*group).orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = cell_sizes.select(
-        *group, "_cell", F.coalesce(F.sum("_cell_rows").over(before), F.lit(0)).alias("_cell_offset")
-    )
-    # Hot cells are bounded by rows / hot_rows * CELLS_PER_HOT_CHUNK entries.
-    with_offsets = cells.join(F.broadcast(offsets), [*group, "_cell"], "left")
+    cells = _with_offsets(with_cells(df, group, value, hot), group, F.count(F.lit(1)))
     w = Window.partitionBy(*group, "_cell").orderBy(*[F.col(c) for c in order])
     cell_min = F.min(value).over(Window.partitionBy(*group, "_cell"))
-    return with_offsets.select(
-        *[c for c in df.columns],
-        (F.row_number().over(w) + F.coalesce("_cell_offset", F.lit(0))).cast("long").alias(out),
+    return cells.select(
+        *df.columns,
+        (F.row_number().over(w) + F.col("_cell_offset")).cast("long").alias(out),
         F.coalesce(F.col("_g_min"), cell_min).alias("_group_min"),
     )
 
 
+def running_total(
+    df: DataFrame, group: Sequence[str], value: str, weight: str, out: str, hot_rows: int = DEFAULT_HOT_ROWS
+) -> DataFrame:
+    """Add ``out``: the sum of ``weight`` over the group's rows up to this ``value``.
+
+    Values must be distinct within a group.
+    """
+    cells = with_cells(df, group, value, split_groups(df, group, value, hot_rows))
+    w = Window.partitionBy(*group, "_cell").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    total = F.sum(weight).over(w) + F.col("_cell_offset")
+    return _with_offsets(cells, group, F.sum(weight)).select(*df.columns, total.alias(out))
+
+
 def salted(df: DataFrame, group: Sequence[str], target_rows: int, seed_cols: Sequence[str | Column]) -> DataFrame:
     """Add ``_salt`` so that each (group, salt) holds at most about ``target_rows`` rows.
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spantide.functions import closed_duration_ms, epoch_to_ms_timestamp
-from spantide.operators.skew import DEFAULT_HOT_ROWS, collected, hot_groups, with_cells
+from spantide.operators.skew import DEFAULT_HOT_ROWS, split_groups, with_cells
 from spantide.session import checkpoint_dir
 
 
@@ -180,8 +180,8 @@ def span_self_time(current_spans: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -
         F.least("c_end", "p_end").alias("e"),
     ).where(F.col("e") > F.col("s"))
     family = ["trace_id", "parent_span_id", "p_service", "p_start_ms"]
-    hot = collected(hot_groups(clipped, family, "s", hot_rows))
-    cells = with_cells(clipped, family, "s", hot_rows, hot)
+    hot = split_groups(clipped, family, "s", hot_rows)
+    cells = with_cells(clipped, family, "s", hot)
     if hot is None:
         cells = cells.withColumn("_carry", F.lit(None).cast("double"))
     else:

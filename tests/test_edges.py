@@ -301,3 +301,18 @@ def test_text_layout_keeps_text_that_is_not_json(spark):
     df = span_rows(spark, [{"tool_calls": tools}])
     parsed = json.loads(df.select(tool_calls_json("tool_calls")).first()[0])
     assert parsed == [{"name": "t", "arguments": {"a": [1, 2]}, "result": "not json", "error": None, "duration_ms": 1.0}]
+
+
+def test_large_groups_are_cut_evenly_whatever_their_values(spark):
+    from spantide.operators.quantiles import exact_percentiles, percentiles_by_group
+    from spantide.operators.skew import split_groups, with_cells
+
+    # One extreme value, and a quarter of all values equal.
+    value = F.when(F.col("id") == 7, 1e12).when(F.col("id") % 4 == 0, 0.0).otherwise(F.col("id") / 7)
+    rows = spark.range(20_000).select(F.when(F.col("id") % 10 > 0, "big").alias("g"), value.alias("v"))
+    ps = {"low": 0.1, "mid": 0.5, "high": 0.99, "top": 1.0}
+    want = {r.g: r for r in exact_percentiles(rows, ["g"], "v", ps).collect()}
+    assert {r.g: r for r in percentiles_by_group(rows, ["g"], "v", ps, hot_rows=500).collect()} == want
+    distinct = rows.where("g = 'big'").distinct()
+    cells = with_cells(distinct, ["g"], "v", split_groups(distinct, ["g"], "v", 500)).groupBy("_cell").count()
+    assert cells.agg(F.max("count")).first()[0] < 700
