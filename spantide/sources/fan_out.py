@@ -2,9 +2,10 @@
 
 A sink is any callable ``(DataFrame, batch_id) -> None``.  Every batch is
 persisted once, handed to each sink in turn, and unpersisted; a failing sink is
-reported and the remaining sinks still run.  The batch succeeds only when every
+tried again, and the remaining sinks still run.  The batch succeeds only when every
 sink succeeded.  Used directly on a DataFrame or as a ``foreachBatch`` function
-of a streaming query.
+of a streaming query, which then repeats a failed batch when it is started again.  Sinks
+must therefore replace what they wrote for the same ``batch_id`` before.
 """
 
 from __future__ import annotations
@@ -13,8 +14,10 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+RESULT_COLUMNS = "sink string, ok boolean, error string"
 Sink = Callable[[DataFrame, int], None]
 
 
@@ -26,20 +29,28 @@ class SinkResult:
     error: str | None
 
 
-def fan_out(df: DataFrame, batch_id: int, sinks: Mapping[str, Sink]) -> list[SinkResult]:
-    """Write ``df`` to every sink; return one result per sink."""
-    results: list[SinkResult] = []
+class SinksFailed(RuntimeError):
+    """Some sinks did not take a batch, so it must be delivered again."""
+
+
+def _deliver(df: DataFrame, batch_id: int, name: str, sink: Sink, attempts: int) -> SinkResult:
+    error = None
+    for _ in range(attempts):
+        try:
+            sink(df, batch_id)
+            return SinkResult(batch_id, name, True, None)
+        except Exception as exc:
+            error = f"{type(exc).__name__}: {exc}"
+    return SinkResult(batch_id, name, False, error)
+
+
+def fan_out(df: DataFrame, batch_id: int, sinks: Mapping[str, Sink], attempts: int = 3) -> list[SinkResult]:
+    """Write ``df`` to every sink, trying each up to ``attempts`` times; one result per sink."""
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        for name, sink in sinks.items():
-            try:
-                sink(cached, batch_id)
-                results.append(SinkResult(batch_id, name, True, None))
-            except Exception as exc:
-                results.append(SinkResult(batch_id, name, False, f"{type(exc).__name__}: {exc}"))
+        return [_deliver(cached, batch_id, name, sink, attempts) for name, sink in sinks.items()]
     finally:
         cached.unpersist()
-    return results
 
 
 def all_succeeded(results: list[SinkResult]) -> bool:
@@ -47,12 +58,29 @@ def all_succeeded(results: list[SinkResult]) -> bool:
 
 
 class FanOut:
-    """A ``foreachBatch`` function that fans each micro-batch out and keeps the
-    per-sink results (a few rows per batch) for reporting."""
+    """A ``foreachBatch`` function that fans each micro-batch out.
 
-    def __init__(self, sinks: Mapping[str, Sink]):
+    The results of each batch, one row per sink, are written under ``report``.  If a sink
+    failed, :class:`SinksFailed` is raised after the others have run; the batch is then not
+    committed and comes again with the next start of the query.
+    """
+
+    def __init__(self, sinks: Mapping[str, Sink], report: str, attempts: int = 3):
         self.sinks = dict(sinks)
-        self.results: list[SinkResult] = []
+        self.report = report
+        self.attempts = attempts
 
     def __call__(self, df: DataFrame, batch_id: int) -> None:
-        self.results.extend(fan_out(df, batch_id, self.sinks))
+        results = fan_out(df, batch_id, self.sinks, self.attempts)
+        rows = df.sparkSession.createDataFrame([(r.sink, r.ok, r.error) for r in results], RESULT_COLUMNS)
+        rows.coalesce(1).write.mode("overwrite").parquet(f"{self.report}/batch_id={batch_id}")
+        if not all_succeeded(results):
+            raise SinksFailed("; ".join(f"{r.sink}: {r.error}" for r in results if not r.ok))
+
+
+def read_report(spark: SparkSession, report: str) -> DataFrame:
+    """One row per batch and sink of its latest delivery, with the outcome of the whole batch."""
+    schema = f"{RESULT_COLUMNS}, batch_id long"
+    whole = F.min("ok").over(Window.partitionBy("batch_id"))
+    results = spark.read.schema(schema).parquet(report)
+    return results.select("batch_id", "sink", "ok", "error", whole.alias("batch_ok"))

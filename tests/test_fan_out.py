@@ -3,7 +3,12 @@
 import os
 import tempfile
 
-from spantide.sources.fan_out import FanOut, all_succeeded, fan_out
+import pytest
+from pyspark.errors import StreamingQueryException
+
+from spantide.sources.fan_out import FanOut, all_succeeded, fan_out, read_report
+from spantide.streaming.runner import read_batches, run_available, write_batch
+from spantide.tables import read_table, stream_table, table_path
 
 
 def test_failing_sink_is_reported_and_the_rest_still_write(spark):
@@ -23,8 +28,29 @@ def test_failing_sink_is_reported_and_the_rest_still_write(spark):
     assert spark.read.parquet(os.path.join(out, "batch=7")).count() == 10
 
 
-def test_fan_out_as_foreach_batch(spark):
-    sink = FanOut({"count": lambda batch, batch_id: batch.count()})
-    sink(spark.range(3), 0)
-    sink(spark.range(2), 1)
-    assert [(r.batch_id, r.ok) for r in sink.results] == [(0, True), (1, True)] and all_succeeded(sink.results)
+def test_batch_of_a_failed_sink_comes_again(spark, sf001, tmp_path):
+    out, down = str(tmp_path), [True]
+
+    def recovering(batch, batch_id):
+        if down[0]:
+            raise RuntimeError("sink unavailable")
+        write_batch(batch, f"{out}/late", batch_id)
+
+    sinks = {"late": recovering, "steady": lambda batch, batch_id: write_batch(batch, f"{out}/steady", batch_id)}
+
+    def run():
+        stream = stream_table(spark, table_path(sf001, "span_versions"), "span_versions")
+        writer = stream.writeStream.foreachBatch(FanOut(sinks, f"{out}/report")).option("checkpointLocation", f"{out}/progress")
+        run_available(writer.trigger(availableNow=True).start())
+
+    with pytest.raises(StreamingQueryException):
+        run()
+    assert {(r.sink, r.ok, r.batch_ok) for r in read_report(spark, f"{out}/report").collect()} == {
+        ("late", False, False),
+        ("steady", True, False),
+    }
+    down[0] = False
+    run()
+    assert all(r.batch_ok for r in read_report(spark, f"{out}/report").collect())
+    sent = read_table(spark, sf001, "span_versions").count()
+    assert [read_batches(spark, f"{out}/{name}").count() for name in sinks] == [sent, sent]
