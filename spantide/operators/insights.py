@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spantide.functions import closed_duration_ms, empty_if_null, epoch_micros, epoch_to_ms_timestamp, span_tokens
+from spantide.functions.json_columns import llm_calls_json, tool_calls_json
 from spantide.operators.rollup import rollup_traces
 from spantide.operators.skew import with_scalars
 from spantide.operators.tree import resolve_chains, tree_nodes
@@ -179,16 +180,10 @@ def root_cause_summaries(current_spans: DataFrame) -> DataFrame:
     )
 
 
-_OTEL_KIND = {
-    "agent": "SPAN_KIND_INTERNAL",
-    "thought": "SPAN_KIND_INTERNAL",
-    "decision": "SPAN_KIND_INTERNAL",
-    "action": "SPAN_KIND_INTERNAL",
-    "llm": "SPAN_KIND_CLIENT",
-    "tool_call": "SPAN_KIND_CLIENT",
-    "retrieval": "SPAN_KIND_CLIENT",
-}
-_OTEL_STATUS = {"ok": "STATUS_CODE_OK", "error": "STATUS_CODE_ERROR", "unset": "STATUS_CODE_UNSET"}
+# Span kinds and status codes of the OTLP protocol, which its JSON form writes as integers.
+OTLP_INTERNAL, OTLP_CLIENT = 1, 3
+OTLP_STATUS = {"unset": 0, "ok": 1, "error": 2}
+CLIENT_KINDS = ["llm", "tool_call", "retrieval"]
 
 
 def _nanos(seconds: Column) -> Column:
@@ -204,26 +199,50 @@ def _attr(key: str, kind: str, value: Column) -> Column:
     return F.when(value.isNotNull(), F.struct(F.lit(key).alias("key"), F.struct(*fields).alias("value")))
 
 
+def _json_attributes(text: Column | str) -> Column:
+    """The members of a JSON object text as OTLP text attributes."""
+    members = F.coalesce(F.from_json(text, "map<string,string>"), F.create_map().cast("map<string,string>"))
+    return F.transform(
+        F.map_entries(members),
+        lambda e: F.struct(
+            e["key"].alias("key"),
+            F.struct(
+                e["value"].alias("stringValue"),
+                F.lit(None).cast("string").alias("intValue"),
+                F.lit(None).cast("double").alias("doubleValue"),
+            ).alias("value"),
+        ),
+    )
+
+
+def _text_attributes(**texts: Column | str) -> Column:
+    """Non-empty texts as OTLP attributes; a double underscore in a name stands for a dot."""
+    return F.array_compact(
+        F.array(*[_attr(k.replace("__", "."), "stringValue", F.nullif(F.col(c) if isinstance(c, str) else c, F.lit(""))) for k, c in texts.items()])
+    )
+
+
 def otel_spans(current_spans: DataFrame) -> DataFrame:
-    """Current spans as OpenTelemetry (OTLP JSON) span records, one per span,
-    with the service as resource attributes and LLM usage as gen_ai attributes."""
-    kind_map = F.create_map(*[x for kv in _OTEL_KIND.items() for x in (F.lit(kv[0]), F.lit(kv[1]))])
-    status_map = F.create_map(*[x for kv in _OTEL_STATUS.items() for x in (F.lit(kv[0]), F.lit(kv[1]))])
+    """Current spans as OpenTelemetry (OTLP JSON) span records, one per span.
+
+    The service becomes resource attributes, LLM usage ``gen_ai`` attributes, and texts,
+    alternatives and calls ``agent`` attributes (calls as JSON).  A failed span gets an
+    ``exception`` event with its type, message and stack trace.
+    """
+    status_map = F.create_map(*[F.lit(x) for kv in OTLP_STATUS.items() for x in kv])
     calls = F.coalesce(F.col("llm_calls"), F.array())
     prompt = F.aggregate(calls, F.lit(0).cast("long"), lambda a, c: a + F.coalesce(c["token_usage"]["prompt_tokens"], F.lit(0).cast("long")))
     completion = F.aggregate(
         calls, F.lit(0).cast("long"), lambda a, c: a + F.coalesce(c["token_usage"]["completion_tokens"], F.lit(0).cast("long"))
     )
     has_calls = F.size(calls) > 0
-    own = F.transform(
-        F.map_entries(F.coalesce(F.from_json("attributes", "map<string,string>"), F.create_map().cast("map<string,string>"))),
-        lambda e: F.struct(
-            e["key"].alias("key"),
-            F.struct(
-                e["value"].alias("stringValue"), F.lit(None).cast("string").alias("intValue"),
-                F.lit(None).cast("double").alias("doubleValue"),
-            ).alias("value"),
-        ),
+    content = _text_attributes(
+        agent__input="input",
+        agent__output="output",
+        agent__reasoning="reasoning",
+        agent__alternatives=F.when(F.size("alternatives") > 0, F.to_json("alternatives")),
+        agent__tool_calls=F.when(F.size("tool_calls") > 0, tool_calls_json()),
+        agent__llm_calls=F.when(has_calls, llm_calls_json()),
     )
     attrs = F.concat(
         F.array_compact(
@@ -237,11 +256,16 @@ def otel_spans(current_spans: DataFrame) -> DataFrame:
                 _attr("agent.confidence", "doubleValue", F.col("confidence")),
             )
         ),
-        own,
+        content,
+        _json_attributes("attributes"),
     )
     events = F.transform(
         F.coalesce(F.col("events"), F.array()),
-        lambda e: F.struct(_nanos(e["timestamp"]).alias("timeUnixNano"), e["name"].alias("name")),
+        lambda e: F.struct(
+            _nanos(e["timestamp"]).alias("timeUnixNano"),
+            e["name"].alias("name"),
+            _json_attributes(e["attributes"]).alias("attributes"),
+        ),
     )
     exception = F.when(
         F.col("status") == "error",
@@ -249,6 +273,9 @@ def otel_spans(current_spans: DataFrame) -> DataFrame:
             F.struct(
                 _nanos(F.coalesce("end_time", "start_time")).alias("timeUnixNano"),
                 F.lit("exception").alias("name"),
+                _text_attributes(
+                    exception__type="error_type", exception__message="error_message", exception__stacktrace="stack_trace"
+                ).alias("attributes"),
             )
         ),
     ).otherwise(F.array())
@@ -257,13 +284,13 @@ def otel_spans(current_spans: DataFrame) -> DataFrame:
         F.col("span_id").alias("spanId"),
         F.col("parent_span_id").alias("parentSpanId"),
         F.col("name").alias("name"),
-        F.coalesce(kind_map[F.col("kind")], F.lit("SPAN_KIND_INTERNAL")).alias("kind"),
+        F.when(F.col("kind").isin(CLIENT_KINDS), OTLP_CLIENT).otherwise(OTLP_INTERNAL).alias("kind"),
         _nanos(F.col("start_time")).alias("startTimeUnixNano"),
         _nanos(F.col("end_time")).alias("endTimeUnixNano"),
         attrs.alias("attributes"),
         F.concat(events, exception).alias("events"),
         F.struct(
-            F.coalesce(status_map[F.col("status")], F.lit("STATUS_CODE_UNSET")).alias("code"),
+            F.coalesce(status_map[F.col("status")], F.lit(OTLP_STATUS["unset"])).alias("code"),
             F.col("error_message").alias("message"),
         ).alias("status"),
     )

@@ -193,7 +193,11 @@ def test_otel_and_root_cause_summary(spark):
     summary = root_cause_summaries(current).first()
     assert summary.span_id == "tool" and "ValueError" in summary.summary and "plan the refund" in summary.summary
     records = {r.span_id: json.loads(r.otlp_span) for r in otel_spans(current).collect()}
-    assert records["tool"]["parentSpanId"] == "root" and records["tool"]["status"]["code"] == "STATUS_CODE_ERROR"
+    assert records["tool"]["parentSpanId"] == "root" and records["tool"]["status"]["code"] == 2
+    assert (records["root"]["kind"], records["tool"]["kind"]) == (1, 3)
+    failure = {a["key"]: a["value"]["stringValue"] for a in records["tool"]["events"][-1]["attributes"]}
+    assert failure == {"exception.type": "ValueError", "exception.message": "amount must be positive"}
+    assert {"key": "agent.reasoning", "value": {"stringValue": "plan the refund"}} in records["root"]["attributes"]
     attrs = {a["key"]: a["value"] for a in records["tool"]["attributes"]}
     assert attrs["gen_ai.usage.input_tokens"] == {"intValue": "10"}
     assert tree.span_tree(current).where("orphan").count() == 0
