@@ -23,19 +23,44 @@ KINDS = ("assign", "access", "hex", "random")
 
 #: Strings that may be random: long runs without a break.
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
-#: Digests (MD5, SHA-1, SHA-2), UUIDs, numbers, and names built from words and numbers.
+#: Digests (MD5, SHA-1, SHA-2), UUIDs and numbers.
 KNOWN = re.compile(
     r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}"
     r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
-    r"|[0-9+/_=-]+|[A-Za-z+/_=-]+"
-    r"|(?:[A-Z]?[a-z]{3,}|[A-Z]{3,}|[0-9]+|[+/_=-])+)\Z"
+    r"|[0-9+/_=-]+)\Z"
 )
-#: Random strings reach about 1.3 (base 64) to 1.9 (hex) characters a token, names 2.5 and more.
+#: What stands between the parts of a name, and the words in such a part.
+BREAK, WORD = re.compile(r"[+/_=-]+"), re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
+#: Runs of the alphabet, as in tables of characters, are no secret.
+ALPHABET = "abcdefghijklmnopqrstuvwxyz" * 2
+#: A name with fewer letters in its words is made of numbers, and too short to judge by them.
+LEAST_LETTERS = 12
+#: Random strings reach about 1.3 (base 64) to 1.9 (hex) characters a token, long words 2.1 and more.
 CHARS_PER_TOKEN = 2.0
 
 RESULT = "n_assign long, n_access long, n_hex long, spans string, base_sha256 string"
 
 
+def _words(value: str) -> list[str] | None:
+    """The words of a name built from words and numbers; None if shorter parts are mixed in."""
+    words = [w for part in BREAK.split(value) if len(part) > 2 for w in WORD.findall(part)]
+    return words if all(len(w) > 2 for w in words) else None
+
+
+def is_random(value: str, encode, chars_per_token: float = CHARS_PER_TOKEN) -> bool:
+    """Whether a long string takes too many tokens for its length.
+
+    Numbers and breaks take many tokens in names too, so a name is judged by its words.
+    """
+    if KNOWN.match(value):
+        return False
+    words = _words(value)
+    if words is None:
+        return len(value) < chars_per_token * len(encode(value))
+    letters = sum(map(len, words))
+    return letters >= LEAST_LETTERS and letters <= chars_per_token * sum(1 if w.lower() in ALPHABET else len(encode(w)) for w in words)
+
+
 def find_secrets(text: str, encode, chars_per_token: float = CHARS_PER_TOKEN) -> list[tuple[int, int, int]]:
     """(start, kind's index, end) of every finding, in order; ends are exclusive."""
     lower = text.lower()
@@ -45,9 +70,9 @@ def find_secrets(text: str, encode, chars_per_token: float = CHARS_PER_TOKEN) ->
     found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     for m in CANDIDATE.finditer(text):
-        if KNOWN.match(m[0]) or any(start < m.end() and m.start() < end for start, _, end in found):
+        if any(start < m.end() and m.start() < end for start, _, end in found):
             continue
-        if len(m[0]) < chars_per_token * len(encode(m[0])):
+        if is_random(m[0], encode, chars_per_token):
             found.append((m.start(), 3, m.end()))
     return sorted(found)
 

@@ -90,6 +90,18 @@ def test_secrets_by_shape_and_by_tokens(spark):
     assert clean[3] == "key [removed] end" and clean[4] is None and clean[7] == texts[7]
 
 
+def test_random_letters_are_secrets_and_names_are_not():
+    encode = tokens.encoding(tokens.vocabulary()).encode_ordinary
+    # made-up keys without a digit
+    for key in ("xKqfQzvLzRpTnWbYcHjMsDg", "qzkvxjwpmtrbdhgfnlcyqk", "QZKVXJWPMTRBDHGFNLCYQK", "qzkvxjwpmt_rbdhgfnlcyqk"):
+        assert secret_scan.find_secrets(f"use {key} here", encode) == [(4, 3, 4 + len(key))]
+    names = (
+        "Donaudampfschifffahrtsgesellschaft AbstractSingletonProxyFactoryBean src/main/java/com/acme/util foo_bar_baz_qux_quux_corge a/b/c/d/e/f/g/h/i/j/k ha-ha-ha-ha-ha-ha-ha"
+        " img_2023_01_12_11_22_33_44_final sku-00012345678901234 ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+    )
+    assert secret_scan.find_secrets(names, encode) == []
+
+
 def slow_fingerprint(text):
     import xxhash
 
