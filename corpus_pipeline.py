@@ -2,7 +2,7 @@
 
 Each stage takes ``(spark, docs, folder)`` and returns a DataFrame that is written as
 Parquet and read again as the next one's ``docs``.  All but the last return the columns of
-``documents``.
+``documents``; the mix adds ``position``, by which the last one packs.
 """
 
 from __future__ import annotations
@@ -34,12 +34,12 @@ def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat and order the documents so that sources meet their weights through training."""
-    return curriculum.mixed_documents(docs)
+    return curriculum.mixed_documents(docs, position_col="position")
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Place every document in sequences of 1,024 tokens."""
-    return packing.pack_documents(docs, packing.Capacity(tokens=1024))
+    """Place every document in sequences of 1,024 tokens, numbered in training order."""
+    return packing.pack_documents(docs, packing.Capacity(tokens=1024), order_col="position")
 
 
 STAGES = [

@@ -3,7 +3,7 @@
 Pieces of equal length are interchangeable, so the packing is planned on the counts per
 length: a table of at most ``capacity`` rows, however many documents there are.  The plan
 says which ranks of each length go to which sequences; Spark then numbers the pieces of
-each length and looks their places up.
+each length and looks their places up.  Documents in training order are packed step by step.
 """
 
 from __future__ import annotations
@@ -21,6 +21,11 @@ from spantide.llm import tokens
 from spantide.llm.common import stored
 
 
+#: Documents with an order are packed in at most so many steps of training, each of so many sequences
+#: or more: fine enough to follow a changing mix, large enough to fill the sequences.
+STEPS, STEP_SEQUENCES = 100, 500
+
+
 @dataclass(frozen=True)
 class Capacity:
     """What one sequence holds: tokens, pieces, and attention cost (the sum of squared lengths).
@@ -37,25 +42,30 @@ class Capacity:
     by: str = "residual"
 
 
-def tokenized_pieces(docs: DataFrame, id_col: str, text_col: str, capacity: int, end_id: int, ranks: bytes) -> DataFrame:
-    """Each document's ids and the end id, cut into pieces of at most ``capacity``; a cut leaves the shorter piece first."""
+def tokenized_pieces(docs: DataFrame, id_col: str, text_col: str, capacity: int, end_id: int, ranks: bytes, order_col: str | None = None) -> DataFrame:
+    """Each document's ids and the end id, cut into pieces of at most ``capacity``; a cut leaves the shorter piece first.
+
+    ``position`` is the document's value of ``order_col``, else 0.
+    """
     kind = docs.schema[id_col].dataType.simpleString()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode = tokens.encoding(ranks).encode_to_numpy
         for batch in batches:
             rows = []
-            for doc, text in zip(batch["id"], batch["text"]):
+            for doc, text, position in zip(batch["id"], batch["text"], batch["position"]):
                 ids = np.append(encode(text or "", disallowed_special=()), end_id).astype("<u4")
                 stop = len(ids) % capacity or capacity
                 start = piece = 0
                 while start < len(ids):
-                    rows.append((doc, piece, start, stop - start, zlib.crc32(ids[start:stop])))
+                    rows.append((doc, piece, start, stop - start, zlib.crc32(ids[start:stop]), position))
                     start, stop, piece = stop, stop + capacity, piece + 1
-            out = pd.DataFrame(rows, columns=["id", "piece", "start", "length", "ids_crc32"])
+            out = pd.DataFrame(rows, columns=["id", "piece", "start", "length", "ids_crc32", "position"])
             yield out.astype({"id": batch["id"].dtype}) if len(out) and not batch["id"].isna().any() else out
 
-    return docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).mapInPandas(cut, f"id {kind}, piece int, start long, length long, ids_crc32 long")
+    position = F.coalesce(F.col(order_col).cast("double"), F.lit(0.0)) if order_col else F.lit(0.0)
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"), position.alias("position"))
+    return rows.mapInPandas(cut, f"id {kind}, piece int, start long, length long, ids_crc32 long, position double")
 
 
 def plan_sequences(counts: dict[int, int], capacity: Capacity) -> list[tuple[int, int, int, int, int, int]]:
@@ -102,27 +112,43 @@ def plan_sequences(counts: dict[int, int], capacity: Capacity) -> list[tuple[int
     return places
 
 
-def pack_documents(docs: DataFrame, capacity: Capacity = Capacity(), id_col: str = "doc_id", text_col: str = "text", end_id: int = 2, vocabulary: str | None = None) -> DataFrame:
+def pack_documents(docs: DataFrame, capacity: Capacity = Capacity(), id_col: str = "doc_id", text_col: str = "text", end_id: int = 2, vocabulary: str | None = None, order_col: str | None = None) -> DataFrame:
     """Where every piece of every document goes.
 
     Returns the id, ``piece`` (from 0), ``start`` (tokens before it in its document),
     ``length``, ``ids_crc32`` (of its ids as little-endian 32-bit integers), ``sequence_id``
     and ``offset``.  A null text is an empty one: its end id alone.  Repeated rows are
     packed as often as they occur.
+
+    ``order_col`` holds positions in training from 0 to 1.  Each of up to ``STEPS`` equal steps of
+    training then fills sequences of its own, and sequences are numbered in the order of the steps.
     """
-    pieces = stored(tokenized_pieces(docs, id_col, text_col, capacity.tokens, end_id, tokens.vocabulary(vocabulary)))
-    salts = max(64, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    pieces = pieces.withColumn("salt", F.pmod(F.xxhash64("id", "piece"), F.lit(salts)))
-    # ranks within a length: a count per length and salt, and numbers within each of those
-    groups = stored(pieces.groupBy("length", "salt").agg(F.count("*").alias("n")).coalesce(1))
-    counts = {r.length: r.n for r in groups.groupBy("length").agg(F.sum("n").alias("n")).collect()}
-    order = "partition by length order by salt rows between unbounded preceding and 1 preceding"
-    before = groups.select("length", "salt", F.expr(f"coalesce(sum(n) over ({order}), 0)").alias("before"))
-    numbered = pieces.withColumn("number", F.expr("row_number() over (partition by length, salt order by id, piece) - 1"))
-    ranked = numbered.join(before, ["length", "salt"]).withColumn("rank", F.col("number") + F.col("before"))
-    plan = docs.sparkSession.createDataFrame(plan_sequences(counts, capacity), "of long, first long, end long, number_of long, sequence long, place long")
+    pieces = stored(tokenized_pieces(docs, id_col, text_col, capacity.tokens, end_id, tokens.vocabulary(vocabulary), order_col))
+    steps = 1
+    if order_col:
+        total = pieces.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0]
+        steps = max(1, min(STEPS, total // (capacity.tokens * STEP_SEQUENCES)))
+    salts = -(-max(64, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))) // steps)
+    step = F.greatest(F.lit(0), F.least(F.lit(steps - 1), F.floor(F.col("position") * steps))).cast("int")
+    pieces = pieces.withColumn("salt", F.pmod(F.xxhash64("id", "piece"), F.lit(salts))).withColumn("step", step)
+    # ranks within a step and length: a count per salt, and numbers within each of those
+    groups = stored(pieces.groupBy("step", "length", "salt").agg(F.count("*").alias("n")).coalesce(1))
+    counts: list[dict[int, int]] = [{} for _ in range(steps)]
+    for r in groups.groupBy("step", "length").agg(F.sum("n").alias("n")).collect():
+        counts[r.step][r.length] = r.n
+    order = "partition by step, length order by salt rows between unbounded preceding and 1 preceding"
+    before = groups.select("step", "length", "salt", F.expr(f"coalesce(sum(n) over ({order}), 0)").alias("before"))
+    numbered = pieces.withColumn("number", F.expr("row_number() over (partition by step, length, salt order by id, piece) - 1"))
+    ranked = numbered.join(before, ["step", "length", "salt"]).withColumn("rank", F.col("number") + F.col("before"))
+    places, used = [], 0
+    for i, of_step in enumerate(counts):
+        planned = plan_sequences(of_step, capacity)
+        places += [(i, length, first, end, number, used + sequence, place) for length, first, end, number, sequence, place in planned]
+        used += max((sequence + number for _, _, _, number, sequence, _ in planned), default=0)
+    plan = docs.sparkSession.createDataFrame(places, "during int, of long, first long, end long, number_of long, sequence long, place long")
     at = F.col("rank") - F.col("first")
-    return ranked.join(F.broadcast(plan), (F.col("length") == F.col("of")) & (F.col("rank") >= F.col("first")) & (F.col("rank") < F.col("end"))).select(
+    fits = (F.col("step") == F.col("during")) & (F.col("length") == F.col("of")) & (F.col("rank") >= F.col("first")) & (F.col("rank") < F.col("end"))
+    return ranked.join(F.broadcast(plan), fits).select(
         F.col("id").alias(id_col), "piece", "start", "length", "ids_crc32",
         (F.col("sequence") + at % F.col("number_of")).alias("sequence_id"),
         (F.col("place") + F.floor(at / F.col("number_of")) * F.col("length")).alias("offset"),

@@ -165,6 +165,20 @@ def test_packing_places_every_token_once(docs, rows, nothing):
     assert packing.pack_documents(nothing).count() == 0
 
 
+def test_packing_follows_the_training_order(spark, monkeypatch):
+    monkeypatch.setattr(packing, "STEP_SEQUENCES", 10)
+    rng = random.Random(9)
+    rows = [(i, " ".join(prose(i, rng.randrange(1, 40))), rng.random()) for i in range(1500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, position double")
+    got = packing.pack_documents(docs, packing.Capacity(tokens=256), order_col="position").toPandas()
+    steps = min(packing.STEPS, got["length"].sum() // 2560)
+    got["step"] = (got["doc_id"].map({i: p for i, _, p in rows}) * steps).astype(int)
+    assert steps > 10 and got["doc_id"].nunique() == len(rows)
+    of_sequence = got.groupby("sequence_id")["step"]
+    assert (of_sequence.nunique() == 1).all() and of_sequence.first().is_monotonic_increasing
+    assert of_sequence.first().index.tolist() == list(range(len(of_sequence))) and got.groupby("sequence_id")["length"].sum().max() <= 256
+
+
 def test_packing_uses_the_same_ids_as_the_json_tokenizer():
     import os
 
