@@ -2,13 +2,14 @@
 
 A text is the normalised TF-IDF vector of its letter n-grams.  Each language has several
 centroids, clustered from sample texts, so that capitals, short notes and long prose can
-lie apart.  A text whose nearest centroid is too far away is rejected.
+lie apart.  A text whose nearest centroid is farther away than texts of that language and
+length usually are is rejected.
 """
 
 from __future__ import annotations
 
 import functools
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -18,6 +19,10 @@ from pyspark.sql import functions as F
 UNKNOWN = "und"
 #: n-grams of one to three letters share this many slots.
 SLOTS = 8192
+#: Classes of text length; each holds texts up to twice as long as the one before.
+LENGTHS = 24
+#: A class with fewer texts of a language says too little about the others.
+LEAST_TEXTS = 20
 
 
 @functools.lru_cache(maxsize=1)
@@ -43,12 +48,17 @@ def gram_counts(text: str | None) -> np.ndarray | None:
     return counts
 
 
+def length_class(counts: np.ndarray) -> int:
+    """The class of a text's length, by its number of n-grams."""
+    return min(LENGTHS - 1, int(counts.sum()).bit_length() - 1)
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     languages: list[str]  # of each centroid
     centroids: np.ndarray  # unit vectors
     weights: np.ndarray  # inverse document frequency of each slot
-    least: np.ndarray  # cosine below which each centroid rejects a text, the same within a language
+    least: np.ndarray  # per centroid and class of length, the cosine below which a text is rejected; the same within a language
 
     def vector(self, counts: np.ndarray) -> np.ndarray:
         v = np.log1p(counts) * self.weights
@@ -61,7 +71,7 @@ class LanguageModel:
             return UNKNOWN, 0.0, True
         cosines = self.centroids @ self.vector(counts)
         best = int(np.argmax(cosines))
-        return self.languages[best], float(min(1.0, max(0.0, cosines[best]))), bool(cosines[best] < self.least[best])
+        return self.languages[best], float(min(1.0, max(0.0, cosines[best]))), bool(cosines[best] < self.least[best, length_class(counts)])
 
 
 def _clusters(vectors: np.ndarray, k: int) -> np.ndarray:
@@ -77,12 +87,41 @@ def _clusters(vectors: np.ndarray, k: int) -> np.ndarray:
     return centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
 
 
+def usual_cosines(known: DataFrame, model: LanguageModel) -> np.ndarray:
+    """The model's rejection thresholds, from all texts of known language.
+
+    Within a language and class of length, the threshold lies twice as far below the cosine
+    that 99 % of the texts reach as that lies below the median, but not below half of it.
+    Rare odd texts don't move it, and it leaves room for texts not seen.  A class with few
+    texts takes the threshold of the next shorter one; without one, that of the whole language.
+    """
+
+    @F.pandas_udf("struct<length:int,cosine:double>")
+    def reached(langs: pd.Series, texts: pd.Series) -> pd.DataFrame:
+        own = {lang: model.centroids[[name == lang for name in model.languages]] for lang in set(model.languages)}
+        rows = []
+        for lang, text in zip(langs, texts):
+            counts = gram_counts(text)
+            rows.append((None, None) if counts is None or lang not in own else (length_class(counts), float((own[lang] @ model.vector(counts)).max())))
+        return pd.DataFrame({"length": pd.array([n for n, _ in rows], "Int32"), "cosine": [c for _, c in rows]})
+
+    found = known.select("lang", reached("lang", "text").alias("found")).select("lang", "found.*").where("length is not null")
+    # the rows of rollup without a length stand for whole languages
+    levels = found.rollup("lang", "length").agg(F.percentile_approx("cosine", [0.01, 0.5], 1000).alias("levels"), F.count("*").alias("n")).where("lang is not null").collect()
+    by_class = {(r.lang, r.length): max(r.levels[0] / 2, 3 * r.levels[0] - 2 * r.levels[1]) for r in levels if r.length is None or r.n >= LEAST_TEXTS}
+    least = np.zeros((len(model.languages), LENGTHS))
+    for i, lang in enumerate(model.languages):
+        level = by_class.get((lang, None), 0.0)
+        for n in range(LENGTHS):
+            least[i, n] = level = by_class.get((lang, n), level)
+    return least
+
+
 def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", sample: int = 1500, clusters: int = 3) -> LanguageModel:
-    """Fit on at most ``sample`` texts in all, as many of each language.
+    """Fit centroids on at most ``sample`` texts in all, as many of each language.
 
     The sample is drawn by a hash of the id.  Rows without a language or text are left
-    out.  The rejection threshold of a language is half the least cosine that its
-    sample texts reach, so it only rejects what resembles none of them.
+    out.  All others set the distances at which a text is rejected (``usual_cosines``).
     """
     known = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
     languages = max(1, known.select("lang").distinct().count())
@@ -112,13 +151,9 @@ def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "
             names.append(lang)
             centroids.append(centre)
     if not names:
-        return LanguageModel([], np.empty((0, SLOTS), np.float32), weights, np.empty(0))
-    matrix = np.array(centroids, np.float32)
-    cosines = dense @ matrix.T
-    own = np.array(names)[None, :] == rows["lang"].to_numpy()[:, None]
-    reached = np.where(own, cosines, -1).max(axis=1)
-    least = np.array([reached[(rows["lang"] == name).to_numpy()].min() for name in names])
-    return LanguageModel(names, matrix, weights, least / 2)
+        return LanguageModel([], np.empty((0, SLOTS), np.float32), weights, np.empty((0, LENGTHS)))
+    model = LanguageModel(names, np.array(centroids, np.float32), weights, np.zeros((len(names), LENGTHS)))
+    return replace(model, least=usual_cosines(known, model))
 
 
 def predicted_language(text: Column, model: LanguageModel) -> Column:

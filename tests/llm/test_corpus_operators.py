@@ -245,6 +245,18 @@ def test_languages_on_held_out_texts(spark):
     assert language_id.identify_languages(docs.limit(1), language_id.fit_languages(labelled.limit(0))).first().lang_pred == "und"
 
 
+def test_unseen_languages_of_the_same_script_are_rejected(spark):
+    rng = random.Random(12)
+    # made-up languages from syllables; "zz" and random letters are not learned
+    parts = {"aa": ["the", "ing", "wh", "er", "on", "at"], "bb": ["sch", "ung", "ein", "heit", "ge", "ver"], "zz": ["szcz", "owa", "nie", "prz", "ego", "ych"], "letters": list("abcdefghijklmnopqrstuvwxyz")}
+    text = lambda lang, n: " ".join("".join(rng.choices(parts[lang], k=3)) for _ in range(n))
+    known = [(i, text(lang, rng.randrange(1, 120)), lang) for i, lang in enumerate(["aa", "bb"] * 1000)]
+    odd = [(1000, "q", "aa"), (1001, "x", "bb")]  # too short to tell
+    model = language_id.fit_languages(spark.createDataFrame(known[:1600] + odd, "doc_id long, text string, lang string"))
+    assert sum(model.predict(t)[2] for _, t, _ in known[1600:]) <= 2
+    assert all(model.predict(text(lang, n))[2] for lang in ("zz", "letters") for n in (20, 40, 80, 300) for _ in range(10))
+
+
 def test_text_statistics(docs, rows):
     def slow(text):
         words, lines = words_of(text), [x for x in (text or "").split("\n") if words_of(x)]
