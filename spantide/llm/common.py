@@ -13,6 +13,8 @@ from spantide.session import checkpoint_dir
 WORD_BREAKS = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -28,6 +30,16 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def send_small_batches(spark: SparkSession, size: int = 4 << 20) -> None:
+    """Let this session send texts to Python in batches of ``size`` bytes at most.
+
+    By default a batch holds up to 64 MB of documents, which the executor and its Python
+    workers hold several times over.  A limit that the user has set stays.
+    """
+    if spark.conf.get(BATCH_BYTES) == "67108864b":
+        spark.conf.set(BATCH_BYTES, size)
+
+
 def stored(df: DataFrame) -> DataFrame:
     """Write an intermediate result once and read it back.
 

@@ -50,11 +50,10 @@ def tokenized_pieces(docs: DataFrame, id_col: str, text_col: str, capacity: int,
     kind = docs.schema[id_col].dataType.simpleString()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = tokens.encoding(ranks).encode_to_numpy
         for batch in batches:
             rows = []
             for doc, text, position in zip(batch["id"], batch["text"], batch["position"]):
-                ids = np.append(encode(text or "", disallowed_special=()), end_id).astype("<u4")
+                ids = np.append(tokens.token_ids(text or "", ranks), end_id).astype("<u4")
                 stop = len(ids) % capacity or capacity
                 start = piece = 0
                 while start < len(ids):

@@ -108,8 +108,8 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     return docs.select(F.col(id_col), found).select(id_col, "found.*")
 
 
-def redact_secrets(docs: DataFrame, text_col: str = "text", mask: str = "[removed]", vocabulary: str | None = None) -> DataFrame:
-    """The documents with every finding replaced by ``mask``; other texts stay as they are."""
+def redacted(text: Column, mask: str = "[removed]", vocabulary: str | None = None) -> Column:
+    """The text with every finding replaced by ``mask``; other texts stay as they are."""
     ranks = tokens.vocabulary(vocabulary)
 
     @F.pandas_udf("string")
@@ -128,4 +128,9 @@ def redact_secrets(docs: DataFrame, text_col: str = "text", mask: str = "[remove
 
         return texts.map(clean)
 
-    return docs.withColumn(text_col, redact(F.col(text_col)))
+    return redact(text)
+
+
+def redact_secrets(docs: DataFrame, text_col: str = "text", mask: str = "[removed]", vocabulary: str | None = None) -> DataFrame:
+    """The documents with every finding in their texts replaced by ``mask``."""
+    return docs.withColumn(text_col, redacted(F.col(text_col), mask, vocabulary))

@@ -5,6 +5,7 @@ All texts, URLs, credentials and licence notices are made up for the tests.
 
 import collections
 import hashlib
+import os
 import random
 import zlib
 
@@ -345,3 +346,20 @@ def test_repeated_passages_go(docs, rows, nothing):
         expected[(doc, len(words), keep.count(False), " ".join(w for w, k in zip(words, keep) if k))] += 1
     assert collections.Counter(map(tuple, window_dedup.remove_repeated_passages(docs).collect())) == expected
     assert window_dedup.remove_repeated_passages(nothing).count() == 0
+
+
+def test_token_ids_of_long_white_space():
+    from tokenizers import Tokenizer
+
+    whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    whole.encode_special_tokens = True
+    ranks = tokens.vocabulary()
+    blanks = " " * 12_000
+    for text in (f"a{blanks}b c", blanks, f"x{blanks}", "\n\t " * 5000 + "x" + "　" * 10_001 + "é", "x" + "\n" * 20_000 + "\nfoo" + blanks, "ab  c", ""):
+        assert tokens.token_ids(text, ranks).tolist() == whole.encode(text, add_special_tokens=False).ids
+
+
+def test_ten_million_blanks_are_packed(spark):
+    docs = spark.range(1).select(F.lit(1).alias("doc_id"), F.concat(F.lit("a"), F.repeat(F.lit(" "), 10_000_000), F.lit("b")).alias("text"))
+    packed = packing.pack_documents(docs).agg(F.sum("length"), F.max("piece")).first()
+    assert packed[0] == 10_000_002 and packed[1] == 10_000_002 // 1024
