@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, folder)`` and returns a DataFrame that is written as
 Parquet and read again as the next one's ``docs``.  All but the last return the columns of
-``documents``; the mix adds ``position``, by which the last one packs.
+``documents``; the mix adds ``training_position``, by which the last one packs, in place
+of a column that has this name.
 """
 
 from __future__ import annotations
@@ -11,35 +12,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spantide.llm import curriculum, language_id, packing, secret_scan, simhash
-from spantide.llm.common import stored, table
+from spantide.llm.common import send_small_batches, stored, table
+
+POSITION = "training_position"
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without a letter and those far from every language that the labels name."""
+    send_small_batches(spark)
     model = language_id.fit_languages(docs)
     return docs.where(~language_id.predicted_language(F.col("text"), model)["rejected"])
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each near-duplicate group."""
+    send_small_batches(spark)
     return simhash.keep_one_per_group(docs, shingle=4, radius=4)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Mask credentials in the texts; every document stays."""
-    clean = secret_scan.redact_secrets(docs.withColumn("length_before", F.length("text")))
-    changed = F.length("text") != F.col("length_before")
-    return clean.withColumn("n_chars", F.when(changed, F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(docs.columns)
+    send_small_batches(spark)
+    clean = secret_scan.redacted(F.col("text"))
+    length = F.when(clean != F.col("text"), F.length(clean).cast("long")).otherwise(F.col("n_chars"))
+    return docs.withColumns({"text": clean, "n_chars": length})
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat and order the documents so that sources meet their weights through training."""
-    return curriculum.mixed_documents(docs, position_col="position")
+    return curriculum.mixed_documents(docs.drop(POSITION), position_col=POSITION)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Place every document in sequences of 1,024 tokens, numbered in training order."""
-    return packing.pack_documents(docs, packing.Capacity(tokens=1024), order_col="position")
+    send_small_batches(spark)
+    return packing.pack_documents(docs, packing.Capacity(tokens=1024), order_col=POSITION if POSITION in docs.columns else None)
 
 
 STAGES = [
