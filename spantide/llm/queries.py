@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spantide.llm import curriculum, language_id, packing, quality_rules, secret_scan, simhash, url_filter, vector_search, window_dedup
+from spantide.llm import curriculum, language_id, packing, personal_data, quality_rules, secret_scan, simhash, url_filter, vector_search, window_dedup
 from spantide.llm.common import table
 
 URL_RULES = [
@@ -69,3 +69,11 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's words, those removed as repeated, and the digest of the rest."""
     cleaned = window_dedup.remove_repeated_passages(table(spark, folder, "documents"))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def find_document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts and digest of the known kinds, and all spans."""
+    found = personal_data.scan_personal_data(table(spark, folder, "documents"))
+    known = F.filter("found", lambda s: s["kind"].isin(*personal_data.KNOWN))
+    counts = [F.size(F.filter("found", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in personal_data.KNOWN]
+    return found.select("doc_id", *counts, F.sha2(personal_data.named_spans(known), 256).alias("base_sha256"), personal_data.named_spans(F.col("found")).alias("spans"))
