@@ -75,5 +75,5 @@ def find_document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document: counts and digest of the known kinds, and all spans."""
     found = personal_data.scan_personal_data(table(spark, folder, "documents"))
     known = F.filter("found", lambda s: s["kind"].isin(*personal_data.KNOWN))
-    counts = [F.size(F.filter("found", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in personal_data.KNOWN]
-    return found.select("doc_id", *counts, F.sha2(personal_data.named_spans(known), 256).alias("base_sha256"), personal_data.named_spans(F.col("found")).alias("spans"))
+    count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, personal_data.KNOWN), F.sha2(personal_data.named_spans(known), 256).alias("base_sha256"), personal_data.named_spans(F.col("found")).alias("spans"))
