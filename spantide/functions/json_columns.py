@@ -27,15 +27,31 @@ def is_json_object(text: Column) -> Column:
     JSON readers stop after the first value; inside an array, text behind it is an
     error or a second element.
     """
-    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    return F.coalesce(text.rlike(r"^[ \t\r\n]*\{") & alone, F.lit(False))
+    return F.coalesce(text.rlike(r"^[ \t\r\n]*\{") & is_json(text), F.lit(False))
+
+
+def is_json(text: Column) -> Column:
+    """Whether the whole text is one JSON value."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+
+
+def has_key(text: Column, name: str) -> Column:
+    """Whether a text is a JSON object with this key, whatever its value."""
+    return F.coalesce(F.array_contains(F.json_object_keys(text), name), F.lit(False))
+
+
+def members(text: Column, *names: str) -> Column:
+    """Members of a JSON object as text, whatever their length: strings as they are, other
+    values as compact JSON; NULL for a missing or null one."""
+    return F.from_json(text, ", ".join(f"`{name}` string" for name in names), ANY_LENGTH)
 
 
 def json_value(text: Column) -> Column:
     """JSON text as a variant of the value it holds; text that is not JSON
     becomes a string value, so nothing is lost."""
-    as_string = F.try_variant_get(F.try_parse_json(F.to_json(F.array(text))), "$[0]", "variant")
-    return F.when(text.isNull(), F.lit(None)).otherwise(F.coalesce(F.try_parse_json(text), as_string))
+    value = lambda doc: F.from_json(doc, "v variant", ANY_LENGTH)["v"]
+    parsed = F.when(is_json(text), value(F.concat(F.lit('{"v":'), text, F.lit("}"))))
+    return F.when(text.isNull(), F.lit(None)).otherwise(F.coalesce(parsed, value(F.to_json(F.struct(text.alias("v"))))))
 
 
 def tool_calls_json(col: Column | str = "tool_calls") -> Column:
@@ -89,8 +105,8 @@ def from_text_layout(spans: DataFrame) -> DataFrame:
     """Parse JSON text columns back into the declared nested types."""
     return spans.withColumns(
         {
-            "tool_calls": F.from_json("tool_calls", T.ArrayType(TOOL_CALL)),
-            "llm_calls": F.from_json("llm_calls", T.ArrayType(LLM_CALL)),
-            "events": F.from_json("events", T.ArrayType(EVENT)),
+            "tool_calls": F.from_json("tool_calls", T.ArrayType(TOOL_CALL), ANY_LENGTH),
+            "llm_calls": F.from_json("llm_calls", T.ArrayType(LLM_CALL), ANY_LENGTH),
+            "events": F.from_json("events", T.ArrayType(EVENT), ANY_LENGTH),
         }
     )

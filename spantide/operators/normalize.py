@@ -37,7 +37,7 @@ from spantide.functions import (
     stable_hex_id,
     truncate_with_ellipsis,
 )
-from spantide.functions.json_columns import ANY_LENGTH
+from spantide.functions.json_columns import ANY_LENGTH, has_key, is_json, members
 from spantide.schemas import LLM_CALL, MESSAGE, SPAN_FIELDS, TOOL_CALL
 
 # Items kept of every list and object inside a traced function's arguments.
@@ -47,6 +47,8 @@ _LLM_CALLS = T.ArrayType(LLM_CALL)
 _MESSAGES = T.ArrayType(MESSAGE)
 _TOOL_CALLS = T.ArrayType(TOOL_CALL)
 
+# What is read of a request, for all kinds of calls.
+_REQUEST = ["model", "model_name", "provider", "temperature", "prompt", "messages", "input", "args", "description", "capture_input", "capture_output"]
 _USAGE = "struct<prompt_tokens:bigint,completion_tokens:bigint,input_tokens:bigint,output_tokens:bigint>"
 _OPENAI_RESPONSE = (
     "struct<choices:array<struct<text:string,message:struct<content:string,"
@@ -59,33 +61,34 @@ _FRAMEWORK_RESPONSE = (
 )
 
 
-def _req(path: str, type_: str = "string") -> Column:
-    return F.try_variant_get(F.col("_req"), path, type_)
+def _req(name: str, type_: str = "string") -> Column:
+    """A member of the request: a string as itself, anything else as compact JSON with
+    keys in their given order; read as another type if one is named."""
+    value = F.col(f"_req.{name}")
+    return value if type_ == "string" else value.try_cast(type_)
 
 
-def _json_text(doc: str, path: str) -> Column:
-    """A JSON member rendered as text: a string as itself, anything else as compact
-    JSON with keys in their given order."""
-    return F.get_json_object(F.col(doc), path)
+def _of_response(name: str) -> Column:
+    return members(F.col("response"), name)[name]
 
 
 def _failed() -> Column:
     return F.col("exception").isNotNull()
 
 
-def _messages(path: str) -> Column:
+def _messages(text: Column) -> Column:
     """Role and content of each message of the request, uncut; content that is not text
     as compact JSON."""
-    return F.coalesce(F.from_json(_json_text("request", path), _MESSAGES, ANY_LENGTH), _no_messages())
+    return F.coalesce(F.from_json(text, _MESSAGES, ANY_LENGTH), _no_messages())
 
 
 def _no_messages() -> Column:
     return F.array().cast(_MESSAGES)
 
 
-def _prompt(role: str | None, path: str) -> Column:
+def _prompt(role: str | None, text: Column) -> Column:
     """A plain prompt as one message."""
-    return F.array(F.struct(F.lit(role).cast("string").alias("role"), _json_text("request", path).alias("content")))
+    return F.array(F.struct(F.lit(role).cast("string").alias("role"), text.alias("content")))
 
 
 def _llm_call(
@@ -125,7 +128,7 @@ def _base(calls: DataFrame) -> DataFrame:
     return calls.select(
         "*",
         stable_hex_id(F.col("call_id"), 16).alias("span_id"),
-        F.try_parse_json("request").alias("_req"),
+        members(F.col("request"), *_REQUEST).alias("_req"),
         epoch_to_ms_timestamp("start_time").alias("start_ms"),
         epoch_to_ms_timestamp("end_time").alias("end_ms"),
         duration_ms("start_time", "end_time").alias("duration_ms"),
@@ -179,29 +182,29 @@ def _finish(df: DataFrame, **cols: Column) -> DataFrame:
 
 
 def _model() -> Column:
-    return F.coalesce(_req("$.model"), F.lit("unknown"))
+    return F.coalesce(_req("model"), F.lit("unknown"))
 
 
 def completion_spans(calls: DataFrame) -> DataFrame:
     """Text completions: ``openai_completion_{model}`` spans, prompt in, first choice out."""
     df = _base(calls.where(F.col("run_type") == "openai.completion"))
-    df = df.withColumn("_resp", F.from_json("response", _OPENAI_RESPONSE))
+    df = df.withColumn("_resp", F.from_json("response", _OPENAI_RESPONSE, ANY_LENGTH))
     usage = F.col("_resp.usage")
     output = F.coalesce(cut(F.get(F.col("_resp.choices"), 0)["text"], CALL_TEXT_CHARS), F.lit(""))
     call = _llm_call(
         _model(),
         F.lit("openai"),
-        _prompt("user", "$.prompt"),
+        _prompt("user", _req("prompt")),
         output,
         usage["prompt_tokens"],
         usage["completion_tokens"],
-        F.coalesce(_req("$.temperature", "double"), F.lit(1.0)),
+        F.coalesce(_req("temperature", "double"), F.lit(1.0)),
     )
     return _finish(
         df,
         name=F.concat(F.lit("openai_completion_"), _model()),
         kind=F.lit("llm"),
-        input=F.coalesce(cut(_json_text("request", "$.prompt"), CALL_TEXT_CHARS), F.lit("")),
+        input=F.coalesce(cut(_req("prompt"), CALL_TEXT_CHARS), F.lit("")),
         output=F.when(_failed(), F.lit("")).otherwise(output),
         llm_calls=F.when(_failed(), _no_llm_calls()).otherwise(F.array(call)),
     )
@@ -211,25 +214,25 @@ def chat_spans(calls: DataFrame) -> DataFrame:
     """Chat completions: ``openai_chat_{model}`` spans; requested functions become
     tool calls with parsed arguments (NULL when not valid JSON)."""
     df = _base(calls.where(F.col("run_type") == "openai.chat"))
-    df = df.withColumn("_resp", F.from_json("response", _OPENAI_RESPONSE))
+    df = df.withColumn("_resp", F.from_json("response", _OPENAI_RESPONSE, ANY_LENGTH))
     message = F.get(F.col("_resp.choices"), 0)["message"]
     usage = F.col("_resp.usage")
     output = F.coalesce(cut(message["content"], CALL_TEXT_CHARS), F.lit(""))
     call = _llm_call(
         _model(),
         F.lit("openai"),
-        _messages("$.messages"),
+        _messages(_req("messages")),
         output,
         usage["prompt_tokens"],
         usage["completion_tokens"],
-        F.coalesce(_req("$.temperature", "double"), F.lit(1.0)),
+        F.coalesce(_req("temperature", "double"), F.lit(1.0)),
     )
     requested = F.coalesce(message["tool_calls"], F.array().cast("array<struct<function:struct<name:string,arguments:string>>>"))
     tools = F.transform(
         requested,
         lambda t: F.struct(
             t["function"]["name"].alias("name"),
-            F.when(F.try_parse_json(t["function"]["arguments"]).isNotNull(), t["function"]["arguments"]).alias(
+            F.when(is_json(t["function"]["arguments"]), t["function"]["arguments"]).alias(
                 "arguments"
             ),
             F.lit(None).cast("string").alias("result"),
@@ -237,12 +240,12 @@ def chat_spans(calls: DataFrame) -> DataFrame:
             F.lit(0.0).alias("duration_ms"),
         ),
     )
-    unparsed = F.size(F.filter(requested, lambda t: F.try_parse_json(t["function"]["arguments"]).isNull()))
+    unparsed = F.size(F.filter(requested, lambda t: ~is_json(t["function"]["arguments"])))
     return _finish(
         df,
         name=F.concat(F.lit("openai_chat_"), _model()),
         kind=F.lit("llm"),
-        input=F.coalesce(cut(_json_text("request", "$.messages"), CALL_TEXT_CHARS), F.lit("")),
+        input=F.coalesce(cut(_req("messages"), CALL_TEXT_CHARS), F.lit("")),
         output=F.when(_failed(), F.lit("")).otherwise(output),
         llm_calls=F.when(_failed(), _no_llm_calls()).otherwise(F.array(call)),
         tool_calls=F.when(_failed(), _no_tool_calls()).otherwise(tools),
@@ -253,18 +256,18 @@ def chat_spans(calls: DataFrame) -> DataFrame:
 def message_spans(calls: DataFrame) -> DataFrame:
     """Message-API calls: ``anthropic_{model}`` spans whose output joins the text blocks."""
     df = _base(calls.where(F.col("run_type") == "anthropic.messages"))
-    df = df.withColumn("_resp", F.from_json("response", _ANTHROPIC_RESPONSE))
+    df = df.withColumn("_resp", F.from_json("response", _ANTHROPIC_RESPONSE, ANY_LENGTH))
     usage = F.col("_resp.usage")
     texts = F.filter(F.coalesce(F.col("_resp.content"), F.array().cast("array<struct<type:string,text:string>>")), lambda b: b["text"].isNotNull())
     output = cut(F.array_join(F.transform(texts, lambda b: b["text"]), " "), CALL_TEXT_CHARS)
     call = _llm_call(
-        _model(), F.lit("anthropic"), _messages("$.messages"), output, usage["input_tokens"], usage["output_tokens"], F.lit(None)
+        _model(), F.lit("anthropic"), _messages(_req("messages")), output, usage["input_tokens"], usage["output_tokens"], F.lit(None)
     )
     return _finish(
         df,
         name=F.concat(F.lit("anthropic_"), _model()),
         kind=F.lit("llm"),
-        input=F.coalesce(cut(_json_text("request", "$.messages"), CALL_TEXT_CHARS), F.lit("")),
+        input=F.coalesce(cut(_req("messages"), CALL_TEXT_CHARS), F.lit("")),
         output=F.when(_failed(), F.lit("")).otherwise(output),
         llm_calls=F.when(_failed(), _no_llm_calls()).otherwise(F.array(call)),
     )
@@ -273,20 +276,20 @@ def message_spans(calls: DataFrame) -> DataFrame:
 def framework_spans(calls: DataFrame) -> DataFrame:
     """Agent-framework runs mapped by run type."""
     df = _base(calls.where(F.col("run_type").startswith("langchain.")))
-    df = df.withColumn("_resp", F.from_json("response", _FRAMEWORK_RESPONSE))
+    df = df.withColumn("_resp", F.from_json("response", _FRAMEWORK_RESPONSE, ANY_LENGTH))
     rt = F.col("run_type")
-    model = F.coalesce(_req("$.model_name"), F.lit("unknown"))
+    model = F.coalesce(_req("model_name"), F.lit("unknown"))
     first = F.get(F.get(F.col("_resp.generations"), 0), 0)
     usage = F.col("_resp.llm_output.token_usage")
-    has_output_key = F.try_variant_get(F.try_parse_json("response"), "$.output", "variant").isNotNull()
+    has_output_key = has_key(F.col("response"), "output")
     output = (
         F.when(rt == "langchain.llm", first["text"])
         .when(rt == "langchain.chat", first["message"]["content"])
         .when(rt == "langchain.chain", F.col("response"))
-        .when(rt == "langchain.tool", _json_text("response", "$.output"))
+        .when(rt == "langchain.tool", _of_response("output"))
         .when(
             rt == "langchain.agent_executor",
-            F.when(has_output_key, _json_text("response", "$.output")).otherwise(F.col("response")),
+            F.when(has_output_key, _of_response("output")).otherwise(F.col("response")),
         )
     )
     name = (
@@ -306,14 +309,15 @@ def framework_spans(calls: DataFrame) -> DataFrame:
     llm_call = _llm_call(
         model,
         F.coalesce("class_name", F.lit("unknown")),
-        _prompt(None, "$.input"),
+        _prompt(None, _req("input")),
         output,
         usage["prompt_tokens"],
         usage["completion_tokens"],
         F.lit(1.0),
     )
     with_call = (rt == "langchain.llm") & F.col("_resp.llm_output").isNotNull() & ~_failed()
-    tool_args = F.to_json(F.struct(F.try_variant_get(F.col("_req"), "$.input", "variant").alias("input")), {"ignoreNullFields": "false"})
+    given = F.from_json("request", "input variant", ANY_LENGTH)["input"]
+    tool_args = F.to_json(F.struct(given.alias("input")), {"ignoreNullFields": "false"})
     tool_call = F.struct(
         F.col("name").alias("name"),
         tool_args.alias("arguments"),
@@ -325,11 +329,11 @@ def framework_spans(calls: DataFrame) -> DataFrame:
         df,
         name=name,
         kind=kind,
-        input=F.coalesce(cut(_json_text("request", "$.input"), CALL_TEXT_CHARS), F.lit("")),
+        input=F.coalesce(cut(_req("input"), CALL_TEXT_CHARS), F.lit("")),
         output=F.when(_failed(), F.lit("")).otherwise(output),
         llm_calls=F.when(with_call, F.array(llm_call)).otherwise(_no_llm_calls()),
         tool_calls=F.when((rt == "langchain.tool") & ~_failed(), F.array(tool_call)).otherwise(_no_tool_calls()),
-        tool_description=F.when(rt == "langchain.tool", cut(_req("$.description"), TOOL_DESCRIPTION_CHARS)),
+        tool_description=F.when(rt == "langchain.tool", cut(_req("description"), TOOL_DESCRIPTION_CHARS)),
     )
 
 
@@ -363,10 +367,9 @@ bounded_arguments.__doc__ = """JSON arguments with every list and object inside
 first items, at every depth; the arguments themselves and strings are kept."""
 
 
-def _rendered(doc: str, path: str) -> Column:
-    """A JSON member as text (strings as is, others compact JSON, null as 'null')."""
-    present = F.try_variant_get(F.try_parse_json(F.col(doc)), path, "variant")
-    return F.when(F.schema_of_variant(present) == F.lit("VOID"), F.lit("null")).otherwise(_json_text(doc, path))
+def _returned() -> Column:
+    """What a function returned, as text (strings as is, others compact JSON, null as 'null')."""
+    return F.coalesce(_of_response("return"), F.when(has_key(F.col("response"), "return"), F.lit("null")))
 
 
 def function_spans(calls: DataFrame) -> DataFrame:
@@ -374,9 +377,9 @@ def function_spans(calls: DataFrame) -> DataFrame:
     steps = ["fn.agent", "fn.tool", "fn.llm", "fn.thought", "fn.decision"]
     df = _base(calls.where(F.col("run_type").isin(steps)))
     rt = F.col("run_type")
-    capture_in = F.coalesce(_req("$.capture_input", "boolean"), F.lit(True))
-    capture_out = F.coalesce(_req("$.capture_output", "boolean"), F.lit(True))
-    args = F.from_json(_json_text("request", "$.args"), "map<string,string>")
+    capture_in = F.coalesce(_req("capture_input", "boolean"), F.lit(True))
+    capture_out = F.coalesce(_req("capture_output", "boolean"), F.lit(True))
+    args = F.from_json(_req("args"), "map<string,string>", ANY_LENGTH)
     rendered_args = F.array_join(
         F.transform(
             F.map_entries(F.coalesce(args, F.create_map().cast("map<string,string>"))),
@@ -386,7 +389,7 @@ def function_spans(calls: DataFrame) -> DataFrame:
         ),
         ", ",
     )
-    returned = _rendered("response", "$.return")
+    returned = _returned()
     result = truncate_with_ellipsis(returned, RESULT_CHARS)
     output = F.when(_failed() | ~capture_out, F.lit("")).otherwise(F.coalesce(result, F.lit("")))
     kind = (
@@ -396,18 +399,18 @@ def function_spans(calls: DataFrame) -> DataFrame:
         .when(rt == "fn.thought", F.lit("thought"))
         .otherwise(F.lit("decision"))
     )
-    provider = F.coalesce(_req("$.provider"), F.lit("unknown"))
-    model = F.coalesce(_req("$.model"), F.lit("unknown"))
+    provider = F.coalesce(_req("provider"), F.lit("unknown"))
+    model = F.coalesce(_req("model"), F.lit("unknown"))
     name = F.when(rt == "fn.llm", F.concat(F.lit("llm_"), provider, F.lit("_"), model)).otherwise(F.col("name"))
-    df = df.withColumn("_tool_args", F.when((rt == "fn.tool") & capture_in, bounded_arguments(_json_text("request", "$.args"))))
+    df = df.withColumn("_tool_args", F.when((rt == "fn.tool") & capture_in, bounded_arguments(_req("args"))))
     tool_call = F.struct(
         F.col("name").alias("name"),
         F.col("_tool_args").alias("arguments"),
-        F.when(~_failed() & capture_out, _json_text("response", "$.return")).alias("result"),
+        F.when(~_failed() & capture_out, _of_response("return")).alias("result"),
         F.col("exception.message").alias("error"),
         F.col("duration_ms").alias("duration_ms"),
     )
-    messages = F.when(capture_in, _messages("$.args.messages")).otherwise(_no_messages())
+    messages = F.when(capture_in, _messages(members(_req("args"), "messages")["messages"])).otherwise(_no_messages())
     llm_call = _llm_call(model, provider, messages, F.when(capture_out, returned), F.lit(0), F.lit(0), F.lit(1.0))
     return _finish(
         df,

@@ -11,22 +11,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spantide.functions import array_size0, clamp_unit, empty_if_null, span_tokens
-from spantide.functions.json_columns import ANY_LENGTH
+from spantide.functions.json_columns import ANY_LENGTH, members
 from spantide.operators.rollup import finish_rollup, rollup_aggregates, with_call_measures
 from spantide.schemas import EVENT, LLM_CALL, TOOL_CALL
 
-JSON_NUMBER = r"^(BIGINT|DOUBLE|FLOAT|DECIMAL.*)$"
 
-
-def _payload(path: str) -> Column:
-    return F.get_json_object("payload", path)
+def _payload(name: str) -> Column:
+    return members(F.col("payload"), name)[name]
 
 
 def _token_count(field: str) -> Column:
     """A token count of the payload; 0 unless it is a JSON number."""
-    count = F.try_variant_get(F.try_parse_json("payload"), f"$.token_usage.{field}", "variant")
-    number = F.when(F.schema_of_variant(count).rlike(JSON_NUMBER), F.try_variant_get(count, "$", "long"))
-    return F.coalesce(number, F.lit(0).cast("long")).alias(field)
+    options = ANY_LENGTH | {"allowNonNumericNumbers": "false"}
+    count = F.from_json("payload", f"token_usage struct<{field}:double>", options)["token_usage"][field]
+    return F.coalesce(count.try_cast("long"), F.lit(0).cast("long")).alias(field)
 
 
 def _in_order(record_type: str, value: Column) -> Column:
@@ -55,9 +53,9 @@ def records_by_span(span_records: DataFrame) -> DataFrame:
         _in_order("llm_call", llm_call).alias("_llm_calls"),
         _in_order("tool_call", F.from_json("payload", TOOL_CALL, ANY_LENGTH)).alias("_tool_calls"),
         _in_order("event", F.from_json("payload", EVENT, ANY_LENGTH)).alias("_events"),
-        _in_order("alternative", _payload("$.value")).alias("_alternatives"),
-        _last("reasoning", _payload("$.text")).alias("_reasoning"),
-        _last("confidence", _payload("$.value").try_cast("double")).alias("_confidence"),
+        _in_order("alternative", _payload("value")).alias("_alternatives"),
+        _last("reasoning", _payload("text")).alias("_reasoning"),
+        _last("confidence", _payload("value").try_cast("double")).alias("_confidence"),
     )
 
 

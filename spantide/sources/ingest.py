@@ -8,9 +8,9 @@ shape (ISO 8601 or epoch times, one inline model call, ``tools_called`` names,
 
 Each span element is kept as JSON text after the body is parsed and exploded,
 then checked and parsed on its own, so one bad span is quarantined with its
-reasons while the good spans of the same body proceed.  Bodies and spans are
-parsed with declared schemas; field types are checked on a variant of the
-element, which tells a JSON number from a string holding digits.
+reasons while the good spans of the same body proceed.  Bodies and spans of any
+length are parsed with declared schemas.  Times are read as numbers and as text,
+which tells a JSON number from a string holding digits.
 """
 
 from __future__ import annotations
@@ -108,15 +108,38 @@ STORED_SPAN_COLUMNS = [
     "month",
 ]
 
-_NUMERIC_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
+# The fields that decide on a span, as text and, for times, as numbers.
+CHECKED_TEXT = "trace_id string, span_id string, name string, kind string, status string, start_time string, end_time string"
+CHECKED_TIMES = "start_time double, end_time double"
+_NUMBERS_ONLY = ANY_LENGTH | {"allowNonNumericNumbers": "false"}
+
+# A string that may hold an object, where an array's element can stand.
+_OBJECT_IN_STRING = r'[\[,]\s*"(?:\{|\\u007[bB])'
 _ISO_WITH_OFFSET = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)$"
 
 
+def _elements_that_are_objects() -> Column:
+    """For a body in which a string may hold an object: whether each element is an object itself.
+
+    Elements that all parse as objects are such; otherwise each one's value is looked at,
+    which works for bodies up to about 100 MB.  NULL if that fails.
+    """
+    texts = F.col("_body.spans")
+    all_objects = F.from_json("body", "spans array<struct<trace_id:string>>", ANY_LENGTH)["spans"].isNotNull()
+    values = F.from_json("body", "spans array<variant>", ANY_LENGTH)["spans"]
+    one_by_one = F.transform(values, lambda v: F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False)))
+    return F.when(all_objects, F.transform(texts, lambda t: t.isNotNull())).otherwise(one_by_one)
+
+
 def parse_bodies(span_batches: DataFrame) -> DataFrame:
-    """Add ``_body``: the envelope parsed with its declared schema (NULL spans if
-    the whole body is not one JSON object with a spans array)."""
+    """Add ``_body``, the envelope parsed with its declared schema, and ``_objects``, whether each
+    element of its spans array is an object.  Spans are NULL unless the whole body is
+    one JSON object with a spans array, and the elements can be told from strings."""
     body = F.when(is_json_object(F.col("body")), F.from_json("body", BODY_SCHEMA, ANY_LENGTH))
-    return span_batches.withColumn("_body", body)
+    parsed = span_batches.withColumn("_body", body)
+    by_text = F.transform(F.col("_body.spans"), lambda t: F.coalesce(t.startswith("{"), F.lit(False)))
+    parsed = parsed.withColumn("_objects", F.when(F.col("body").rlike(_OBJECT_IN_STRING), _elements_that_are_objects()).otherwise(by_text))
+    return parsed.withColumn("_body", F.col("_body").withField("spans", F.when(F.col("_objects").isNotNull(), F.col("_body.spans"))))
 
 
 def bad_bodies(parsed: DataFrame) -> DataFrame:
@@ -124,61 +147,52 @@ def bad_bodies(parsed: DataFrame) -> DataFrame:
 
 
 def span_elements(parsed: DataFrame) -> DataFrame:
-    """One row per element of each good body's spans array, with its position,
-    raw JSON text and its value in the body as a variant for type checks: text that
-    holds an object is still text."""
+    """One row per element of each good body's spans array: its position and JSON text,
+    whether it is an object (``_object``; text that holds an object is still text), and the
+    checked fields of an object as text (``_text``) and numbers (``_number``)."""
     good = parsed.where(F.col("_body.spans").isNotNull())
-    values = F.try_variant_get(F.try_parse_json("body"), "$.spans", "array<variant>")
     exploded = good.select(
         "batch_id",
         "received_at",
         "route",
         F.col("_body.service_name").alias("_env_service"),
         F.col("_body.service_version").alias("_env_version"),
-        F.posexplode(F.arrays_zip(F.col("_body.spans").alias("text"), values.alias("value"))).alias("span_index", "_element"),
+        F.posexplode(F.arrays_zip(F.col("_body.spans").alias("text"), F.col("_objects").alias("object"))).alias("span_index", "_element"),
     )
-    return exploded.select(
-        "*", F.col("_element.text").alias("span_text"), F.col("_element.value").alias("_v")
-    ).drop("_element").withColumn("span_index", F.col("span_index").cast("int"))
-
-
-def _field_type(field: str) -> Column:
-    """Variant type name of a top-level field: NULL if absent, VOID if JSON null."""
-    return F.schema_of_variant(F.try_variant_get(F.col("_v"), f"$.{field}", "variant"))
+    elements = exploded.withColumns(
+        {"span_index": F.col("span_index").cast("int"), "span_text": F.col("_element.text"), "_object": F.col("_element.object")}
+    ).drop("_element")
+    checked = lambda fields: F.when(F.col("_object"), F.from_json("span_text", fields, _NUMBERS_ONLY))
+    return elements.withColumns({"_text": checked(CHECKED_TEXT), "_number": checked(CHECKED_TIMES)})
 
 
 def _present(field: str) -> Column:
-    t = _field_type(field)
-    return t.isNotNull() & (t != F.lit("VOID"))
+    """Whether a field is there and not null."""
+    return F.col(f"_text.{field}").isNotNull()
 
 
-def _is_object() -> Column:
-    return F.coalesce(F.schema_of_variant(F.col("_v")).startswith("OBJECT"), F.lit(False))
+def _numeric(field: str) -> Column:
+    return F.col(f"_number.{field}").isNotNull()
 
 
 def _iso_text(field: str) -> Column:
-    text = F.try_variant_get(F.col("_v"), f"$.{field}", "string")
-    return (_field_type(field) == F.lit("STRING")) & text.rlike(_ISO_WITH_OFFSET) & F.try_to_timestamp(text).isNotNull()
-
-
-def _numeric(field: str) -> Column:
-    return _field_type(field).rlike(_NUMERIC_TYPES)
+    text = F.col(f"_text.{field}")
+    return F.coalesce(text.rlike(_ISO_WITH_OFFSET) & F.try_to_timestamp(text).isNotNull(), F.lit(False))
 
 
 def span_reasons(route: Column | None = None) -> Column:
     """Sorted distinct rejection reasons of a span element (empty if accepted)."""
     route = F.col("route") if route is None else route
     nested = route == F.lit(NESTED_ROUTE)
-    checks: list[Column] = [F.when(~_is_object(), F.lit("not_object"))]
+    checks: list[Column] = [F.when(~F.col("_object"), F.lit("not_object"))]
     for f in REQUIRED_SPAN_FIELDS:
         checks.append(F.when(~_present(f), F.lit(f"missing:{f}")))
     for f in TIME_FIELDS:
         ok = F.when(nested, _numeric(f)).otherwise(_numeric(f) | _iso_text(f))
-        checks.append(F.when(_is_object() & _present(f) & ~ok, F.lit(f"type:{f}")))
+        checks.append(F.when(_present(f) & ~ok, F.lit(f"type:{f}")))
     for f, allowed in (("kind", SPAN_KINDS), ("status", SPAN_STATUSES)):
-        value = F.try_variant_get(F.col("_v"), f"$.{f}", "string")
-        ok = (_field_type(f) == F.lit("STRING")) & value.isin(allowed)
-        checks.append(F.when(nested & _is_object() & _present(f) & ~ok, F.lit(f"enum:{f}")))
+        ok = F.col(f"_text.{f}").isin(allowed)
+        checks.append(F.when(nested & _present(f) & ~ok, F.lit(f"enum:{f}")))
     return F.array_sort(F.array_distinct(F.array_compact(F.array(*checks))))
 
 
@@ -210,7 +224,7 @@ def validate_records(span_batches: DataFrame) -> DataFrame:
 
 
 def _nested_stored(elements: DataFrame) -> DataFrame:
-    s = F.from_json("span_text", SPAN)
+    s = F.from_json("span_text", SPAN, ANY_LENGTH)
     df = elements.select("batch_id", "span_index", "received_at", "_env_service", "_env_version", s.alias("s"))
     df = df.select("batch_id", "span_index", "received_at", "_env_service", "_env_version", "s.*")
     return df.select(
@@ -251,23 +265,18 @@ def _nested_stored(elements: DataFrame) -> DataFrame:
 def _flat_time(field: str) -> Column:
     """A flat span's time: epoch seconds (number) or ISO 8601 text with an offset,
     as a UTC timestamp cut to milliseconds."""
-    as_number = F.try_variant_get(F.col("_v"), f"$.{field}", "double")
-    text = F.try_variant_get(F.col("_v"), f"$.{field}", "string")
-    us = F.unix_micros(F.try_to_timestamp(text))
+    us = F.unix_micros(F.try_to_timestamp(F.col(f"_text.{field}")))
     from_text = F.timestamp_micros(us - F.pmod(us, F.lit(1000)))
-    return F.when(_numeric(field), epoch_to_ms_timestamp(as_number)).when(_iso_text(field), from_text)
+    return F.when(_numeric(field), epoch_to_ms_timestamp(F.col(f"_number.{field}"))).when(_iso_text(field), from_text)
 
 
 def _flat_seconds(field: str) -> Column:
-    as_number = F.try_variant_get(F.col("_v"), f"$.{field}", "double")
-    text = F.try_variant_get(F.col("_v"), f"$.{field}", "string")
-    return F.when(_numeric(field), as_number).when(
-        _iso_text(field), F.unix_micros(F.try_to_timestamp(text)) / F.lit(1_000_000.0)
-    )
+    from_text = F.unix_micros(F.try_to_timestamp(F.col(f"_text.{field}"))) / F.lit(1_000_000.0)
+    return F.when(_numeric(field), F.col(f"_number.{field}")).when(_iso_text(field), from_text)
 
 
 def _flat_stored(elements: DataFrame) -> DataFrame:
-    s = F.from_json("span_text", FLAT_SPAN)
+    s = F.from_json("span_text", FLAT_SPAN, ANY_LENGTH)
     df = elements.select(
         "batch_id",
         "span_index",
