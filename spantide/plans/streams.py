@@ -16,14 +16,11 @@ from pyspark.sql import functions as F
 from spantide.plans.common import CURRENT_SPANS_SQL, run_folder, table
 from spantide.plans.dashboard import HOURLY_SERVICE_STATS_SQL
 from spantide.plans.ingest import INGEST_FLAT_SPANS_SQL, INGEST_SPAN_BATCHES_SQL, INGESTED_TRACES_SQL
-from spantide.streaming import jobs
+from spantide.plans.store import BUILD_TRACES_SQL
+from spantide.streaming import jobs, traces
 from spantide.streaming.runner import run_available
 from spantide.tables import table_path
 
-# Watermark delay of the trace assembler when run over a whole stored log: longer
-# than the period the log covers, so every trace is complete when emitted.
-WHOLE_LOG_DELAY = "3650 days"
-
 
 def stream_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Ingest envelopes as a stream; returns the stored span rows once drained."""
@@ -66,18 +63,16 @@ def stream_latest_spans(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def stream_traces(spark: SparkSession, base: str, delay: str = WHOLE_LOG_DELAY) -> DataFrame:
+def stream_traces(spark: SparkSession, base: str, delay: str | None = None) -> DataFrame:
     """Trace summaries assembled from a stream of span versions, then drained."""
     run = run_folder(spark, "stream-traces")
-    control = os.path.join(run, "control")
-    jobs.init_control(spark, control)
-    out = os.path.join(run, "summaries")
-    ckpt = os.path.join(run, "checkpoint")
+    control, out, ckpt = (os.path.join(run, name) for name in ("control", "out", "checkpoint"))
+    traces.init_control(spark, control)
     source = table_path(base, "span_versions")
-    run_available(jobs.start_traces(spark, source, control, out, ckpt, delay=delay))
-    jobs.drain_traces(spark, control)
-    run_available(jobs.start_traces(spark, source, control, out, ckpt, delay=delay))
-    return jobs.emitted_traces(spark, out)
+    run_available(traces.start_traces(spark, source, control, out, ckpt, delay=delay))
+    traces.drain_traces(spark, control)
+    run_available(traces.start_traces(spark, source, control, out, ckpt, delay=delay))
+    return traces.emitted_traces(spark, out)
 
 
 def stream_hourly_stats(spark: SparkSession, base: str) -> DataFrame:
@@ -121,28 +116,7 @@ FROM current_spans"""
 
 STREAM_HOURLY_STATS_SQL = HOURLY_SERVICE_STATS_SQL
 
-STREAM_TRACES_SQL = (
-    "WITH" + CURRENT_SPANS_SQL + """,
-per_span AS (
-  SELECT *,
-    (SELECT coalesce(sum(coalesce(c.token_usage.total_tokens, 0)), 0) FROM unnest(llm_calls) AS t(c)) AS tok,
-    (SELECT coalesce(sum(coalesce(c.token_usage.prompt_tokens, 0) * 0.00003
-                      + coalesce(c.token_usage.completion_tokens, 0) * 0.00006), 0)
-       FROM unnest(llm_calls) AS t(c)) AS cost
-  FROM current_spans
-)
-SELECT trace_id,
-  coalesce(arg_min(service_name, (start_time, span_id)) FILTER (WHERE parent_span_id IS NULL),
-           arg_min(service_name, (start_time, span_id, service_name))) AS service_name,
-  make_timestamp(CAST(round(min(start_time) * 1e6) AS BIGINT) - CAST(round(min(start_time) * 1e6) AS BIGINT) % 1000)
-    AS start_time,
-  coalesce((max(end_time) - min(start_time)) * 1000, 0) AS duration_ms,
-  count(*) AS span_count, count(*) FILTER (WHERE status = 'error') AS error_count,
-  CAST(sum(tok) AS BIGINT) AS total_tokens, CAST(sum(cost) AS DOUBLE) AS total_cost,
-  CASE WHEN bool_or(status = 'error') THEN 'error' WHEN bool_and(status = 'ok') THEN 'ok' ELSE 'unset' END AS status,
-  bool_or(parent_span_id IS NULL) AS complete
-FROM per_span GROUP BY trace_id"""
-)
+STREAM_TRACES_SQL = "SELECT *, root_span_id IS NOT NULL AS complete FROM (" + BUILD_TRACES_SQL + ")"
 
 STREAM_RATE_LIMIT_SQL = """
 WITH keyed AS (

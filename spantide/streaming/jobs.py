@@ -1,5 +1,5 @@
-"""Streaming jobs: ingest, current span versions, trace assembly, hourly
-statistics and rate limiting, each surviving stops and restarts.
+"""Streaming jobs: ingest, current span versions, hourly statistics and rate
+limiting, each surviving stops and restarts.
 
 All jobs read a folder (or file) of Parquet as a file stream with the table's
 declared schema and keep their progress in a checkpoint folder; sinks are
@@ -8,23 +8,19 @@ exactly-once (the file sink) or idempotent per micro-batch.
 
 from __future__ import annotations
 
-import datetime as dt
 import os
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-from spantide.functions import epoch_to_ms_timestamp, month_key, span_tokens
+from spantide.functions import month_key
 from spantide.operators import access
 from spantide.operators.stats import hourly_service_stats
 from spantide.operators.versions import latest_spans, latest_traces, newest_per_key, with_start_ms
 from spantide.sources import ingest, span_store
-from spantide.streaming.runner import read_batches, use_rocksdb_state, write_batch, write_marker
-from spantide.tables import TABLES, stream_table
+from spantide.streaming.runner import read_batches, write_batch
+from spantide.tables import stream_table
 
 # Folders that a micro-batch's spans are dealt into by trace.
 TRACE_BUCKETS = 64
@@ -97,310 +93,6 @@ def current_span_view(spark: SparkSession, out: str) -> DataFrame:
     return latest_spans(spark.read.parquet(out).drop("month"))
 
 
-# ---------------------------------------------------------------- traces
-
-_SPAN_KEY = "service_name string, start_ms long, span_id string"
-_SPAN_VALUE = (
-    "created_us long, ingest_seq long, is_root boolean, status string, start_time double, "
-    "end_time double, tokens long, cost_units long, tools long, llms long"
-)
-_ROOT = "start_time double, span_id string, service_name string, end_time double, created_us long, ingest_seq long"
-TRACE_STATE_OUTPUT = T.StructType(
-    [
-        T.StructField("trace_id", T.StringType()),
-        T.StructField("service_name", T.StringType()),
-        T.StructField("start_s", T.DoubleType()),
-        T.StructField("end_s", T.DoubleType()),
-        T.StructField("span_count", T.LongType()),
-        T.StructField("error_count", T.LongType()),
-        T.StructField("total_tokens", T.LongType()),
-        T.StructField("cost_units", T.LongType()),
-        T.StructField("status", T.StringType()),
-        T.StructField("complete", T.BooleanType()),
-        # "summary" rows carry the fields above; "late" rows list a span version
-        # that arrived after its trace was emitted (span_id, its start and end).
-        T.StructField("record", T.StringType()),
-        T.StructField("span_id", T.StringType()),
-        T.StructField("span_end_s", T.DoubleType()),
-    ]
-)
-# Trace id of the end-of-input marker row (not a valid 32-hex trace id).
-DRAIN_TRACE_ID = "-drain-"
-# Cost in units of 1e-5: prompt tokens cost 3 units, completion tokens 6, so
-# sums are exact integers whatever the order of arrival.
-COST_UNIT = 100_000
-
-
-class TraceAssembler(StatefulProcessor):
-    """Holds the newest version of each span of a trace (map state keyed by span
-    identity, so re-sends replace) and emits one summary when the event-time
-    watermark passes the end of the trace's first root, or after ``idle_ms``
-    without activity when no closed root is known.  A trace's state is dropped
-    once emitted; a tombstone lists its late span versions (``record`` = late)
-    until the watermark is ``tombstone_ms`` past the emission."""
-
-    def __init__(self, idle_ms: int, tombstone_ms: int):
-        self.idle_ms = idle_ms
-        self.tombstone_ms = tombstone_ms
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.spans = handle.getMapState("spans", _SPAN_KEY, _SPAN_VALUE)
-        self.root = handle.getValueState("root", _ROOT)
-        self.last = handle.getValueState("last_event", "ms long")
-        self.emitted = handle.getValueState("emitted", "at_ms long")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        if key[0] == DRAIN_TRACE_ID:
-            for _ in rows:
-                pass
-            return iter([])
-        if self.emitted.exists():
-            return self._late(key, rows)
-        last = self.last.get()[0] if self.last.exists() else None
-        root = self.root.get() if self.root.exists() else None
-        for pdf in rows:
-            for r in pdf.itertuples(index=False):
-                k = (r.service_name, int(r.start_ms), r.span_id)
-                version = (int(r.created_us), int(r.ingest_seq))
-                held = self.spans.getValue(k)
-                if held is not None and (held[0], held[1]) >= version:
-                    continue
-                end = None if pd.isna(r.end_time) else float(r.end_time)
-                self.spans.updateValue(
-                    k,
-                    (
-                        version[0],
-                        version[1],
-                        bool(r.is_root),
-                        r.status,
-                        float(r.start_time),
-                        end,
-                        int(r.tokens),
-                        int(r.cost_units),
-                        int(r.tools),
-                        int(r.llms),
-                    ),
-                )
-                if r.is_root:
-                    rank = (float(r.start_time), r.span_id)
-                    same = root is not None and (root[0], root[1]) == rank
-                    if root is None or rank < (root[0], root[1]) or (same and version > (root[4], root[5])):
-                        root = (rank[0], rank[1], r.service_name, end, version[0], version[1])
-                event_ms = int(r.event_ms)
-                last = event_ms if last is None else max(last, event_ms)
-        if root is not None:
-            self.root.update(root)
-        self.last.update((last,))
-        for t in list(self.handle.listTimers()):
-            self.handle.deleteTimer(t)
-        if root is not None and root[3] is not None:
-            self.handle.registerTimer(int(round(root[3] * 1000)))
-        elif last is not None:
-            self.handle.registerTimer(last + self.idle_ms)
-        return iter([])
-
-    def _late(self, key, rows) -> Iterator[pd.DataFrame]:
-        for pdf in rows:
-            n = len(pdf)
-            blank = pd.Series([None] * n, dtype=object)
-            frame = {name: blank for name in TRACE_STATE_OUTPUT.fieldNames()}
-            frame.update(
-                {
-                    "trace_id": pd.Series([key[0]] * n, dtype=object),
-                    "service_name": pdf["service_name"].astype(object),
-                    "start_s": pdf["start_time"].astype(object),
-                    "record": pd.Series(["late"] * n, dtype=object),
-                    "span_id": pdf["span_id"].astype(object),
-                    "span_end_s": pdf["end_time"].astype(object).where(pdf["end_time"].notna(), None),
-                }
-            )
-            yield pd.DataFrame(frame).reset_index(drop=True)
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        if self.emitted.exists():
-            # The tombstone's time is up: forget the trace entirely.
-            self.emitted.clear()
-            return iter([])
-        # One pass over the held spans with running totals: memory stays constant
-        # however many spans the trace holds.
-        count = errors = tokens = cost = 0
-        all_ok = True
-        start = end = None
-        first = first_root = None
-        for k, v in self.spans.iterator():
-            count += 1
-            status = v[3]
-            errors += status == "error"
-            all_ok = all_ok and status == "ok"
-            tokens += v[6]
-            cost += v[7]
-            start = v[4] if start is None else min(start, v[4])
-            if v[5] is not None:
-                end = v[5] if end is None else max(end, v[5])
-            rank = (v[4], k[2], k[0])
-            if first is None or rank < first[0]:
-                first = (rank, k[0])
-            if v[2] and (first_root is None or rank[:2] < first_root[0]):
-                first_root = (rank[:2], k[0])
-        if count == 0:
-            return iter([])
-        row = {
-            "trace_id": key[0],
-            "service_name": (first_root or first)[1],
-            "start_s": start,
-            "end_s": end,
-            "span_count": count,
-            "error_count": errors,
-            "total_tokens": tokens,
-            "cost_units": cost,
-            "status": "error" if errors else ("ok" if all_ok else "unset"),
-            "complete": first_root is not None,
-            "record": "summary",
-            "span_id": None,
-            "span_end_s": None,
-        }
-        self.spans.clear()
-        self.root.clear()
-        self.last.clear()
-        fired = expiredTimerInfo.getExpiryTimeInMs()
-        self.emitted.update((fired,))
-        self.handle.registerTimer(fired + self.tombstone_ms)
-        return iter([pd.DataFrame([row])])
-
-    def close(self) -> None:
-        pass
-
-
-def cost_units(llm_calls: F.Column) -> F.Column:
-    """Estimated cost of a span's LLM calls in integer units of 1e-5."""
-
-    def one(acc, c):
-        usage = c["token_usage"]
-        prompt = F.coalesce(usage["prompt_tokens"], F.lit(0).cast("long"))
-        completion = F.coalesce(usage["completion_tokens"], F.lit(0).cast("long"))
-        return acc + prompt * 3 + completion * 6
-
-    return F.aggregate(F.coalesce(llm_calls, F.array()), F.lit(0).cast("long"), one)
-
-
-def _far_future_seconds() -> float:
-    return dt.datetime(2250, 1, 1, tzinfo=dt.timezone.utc).timestamp()
-
-
-def start_traces(
-    spark: SparkSession,
-    source: str,
-    control: str,
-    out: str,
-    checkpoint: str,
-    delay: str = "1 hour",
-    idle_ms: int = 3_600_000,
-    tombstone_ms: int = 7 * 24 * 3_600_000,
-    max_files_per_trigger: int | None = None,
-    available_now: bool = True,
-    interval: str = "10 seconds",
-):
-    """Assemble trace summaries from a stream of span versions.
-
-    ``control`` is a second folder read as the same stream; a drain marker written
-    there (see :func:`drain_traces`) moves the watermark past every trace, so
-    everything still held is emitted.  Summaries go to ``out`` per micro-batch.
-    """
-    use_rocksdb_state(spark)
-    data = stream_table(spark, source, "span_versions", max_files_per_trigger)
-    # Markers are written as small folders; a glob takes the files inside them.
-    markers = stream_table(spark, os.path.join(control, "*"), "span_versions")
-    rows = data.unionByName(markers)
-    event_s = F.coalesce(F.col("end_time"), F.col("start_time"))
-    prepared = rows.select(
-        "trace_id",
-        "span_id",
-        "service_name",
-        F.unix_millis(epoch_to_ms_timestamp("start_time")).alias("start_ms"),
-        F.unix_micros("created_at").alias("created_us"),
-        "ingest_seq",
-        F.col("parent_span_id").isNull().alias("is_root"),
-        "status",
-        "start_time",
-        "end_time",
-        span_tokens("llm_calls").alias("tokens"),
-        cost_units(F.col("llm_calls")).alias("cost_units"),
-        F.coalesce(F.size("tool_calls"), F.lit(0)).cast("long").alias("tools"),
-        F.coalesce(F.size("llm_calls"), F.lit(0)).cast("long").alias("llms"),
-        F.timestamp_micros(F.round(event_s * 1_000_000).try_cast("long")).alias("event_ts"),
-        F.round(event_s * 1000).try_cast("long").alias("event_ms"),
-    ).withWatermark("event_ts", delay)
-    # The drain marker passes through to the grouped operator (a filter would be
-    # pushed below the watermark) and is ignored there.
-    summaries = prepared.groupBy("trace_id").transformWithStateInPandas(
-        TraceAssembler(idle_ms, tombstone_ms), TRACE_STATE_OUTPUT, "Append", "EventTime"
-    )
-
-    def sink(df: DataFrame, batch_id: int) -> None:
-        write_batch(df, out, batch_id)
-
-    writer = summaries.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now, interval).start()
-
-
-def init_control(spark: SparkSession, control: str) -> None:
-    """Create the control folder (with an empty file) so the stream can watch it."""
-    spark.createDataFrame([], TABLES["span_versions"]).coalesce(1).write.mode("overwrite").parquet(
-        os.path.join(control, "init")
-    )
-
-
-def drain_traces(spark: SparkSession, control: str, name: str = "drain") -> None:
-    """Write the end-of-input marker that flushes every held trace."""
-    write_marker(
-        spark,
-        control,
-        name,
-        {
-            "ingest_seq": -1,
-            "trace_id": DRAIN_TRACE_ID,
-            "span_id": DRAIN_TRACE_ID,
-            "created_at": dt.datetime(2250, 1, 1),
-            "start_time": _far_future_seconds(),
-        },
-        "span_versions",
-    )
-
-
-def emitted_traces(spark: SparkSession, out: str) -> DataFrame:
-    """Trace summaries emitted so far, with times and cost in their final types."""
-    schema = T.StructType(TRACE_STATE_OUTPUT.fields + [T.StructField("batch", T.IntegerType())])
-    df = read_batches(spark, out, schema).where(F.col("record") == "summary")
-    return df.select(
-        "trace_id",
-        "service_name",
-        epoch_to_ms_timestamp("start_s").alias("start_time"),
-        F.coalesce((F.col("end_s") - F.col("start_s")) * F.lit(1000.0), F.lit(0.0)).alias("duration_ms"),
-        "span_count",
-        "error_count",
-        "total_tokens",
-        (F.col("cost_units").cast("decimal(38,0)") / F.lit(COST_UNIT)).cast("double").alias("total_cost"),
-        "status",
-        "complete",
-    )
-
-
-def late_stream_spans(spark: SparkSession, out: str) -> DataFrame:
-    """Span versions that reached the stream after their trace's summary was
-    emitted: left out of that summary, listed here."""
-    schema = T.StructType(TRACE_STATE_OUTPUT.fields + [T.StructField("batch", T.IntegerType())])
-    df = read_batches(spark, out, schema).where(F.col("record") == "late")
-    return df.select(
-        "trace_id",
-        "span_id",
-        "service_name",
-        epoch_to_ms_timestamp("start_s").alias("start_time"),
-        epoch_to_ms_timestamp("span_end_s").alias("end_time"),
-        F.col("batch").alias("arrived_in_batch"),
-    )
-
-
 # ---------------------------------------------------------------- hourly series
 
 
@@ -431,9 +123,8 @@ def start_hourly_stats(
         write_batch(batch, versions_path, batch_id, partition_by="hour_key")
         touched = batch.select("service_name", "hour_key").distinct()
         every = read_batches(df.sparkSession, versions_path).where(F.col("batch") <= batch_id).drop("batch")
-        # Touched keys are bounded by the micro-batch size; broadcasting them lets
-        # dynamic partition pruning read only the touched hours' folders.
-        affected = every.join(F.broadcast(touched), ["service_name", "hour_key"], "left_semi")
+        # Spark broadcasts the touched hours if they are few, and then reads only their folders.
+        affected = every.join(touched, ["service_name", "hour_key"], "left_semi")
         hours = hourly_service_stats(latest_traces(affected.drop("hour_key", "start_ms")))
         write_batch(hours, hours_path, batch_id)
 

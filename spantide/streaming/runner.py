@@ -39,6 +39,12 @@ def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.option("basePath", path).parquet(path)
 
 
+def remove_batch(spark: SparkSession, path: str, batch_id: int) -> None:
+    """Remove a micro-batch's folder; only for one that this run of the stream has written."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(path, f"batch={batch_id}"))
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def run_available(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query and surface its failure."""
     query.awaitTermination()

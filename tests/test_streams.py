@@ -15,7 +15,7 @@ from spantide.operators.versions import latest_spans, latest_traces
 from spantide.operators.rollup import rollup_traces
 from spantide.plans import streams
 from spantide.sources import ingest
-from spantide.streaming import jobs
+from spantide.streaming import jobs, traces
 from spantide.streaming.runner import run_available
 from spantide.tables import read_table
 
@@ -78,18 +78,16 @@ def test_stream_traces_drained_equals_rollup(spark, sf01):
     source, staged = _split(sf01, "span_versions", ["ingest_seq"], 3)
     run = tempfile.mkdtemp(prefix="run-")
     control, out, ckpt = (os.path.join(run, n) for n in ("control", "out", "ckpt"))
-    jobs.init_control(spark, control)
+    traces.init_control(spark, control)
     _release(source, staged, 2)
-    run_available(jobs.start_traces(spark, source, control, out, ckpt, delay="3650 days", max_files_per_trigger=1))
+    run_available(traces.start_traces(spark, source, control, out, ckpt, max_files_per_trigger=1))
     _release(source, staged, 3)
-    run_available(jobs.start_traces(spark, source, control, out, ckpt, delay="3650 days", max_files_per_trigger=1))
-    jobs.drain_traces(spark, control)
-    run_available(jobs.start_traces(spark, source, control, out, ckpt, delay="3650 days"))
-    got = jobs.emitted_traces(spark, out)
+    run_available(traces.start_traces(spark, source, control, out, ckpt, max_files_per_trigger=1))
+    traces.drain_traces(spark, control)
+    run_available(traces.start_traces(spark, source, control, out, ckpt))
+    got = traces.emitted_traces(spark, out)
     want = rollup_traces(latest_spans(read_table(spark, sf01, "span_versions")))
-    cols = ["trace_id", "service_name", "start_time", "duration_ms", "span_count", "error_count", "total_tokens",
-            "total_cost", "status"]
-    _same(got, want, cols)
+    _same(got, want, want.columns)
     assert got.groupBy("trace_id").count().where("count > 1").count() == 0
 
 
@@ -97,14 +95,20 @@ def test_stream_traces_emits_on_watermark_and_skips_late_versions(spark, sf01):
     source, staged = _split(sf01, "span_versions", ["ingest_seq"], 2)
     run = tempfile.mkdtemp(prefix="run-")
     control, out, ckpt = (os.path.join(run, n) for n in ("control", "out", "ckpt"))
-    jobs.init_control(spark, control)
+    traces.init_control(spark, control)
     _release(source, staged, 2)
-    run_available(jobs.start_traces(spark, source, control, out, ckpt, delay="1 minute", max_files_per_trigger=1))
-    jobs.drain_traces(spark, control)
-    run_available(jobs.start_traces(spark, source, control, out, ckpt, delay="1 minute"))
-    got = jobs.emitted_traces(spark, out)
+    run_available(traces.start_traces(spark, source, control, out, ckpt, delay="1 minute", max_files_per_trigger=1))
+    traces.drain_traces(spark, control)
+    run_available(traces.start_traces(spark, source, control, out, ckpt, delay="1 minute"))
+    got = traces.emitted_traces(spark, out)
     assert got.groupBy("trace_id").count().where("count > 1").count() == 0
-    assert got.count() == rollup_traces(latest_spans(read_table(spark, sf01, "span_versions"))).count()
+    versions = read_table(spark, sf01, "span_versions")
+    assert got.count() == rollup_traces(latest_spans(versions)).count()
+    # every version was known when its trace was summarised, or is listed as late
+    late = traces.late_stream_spans(spark, out)
+    known = versions.join(late, ["trace_id", "ingest_seq"], "left_anti")
+    assert late.count() > 0
+    _same(got.drop("complete"), rollup_traces(latest_spans(known)), got.drop("complete").columns)
 
 
 def test_stream_hourly_restart_equals_batch(spark, sf01):
@@ -161,17 +165,31 @@ def test_stream_traces_lists_versions_that_arrive_after_emission(spark):
     run = tempfile.mkdtemp(prefix="run-")
     source, control, out, ckpt = (os.path.join(run, n) for n in ("source", "control", "out", "ckpt"))
     os.makedirs(source)
-    jobs.init_control(spark, control)
-    for i, df in enumerate(files):
-        staged = os.path.join(run, f"staged{i}")
+    traces.init_control(spark, control)
+
+    def add(df, name):
+        staged = os.path.join(run, f"staged-{name}")
         df.coalesce(1).write.parquet(staged)
-        part = glob.glob(os.path.join(staged, "part-*.parquet"))[0]
-        os.link(part, os.path.join(source, f"f{i}.parquet"))
-    run_available(jobs.start_traces(spark, source, control, out, ckpt, delay="1 minute", max_files_per_trigger=1))
-    summaries = {r.trace_id: r for r in jobs.emitted_traces(spark, out).collect()}
+        os.link(glob.glob(os.path.join(staged, "part-*.parquet"))[0], os.path.join(source, f"{name}.parquet"))
+
+    for i, df in enumerate(files):
+        add(df, f"f{i}")
+    run_available(traces.start_traces(spark, source, control, out, ckpt, delay="1 minute", max_files_per_trigger=1))
+    summaries = {r.trace_id: r for r in traces.emitted_traces(spark, out).collect()}
     assert summaries["a"].span_count == 2
-    late = [(r.trace_id, r.span_id) for r in jobs.late_stream_spans(spark, out).collect()]
+    late = [(r.trace_id, r.span_id) for r in traces.late_stream_spans(spark, out).collect()]
     assert late == [("a", "late")]
+    traces.drain_traces(spark, control)
+    run_available(traces.start_traces(spark, source, control, out, ckpt, delay="1 minute"))
+    # after a drain, new traces are assembled and old ones stay as they are
+    add(rows([(6, "d", "r", None, t0 + 3000, t0 + 3001), (7, "c", "late", "r", t0 + 3000, None)]), "after")
+    add(rows([(8, "e", "r", None, t0 + 9000, t0 + 9001)]), "later")
+    run_available(traces.start_traces(spark, source, control, out, ckpt, delay="1 minute", max_files_per_trigger=1))
+    assert sorted(r.trace_id for r in traces.emitted_traces(spark, out).collect()) == ["a", "b", "c", "d"]
+    traces.drain_traces(spark, control, "again")
+    run_available(traces.start_traces(spark, source, control, out, ckpt, delay="1 minute"))
+    assert sorted(r.trace_id for r in traces.emitted_traces(spark, out).collect()) == ["a", "b", "c", "d", "e"]
+    assert sorted((r.trace_id, r.span_id) for r in traces.late_stream_spans(spark, out).collect()) == [("a", "late"), ("c", "late")]
 
 
 def test_request_hours_do_not_depend_on_batches_or_stops(spark, sf001, tmp_path):
