@@ -26,6 +26,7 @@ from spantide.operators.quantiles import with_percentiles
 from spantide.operators.rollup import rollup_traces
 from spantide.operators.stats import hourly_service_stats
 from spantide.operators.versions import SPAN_IDENTITY, latest_by_trace_id, with_start_ms
+from spantide.session import stored
 
 
 def _decimal_sum_as_double(col: str) -> F.Column:
@@ -67,12 +68,13 @@ def tool_latency_stats(current_spans: DataFrame) -> DataFrame:
         F.col("c.error").isNotNull().alias("_failed"),
         F.col("c.duration_ms").alias("_ms"),
     )
+    calls = stored(calls)
     totals = calls.groupBy("tool_name").agg(
         F.count(F.lit(1)).alias("calls"),
         F.count_if("_failed").alias("failed"),
         F.avg("_ms").alias("avg_ms"),
     )
-    out = with_percentiles(totals, calls, ["tool_name"], "_ms", {"p50_ms": 0.5, "p95_ms": 0.95}, size="calls")
+    out = with_percentiles(totals, calls, ["tool_name"], "_ms", {"p50_ms": 0.5, "p95_ms": 0.95})
     return out.select(
         "tool_name",
         "calls",
@@ -105,15 +107,14 @@ def version_comparison(current_spans: DataFrame) -> DataFrame:
         span_tokens("llm_calls").alias("_tokens"),
         span_cost_decimal("llm_calls").alias("_cost"),
     )
+    df = stored(df)
     totals = df.groupBy("service_name", "service_version").agg(
         F.count(F.lit(1)).alias("spans"),
         F.count_if(F.col("status") == "error").alias("error_spans"),
         F.sum("_tokens").alias("total_tokens"),
         _decimal_sum_as_double("_cost").alias("total_cost"),
     )
-    out = with_percentiles(
-        totals, df, ["service_name", "service_version"], "_ms", {"p95_duration_ms": 0.95}, size="spans"
-    )
+    out = with_percentiles(totals, df, ["service_name", "service_version"], "_ms", {"p95_duration_ms": 0.95})
     return out.select(
         "service_name",
         "service_version",
@@ -128,9 +129,10 @@ def version_comparison(current_spans: DataFrame) -> DataFrame:
 
 def experiment_comparison(current_traces: DataFrame) -> DataFrame:
     """Outcome, latency and cost per service and value of the ``experiment`` tag."""
-    tagged = current_traces.where(F.map_contains_key("tags", F.lit("experiment"))).withColumn(
-        "experiment", F.col("tags")["experiment"]
+    tagged = current_traces.where(F.map_contains_key("tags", F.lit("experiment"))).select(
+        "service_name", F.col("tags")["experiment"].alias("experiment"), "status", "total_duration_ms", "total_tokens", "total_cost"
     )
+    tagged = stored(tagged)
     totals = tagged.groupBy("service_name", "experiment").agg(
         F.count(F.lit(1)).alias("traces"),
         F.avg(F.when(F.col("status") == "error", 1.0).otherwise(0.0)).alias("error_rate"),
@@ -138,9 +140,7 @@ def experiment_comparison(current_traces: DataFrame) -> DataFrame:
         F.avg("total_tokens").alias("avg_tokens"),
         F.avg("total_cost").alias("avg_cost"),
     )
-    out = with_percentiles(
-        totals, tagged, ["service_name", "experiment"], "total_duration_ms", {"p95_duration_ms": 0.95}, size="traces"
-    )
+    out = with_percentiles(totals, tagged, ["service_name", "experiment"], "total_duration_ms", {"p95_duration_ms": 0.95})
     return out.select(
         "service_name",
         "experiment",
@@ -233,14 +233,13 @@ def model_comparison(current_spans: DataFrame) -> DataFrame:
     per_span = calls.groupBy(*SPAN_IDENTITY, "status", "_ms", "provider", "model").agg(
         F.count(F.lit(1)).alias("_calls"), F.sum("_tokens").alias("_tokens")
     )
+    per_span = stored(per_span)
     totals = per_span.groupBy("provider", "model").agg(
         F.count(F.lit(1)).alias("spans"),
         F.avg(F.when(F.col("status") == "error", 1.0).otherwise(0.0)).alias("error_rate"),
         (F.sum("_tokens") / F.sum("_calls")).alias("tokens_per_call"),
     )
-    out = with_percentiles(
-        totals, per_span, ["provider", "model"], "_ms", {"p50_ms": 0.5, "p95_ms": 0.95}, size="spans"
-    )
+    out = with_percentiles(totals, per_span, ["provider", "model"], "_ms", {"p50_ms": 0.5, "p95_ms": 0.95})
     return out.select("provider", "model", "spans", "error_rate", "p50_ms", "p95_ms", "tokens_per_call")
 
 
@@ -249,13 +248,14 @@ def step_profile(current_spans: DataFrame) -> DataFrame:
     df = current_spans.select(
         "service_name", "kind", "name", "status", "end_time", closed_duration_ms("start_time", "end_time").alias("_ms")
     )
+    df = stored(df)
     totals = df.groupBy("service_name", "kind", "name").agg(
         F.count(F.lit(1)).alias("spans"),
         F.count_if(F.col("status") == "error").alias("errors"),
         F.count_if(F.col("end_time").isNull()).alias("open"),
         F.coalesce(F.sum("_ms"), F.lit(0.0)).alias("total_ms"),
     )
-    out = with_percentiles(totals, df, ["service_name", "kind", "name"], "_ms", {"p95_ms": 0.95}, size="spans")
+    out = with_percentiles(totals, df, ["service_name", "kind", "name"], "_ms", {"p95_ms": 0.95})
     return out.select("service_name", "kind", "name", "spans", "errors", "open", "total_ms", "p95_ms")
 
 
@@ -263,13 +263,12 @@ def ingest_lag(span_rows: DataFrame, late_after_s: float = 3600.0) -> DataFrame:
     """Receipt delay per service and UTC day of receipt, over distinct receipts."""
     lag = F.unix_micros("created_at") / F.lit(1_000_000.0) - F.coalesce(F.col("end_time"), F.col("start_time"))
     df = span_rows.select("service_name", F.to_date("created_at").alias("day"), lag.alias("_lag"))
+    df = stored(df)
     totals = df.groupBy("service_name", "day").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("_lag") > F.lit(late_after_s)).alias("late_rows"),
     )
-    out = with_percentiles(
-        totals, df, ["service_name", "day"], "_lag", {"p50_lag_s": 0.5, "p95_lag_s": 0.95}, size="rows"
-    )
+    out = with_percentiles(totals, df, ["service_name", "day"], "_lag", {"p50_lag_s": 0.5, "p95_lag_s": 0.95})
     return out.select(
         "service_name",
         "day",

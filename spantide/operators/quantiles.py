@@ -1,10 +1,9 @@
 """Exact and approximate percentiles.
 
 Exact percentiles interpolate linearly at the 0-based position ``p * (n - 1)`` of
-the ascending values, as Spark's ``percentile`` does.  That aggregate merges
-partial results across tasks, but its buffer holds every distinct value of a
-group; :func:`percentiles_by_group` therefore uses it only for groups of bounded
-size and ranks the values of larger groups in bounded windows instead.
+the ascending values, as Spark's ``percentile`` does.  That aggregate holds every
+distinct value of a group, so :func:`percentiles_by_group` narrows larger tables down: it
+counts the values per narrow range, and ranks only the ranges that the positions fall in.
 :func:`approx_percentile_agg` is the bounded-size sketch with a known rank error.
 """
 
@@ -12,10 +11,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spantide.operators.skew import DEFAULT_HOT_ROWS, collected, hot_groups, running_total
+# Rows whose distinct values one task can hold.
+SMALL = 2_000_000
+# Ranges per unit of the logarithm, and the number of the last range: values up to 1e300 have one of their own.
+RANGES, MOST = 64, 50_000
 
 LATENCY_PERCENTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 
@@ -58,99 +60,58 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
     return out.drop(*[f"_r_{k}" for k in keys]) if how not in ("left_semi", "left_anti") else out
 
 
-def percentiles_by_group(
-    df: DataFrame,
-    groups: list[str],
-    value: str,
-    ps: Mapping[str, float],
-    hot_rows: int | None = None,
-    candidates: DataFrame | None = None,
-) -> DataFrame:
+def _range(value: Column) -> Column:
+    """The number of a value's range; larger values never have a smaller one.
+
+    Ranges are about a sixtieth of the value wide, so a group has some thousand at most.
+    """
+    scaled = F.signum(value) * F.log1p(F.abs(value)) * RANGES
+    return F.floor(F.greatest(F.lit(-MOST), F.least(F.lit(MOST), scaled))).cast("int")
+
+
+def percentiles_by_group(df: DataFrame, groups: list[str], value: str, ps: Mapping[str, float], small: int = SMALL) -> DataFrame:
     """Exact percentiles per group (linear interpolation at ``p * (n - 1)``).
 
-    Ordinary groups use Spark's ``percentile`` aggregate, whose buffer holds the
-    group's distinct values (bounded by ``hot_rows``).  Groups with more non-NULL
-    values than that are ranked instead: equal values are counted, the counts are summed
-    in order in cells of even size (see :mod:`spantide.operators.skew`), and the values at
-    the two ranks around each target position are joined back and interpolated.
-    No task ever holds a whole large group.  Returns ``groups`` plus one column
-    per name in ``ps``.
-
-    ``candidates`` optionally lists the groups that may be large (e.g. groups
-    whose row count, known from another aggregate, exceeds ``hot_rows``); only
-    they are counted again, which saves a pass over all rows.
+    Returns ``groups`` plus one column per name in ``ps``, NULL for a group without a
+    value.  ``df`` is read several times: :func:`spantide.session.stored` saves work if it is
+    the result of others.  In a table of over ``small`` rows, a group is counted by all tasks
+    and never sent to one; only the values of the few ranges that hold a result are sorted.
     """
-    limit = DEFAULT_HOT_ROWS if hot_rows is None else hot_rows
-    values = df.select(*groups, F.col(value).cast("double").alias("_v"))
-    present = values.where(F.col("_v").isNotNull())
-    if candidates is not None:
-        present = _null_safe_join(present, F.broadcast(candidates.select(*groups)), groups, "left_semi")
-    hot = collected(hot_groups(present, groups, "_v", limit).select(*groups, "_g_rows"))
-    if hot is None:
-        return values.groupBy(*groups).agg(percentile_agg("_v", ps)).select(*groups, *unpack({k: k for k in ps}))
-    hot = F.broadcast(hot)
-
-    normal = _null_safe_join(values, hot.select(*groups), groups, "left_anti")
-    small = normal.groupBy(*groups).agg(percentile_agg("_v", ps)).select(*groups, *unpack({k: k for k in ps}))
-
-    heavy_rows = _null_safe_join(values.where(F.col("_v").isNotNull()), hot.select(*groups), groups, "left_semi")
-    counted = heavy_rows.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_n"))
-    ranked = running_total(counted, groups, "_v", "_n", "_upto", limit)
-    names = list(ps)
-    targets = hot.select(
-        *groups,
-        "_g_rows",
-        F.explode(
-            F.array(*[F.struct(F.lit(n).alias("name"), F.lit(float(p)).alias("p")) for n, p in ps.items()])
-        ).alias("_t"),
-    ).select(*groups, "_g_rows", F.col("_t.name").alias("_name"), F.col("_t.p").alias("_p"))
-    pos = F.col("_p") * (F.col("_g_rows") - 1)
-    lo = F.floor(pos)
-    frac = pos - lo
-    # Each target reads the value at rank lo+1 (weight 1 - frac) and lo+2 (weight frac).
-    picks = targets.select(
-        *groups,
-        "_name",
-        F.explode(
-            F.array(
-                F.struct((lo + 1).cast("long").alias("rank"), (F.lit(1.0) - frac).alias("w")),
-                F.struct(F.least(lo + 2, F.col("_g_rows")).cast("long").alias("rank"), frac.alias("w")),
-            )
-        ).alias("_pick"),
-    ).select(*groups, "_name", F.col("_pick.rank").alias("_rank"), F.col("_pick.w").alias("_w"))
-    # Picks hold 2 * len(ps) rows per hot group: a bounded table.
-    joined = _null_safe_join(ranked, F.broadcast(picks), groups, "inner").where(
-        (F.col("_rank") <= F.col("_upto")) & (F.col("_rank") > F.col("_upto") - F.col("_n"))
+    if df.count() <= small:
+        return exact_percentiles(df, groups, value, ps)
+    values = df.select(*groups, F.col(value).cast("double").alias("_v")).withColumn("_range", _range(F.col("_v")))
+    counts = values.groupBy(*groups, "_range").agg(F.count("_v").alias("_n"))
+    group = Window.partitionBy(*groups)
+    counts = counts.withColumns(
+        {
+            "_total": F.sum("_n").over(group),
+            "_before": F.sum("_n").over(group.orderBy("_range").rowsBetween(Window.unboundedPreceding, 0)) - F.col("_n"),
+        }
     )
-    weighted = joined.groupBy(*groups, "_name").agg(F.sum(F.col("_v") * F.col("_w")).alias("_val"))
-    large = weighted.groupBy(*groups).agg(*[F.max(F.when(F.col("_name") == n, F.col("_val"))).alias(n) for n in names])
-    return small.unionByName(large)
-
-
-def with_percentiles(
-    aggregated: DataFrame,
-    df: DataFrame,
-    groups: list[str],
-    value: str,
-    ps: Mapping[str, float],
-    hot_rows: int | None = None,
-    size: str | None = None,
-) -> DataFrame:
-    """``aggregated`` (one row per group) with exact percentiles of ``value`` added.
-
-    ``size`` names a column of ``aggregated`` holding each group's row count; the
-    groups above ``hot_rows`` rows are then taken from it instead of counting
-    all rows again.  Groups above the limit are few (rows / ``hot_rows``), so the
-    list is safe to broadcast.
-    """
-    if size is not None:
-        limit = DEFAULT_HOT_ROWS if hot_rows is None else hot_rows
-        candidates = collected(aggregated.where(F.col(size) > F.lit(limit)).select(*groups))
-        if candidates is None:
-            values = df.select(*groups, F.col(value).cast("double").alias("_v"))
-            ranked = values.groupBy(*groups).agg(percentile_agg("_v", ps)).select(*groups, *unpack({k: k for k in ps}))
-        else:
-            ranked = percentiles_by_group(df, groups, value, ps, hot_rows, candidates)
-    else:
-        ranked = percentiles_by_group(df, groups, value, ps, hot_rows)
-    return _null_safe_join(aggregated, ranked, groups, "left")
+    # Each percentile reads the values at the two ranks around its position.
+    picks = []
+    for name, p in ps.items():
+        position = F.lit(float(p)) * (F.col("_total") - 1)
+        low = F.floor(position)
+        picks += [
+            F.struct(F.lit(name).alias("name"), low.alias("rank"), (1 - (position - low)).alias("weight")),
+            F.struct(F.lit(name).alias("name"), F.least(low + 1, F.col("_total") - 1).alias("rank"), (position - low).alias("weight")),
+        ]
+    inside = lambda t: (t["rank"] >= F.col("_before")) & (t["rank"] < F.col("_before") + F.col("_n"))
+    targets = counts.withColumn("_picks", F.filter(F.array(*picks), inside))
+    wanted = targets.where(F.size("_picks") > 0).select(*groups, "_range", "_before", "_picks")
+
+    near = _null_safe_join(values, wanted, [*groups, "_range"], "inner")
+    ranked = near.groupBy(*groups, "_range", "_before", "_picks", "_v").agg(F.count(F.lit(1)).alias("_n"))
+    upto = Window.partitionBy(*groups, "_range").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = ranked.withColumn("_before", F.col("_before") + F.sum("_n").over(upto) - F.col("_n"))
+    found = ranked.select(*groups, "_v", F.explode(F.filter("_picks", inside)).alias("_t"))
+    found = found.select(*groups, F.col("_t.name").alias("_name"), (F.col("_v") * F.col("_t.weight")).alias("_part"))
+    without = counts.where("_total = 0").select(*groups, F.lit(None).cast("string").alias("_name"), F.lit(None).cast("double").alias("_part"))
+    sums = [F.sum(F.when(F.col("_name") == name, F.col("_part"))).alias(name) for name in ps]
+    return found.unionByName(without).groupBy(*groups).agg(*sums)
+
+
+def with_percentiles(aggregated: DataFrame, df: DataFrame, groups: list[str], value: str, ps: Mapping[str, float]) -> DataFrame:
+    """``aggregated`` (one row per group of ``df``) with exact percentiles of ``value`` added."""
+    return _null_safe_join(aggregated, percentiles_by_group(df, groups, value, ps), groups, "left")

@@ -15,7 +15,9 @@ from spantide.operators.quantiles import (
     unpack,
     with_percentiles,
 )
+from spantide.session import stored
 
+MEASURES = ["status", "total_duration_ms", "total_tokens", "total_cost"]
 PCT_COLUMNS = {"p50_duration_ms": "p50", "p95_duration_ms": "p95", "p99_duration_ms": "p99"}
 DURATION_PERCENTILES = {"p50_duration_ms": 0.5, "p95_duration_ms": 0.95, "p99_duration_ms": 0.99}
 
@@ -36,10 +38,9 @@ def service_stats(current_traces: DataFrame, current_spans: DataFrame) -> DataFr
 
     A service with spans but no traces gives no row.
     """
+    current_traces = stored(current_traces.select("service_name", *MEASURES))
     totals = current_traces.groupBy("service_name").agg(*_trace_aggs("total_traces", "error_traces"))
-    traces = with_percentiles(
-        totals, current_traces, ["service_name"], "total_duration_ms", DURATION_PERCENTILES, size="total_traces"
-    )
+    traces = with_percentiles(totals, current_traces, ["service_name"], "total_duration_ms", DURATION_PERCENTILES)
     spans = current_spans.groupBy("service_name").agg(F.count(F.lit(1)).alias("total_spans"))
     joined = traces.join(spans, "service_name", "left")
     return joined.select(
@@ -61,11 +62,9 @@ def service_stats_window(current_traces: DataFrame, as_of: dt.datetime | str, ho
         raise ValueError("hours must be an integer from 1 to 720")
     end = F.to_timestamp(F.lit(str(as_of)))
     start = end - F.make_interval(hours=F.lit(hours))
-    kept = current_traces.where(F.col("start_ms").between(start, end))
+    kept = stored(current_traces.where(F.col("start_ms").between(start, end)).select("service_name", *MEASURES))
     totals = kept.groupBy("service_name").agg(*_trace_aggs("trace_count", "error_count"))
-    out = with_percentiles(
-        totals, kept, ["service_name"], "total_duration_ms", DURATION_PERCENTILES, size="trace_count"
-    )
+    out = with_percentiles(totals, kept, ["service_name"], "total_duration_ms", DURATION_PERCENTILES)
     return out.select(
         "service_name",
         "trace_count",
@@ -106,7 +105,7 @@ def with_hour_month(series: DataFrame) -> DataFrame:
 
 def latency_profile(current_traces: DataFrame) -> DataFrame:
     """Each service's p50, p95 and p99 trace duration as one row per percentile."""
-    wide = percentiles_by_group(current_traces, ["service_name"], "total_duration_ms", LATENCY_PERCENTILES)
+    wide = percentiles_by_group(stored(current_traces.select("service_name", "total_duration_ms")), ["service_name"], "total_duration_ms", LATENCY_PERCENTILES)
     return wide.unpivot("service_name", list(LATENCY_PERCENTILES), "percentile", "duration_ms")
 
 

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -34,6 +35,20 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir() or configured
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Write a result that several steps read once, and read it back.
+
+    The table lies under the session's shared checkpoint folder and is removed when the
+    driver's JVM ends.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def local_session(cores: int = 8, checkpoint: str | None = None, app: str = "spantide") -> SparkSession:
     """A local session configured like the cluster jobs expect (for tests and tools)."""
     builder = (

@@ -211,12 +211,25 @@ def test_percentiles_of_large_groups_equal_exact_aggregate(spark, sf01):
     traces = latest_traces(read_table(spark, sf01, "trace_versions"))
     ps = {"p0": 0.0, "p50": 0.5, "p95": 0.95, "p99": 0.99, "p100": 1.0}
     want = {r.service_name: r for r in exact_percentiles(traces, ["service_name"], "total_duration_ms", ps).collect()}
-    for hot_rows in (3, 10**9):
-        got = percentiles_by_group(traces, ["service_name"], "total_duration_ms", ps, hot_rows=hot_rows).collect()
-        assert len(got) == len(want)
-        for r in got:
-            for name in ps:
-                assert r[name] == pytest.approx(want[r.service_name][name], rel=1e-12), (hot_rows, name)
+    got = percentiles_by_group(traces, ["service_name"], "total_duration_ms", ps, small=0).collect()
+    assert len(got) == len(want)
+    for r in got:
+        for name in ps:
+            assert r[name] == pytest.approx(want[r.service_name][name], rel=1e-12), name
+
+
+def test_percentiles_of_odd_values_equal_exact_aggregate(spark):
+    from spantide.operators.quantiles import exact_percentiles, percentiles_by_group
+
+    values = {"a": [None, None], "b": [5.0], None: [-1e300, -2.5, -0.0, 0.0, 1e-9, 1e300, None], "c": [1.0, 1.0, 1.0, 2.0], "d": [float(i % 97) - 40 for i in range(900)]}
+    rows = spark.createDataFrame([(g, v) for g, some in values.items() for v in some], "g string, v double")
+    ps = {"low": 0.0, "x": 0.33, "mid": 0.5, "high": 0.95, "top": 1.0}
+    want = {r.g: r for r in exact_percentiles(rows, ["g"], "v", ps).collect()}
+    got = {r.g: r for r in percentiles_by_group(rows, ["g"], "v", ps, small=0).collect()}
+    assert got.keys() == want.keys()
+    assert tuple(got.pop("a")) == tuple(want.pop("a")) == ("a", *[None] * len(ps))
+    for g in want:
+        assert [got[g][name] for name in ps] == pytest.approx([want[g][name] for name in ps], rel=1e-12)
 
 
 def test_approximate_figures_stay_within_their_bounds(spark, sf01):
@@ -316,7 +329,7 @@ def test_large_groups_are_cut_evenly_whatever_their_values(spark):
     rows = spark.range(20_000).select(F.when(F.col("id") % 10 > 0, "big").alias("g"), value.alias("v"))
     ps = {"low": 0.1, "mid": 0.5, "high": 0.99, "top": 1.0}
     want = {r.g: r for r in exact_percentiles(rows, ["g"], "v", ps).collect()}
-    assert {r.g: r for r in percentiles_by_group(rows, ["g"], "v", ps, hot_rows=500).collect()} == want
+    assert {r.g: r for r in percentiles_by_group(rows, ["g"], "v", ps, small=0).collect()} == want
     distinct = rows.where("g = 'big'").distinct()
     cells = with_cells(distinct, ["g"], "v", split_groups(distinct, ["g"], "v", 500)).groupBy("_cell").count()
     assert cells.agg(F.max("count")).first()[0] < 700
