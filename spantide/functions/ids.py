@@ -1,95 +1,53 @@
 """Stable ids for spans that arrive without them.
 
-A record's position ``(batch_id, span_index)`` is packed into one 64-bit number
-and scrambled with invertible xor-shift steps, so different positions always
-get different ids and a re-run gives the same ids.  A span id is that number in
-16 hex characters; a trace id adds a second, differently scrambled half.  An
-id that happens to equal an id senders supplied is re-derived with the next
-scramble round.
+An id is a digest of the record's position, so a re-run gives the same ids.  A record whose
+id is taken, by a sender or by an earlier record, draws again until its id is free.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Odd 64-bit constants xor-ed in between the shift steps of each round.
-_ROUND_KEYS = [0x5DEECE66D2B79F5, 0x1F83D9ABFB41BD6B, 0x243F6A8885A308D3, 0x13198A2E03707344]
-ROUNDS = 3
+from spantide.session import stored
 
 
-def _scramble(x: Column, key: int) -> Column:
-    """An invertible mix of a 64-bit value (xor-shifts and a constant)."""
-    x = x.bitwiseXOR(F.lit(key - (1 << 64) if key >= 1 << 63 else key).cast("long"))
-    x = x.bitwiseXOR(F.shiftrightunsigned(x, 29))
-    x = x.bitwiseXOR(F.shiftleft(x, 17))
-    x = x.bitwiseXOR(F.shiftrightunsigned(x, 31))
-    x = x.bitwiseXOR(F.shiftleft(x, 23))
-    return x.bitwiseXOR(F.shiftrightunsigned(x, 33))
+def drawn_id(kind: str, digits: int, draw: int = 0) -> Column:
+    """The id that the record at ``batch_id, span_index`` draws, in hex digits."""
+    position = F.concat_ws(":", F.lit(kind), F.lit(draw), "batch_id", "span_index")
+    return F.left(F.sha2(position, 256), F.lit(digits))
 
 
-def _hex16(x: Column) -> Column:
-    return F.lpad(F.lower(F.hex(x)), 16, "0")
-
-
-def position_key(batch_id: Column, index: Column) -> Column:
-    """(batch_id, span_index) packed into one long: the batch, the index, and the
-    index's length in bits, which tells them apart.  A pair that needs more than 58
-    bits raises an error instead of repeating another pair's key."""
-    batch, index = batch_id.cast("long"), index.cast("long")
-    bits = F.length(F.bin(index))
-    fits = (batch >= 0) & (index >= 0) & (F.length(F.bin(batch)) + bits <= 58)
-    packed = F.call_function("shiftleft", batch, bits).bitwiseOR(index)
-    return F.when(fits, F.shiftleft(packed, 5).bitwiseOR(bits.cast("long"))).otherwise(F.raise_error("batch_id and span_index need more than 58 bits").cast("long"))
-
-
-def span_id_for(key: Column, round_: int = 0) -> Column:
-    return _hex16(_scramble(key, _ROUND_KEYS[round_ % len(_ROUND_KEYS)] + 2 * round_))
-
-
-def trace_id_for(key: Column, round_: int = 0) -> Column:
-    high = _scramble(key, _ROUND_KEYS[(round_ + 1) % len(_ROUND_KEYS)] + 2 * round_ + 1)
-    return F.concat(_hex16(high), span_id_for(key, round_))
-
-
-def assign_ids(elements: DataFrame, given_ids: DataFrame) -> DataFrame:
+def assign_ids(elements: DataFrame, given_ids: DataFrame, drawn=drawn_id) -> DataFrame:
     """Fill missing ``trace_id`` / ``span_id`` of ``elements``.
 
     ``elements`` has ``batch_id, span_index, trace_id, span_id`` (NULL where
     missing); ``given_ids`` has one column ``id`` of ids supplied anywhere in the
-    input.  Each row takes the first scramble round whose ids are not supplied ids.
+    input.  No assigned id equals a supplied one or that of another record.
     """
-    key = position_key(F.col("batch_id"), F.col("span_index"))
-    rounds = elements.select(
-        "batch_id",
-        "span_index",
-        F.explode(F.array(*[F.lit(r) for r in range(ROUNDS)])).alias("_round"),
-    )
-    rounds = rounds.select(
-        "batch_id",
-        "span_index",
-        "_round",
-        F.coalesce(
-            *[F.when(F.col("_round") == r, trace_id_for(key, r)) for r in range(ROUNDS)]
-        ).alias("_trace"),
-        F.coalesce(*[F.when(F.col("_round") == r, span_id_for(key, r)) for r in range(ROUNDS)]).alias("_span"),
-    )
-    # Candidate ids are few (one pair per record lacking ids and round); the
-    # supplied ids that collide with them are found by probing the large id set
-    # with the small candidate set, which adaptive execution broadcasts.
-    proposed = rounds.select(F.col("_span").alias("_id")).unionByName(rounds.select(F.col("_trace").alias("_id")))
-    taken = given_ids.select(F.col("id").alias("_id")).join(proposed, "_id", "left_semi").distinct()
-    free = rounds.join(taken.withColumnRenamed("_id", "_span"), "_span", "left_anti")
-    free = free.join(taken.withColumnRenamed("_id", "_trace"), "_trace", "left_anti")
-    chosen = free.groupBy("batch_id", "span_index").agg(F.min_by(F.struct("_trace", "_span"), "_round").alias("_ids"))
-    out = elements.join(chosen, ["batch_id", "span_index"], "left")
-    missing_trace = F.col("trace_id").isNull()
-    missing_span = F.col("span_id").isNull()
-    return out.select(
-        "batch_id",
-        "span_index",
-        F.coalesce("trace_id", F.col("_ids._trace")).alias("trace_id"),
-        F.coalesce("span_id", F.col("_ids._span")).alias("span_id"),
+    position = ["batch_id", "span_index"]
+    pending, taken, finished, draw = elements, given_ids.select("id"), None, 0
+    while True:
+        proposed = pending.select("*", drawn("trace", 32, draw).alias("_trace"), drawn("span", 16, draw).alias("_span"))
+        for name in ("_trace", "_span"):
+            ids = proposed.select(F.col(name).alias("id"))
+            # The supplied ids are probed with the proposed ones, which are fewer.
+            used = taken.join(ids, "id", "left_semi").distinct().select(F.col("id").alias(name), F.lit(True).alias(f"_used{name}"))
+            first = F.row_number().over(Window.partitionBy(name).orderBy(*position)) == 1
+            proposed = proposed.withColumn(f"_first{name}", first).join(used, name, "left")
+        free = F.col("_first_trace") & F.col("_first_span") & F.col("_used_trace").isNull() & F.col("_used_span").isNull()
+        proposed = stored(proposed.select(*elements.columns, "_trace", "_span", free.alias("_free")))
+        done, pending = proposed.where("_free"), proposed.where("not _free").select(*elements.columns)
+        finished = done if finished is None else finished.unionByName(done)
+        if not pending.limit(1).count():
+            break
+        taken = taken.unionByName(done.select(F.explode(F.array("_trace", "_span")).alias("id")))
+        draw += 1
+    missing_trace, missing_span = F.col("trace_id").isNull(), F.col("span_id").isNull()
+    return finished.select(
+        *position,
+        F.coalesce("trace_id", "_trace").alias("trace_id"),
+        F.coalesce("span_id", "_span").alias("span_id"),
         F.when(missing_trace & missing_span, F.lit("trace_id,span_id"))
         .when(missing_trace, F.lit("trace_id"))
         .otherwise(F.lit("span_id"))

@@ -103,15 +103,38 @@ TRACE_LIST_COLUMNS = [
 ]
 
 
+def hours_of_page(traces: DataFrame, offset: int, limit: int) -> tuple[DataFrame, int, int]:
+    """The traces of the hours that rows ``offset + 1 .. offset + limit`` of the newest-first
+    list lie in, the number of traces in later hours, and the total.
+
+    Counts per hour, a row for each hour that has traces, tell where a page lies.
+    """
+    counts = traces.groupBy(F.date_trunc("hour", "start_ms").alias("hour")).agg(F.count(F.lit(1)).alias("n"))
+    before, skipped, touched = 0, 0, []
+    for row in sorted(counts.collect(), key=lambda r: r.hour, reverse=True):
+        if before + row.n <= offset:
+            skipped = before + row.n
+        elif before < offset + limit:
+            touched.append(row.hour)
+        before += row.n
+    if not touched:
+        return traces.limit(0), skipped, before
+    first, last = F.lit(touched[-1]), F.lit(touched[0])
+    return traces.where((F.col("start_ms") >= first) & (F.col("start_ms") < last + F.expr("interval 1 hour"))), skipped, before
+
+
 def trace_page(filtered: DataFrame, current_spans_of, offset: int, limit: int) -> DataFrame:
     """Rows ``offset + 1 .. offset + limit`` of the newest-first trace list, with
-    span counts and root names for just those rows."""
+    span counts and root names for just those rows, and ``total``, the length of the list.
+
+    Only the traces of the page's hours are sorted, however deep the page."""
     order = [F.col("start_ms").desc(), F.col("trace_id").asc()]
-    page = filtered.orderBy(*order).offset(offset).limit(limit)
+    near, skipped, total = hours_of_page(filtered, offset, limit)
+    page = near.orderBy(*order).offset(offset - skipped).limit(limit)
     page = page.withColumn("position", F.row_number().over(Window.orderBy(*order)) + F.lit(offset))
     spans = current_spans_of(page, limit)
     joined = page.join(span_counts(spans), "trace_id", "left").join(root_names(spans), "trace_id", "left")
-    return joined.select(
+    listed = joined.select(
         F.col("position").cast("long").alias("position"),
         "trace_id",
         "service_name",
@@ -125,6 +148,7 @@ def trace_page(filtered: DataFrame, current_spans_of, offset: int, limit: int) -
         "total_cost",
         "root_span_name",
     )
+    return listed.withColumn("total", F.lit(total).cast("long"))
 
 
 def span_summaries(current_spans: DataFrame) -> DataFrame:

@@ -4,8 +4,8 @@ and the critical path.
 Chains are resolved by pointer jumping: every unresolved node repeatedly jumps
 to its current ancestor's ancestor, so a chain of length L resolves in about
 log2(L) rounds of equi-joins on (trace_id, span_id), whatever the depth.  A
-chain that meets a missing parent, or a cycle (detected when no chain can be
-longer than the largest trace), marks its nodes as orphans.  Each round's state
+chain that meets a missing parent marks its nodes as orphans, and so does a cycle: after
+about log2 of its length rounds each of its nodes finds itself among its ancestors.  Each round's state
 is checkpointed, which cuts the lineage of the growing plan.  Joins are on span
 keys; many children of one parent are a skewed key that adaptive execution
 splits at run time.
@@ -38,15 +38,13 @@ def resolve_chains(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
     Returns ``trace_id, span_id, root_span_id, depth, path, orphan``.  Each round
     joins the still unresolved nodes with the state of their current ancestors;
     only unresolved nodes are rewritten (and checkpointed), resolved ones are kept
-    as they are.  A chain longer than its trace has nodes is a cycle.
+    as they are.  A node among its own ancestors is part of a cycle.
     """
     checkpoint_dir(nodes.sparkSession)
     base = nodes.select("trace_id", "span_id", "parent_span_id")
-    sizes = base.groupBy("trace_id").agg(F.count(F.lit(1)).alias("_limit"))
     is_root = F.col("parent_span_id").isNull()
     start = (
-        base.join(sizes, "trace_id")
-        .select(
+        base.select(
             "trace_id",
             "span_id",
             F.col("parent_span_id").alias("anc"),
@@ -57,7 +55,6 @@ def resolve_chains(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
             F.when(is_root, F.array("span_id")).alias("path"),
             is_root.alias("done"),
             F.lit(False).alias("orphan"),
-            "_limit",
         )
         .checkpoint()
     )
@@ -87,7 +84,7 @@ def resolve_chains(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
         resolved_now = ~missing & F.col("a_done") & ~F.col("a_orphan")
         jump = ~missing & ~F.col("a_done")
         dist = F.when(jump, F.col("dist") + F.col("a_dist")).otherwise(F.col("dist"))
-        looped = jump & (dist > F.col("_limit"))
+        looped = jump & ((F.col("a_anc") == F.col("span_id")) | F.array_contains("a_seg", F.col("span_id")))
         broken = missing | (F.col("a_done") & F.col("a_orphan")) | looped
         stepped = stepped.select(
             "trace_id",
@@ -100,7 +97,6 @@ def resolve_chains(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
             F.when(resolved_now, F.concat("a_path", "seg")).alias("path"),
             (resolved_now | broken).alias("done"),
             broken.alias("orphan"),
-            "_limit",
         ).checkpoint()
         resolved.append(stepped.where("done"))
         pending = stepped.where(~F.col("done"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spantide.operators import explore, search
-from spantide.operators.skew import numbered, with_scalars
+from spantide.operators.skew import numbered
 from spantide.operators.versions import latest_by_trace_id, latest_spans as resolve_spans, prefilter_identity
 from spantide.operators.versions import latest_traces as resolve_traces
 from spantide.plans.common import CURRENT_SPANS_SQL, CURRENT_TRACES_SQL, current_spans, current_traces, table
@@ -58,8 +58,7 @@ def page_traces(
     filtered = explore.filter_traces(traces, service_name, status, start_from, start_to)
     offset = (page - 1) * page_size
     rows = explore.trace_page(filtered, _spans_for(spark, base), offset, page_size)
-    total = filtered.agg(F.count(F.lit(1)).alias("total"))
-    return with_scalars(rows, total).withColumn("has_more", F.lit(offset + page_size) < F.col("total"))
+    return rows.withColumn("has_more", F.lit(offset + page_size) < F.col("total"))
 
 
 def list_traces(
@@ -71,7 +70,7 @@ def list_traces(
     if not isinstance(offset, int) or offset < 0:
         raise ValueError("offset must be a non-negative integer")
     filtered = explore.filter_traces(_traces_in(spark, base, service_name), service_name, status)
-    return explore.trace_page(filtered, _spans_for(spark, base), offset, limit)
+    return explore.trace_page(filtered, _spans_for(spark, base), offset, limit).drop("total")
 
 
 def _newest_trace_id(trace_versions: DataFrame) -> DataFrame:

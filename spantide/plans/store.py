@@ -10,7 +10,7 @@ from spantide.operators.rollup import rollup_traces
 from spantide.operators.versions import SPAN_IDENTITY, TRACE_IDENTITY, distinct_rows, latest_spans as resolve_spans
 from spantide.operators.versions import latest_traces as resolve_traces
 from spantide.plans.common import CURRENT_SPANS_SQL, CURRENT_TRACES_SQL, current_spans, table
-from spantide.sources.sinks import write_partitioned
+from spantide.sources.sinks import replace_rows, write_partitioned
 
 
 # Columns shown beside the identity by the version-resolution jobs; the compacted
@@ -46,12 +46,13 @@ def build_traces(spark: SparkSession, base: str, out: str | None = None) -> Data
     """Roll current spans up into one summary per trace.
 
     With ``out`` the trace table is written there partitioned by month of start;
-    re-running over the same input replaces the same partitions with the same rows.
+    re-running over the same input replaces the same partitions with the same rows, and a
+    trace whose start has moved to another month is stored there only.
     """
     traces = rollup_traces(current_spans(spark, base))
     if out is None:
         return traces
-    write_partitioned(traces.withColumn("month", month_key("start_time")), out, ["trace_id"])
+    replace_rows(traces.withColumn("month", month_key("start_time")), out, "trace_id")
     return spark.read.parquet(out).drop("month")
 
 

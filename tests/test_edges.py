@@ -333,3 +333,17 @@ def test_large_groups_are_cut_evenly_whatever_their_values(spark):
     distinct = rows.where("g = 'big'").distinct()
     cells = with_cells(distinct, ["g"], "v", split_groups(distinct, ["g"], "v", 500)).groupBy("_cell").count()
     assert cells.agg(F.max("count")).first()[0] < 700
+
+
+def test_deep_pages_follow_the_whole_list(spark):
+    from spantide.operators.explore import hours_of_page
+
+    start = F.timestamp_seconds(F.lit(1772323200) + F.floor(F.col("id") / 7) * 1700)
+    traces = spark.range(100).select(start.alias("start_ms"), F.col("id").alias("trace_id"))
+    order = [F.desc("start_ms"), "trace_id"]
+    whole = [r.trace_id for r in traces.orderBy(*order).collect()]
+    for offset, limit in ((0, 5), (3, 40), (50, 1), (95, 20), (100, 5), (0, 1000)):
+        near, skipped, total = hours_of_page(traces, offset, limit)
+        page = [r.trace_id for r in near.orderBy(*order).offset(offset - skipped).limit(limit).collect()]
+        assert (page, total) == (whole[offset : offset + limit], 100)
+    assert hours_of_page(traces, 50, 1)[0].count() < 25

@@ -161,14 +161,21 @@ def test_unparseable_lines_are_listed(spark):
     assert [r.line_no for r in export_log.read_export_log(df).collect()] == [1]
 
 
-def test_assigned_ids_avoid_supplied_ids(spark):
-    from spantide.functions.ids import assign_ids, position_key, span_id_for
-
-    elements = spark.createDataFrame([(5, 0, None, None), (5, 1, "t" * 32, None)], "batch_id long, span_index int, trace_id string, span_id string")
-    first_choice = elements.select(span_id_for(position_key(F.col("batch_id"), F.col("span_index"))).alias("id")).first()["id"]
-    # A supplied id made up for the test that equals the first candidate of record (5, 0).
-    given = spark.createDataFrame([(first_choice,), ("t" * 32,)], "id string")
-    rows = {r.span_index: r for r in assign_ids(elements, given).collect()}
-    assert rows[0].span_id != first_choice and len(rows[0].span_id) == 16
-    assert rows[1].trace_id == "t" * 32 and rows[1].assigned == "span_id"
-    assert rows[0].assigned == "trace_id,span_id"
+def test_assigned_ids_avoid_supplied_and_each_other(spark):
+    from spantide.functions.ids import assign_ids, drawn_id
+
+    missing = "batch_id long, span_index int, trace_id string, span_id string"
+    elements = spark.createDataFrame([(2**62, 0, None, None), (-5, 1, "t" * 32, None), (5, 7, None, "s")], missing)
+    first_choice = {r.batch_id: r.id for r in elements.select("batch_id", drawn_id("span", 16).alias("id")).collect()}
+    # A supplied id made up for the test that equals the first one drawn.
+    given = spark.createDataFrame([(first_choice[2**62],), ("t" * 32,), ("s",)], "id string")
+    rows = {r.batch_id: r for r in assign_ids(elements, given).collect()}
+    assert rows[2**62].span_id != first_choice[2**62] and len(rows[2**62].span_id) == 16 and len(rows[2**62].trace_id) == 32
+    assert rows[-5].trace_id == "t" * 32 and rows[-5].span_id == first_choice[-5]
+    assert {b: r.assigned for b, r in rows.items()} == {2**62: "trace_id,span_id", -5: "span_id", 5: "trace_id"}
+
+    # Ids so short that most records have to draw again.
+    many = spark.range(200).select(F.col("id").alias("batch_id"), F.lit(0).alias("span_index"), F.lit(None).cast("string").alias("trace_id"), F.lit(None).cast("string").alias("span_id"))
+    short = lambda kind, digits, draw: drawn_id(kind, 3, draw)
+    got = assign_ids(many, given, short).collect()
+    assert len({r.span_id for r in got}) == len({r.trace_id for r in got}) == 200

@@ -79,3 +79,14 @@ def test_call_log_tables(spark, sf01):
     assert spans.count() == stats.agg(F.sum("spans")).first()[0]
     assert traces.count() == stats.agg(F.sum("traces")).first()[0]
     assert _month_folders(os.path.join(out, "traces"))
+
+
+def test_a_trace_that_changes_month_is_stored_once(spark, tmp_path):
+    from spantide.sources.sinks import replace_rows
+
+    out = str(tmp_path / "traces")
+    table = lambda rows: spark.createDataFrame(rows, "trace_id string, n long, month int")
+    replace_rows(table([("a", 1, 202602), ("b", 1, 202602), ("c", 1, 202603), ("d", 1, 202604)]), out, "trace_id")
+    # c was alone in its month, a was not
+    replace_rows(table([("a", 2, 202605), ("c", 2, 202605)]), out, "trace_id")
+    assert sorted(map(tuple, spark.read.parquet(out).collect())) == [("a", 2, 202605), ("b", 1, 202602), ("c", 2, 202605), ("d", 1, 202604)]

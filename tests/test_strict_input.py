@@ -8,7 +8,6 @@ import json
 
 from pyspark.sql import functions as F
 
-from spantide.functions.ids import position_key
 from spantide.operators.stats import approx_distinct_traces
 from spantide.sources import export_log, ingest
 
@@ -41,12 +40,6 @@ def test_export_lines_may_start_with_a_tab_or_be_very_long(spark):
     assert {r.line_no for r in export_log.unparseable_lines(df).collect()} == {3, 4}
 
 
-def test_positions_never_share_a_key(spark):
-    pairs = [(1, 0), (0, 1 << 20), (1, 1 << 20), (0, 0), (0, 1), (1, 1), (2, 0), (1 << 30, 5), (3, (1 << 31) - 1)]
-    df = spark.createDataFrame(pairs, "b long, i long")
-    assert df.select(position_key(F.col("b"), F.col("i"))).distinct().count() == len(pairs)
-
-
 def test_small_groups_of_traces_are_counted_exactly(spark):
     rows = spark.range(3000).select((F.col("id") % 250).cast("string").alias("service_name"), F.col("id").cast("string").alias("trace_id"), F.lit(1772323200.0).alias("start_time"))
     assert {r.traces_approx for r in approx_distinct_traces(rows).collect()} == {12}

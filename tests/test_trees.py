@@ -7,6 +7,7 @@ import os
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from spantide.operators import tree
 from spantide.operators.versions import latest_spans
@@ -180,3 +181,14 @@ def test_logged_calls_are_on_their_spans_and_count(spark, tmp_path):
     done = read_table(spark, store, "span_versions").collect()[0]
     assert [c.response for c in done.llm_calls] == [None, "yes"]
     assert done.alternatives == ["a", "b"] and [e.name for e in done.events] == ["tick"]
+
+
+def test_cycles_end_within_a_few_rounds(spark):
+    """Cycles of two and three spans, with spans that hang from them, in a large trace."""
+    child = F.when(F.col("id") == 0, None).when(F.col("id").isin(1, 2), 3 - F.col("id")).when(F.col("id").isin(3, 4, 5), 3 + (F.col("id") - 2) % 3)
+    parent = F.when(F.col("id") < 6, child).when(F.col("id") < 9, F.col("id") - 5).otherwise(0)
+    nodes = spark.range(200_000).select(F.lit("t").alias("trace_id"), F.col("id").cast("string").alias("span_id"), parent.cast("string").alias("parent_span_id"))
+    found = tree.resolve_chains(nodes, max_rounds=5)
+    assert sorted(int(r.span_id) for r in found.where("orphan").collect()) == [1, 2, 3, 4, 5, 6, 7, 8]
+    unfinished = tree.resolve_chains(nodes, max_rounds=4).where("orphan").count()
+    assert unfinished == 8 and found.agg(F.max("depth")).first()[0] == 1
