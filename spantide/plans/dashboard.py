@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spantide.operators import stats, versions
-from spantide.plans.common import CURRENT_SPANS_SQL, CURRENT_TRACES_SQL, current_spans, current_traces, table
+from spantide.plans.common import CURRENT_SPANS_SQL, CURRENT_TRACES_SQL, current_spans, current_traces, run_folder, table
 from spantide.sources.sinks import write_partitioned
 
 # The reporting instant used when none is given: the end of the period the
@@ -39,13 +39,13 @@ def service_stats_window(spark: SparkSession, base: str, as_of: str = DEFAULT_AS
 def hourly_service_stats(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Per service and hour: trace and error counts and additive sums.
 
-    With ``out``, the series is also written there as a table partitioned by month.
+    The series is written to ``out``, by default a folder that lasts as long as the session,
+    as a table partitioned by month.
     """
-    series = stats.hourly_service_stats(current_traces(spark, base))
-    if out is not None:
-        write_partitioned(stats.with_hour_month(series), out, ["service_name", "hour"])
-        return spark.read.parquet(out).drop("month")
-    return series
+    out = out or run_folder(spark, "hourly-stats")
+    series = stats.with_hour_month(stats.hourly_service_stats(current_traces(spark, base)))
+    write_partitioned(series, out, ["service_name", "hour"])
+    return spark.read.schema(series.schema).parquet(out).drop("month")
 
 
 def latency_profile(spark: SparkSession, base: str) -> DataFrame:

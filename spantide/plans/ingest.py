@@ -7,18 +7,19 @@ from pyspark.sql import functions as F
 
 from spantide.plans import dashboard
 from spantide.plans.common import raw_table, run_folder
+from spantide.session import stored
 from spantide.sources import ingest, span_store
 from spantide.sources.sinks import append_partitioned
 
 STORED_KEY = ["service_name", "trace_id", "start_time", "span_id"]
 
 
-def _store(spark: SparkSession, spans: DataFrame, out: str | None, quarantine: str | None, batches: DataFrame):
-    if quarantine is not None:
-        rejects = ingest.rejected_records(batches).withColumn("day", F.to_date(F.current_timestamp()))
-        rejects.drop("day").write.mode("append").parquet(quarantine)
-    if out is not None:
-        append_partitioned(spans, out, STORED_KEY)
+def _store(spark: SparkSession, spans: DataFrame, out: str | None, quarantine: str | None, batches: DataFrame) -> DataFrame:
+    """Append spans and rejects to their tables, by default in folders that last as long as the session."""
+    ingest.rejected_records(batches).write.mode("append").parquet(quarantine or run_folder(spark, "rejects"))
+    spans = stored(spans)
+    append_partitioned(spans, out or run_folder(spark, "spans"), STORED_KEY)
+    return spans
 
 
 def ingest_span_batches(
@@ -26,12 +27,12 @@ def ingest_span_batches(
 ) -> DataFrame:
     """Accepted spans of nested-span envelopes (route /v1/ingest) as stored rows.
 
-    With ``out`` they are appended to the span table partitioned by month; with
-    ``quarantine`` rejected bodies and spans are appended there with reasons.
+    They are appended to the span table ``out``, partitioned by month, and rejected bodies and
+    spans to ``quarantine`` with reasons; both default to folders that last as long as the session.
     """
     batches = raw_table(spark, base, "span_batches").where(F.col("route") == F.lit(ingest.NESTED_ROUTE))
     spans = ingest.ingest_nested(batches)
-    _store(spark, spans, out, quarantine, batches)
+    spans = _store(spark, spans, out, quarantine, batches)
     return spans.select(
         "batch_id",
         "span_index",
@@ -54,10 +55,10 @@ def ingest_span_batches(
 
 
 def ingest_flat_spans(spark: SparkSession, base: str, out: str | None = None, quarantine: str | None = None) -> DataFrame:
-    """Accepted legacy flat spans (route /ingest) as stored rows."""
+    """Accepted legacy flat spans (route /ingest) as stored rows, written like nested ones."""
     batches = raw_table(spark, base, "span_batches").where(F.col("route") == F.lit(ingest.FLAT_ROUTE))
     spans = ingest.ingest_flat(batches)
-    _store(spark, spans, out, quarantine, batches)
+    spans = _store(spark, spans, out, quarantine, batches)
     return spans.select(
         "batch_id",
         "span_index",
@@ -81,11 +82,11 @@ def ingest_flat_spans(spark: SparkSession, base: str, out: str | None = None, qu
 def validate_records(spark: SparkSession, base: str, quarantine: str | None = None) -> DataFrame:
     """Every rejected body or span of both routes with all its reasons.
 
-    With ``quarantine`` the rejects are also written there with their raw text.
+    The rejects are appended to ``quarantine`` with their raw text, by default in a folder that
+    lasts as long as the session.
     """
-    rejects = ingest.rejected_records(raw_table(spark, base, "span_batches"))
-    if quarantine is not None:
-        rejects.write.mode("append").parquet(quarantine)
+    rejects = stored(ingest.rejected_records(raw_table(spark, base, "span_batches")))
+    rejects.write.mode("append").parquet(quarantine or run_folder(spark, "rejects"))
     return rejects.drop("raw")
 
 

@@ -9,7 +9,7 @@ from spantide.operators import spans as span_ops
 from spantide.operators.rollup import rollup_traces
 from spantide.operators.versions import SPAN_IDENTITY, TRACE_IDENTITY, distinct_rows, latest_spans as resolve_spans
 from spantide.operators.versions import latest_traces as resolve_traces
-from spantide.plans.common import CURRENT_SPANS_SQL, CURRENT_TRACES_SQL, current_spans, table
+from spantide.plans.common import CURRENT_SPANS_SQL, CURRENT_TRACES_SQL, current_spans, run_folder, table
 from spantide.sources.sinks import replace_rows, write_partitioned
 
 
@@ -22,14 +22,14 @@ LATEST_TRACE_FIELDS = ["ingest_seq", "created_at", "status", "total_duration_ms"
 def latest_spans(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Current version of every span identity, with ``start_ms``.
 
-    With ``out`` the compacted table (every column) is written there, partitioned
-    by the month of the start and sorted by identity, and read back.  Compacting
-    the output again changes nothing.
+    The compacted table (every column) is written to ``out``, by default a folder that
+    lasts as long as the session, partitioned by the month of the start and sorted by
+    identity, and read back.  Compacting the output again changes nothing.
     """
-    current = resolve_spans(table(spark, base, "span_versions"))
-    if out is not None:
-        write_partitioned(current.withColumn("month", month_key("start_ms")), out, SPAN_IDENTITY)
-        current = spark.read.parquet(out).drop("month")
+    out = out or run_folder(spark, "latest-spans")
+    current = resolve_spans(table(spark, base, "span_versions")).withColumn("month", month_key("start_ms"))
+    write_partitioned(current, out, SPAN_IDENTITY)
+    current = spark.read.schema(current.schema).parquet(out)
     return current.select(*SPAN_IDENTITY, *LATEST_SPAN_FIELDS)
 
 
@@ -45,15 +45,15 @@ def latest_traces(spark: SparkSession, base: str, out: str | None = None) -> Dat
 def build_traces(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Roll current spans up into one summary per trace.
 
-    With ``out`` the trace table is written there partitioned by month of start;
+    The trace table is written to ``out``, by default a folder that lasts as long as the
+    session, partitioned by month of start;
     re-running over the same input replaces the same partitions with the same rows, and a
     trace whose start has moved to another month is stored there only.
     """
-    traces = rollup_traces(current_spans(spark, base))
-    if out is None:
-        return traces
-    replace_rows(traces.withColumn("month", month_key("start_time")), out, "trace_id")
-    return spark.read.parquet(out).drop("month")
+    out = out or run_folder(spark, "traces")
+    traces = rollup_traces(current_spans(spark, base)).withColumn("month", month_key("start_time"))
+    replace_rows(traces, out, "trace_id")
+    return spark.read.schema(traces.schema).parquet(out).drop("month")
 
 
 def normalize_spans(spark: SparkSession, base: str) -> DataFrame:
