@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spantide.functions import (
@@ -151,8 +151,8 @@ def trace_page(filtered: DataFrame, current_spans_of, offset: int, limit: int) -
     return listed.withColumn("total", F.lit(total).cast("long"))
 
 
-def span_summaries(current_spans: DataFrame) -> DataFrame:
-    """Current spans projected to their 17 summary fields, call arrays as counts."""
+def span_summaries(current_spans: DataFrame, *extra: Column) -> DataFrame:
+    """Current spans projected to their 17 summary fields, call arrays as counts, and ``extra`` columns."""
     return current_spans.select(
         "trace_id",
         "span_id",
@@ -171,6 +171,7 @@ def span_summaries(current_spans: DataFrame) -> DataFrame:
         array_size0("tool_calls").alias("tool_calls_count"),
         array_size0("llm_calls").alias("llm_calls_count"),
         span_tokens("llm_calls").alias("total_tokens"),
+        *extra,
     )
 
 

@@ -127,9 +127,9 @@ def trace_detail(spark: SparkSession, base: str, trace_id: str | None = None) ->
         F.col("total_cost").alias("trace_cost"),
         "tags",
     )
-    spans = explore.span_summaries(_spans_for(spark, base)(ids, 1)).withColumn("_start_us", F.unix_micros("start_time"))
-    ordered = numbered(spans, ["trace_id"], ["_start_us", "span_id", "service_name"], "position").drop(
-        "_start_us", "_group_min"
+    spans = explore.span_summaries(_spans_for(spark, base)(ids, 1), F.col("start_time").alias("_start_s"))
+    ordered = numbered(spans, ["trace_id"], ["_start_s", "span_id", "service_name"], "position").drop(
+        "_start_s", "_group_min"
     )
     return header.join(ordered, "trace_id", "left")
 

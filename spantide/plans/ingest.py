@@ -17,9 +17,13 @@ STORED_KEY = ["service_name", "trace_id", "start_time", "span_id"]
 def _store(spark: SparkSession, spans: DataFrame, out: str | None, quarantine: str | None, batches: DataFrame) -> DataFrame:
     """Append spans and rejects to their tables, by default in folders that last as long as the session."""
     ingest.rejected_records(batches).write.mode("append").parquet(quarantine or run_folder(spark, "rejects"))
-    spans = stored(spans)
-    append_partitioned(spans, out or run_folder(spark, "spans"), STORED_KEY)
-    return spans
+    if out:  # the table may hold other spans
+        spans = stored(spans)
+        append_partitioned(spans, out, STORED_KEY)
+        return spans
+    folder = run_folder(spark, "spans")
+    append_partitioned(spans, folder, STORED_KEY)
+    return spark.read.schema(spans.schema).parquet(folder)
 
 
 def ingest_span_batches(

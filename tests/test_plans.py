@@ -7,7 +7,9 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from spantide.operators.versions import latest_spans
 from spantide.plans import dashboard, explore, store
+from spantide.tables import read_table
 
 
 def plan_of(df) -> str:
@@ -26,7 +28,7 @@ def test_service_and_start_filters_reach_the_scan(spark, sf01):
 
 
 def test_version_resolution_limits_before_the_shuffle(spark, sf01):
-    plan = plan_of(store.latest_spans(spark, sf01))
+    plan = plan_of(latest_spans(read_table(spark, sf01, "span_versions")))
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
