@@ -114,7 +114,8 @@ def rate_limit_replay(request_log: DataFrame, api_keys: DataFrame, hot_rows: int
     allowed while n is within the limit; a limit of 0 or less is unlimited.
     """
     df = limited_requests(request_log, api_keys).withColumn("_ts_us", F.unix_micros("ts"))
-    ranked = numbered(df, ["client", "window"], ["_ts_us", "request_id"], "_n", hot_rows)
+    minutes = request_log.select(F.date_trunc("minute", "ts").alias("window"))
+    ranked = numbered(df, ["client", "window"], ["_ts_us", "request_id"], "_n", hot_rows, minutes)
     unlimited = F.col("limit") <= 0
     allowed = unlimited | (F.col("_n") <= F.col("limit"))
     elapsed = (F.unix_micros("ts") - F.unix_micros("window")) / F.lit(1_000_000.0)

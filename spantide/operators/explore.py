@@ -175,11 +175,14 @@ def span_summaries(current_spans: DataFrame, *extra: Column) -> DataFrame:
     )
 
 
-def trace_timeline(current_spans: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+def trace_timeline(
+    current_spans: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS, received: DataFrame | None = None
+) -> DataFrame:
     """Each trace's current spans in start order: step number and offset from the
-    trace's first start.  Very large traces are numbered in time cells."""
+    trace's first start.  Very large traces are numbered in cells; ``received``, the span
+    versions, tells cheaply that there are none."""
     base = current_spans.select("trace_id", "span_id", "service_name", "start_ms", "start_time", "end_time", "kind", "name")
-    steps = numbered(base, ["trace_id"], ["start_time", "span_id", "service_name"], "step", hot_rows)
+    steps = numbered(base, ["trace_id"], ["start_time", "span_id", "service_name"], "step", hot_rows, None if received is None else received.select("trace_id"))
     return steps.select(
         "trace_id",
         "span_id",

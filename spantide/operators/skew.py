@@ -3,17 +3,17 @@
 A window partitioned by a group key sends the whole group to one task.  When one
 trace or client holds a large share of all rows that task becomes the job.  Here
 large groups ("hot" groups, more than ``hot_rows`` rows) are cut into contiguous
-cells of their first ordering value, each cell is numbered in its own window
-partition, and cell offsets (a running sum of cell sizes) make the numbering
-continuous.
+cells of the whole sort order, each cell is numbered in its own window partition, and
+cell offsets (a running sum of cell sizes) make the numbering continuous.
 
-Cells are cut by rank: their borders are approximate percentiles of the group, so cells
-hold about as many rows each, however far apart the values lie.  Only rows that share one
-value stay together.
+The borders of the cells are rows of the group: an even choice from a sample that a hash of
+the sort columns draws, so that they are the same on every run.  Since they hold all sort columns, rows
+of a single instant are spread as well.
 
 The table of hot groups has at most ``rows / hot_rows`` entries, and their borders are no
 more, so both are safe to collect and broadcast.  They are computed first, and with no hot
-group (the common case) the plain window is used.
+group (the common case) the plain window is used.  A caller can name the stored rows that its
+input comes from; if these hold no large group, the input is not computed for the question.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 DEFAULT_HOT_ROWS = 2_000_000
 #: Steps of a search among up to 2**30 borders.
 SEARCH_STEPS = [2**i for i in range(29, -1, -1)]
+#: Sampled rows from which the border of a cell is chosen.
+CELL_SAMPLE = 100
 
 
 def hot_groups(df: DataFrame, group: Sequence[str], value: str, hot_rows: int) -> DataFrame:
@@ -47,37 +49,52 @@ def collected(table: DataFrame) -> DataFrame | None:
     return table.sparkSession.createDataFrame(rows, table.schema)
 
 
-def split_groups(df: DataFrame, group: Sequence[str], value: str, hot_rows: int) -> DataFrame | None:
+def may_be_hot(source: DataFrame, hot_rows: int) -> bool:
+    """Whether rows that agree in all columns of ``source`` number more than ``hot_rows``."""
+    if source.count() <= hot_rows:
+        return False
+    return not source.groupBy(*source.columns).count().where(F.col("count") > hot_rows).isEmpty()
+
+
+def split_groups(
+    df: DataFrame, group: Sequence[str], order: Sequence[str], hot_rows: int, source: DataFrame | None = None
+) -> DataFrame | None:
     """The hot groups with ``_g_borders``, which cut each into cells of about ``hot_rows``
-    rows; None if there are none."""
-    hot = collected(hot_groups(df, group, value, hot_rows))
+    rows; None if there are none.
+
+    ``source``, if given, has some columns of ``group`` and at least the rows of ``df``.
+    """
+    if source is not None and not may_be_hot(source, hot_rows):
+        return None
+    hot = collected(hot_groups(df, group, order[0], hot_rows))
     if hot is None:
         return None
-    cells = F.ceil(F.col("_g_rows") / F.lit(hot_rows))
-    most = hot.agg(F.max(cells)).first()[0]
-    fractions = F.array(*[F.lit(i / most) for i in range(1, most)])
-    borders = (
-        df.join(F.broadcast(hot), list(group))
+    drawn = F.pmod(F.xxhash64(*order), F.lit(max(1, hot_rows // CELL_SAMPLE))) == 0
+    sample = (
+        df.where(drawn)
+        .join(F.broadcast(hot), list(group))
         .groupBy(*group, "_g_min", "_g_rows")
-        .agg(F.percentile_approx(value, fractions, max(10_000, 4 * most)).alias("_all"))
+        .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_sample"))
     )
-    # A smaller group keeps only as many of the evenly spaced borders as it has cells.
-    needed = F.filter("_all", lambda _, i: F.floor((i + 1) * cells / most) > F.floor(i * cells / most))
-    return collected(borders.select(*group, "_g_min", needed.alias("_g_borders")))
+    cells = F.ceil(F.col("_g_rows") / F.lit(hot_rows))
+    borders = F.transform(
+        F.sequence(F.lit(1), cells - 1), lambda i: F.get("_sample", F.floor(i * F.size("_sample") / cells).cast("int"))
+    )
+    return collected(sample.select(*group, "_g_min", borders.alias("_g_borders")))
 
 
-def with_cells(df: DataFrame, group: Sequence[str], value: str, hot: DataFrame | None) -> DataFrame:
+def with_cells(df: DataFrame, group: Sequence[str], order: Sequence[str], hot: DataFrame | None) -> DataFrame:
     """Add ``_cell`` (0 for ordinary groups) and ``_g_min`` for hot groups.
 
     ``hot`` comes from :func:`split_groups`; a row's cell is the number of borders up to
-    its value, so cells follow the order of the values.
+    it, so cells follow the sort order.
     """
     if hot is None:
         return df.withColumn("_cell", F.lit(0)).withColumn("_g_min", F.lit(None).cast("double"))
     cell = F.aggregate(
         F.array(*[F.lit(step) for step in SEARCH_STEPS]),
         F.lit(0),
-        lambda found, step: F.when(F.get("_g_borders", found + step - 1) <= F.col(value), found + step).otherwise(found),
+        lambda found, step: F.when(F.get("_g_borders", found + step - 1) <= F.struct(*order), found + step).otherwise(found),
     )
     return df.join(F.broadcast(hot), list(group), "left").withColumn("_cell", cell).drop("_g_borders")
 
@@ -98,15 +115,16 @@ def numbered(
     order: Sequence[str],
     out: str,
     hot_rows: int = DEFAULT_HOT_ROWS,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``out``: the 1-based position of each row within ``group`` by ``order``.
 
     ``order[0]`` must be numeric (a time) and not NULL.  Also adds ``_group_min``:
     the smallest ``order[0]`` of the group, which callers often need beside the
-    position.
+    position.  ``source`` is as in :func:`split_groups`.
     """
     value = order[0]
-    hot = split_groups(df, group, value, hot_rows)
+    hot = split_groups(df, group, order, hot_rows, source)
     if hot is None:
         w = Window.partitionBy(*group).orderBy(*[F.col(c) for c in order])
         return df.select(
@@ -114,7 +132,7 @@ def numbered(
             F.row_number().over(w).cast("long").alias(out),
             F.min(value).over(Window.partitionBy(*group)).alias("_group_min"),
         )
-    cells = _with_offsets(with_cells(df, group, value, hot), group, F.count(F.lit(1)))
+    cells = _with_offsets(with_cells(df, group, order, hot), group, F.count(F.lit(1)))
     w = Window.partitionBy(*group, "_cell").orderBy(*[F.col(c) for c in order])
     cell_min = F.min(value).over(Window.partitionBy(*group, "_cell"))
     return cells.select(
@@ -124,19 +142,6 @@ def numbered(
     )
 
 
-def running_total(
-    df: DataFrame, group: Sequence[str], value: str, weight: str, out: str, hot_rows: int = DEFAULT_HOT_ROWS
-) -> DataFrame:
-    """Add ``out``: the sum of ``weight`` over the group's rows up to this ``value``.
-
-    Values must be distinct within a group.
-    """
-    cells = with_cells(df, group, value, split_groups(df, group, value, hot_rows))
-    w = Window.partitionBy(*group, "_cell").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    total = F.sum(weight).over(w) + F.col("_cell_offset")
-    return _with_offsets(cells, group, F.sum(weight)).select(*df.columns, total.alias(out))
-
-
 def salted(df: DataFrame, group: Sequence[str], target_rows: int, seed_cols: Sequence[str | Column]) -> DataFrame:
     """Add ``_salt`` so that each (group, salt) holds at most about ``target_rows`` rows.
 

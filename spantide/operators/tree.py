@@ -176,8 +176,9 @@ def span_self_time(current_spans: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -
         F.least("c_end", "p_end").alias("e"),
     ).where(F.col("e") > F.col("s"))
     family = ["trace_id", "parent_span_id", "p_service", "p_start_ms"]
-    hot = split_groups(clipped, family, "s", hot_rows)
-    cells = with_cells(clipped, family, "s", hot)
+    by_start = ["s", "e", "c_id"]
+    hot = split_groups(clipped, family, by_start, hot_rows)
+    cells = with_cells(clipped, family, by_start, hot)
     if hot is None:
         cells = cells.withColumn("_carry", F.lit(None).cast("double"))
     else:
@@ -186,7 +187,7 @@ def span_self_time(current_spans: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -
         # Only very large families have cells: a bounded table, broadcast.
         carry = cell_max.select(*family, "_cell", F.max("_cell_max").over(earlier).alias("_carry"))
         cells = cells.join(F.broadcast(carry), [*family, "_cell"], "left")
-    before = Window.partitionBy(*family, "_cell").orderBy("s", "e", "c_id").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*family, "_cell").orderBy(*by_start).rowsBetween(Window.unboundedPreceding, -1)
     reach = F.greatest(F.max("e").over(before), F.col("_carry"))
     added = F.greatest(F.lit(0.0), F.col("e") - F.greatest(F.col("s"), F.coalesce(reach, F.col("s"))))
     covered = cells.select(*family, added.alias("_added")).groupBy(*family).agg(

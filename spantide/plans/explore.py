@@ -128,7 +128,8 @@ def trace_detail(spark: SparkSession, base: str, trace_id: str | None = None) ->
         "tags",
     )
     spans = explore.span_summaries(_spans_for(spark, base)(ids, 1), F.col("start_time").alias("_start_s"))
-    ordered = numbered(spans, ["trace_id"], ["_start_s", "span_id", "service_name"], "position").drop(
+    received = table(spark, base, "span_versions").join(F.broadcast(ids), "trace_id", "left_semi").select("trace_id")
+    ordered = numbered(spans, ["trace_id"], ["_start_s", "span_id", "service_name"], "position", source=received).drop(
         "_start_s", "_group_min"
     )
     return header.join(ordered, "trace_id", "left")
@@ -151,7 +152,7 @@ def trace_root_names(spark: SparkSession, base: str) -> DataFrame:
 
 def trace_timeline(spark: SparkSession, base: str) -> DataFrame:
     """Each trace's current spans with step number and offset from the trace start."""
-    return explore.trace_timeline(current_spans(spark, base))
+    return explore.trace_timeline(current_spans(spark, base), received=table(spark, base, "span_versions"))
 
 
 def late_spans(spark: SparkSession, base: str) -> DataFrame:

@@ -157,6 +157,26 @@ def test_numbering_with_hot_groups_equals_plain_window(spark, sf01):
     assert plain.exceptAll(split).count() == 0 and split.exceptAll(plain).count() == 0
 
 
+def test_rows_of_one_instant_are_spread_and_numbered(spark):
+    from spantide.operators.skew import split_groups, with_cells
+
+    rows = spark.range(20_000).select(F.lit("t").alias("g"), F.lit(5.0).alias("at"), F.col("id").cast("string").alias("name"))
+    rows = rows.union(spark.createDataFrame([("t", 1.0, None), ("t", 5.0, None), ("small", 2.0, "x"), (None, 3.0, "y")], "g string, at double, name string"))
+    order = ["at", "name"]
+    cells = with_cells(rows, ["g"], order, split_groups(rows, ["g"], order, 1000)).where("g = 't'").groupBy("_cell").count()
+    assert cells.agg(F.max("count")).first()[0] < 1500
+    plain = numbered(rows, ["g"], order, "n")
+    split = numbered(rows, ["g"], order, "n", hot_rows=1000, source=rows.select("g"))
+    assert plain.exceptAll(split).count() == 0 and split.exceptAll(plain).count() == 0
+
+
+def test_stored_rows_tell_that_no_group_is_large(spark):
+    from spantide.operators.skew import may_be_hot
+
+    rows = spark.range(100).select((F.col("id") % 10).alias("g"))
+    assert [may_be_hot(rows, n) for n in (9, 10, 100)] == [True, False, False]
+
+
 def test_similar_failure_ranks_identical_text_first(spark):
     rows = [
         {"span_id": "q", "status": "error", "error_type": "Timeout", "error_message": "upstream search timed out",
@@ -331,7 +351,7 @@ def test_large_groups_are_cut_evenly_whatever_their_values(spark):
     want = {r.g: r for r in exact_percentiles(rows, ["g"], "v", ps).collect()}
     assert {r.g: r for r in percentiles_by_group(rows, ["g"], "v", ps, small=0).collect()} == want
     distinct = rows.where("g = 'big'").distinct()
-    cells = with_cells(distinct, ["g"], "v", split_groups(distinct, ["g"], "v", 500)).groupBy("_cell").count()
+    cells = with_cells(distinct, ["g"], ["v"], split_groups(distinct, ["g"], ["v"], 500)).groupBy("_cell").count()
     assert cells.agg(F.max("count")).first()[0] < 700
 
 
