@@ -1,56 +1,76 @@
 """Find the licence of every file: from its own notices, else from the nearest directory above.
 
-Sentences that may be notices are compared with templates by the cosine of sparse TF-IDF
-vectors.  A licence found in a file such as LICENSE holds for its directory and all
+The header comment of a file, or the whole text of a licence file, is compared with
+templates by the cosine of sparse TF-IDF vectors, and so are its paragraphs and sentences.
+A licence found in a file such as LICENSE holds for its directory and all
 those below that have none of their own.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Usual notices and opening lines of common licences.
-TEMPLATES = [
-    ("MIT", "Released under the MIT License"),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("Apache-2.0", "You may not use this file except in compliance with the License"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2"),
-    ("LGPL-3.0", "Licensed under the GNU Lesser General Public License, version 3"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
-    ("CC0-1.0", "Dedicated to the public domain under CC0 1.0"),
-    ("proprietary", "All rights reserved"),
-]
-#: Every template's sentences hold one of these.
-HINT = r"(?i)licen[cs]e|permi|redistribut|public domain|rights"
+from spantide.llm.license_texts import TEMPLATES
+
+#: Every template holds one of these, and so does every part of a text that is compared.
+HINT = r"(?i)licen[cs]e|permission|redistribut|public\W+domain|rights\W+reserved"
 #: Names of files whose licence holds for their directory.
 LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice)[^/]*$"
+#: Comment signs at the start of a line.
+COMMENT = r"(?m)^[ \t]*+(?:#++|//++|/?\*++/?|--++|;++|%++|<!--)"
+#: The lines before the first that is neither blank nor a comment.
+LINE_COMMENTS = r"^(?:[ \t]*+(?:#|//|--|;|%)[^\n]*+(?:\n|$)|[ \t\r]*+\n)*+"
+#: Signs around a comment of several lines.
+BLOCK_COMMENTS = [("/*", "*/"), ("<!--", "-->"), ('"""', '"""')]
 
 
 def _terms(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[a-z]+|[0-9]+(?:\.[0-9]+)*"), F.lit(0))
 
 
+def header(text: Column) -> Column:
+    """The comment that a file begins with; empty if there is none."""
+    start = F.ltrim(text)
+    found = F.regexp_extract(text, LINE_COMMENTS, 0)
+    for opening, closing in BLOCK_COMMENTS:
+        found = F.when(start.startswith(opening), F.substring_index(F.substr(start, F.lit(len(opening) + 1)), closing, 1)).otherwise(found)
+    return found
+
+
+def read_templates(spark: SparkSession, folder: str) -> list[tuple[str, str]]:
+    """Further templates from a folder with one file per licence, named by it (``GPL-3.0.txt``)."""
+    name = F.regexp_extract("_metadata.file_name", r"^(.*?)(\.txt)?$", 1)
+    return [tuple(row) for row in spark.read.text(folder, wholetext=True).select(name, "value").collect()]
+
+
+def _parts(files: DataFrame) -> DataFrame:
+    """What is compared: ``path``, ``level`` (2: header or licence file, 1: paragraph, 0: sentence) and ``part``."""
+    plain = lambda text: F.regexp_replace(text, COMMENT, "")
+    whole = F.when(F.col("path").rlike(LICENSE_FILE), F.col("text")).otherwise(header(F.col("text")))
+    # a paragraph of one line is a sentence or several, which are compared anyway
+    paragraphs = F.filter(F.split("plain", r"\n[ \t\r]*+\n"), lambda p: F.trim(p).contains("\n"))
+    sentences = F.split("plain", r"\n|(?<=\w[.;:?])\s+")
+    levels = [F.array(plain(whole)), paragraphs, sentences]
+    parts = F.flatten(F.array(*[
+        F.transform(F.filter(texts, lambda t: t.rlike(HINT)), lambda t: F.struct(F.lit(level).alias("level"), t.alias("part")))
+        for level, texts in zip((2, 1, 0), levels)
+    ]))
+    return files.where(F.col("text").rlike(HINT)).select("path", "text", plain("text").alias("plain")).select("path", F.inline(parts))
+
+
 def license_notices(files: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, least: float = 0.75) -> DataFrame:
     """The best match in each file that has one: ``path``, ``license`` and ``score``.
 
-    Whole texts are searched, sentence by sentence.  Inverse document frequencies come from
-    all candidate sentences; a word of no template weighs as much as the commonest.
+    A match of the header or the whole licence file comes before one of a paragraph, and that before
+    one of a sentence, since licences share sentences.  Whole texts are searched.  Inverse document
+    frequencies come from all parts compared; a word of no template weighs as much as the commonest.
     Only the templates' own words are broadcast.  Rows of one path count as one file.
     """
     spark = files.sparkSession
-    sentences = F.filter(F.split("text", r"\n|(?<=\w[.;:?])\s+"), lambda s: s.rlike(HINT))
     words = (
-        files.select("path", F.posexplode(sentences).alias("at", "sentence"))
-        .select("path", "at", F.xxhash64("sentence").alias("of"), F.explode(_terms(F.col("sentence"))).alias("term"))
-        .groupBy("path", "at", "of", "term").agg(F.count("*").alias("n"))
+        _parts(files).select("path", "level", F.xxhash64("part").alias("of"), F.explode(_terms(F.col("part"))).alias("term"))
+        .groupBy("path", "level", "of", "term").agg(F.count("*").alias("n"))
     )
     given = spark.createDataFrame([(i, name, text) for i, (name, text) in enumerate(templates)], "template int, license string, text string")
     given = given.select("template", "license", F.explode(_terms(F.col("text"))).alias("term")).groupBy("template", "license", "term").agg(F.count("*").alias("times"))
@@ -61,13 +81,20 @@ def license_notices(files: DataFrame, templates: list[tuple[str, str]] = TEMPLAT
     rarity = known.join(seen, "term", "left").join(F.broadcast(most)).select("term", (1 + F.log((1 + F.coalesce("most", F.lit(0))) / (1 + F.coalesce("seen", F.lit(0))))).alias("weight"))
     weighed = given.join(rarity, "term").withColumn("part", F.col("times") * F.col("weight"))
     norms = weighed.groupBy("template").agg(F.sqrt(F.sum(F.col("part") * F.col("part"))).alias("template_norm"))
-    vectors = weighed.join(norms, "template").groupBy("term", "weight").agg(F.collect_list(F.struct("template", (F.col("part") / F.col("template_norm")).alias("part"))).alias("parts"))
+    by_template = F.map_from_entries(F.collect_list(F.struct("template", (F.col("part") / F.col("template_norm")).alias("part"))))
+    every = F.sequence(F.lit(0), F.lit(len(templates) - 1))
+    vectors = weighed.join(norms, "template").groupBy("term", "weight").agg(by_template.alias("parts"))
+    vectors = vectors.select("term", "weight", F.transform(every, lambda i: F.coalesce(F.element_at("parts", i), F.lit(0.0))).alias("parts"))
     matched = words.join(F.broadcast(vectors), "term", "left").withColumn("own", F.col("n") * F.coalesce("weight", F.lit(1.0)))
-    size = F.sqrt(F.sum(F.col("own") * F.col("own")))
-    dots = [F.sum(F.col("own") * F.coalesce(F.element_at(F.map_from_entries("parts"), i), F.lit(0.0))) for i in range(len(templates))]
-    scores = F.array(*[F.struct((F.coalesce(d, F.lit(0.0)) / size).alias("score"), F.lit(name).alias("license")) for d, (name, _) in zip(dots, templates)])
-    best = matched.groupBy("path", "at", "of").agg(F.array_max(scores).alias("best"))
-    return best.groupBy("path").agg(F.max("best").alias("best")).select("path", "best.license", "best.score").where(F.col("score") >= least)
+    dots = F.array(*[F.coalesce(F.sum(F.col("own") * F.get("parts", F.lit(i))), F.lit(0.0)) for i in range(len(templates))])
+    compared = matched.groupBy("path", "level", "of").agg(dots.alias("dots"), F.sqrt(F.sum(F.col("own") * F.col("own"))).alias("size"))
+    closest = F.array_max("dots")
+    names = F.array(*[F.lit(name) for name, _ in templates])
+    found = compared.select(
+        "path", "level", (closest / F.col("size")).alias("score"), F.get(names, (F.array_position("dots", closest) - 1).cast("int")).alias("license")
+    )
+    best = found.where(F.col("score") >= least).groupBy("path").agg(F.max(F.struct("level", "score", "license")).alias("best"))
+    return best.select("path", "best.license", "best.score")
 
 
 def scan_licenses(files: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, least: float = 0.75) -> DataFrame:
