@@ -58,13 +58,13 @@ def _grams(url: Column) -> Column:
     return F.transform(F.sequence(F.lit(1), F.length(text) - (ORDER - 1)), lambda i: F.substring(text, i, F.lit(ORDER)))
 
 
-def fit_chains(labelled: DataFrame, min_share: float = 1e-5) -> DataFrame:
+def fit_chains(labelled: DataFrame, min_count: int = 2) -> DataFrame:
     """Log-likelihood ratio of every n-gram's last character after the others.
 
     ``labelled`` has ``url`` and ``accepted``.  Each order is smoothed with the next
-    shorter one (Witten-Bell).  N-grams of two and more characters need a share of
-    ``min_share`` of all positions, which bounds the model to ``ORDER / min_share``
-    rows whatever the input; rarer ones fall back to a shorter context.
+    shorter one (Witten-Bell).  N-grams of two and more characters that were seen fewer than
+    ``min_count`` times fall back to a shorter context.  The model grows with the input up to
+    what the folded alphabet allows: 40 ** 4 n-grams, nearly all of them of four characters.
     """
     good = F.col("accepted").cast("long")
     full = stored(
@@ -73,7 +73,6 @@ def fit_chains(labelled: DataFrame, min_share: float = 1e-5) -> DataFrame:
         .groupBy("gram")
         .agg(F.sum(good).alias("good"), F.sum(1 - good).alias("bad"))
     )
-    total = full.agg(F.coalesce(F.sum(F.col("good") + F.col("bad")), F.lit(0))).first()[0]
     shorter = None
     levels = []
     for n in range(1, ORDER + 1):
@@ -91,7 +90,7 @@ def fit_chains(labelled: DataFrame, min_share: float = 1e-5) -> DataFrame:
             weight = F.greatest(F.col(f"{s}_kinds"), F.lit(1))
             level = level.withColumn(f"{s}_p", (F.col(s) + weight * F.col(f"{s}_below")) / (F.col(f"{s}_all") + weight))
         shorter = level.select("gram", "good", "bad", "good_p", "bad_p")
-        levels.append(shorter if n == 1 else shorter.where((F.col("good") + F.col("bad")) >= max(2, total * min_share)))
+        levels.append(shorter if n == 1 else shorter.where((F.col("good") + F.col("bad")) >= min_count))
     model = levels[0]
     for level in levels[1:]:
         model = model.unionByName(level)

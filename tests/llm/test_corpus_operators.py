@@ -74,6 +74,13 @@ def test_url_model_separates_held_out_hosts(spark):
     assert {r.page_id: r.verdict for r in url_filter.filter_urls(pages, [], labelled=labelled).collect()} == {1: "allow", 2: "block"}
 
 
+def test_url_model_keeps_rare_strings_of_a_large_input(spark):
+    usual = spark.range(20_000).select(F.lit("http://example.org/some/usual/page.html").alias("url"), (F.col("id") % 2 == 0).alias("accepted"))
+    rare = spark.createDataFrame([("http://zqxj.org", False)] * 2 + [("http://kwvy.org", True)], usual.schema)
+    ratio = {r.gram: r.ratio for r in url_filter.fit_chains(usual.union(rare)).collect()}
+    assert ratio["zqxj"] < 0 and "kwvy" not in ratio and abs(ratio["usua"]) < 0.01
+
+
 def test_secrets_by_shape_and_by_tokens(spark):
     digest, noise = "0123456789abcdef" * 2, "xK9fQ2vLz7Rp4TnW8bYc3HjM6sDg"
     texts = {
