@@ -9,12 +9,15 @@ length.  Every vector that is left gets its exact product.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spantide.llm.common import stored
+
 #: From this cosine threshold on, coordinates prune better than length.
 BY_COORDINATE = 0.8
 NONE = np.iinfo(np.int64).min
@@ -114,7 +117,8 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str
     hold a null or non-finite component take no part.
 
     The queries are held in blocks of ``block`` rows, the only data that is broadcast; every
-    block meets all vectors in one pass.  Vectors are range-partitioned by length, longest
+    block meets all vectors in one pass.  With several blocks, each is searched and its result
+    stored before the next is read, so the driver holds one at a time.  Vectors are range-partitioned by length, longest
     first within a task, in groups of ``group``; equal lengths are spread by id.
     """
     spark = vectors.sparkSession
@@ -124,14 +128,22 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str
     by_length = usable(vectors).withColumn("length", length).repartitionByRange(parts, F.desc("length"), F.xxhash64("id")).sortWithinPartitions(F.desc("length"))
     longest = usable(vectors).withColumn("length", length).orderBy(F.desc("length"), "id").limit(group).toPandas()
     asked = usable(queries)
-    blocks = -(-asked.count() // block)
-    found = None
-    for i in range(max(1, blocks)):
-        some = asked.where(F.pmod(F.xxhash64("id"), F.lit(max(1, blocks))) == i).toPandas()
-        part = by_length.select("id", "vector").mapInPandas(_search(spark, some, longest, k, group), "query_id long, vec_id long, score long")
-        found = part if found is None else found.unionByName(part)
+    blocks = max(1, -(-asked.count() // block))
     rank = F.expr("row_number() over (partition by query_id order by score desc, vec_id)").cast("int")
-    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    by_length = by_length.select("id", "vector")
+    if blocks > 1:
+        by_length = stored(by_length)
+    found = []
+    for i in range(blocks):
+        some = asked.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == i).toPandas()
+        search, shared = _search(spark, some, longest, k, group)
+        part = by_length.mapInPandas(search, "query_id long, vec_id long, score long")
+        part = part.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+        if blocks > 1:
+            part = stored(part)
+            shared.destroy()
+        found.append(part)
+    return reduce(DataFrame.unionByName, found)
 
 
 def _search(spark, some: pd.DataFrame, longest: pd.DataFrame, k: int, group: int):
@@ -162,4 +174,4 @@ def _search(spark, some: pd.DataFrame, longest: pd.DataFrame, k: int, group: int
         if searcher is not None:
             yield searcher.found()
 
-    return search
+    return search, shared
