@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spantide.plans import dashboard
-from spantide.plans.common import raw_table, run_folder
+from spantide.plans.common import raw_table, run_folder, table
 from spantide.session import stored
 from spantide.sources import ingest, span_store
 from spantide.sources.sinks import append_partitioned
@@ -111,7 +111,8 @@ def ingest_to_service_stats(
     store = out or run_folder(spark, "ingested")
     batches = raw_table(spark, base, "span_batches")
     ingest.rejected_records(batches).write.parquet(f"{store}/quarantine")
-    span_store.append_spans(span_store.ingested_versions(ingest.ingest_all(batches)), store)
+    versions = span_store.ingested_versions(ingest.ingest_all(batches))
+    span_store.append_spans(span_store.numbered_versions(versions, table(spark, base, "span_batches")), store)
     span_store.write_traces(span_store.trace_summaries(span_store.stored_spans(spark, store)), store)
     return dashboard.service_stats(spark, store, service_name)
 

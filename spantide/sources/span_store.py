@@ -8,7 +8,7 @@ spans may state them without listing calls.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,6 +16,7 @@ from spantide.functions import array_size0, epoch_to_ms_timestamp, month_key, sp
 from spantide.operators.rollup import finish_rollup, rollup_aggregates
 from spantide.operators.versions import SPAN_IDENTITY, latest_spans
 from spantide.schemas import SPAN_COLUMNS, SPAN_VERSIONS, TRACE_COLUMNS
+from spantide.session import stored
 from spantide.sources.sinks import append_partitioned
 from spantide.tables import table_path
 
@@ -25,19 +26,16 @@ STATED_TOTALS = ["total_tokens", "total_cost"]
 # 26 bits hold every position in a body.
 INDEX_BITS = 26
 
+# Bits that a row's place in its partition takes in ``monotonically_increasing_id``.
+PLACE_BITS = 33
 
-def receipt_number(batch_id: Column, span_index: Column) -> Column:
-    """A number that orders spans by request, then by position in its body."""
-    fits = (batch_id >= 0) & (batch_id < F.lit(2 ** (63 - INDEX_BITS)))
-    number = F.shiftleft(batch_id.cast("long"), INDEX_BITS) + span_index
-    return F.when(fits, number).otherwise(F.raise_error(F.concat(F.lit("request number out of range: "), batch_id.cast("string"))))
 
-
-def ingested_versions(stored: DataFrame) -> DataFrame:
-    """Accepted spans in the layout of ``span_versions``."""
+def ingested_versions(accepted: DataFrame) -> DataFrame:
+    """Accepted spans in the layout of ``span_versions``, but with an ``ingest_seq`` that holds
+    ``batch_id`` and ``span_index``, which orders spans by request, then by position in its body."""
     times = {c: to_epoch_seconds(c).alias(c) for c in ("start_time", "end_time")}
-    return stored.select(
-        receipt_number(F.col("batch_id"), F.col("span_index")).alias("ingest_seq"),
+    return accepted.select(
+        F.struct("batch_id", "span_index").alias("ingest_seq"),
         "created_at",
         *[times.get(c, F.col(c)) for c in SPAN_COLUMNS],
         *STATED_TOTALS,
@@ -45,6 +43,28 @@ def ingested_versions(stored: DataFrame) -> DataFrame:
     )
 
 
+def request_places(requests: DataFrame) -> DataFrame:
+    """Every distinct ``batch_id`` with its ``place`` in their order, from 0."""
+    ordered = requests.select("batch_id").distinct().repartitionByRange("batch_id").sortWithinPartitions("batch_id")
+    rows = stored(ordered.select("batch_id", F.monotonically_increasing_id().alias("_row")))
+    rows = rows.select("batch_id", F.shiftright("_row", PLACE_BITS).alias("_part"), F.col("_row").bitwiseAND(F.lit(2**PLACE_BITS - 1)).alias("_row"))
+    # one row per partition
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = rows.groupBy("_part").count().select("_part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_before"))
+    return rows.join(F.broadcast(before), "_part").select("batch_id", (F.col("_before") + F.col("_row")).alias("place"))
+
+
+def numbered_versions(versions: DataFrame, requests: DataFrame) -> DataFrame:
+    """:func:`ingested_versions` with a number for ``ingest_seq`` that keeps its order, whatever the batch ids.
+
+    ``requests`` has the ``batch_id`` of every request of the store.
+    """
+    places = request_places(requests).withColumnRenamed("batch_id", "_request")
+    number = F.shiftleft("place", INDEX_BITS) + F.col("ingest_seq.span_index")
+    joined = versions.join(places, F.col("ingest_seq.batch_id").eqNullSafe(F.col("_request")))
+    return joined.withColumn("ingest_seq", number).select(*versions.columns)
+
+
 def with_totals(spans: DataFrame) -> DataFrame:
     """Spans in the layout of ``span_versions`` with totals from their calls, and their month."""
     return spans.withColumns(

@@ -186,3 +186,15 @@ def test_ingested_spans_are_read_by_every_query(spark, tmp_path):
 
     _, again = _store_of(spark, tmp_path, "twice", _batches(spark, requests + requests))
     assert again == stats
+
+
+def test_requests_with_any_batch_id_are_stored_in_their_order(spark, tmp_path):
+    # Requests made up for the test, received at one instant: the greatest batch id and position win.
+    step = {"trace_id": "t1", "span_id": "a", "name": "run", "start_time": 1772323200.0, "end_time": 1772323204.0}
+    body = lambda *states: json.dumps({"spans": [{**step, "status": s} for s in states], "service_name": "svc"})
+    rows = _batches(spark, [("/v1/ingest", body("error", "ok")), ("/v1/ingest", body("error")), ("/v1/ingest", body("ok", "error"))]).collect()
+    batches = spark.createDataFrame([(i, *r[1:]) for i, r in zip((2**62, -5, 2**40), rows)], SPAN_BATCHES)
+    store, stats = _store_of(spark, tmp_path, "far", batches)
+    assert [r[:4] for r in stats] == [("svc", 1, 1, 0)]
+    versions = spark.read.parquet(f"{store}/span_versions.parquet").orderBy("ingest_seq").collect()
+    assert [r.status for r in versions] == ["error", "ok", "error", "error", "ok"]
