@@ -201,3 +201,11 @@ def test_request_hours_do_not_depend_on_batches_or_stops(spark, sf001, tmp_path)
         run_available(jobs.start_request_hours(spark, source, out, progress, max_files_per_trigger=1))
     expected = streams.stream_ingest_to_hourly_stats(spark, sf001).toPandas()
     assert_same_rows(jobs.current_request_hours(spark, out), expected)
+
+
+def test_request_hours_take_any_batch_id(spark, sf001, tmp_path):
+    requests = spark.read.parquet(os.path.join(sf001, "span_batches.parquet"))
+    source, out, progress = str(tmp_path / "requests"), str(tmp_path / "out"), str(tmp_path / "progress")
+    requests.withColumn("batch_id", F.col("batch_id") + 2**60).write.parquet(source)
+    run_available(jobs.start_request_hours(spark, source, out, progress))
+    assert_same_rows(jobs.current_request_hours(spark, out), streams.stream_ingest_to_hourly_stats(spark, sf001).toPandas())
