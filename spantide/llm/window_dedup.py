@@ -16,16 +16,46 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Words of a minimiser, and words handled at once in a task.
-GROUP, CHUNK = 3, 500_000
+#: Words of a minimiser, and words (of some ``WORD_BYTES``) handled at once in a task.
+GROUP, CHUNK, WORD_BYTES = 3, 500_000, 6
 #: Minimisers that hold more than this share of a chunk are avoided where a window has another.
 FREQUENT, SLOTS = 1 / 2000, 1 << 20
 
+_SPACES = b"\t\n\x0b\x0c\r"
+_TO_SPACE = bytes.maketrans(_SPACES, b" " * len(_SPACES))
+_IS_BREAK = np.isin(np.arange(256), list(b" " + _SPACES))
+#: Keeps the first 0 to 8 bytes of a little-endian number.
+_FIRST_BYTES = np.array([(1 << 8 * i) - 1 for i in range(9)], np.uint64)
 
-def word_hashes(words: list[bytes]) -> np.ndarray:
+
+def word_places(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """First byte and end of every word."""
+    inside = np.zeros(len(text) + 2, bool)
+    inside[1:-1] = ~_IS_BREAK[np.frombuffer(text, np.uint8)]
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    return edges[::2], edges[1::2]
+
+
+def word_hashes(text: bytes, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of every word, taken from eight bytes of all words at a time; very long words are hashed one by one."""
     import xxhash
 
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    padded = text + bytes(8)
+    eight = np.ndarray((len(text) + 1,), "<u8", padded, strides=(1,))
+    length = (end - begin).astype(np.uint64)
+    hashes = length * np.uint64(0x9E3779B97F4A7C15)
+    left, at = np.arange(len(begin)), 0
+    while at < 64 and len(left):
+        size = np.minimum(length[left] - np.uint64(at), np.uint64(8)).astype(np.int64)
+        mixed = hashes[left] ^ (eight[begin[left] + at] & _FIRST_BYTES[size])
+        mixed = (mixed ^ (mixed >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+        mixed = (mixed ^ (mixed >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+        hashes[left] = mixed ^ (mixed >> np.uint64(31))
+        at += 8
+        left = left[length[left] > at]
+    for i in left.tolist():
+        hashes[i] = xxhash.xxh3_64_intdigest(text[begin[i] : end[i]])
+    return hashes
 
 
 def rolling(hashes: np.ndarray, n: int) -> np.ndarray:
@@ -50,9 +80,15 @@ def window_least(values: np.ndarray, n: int) -> np.ndarray:
 def least_owner(hashes: np.ndarray, starts: np.ndarray, docs: np.ndarray, window: int) -> np.ndarray:
     """For the window at each of ``starts``, the smallest document among all equal windows.
 
-    Windows are sorted by hash and compared word by word.
+    Windows whose hash may repeat are sorted by it and compared word by word.
     """
     keys = rolling(hashes, window)[starts]
+    ordered = np.sort(keys)
+    repeated = np.zeros(SLOTS, bool)
+    repeated[ordered[1:][ordered[1:] == ordered[:-1]] % np.uint64(SLOTS)] = True
+    some = np.flatnonzero(repeated[keys % np.uint64(SLOTS)])
+    least = docs.copy()
+    keys, starts, docs = keys[some], starts[some], docs[some]
     order = np.lexsort((docs, keys))
     at = starts[order]
     new = np.ones(len(order), bool)
@@ -62,25 +98,34 @@ def least_owner(hashes: np.ndarray, starts: np.ndarray, docs: np.ndarray, window
         new[same] |= hashes[at[same] + i] != hashes[at[same - 1] + i]
     owner = np.empty(len(order), np.int64)
     owner[order] = docs[order][np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
-    return owner
+    least[some] = owner
+    return least
 
 
-def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, list[bytes], np.ndarray]]:
-    """Documents as (ids, all words, first word of each and the end), some ``CHUNK`` words at a time.
+def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, bytes, np.ndarray, np.ndarray, np.ndarray]]:
+    """Documents as (ids, their text, first byte and end of every word, first word of each document and the end).
 
-    A longer document makes a chunk of its own.
+    A chunk has some ``CHUNK`` words; a longer document makes a chunk of its own.  White
+    space is turned into blanks.
     """
-    ids, words, starts = [], [], [0]
+
+    def chunk(ids: list, texts: list[bytes]) -> tuple:
+        text = b" ".join(texts).translate(_TO_SPACE)
+        begin, end = word_places(text)
+        first = np.cumsum([0] + [len(t) + 1 for t in texts])
+        return np.array(ids, np.int64), text, begin, end, np.searchsorted(begin, first)
+
+    ids, texts, size = [], [], 0
     for batch in batches:
         for doc, text in zip(batch["id"], batch["text"]):
             ids.append(doc)
-            words += (text or "").encode().split()
-            starts.append(len(words))
-            if len(words) >= CHUNK:
-                yield np.array(ids, np.int64), words, np.array(starts)
-                ids, words, starts = [], [], [0]
+            texts.append((text or "").encode())
+            size += len(texts[-1])
+            if size >= CHUNK * WORD_BYTES:
+                yield chunk(ids, texts)
+                ids, texts, size = [], [], 0
     if ids:
-        yield np.array(ids, np.int64), words, np.array(starts)
+        yield chunk(ids, texts)
 
 
 def _windows(starts: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -109,8 +154,8 @@ def frequent_groups(docs: DataFrame) -> np.ndarray:
     """
 
     def report(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for _, words, _ in _chunks(batches):
-            groups = rolling(word_hashes(words), GROUP)
+        for _, text, begin, end, _ in _chunks(batches):
+            groups = rolling(word_hashes(text, begin, end), GROUP)
             counts = np.bincount((groups % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
             yield pd.DataFrame({"slot": np.flatnonzero(counts > max(20, FREQUENT * len(groups)))})
 
@@ -134,11 +179,11 @@ def packed_windows(docs: DataFrame, frequent: np.ndarray, window: int, buckets:
 
         squeeze = zstandard.ZstdCompressor(level=1)
         common = np.unpackbits(frequent).astype(bool)
-        for ids, words, starts in _chunks(batches):
+        for ids, text, begin, end, starts in _chunks(batches):
             at, place = _windows(starts, window)
             if not len(at):
                 continue
-            hashes = word_hashes(words)
+            hashes = word_hashes(text, begin, end)
             owner = ids[place]
             settled = least_owner(hashes, at, owner, window) < owner
             found = _covered(ids, place[settled], (at - starts[place])[settled], window)
@@ -151,34 +196,33 @@ def packed_windows(docs: DataFrame, frequent: np.ndarray, window: int, buckets:
             edge = _runs(least, place, at - np.arange(len(at)))
             first, count = edge[:-1], np.diff(edge)
             bucket = ((least[first] * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(33)) % np.uint64(buckets)
-            text, ends = b" ".join(words), np.cumsum([len(w) + 1 for w in words])
-            begin, end = (ends[at[first]] - [len(words[i]) + 1 for i in at[first]]).tolist(), (ends[at[first] + count + window - 2] - 1).tolist()
             order = np.argsort(bucket, kind="stable")
-            cuts = _runs(bucket[order])
-            for a, b in zip(cuts[:-1], cuts[1:]):
-                some = order[a:b]
-                strings = b"\n".join([text[begin[i] : end[i]] for i in some])
-                yield pd.DataFrame(
-                    {
-                        "bucket": [int(bucket[some[0]])], "strings": [squeeze.compress(strings)],
-                        "docs": [ids[place[first[some]]].tobytes()], "starts": [(at[first[some]] - starts[place[first[some]]]).astype(np.int32).tobytes()],
-                    },
-                    columns=columns,
-                )
+            first, count, bucket = first[order], count[order], bucket[order]
+            runs = [text[a:b] for a, b in zip(begin[at[first]].tolist(), end[at[first] + count + window - 2].tolist())]
+            doc, start = ids[place[first]], (at[first] - starts[place[first]]).astype(np.int32)
+            cuts = _runs(bucket)
+            parts = list(zip(cuts[:-1].tolist(), cuts[1:].tolist()))
+            packed = {
+                "bucket": bucket[cuts[:-1]].astype(np.int64),
+                "strings": [squeeze.compress(b"\n".join(runs[a:b])) for a, b in parts],
+                "docs": [doc[a:b].tobytes() for a, b in parts],
+                "starts": [start[a:b].tobytes() for a, b in parts],
+            }
+            yield pd.DataFrame(packed, columns=columns)
 
     return docs.mapInPandas(pack, "bucket long, strings binary, docs binary, starts binary, doc long, covered binary")
 
 
 def _covered(ids: np.ndarray, place: np.ndarray, start: np.ndarray, window: int) -> pd.DataFrame:
     """Word ranges (first, end) covered by windows, one row per document; the windows are in order."""
-    rows = []
-    by_doc = _runs(place)
-    for a, b in zip(by_doc[:-1], by_doc[1:]) if len(place) else ():
-        s = start[a:b]
-        gap = np.flatnonzero(np.diff(s) > window) + 1
-        ranges = np.stack([s[np.append(0, gap)], s[np.append(gap - 1, len(s) - 1)] + window], axis=1)
-        rows.append((int(ids[place[a]]), ranges.astype(np.int32).tobytes()))
-    return pd.DataFrame(rows, columns=["doc", "covered"]).astype({"doc": "int64"})
+    if not len(place):
+        return pd.DataFrame({"doc": np.zeros(0, np.int64), "covered": []})
+    last = np.append((np.diff(start) > window) | (np.diff(place) != 0), True)
+    first = np.append(True, last[:-1])
+    ranges = np.stack([start[first], start[last] + window], axis=1).astype(np.int32)
+    by_doc = _runs(place[first])
+    covered = [ranges[a:b].tobytes() for a, b in zip(by_doc[:-1].tolist(), by_doc[1:].tolist())]
+    return pd.DataFrame({"doc": ids[place[first][by_doc[:-1]]], "covered": covered})
 
 
 def repeated_ranges(packed: DataFrame, window: int) -> DataFrame:
@@ -191,12 +235,14 @@ def repeated_ranges(packed: DataFrame, window: int) -> DataFrame:
         import zstandard
 
         expand = zstandard.ZstdDecompressor()
-        strings = [s.split() for row in rows for s in expand.decompress(row[0]).split(b"\n")]
+        text = b"\n".join([expand.decompress(row[0]) for row in rows])
         docs = np.concatenate([np.frombuffer(row[1], np.int64) for row in rows])
         offsets = np.concatenate([np.frombuffer(row[2], np.int32) for row in rows]).astype(np.int64)
-        begin = np.concatenate([[0], np.cumsum([len(s) for s in strings])])
-        hashes = word_hashes([w for s in strings for w in s])
-        del strings
+        word, end = word_places(text)
+        breaks = np.flatnonzero(np.frombuffer(text, np.uint8) == ord("\n"))
+        begin = np.concatenate([[0], np.searchsorted(word, breaks), [len(word)]])
+        hashes = word_hashes(text, word, end)
+        del text
         at, place = _windows(begin, window)
         owner = docs[place]
         later = least_owner(hashes, at, owner, window) < owner

@@ -370,3 +370,17 @@ def test_ten_million_blanks_are_packed(spark):
     docs = spark.range(1).select(F.lit(1).alias("doc_id"), F.concat(F.lit("a"), F.repeat(F.lit(" "), 10_000_000), F.lit("b")).alias("text"))
     packed = packing.pack_documents(docs).agg(F.sum("length"), F.max("piece")).first()
     assert packed[0] == 10_000_002 and packed[1] == 10_000_002 // 1024
+
+
+def test_words_are_found_and_hashed_by_their_bytes_alone():
+    # Text made up for the test: words around the borders of 8 and 64 bytes, some twice, between mixed white space.
+    lengths = [1, 2, 7, 8, 9, 15, 16, 17, 63, 64, 65, 72, 500]
+    words = [c * n for n in lengths for c in ("a", "é", "\0")] + ["a" * (n - 1) + "b" for n in lengths] + ["b" + "a" * n for n in lengths]
+    rng = random.Random(5)
+    mixed = rng.sample(words, len(words)) + words
+    text = "".join(rng.choice([" ", "\n", " \t", "\r\n", "\x0b\x0c"]) + w for w in mixed).encode()
+    begin, end = window_dedup.word_places(text)
+    found = [text[a:b] for a, b in zip(begin, end)]
+    assert found == text.split()
+    hashes = window_dedup.word_hashes(text, begin, end).tolist()
+    assert len(set(zip(found, hashes))) == len(set(hashes)) == len(set(found))
