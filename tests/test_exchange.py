@@ -179,3 +179,11 @@ def test_assigned_ids_avoid_supplied_and_each_other(spark):
     short = lambda kind, digits, draw: drawn_id(kind, 3, draw)
     got = assign_ids(many, given, short).collect()
     assert len({r.span_id for r in got}) == len({r.trace_id for r in got}) == 200
+
+
+def _shuffles(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange ")
+
+
+def test_spans_are_shuffled_once_to_be_nested(spark, sf001):
+    assert _shuffles(export_log.nested_spans_by_trace(exchange._spans_by_trace(spark, sf001))) == 1
