@@ -8,7 +8,7 @@ from collections import Counter
 import pandas as pd
 from pyspark.sql import functions as F
 
-from spantide.operators.versions import latest_spans
+from spantide.operators.versions import latest_spans, latest_traces
 from spantide.plans import exchange
 from spantide.sources import export_log
 from spantide.tables import read_table
@@ -187,3 +187,9 @@ def _shuffles(df):
 
 def test_spans_are_shuffled_once_to_be_nested(spark, sf001):
     assert _shuffles(export_log.nested_spans_by_trace(exchange._spans_by_trace(spark, sf001))) == 1
+
+
+def test_export_lines_shuffle_no_json_text(spark, sf001):
+    traces = latest_traces(read_table(spark, sf001, "trace_versions"))
+    # the spans once for their own lines and once for their traces, the traces for versions and for the join
+    assert _shuffles(export_log.export_lines_of(exchange._spans_by_trace(spark, sf001), traces)) <= 4
