@@ -53,8 +53,8 @@ def training_position(part: Column, slope: Column) -> Column:
     return F.when(start + root > 0, F.least(F.lit(1.0), 2 * part / (start + root))).otherwise(0.0)
 
 
-def curriculum(docs: DataFrame, weights: tuple[float, ...] = (1.0, 2.0, 3.0), slopes: tuple[float, ...] = (-0.5, 0.0, 0.5), most: float = 3.0, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", carry: tuple[str, ...] = ()) -> DataFrame:
-    """Training positions of every document.
+def curriculum(docs: DataFrame, weights: tuple[float, ...] = (1.0, 2.0, 3.0), slopes: tuple[float, ...] = (-0.5, 0.0, 0.5), most: float = 3.0, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", carry: tuple[str, ...] = (), ordered: bool = True) -> DataFrame:
+    """Training positions of every document, in order of first use unless ``ordered`` is false.
 
     Returns the id, ``size`` (words), ``source_size``, ``target`` (the source's), ``taken``
     (words taken, repeats counted), ``positions`` (one from 0 to 1 for each time that the
@@ -79,11 +79,13 @@ def curriculum(docs: DataFrame, weights: tuple[float, ...] = (1.0, 2.0, 3.0), sl
     uses = F.sequence(F.lit(0), F.lit(int(most)))
     at = lambda i: F.col("middle") + i * F.col("source_size")
     positions = F.when(F.col("size") > 0, F.transform(F.filter(uses, lambda i: at(i) < F.col("target")), lambda i: training_position(at(i) / F.col("target"), F.col("slope"))))
-    return (
+    mixed = (
         placed.withColumn("middle", middle)
         .withColumn("positions", F.coalesce(positions, F.array().cast("array<double>")))
         .select(F.col("row.id").alias(id_col), "size", "source_size", "target", (F.col("size") * F.size("positions")).alias("taken"), "positions", *[F.col(f"row.{c}") for c in carry])
     )
+    # unused documents come last
+    return mixed.orderBy(F.get("positions", F.lit(0)).asc_nulls_last()) if ordered else mixed
 
 
 def mixed_documents(docs: DataFrame, position_col: str | None = None, **options) -> DataFrame:
@@ -95,6 +97,6 @@ def mixed_documents(docs: DataFrame, position_col: str | None = None, **options)
     everything = F.struct(*[F.col(c) for c in docs.columns]).alias("document")
     used = [options.get(name, default) for name, default in (("id_col", "doc_id"), ("text_col", "text"), ("source_col", "source"))]
     whole = docs.select(*dict.fromkeys(used), everything)
-    mixed = curriculum(whole, carry=("document",), **options)
+    mixed = curriculum(whole, carry=("document",), ordered=False, **options)
     position = [F.col("position").alias(position_col)] if position_col else []
     return mixed.select("document", F.explode("positions").alias("position")).orderBy("position").select("document.*", *position)

@@ -325,6 +325,8 @@ def test_curriculum_meets_its_targets(spark, nothing):
     sizes = collections.Counter()
     for _, text, s in rows:
         sizes[s] += len(words_of(text))
+    first_uses = [min(r.positions, default=2) for r in got]
+    assert first_uses == sorted(first_uses)
     targets = slow_targets(sizes)
     by_source = {(s, sizes[s]): t for s, t in targets.items()}
     for (_, size), target in by_source.items():
