@@ -209,3 +209,9 @@ def test_request_hours_take_any_batch_id(spark, sf001, tmp_path):
     requests.withColumn("batch_id", F.col("batch_id") + 2**60).write.parquet(source)
     run_available(jobs.start_request_hours(spark, source, out, progress))
     assert_same_rows(jobs.current_request_hours(spark, out), streams.stream_ingest_to_hourly_stats(spark, sf001).toPandas())
+
+
+def test_a_single_file_is_streamed_from_any_store(spark, sf001):
+    # A path with a scheme is known to Spark only, as those of remote stores are.
+    remote = streams.stream_ingest_to_hourly_stats(spark, f"file://{os.path.abspath(sf001)}")
+    assert_same_rows(remote, streams.stream_ingest_to_hourly_stats(spark, sf001).toPandas())
