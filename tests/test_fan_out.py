@@ -2,10 +2,13 @@
 
 import os
 import tempfile
+import threading
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from spantide.plans import exchange
+from spantide.schemas import TABLES
 from spantide.sources.fan_out import FanOut, all_succeeded, fan_out, read_report
 from spantide.streaming.runner import read_batches, run_available, write_batch
 from spantide.tables import read_table, stream_table, table_path
@@ -54,3 +57,45 @@ def test_batch_of_a_failed_sink_comes_again(spark, sf001, tmp_path):
     assert all(r.batch_ok for r in read_report(spark, f"{out}/report").collect())
     sent = read_table(spark, sf001, "span_versions").count()
     assert [read_batches(spark, f"{out}/{name}").count() for name in sinks] == [sent, sent]
+
+
+def test_sinks_side_by_side_do_not_wait_for_each_other(spark, tmp_path):
+    both = threading.Barrier(2, timeout=60)
+
+    def broken(batch, batch_id):
+        both.wait()
+        raise RuntimeError("sink unavailable")
+
+    def to_parquet(batch, batch_id):
+        both.wait()
+        batch.write.parquet(f"{tmp_path}/batch={batch_id}")
+
+    results = fan_out(spark.range(10), 7, {"first": broken, "second": to_parquet}, attempts=1, side_by_side=True)
+    assert [(r.sink, r.ok, r.error) for r in results] == [
+        ("first", False, "RuntimeError: sink unavailable"),
+        ("second", True, None),
+    ]
+    assert spark.read.parquet(f"{tmp_path}/batch=7").count() == 10
+
+
+def test_span_log_reaches_both_sinks_at_once(spark, tmp_path, monkeypatch):
+    both, waited = threading.Barrier(2, timeout=60), []
+    write_table, to_json = exchange.write_batch, exchange.export_log.span_json
+
+    def meet():
+        waited.append(both.wait())
+
+    monkeypatch.setattr(exchange, "write_batch", lambda *args, **kwargs: (meet(), write_table(*args, **kwargs)))
+    monkeypatch.setattr(exchange.export_log, "span_json", lambda: (meet(), to_json())[1])
+    base, out = str(tmp_path / "tables"), str(tmp_path / "out")
+    # Spans made up for the test, in two files.
+    rows = [{"trace_id": "t", "span_id": f"s{i}", "start_time": 1.7e9 + i, "ingest_seq": i} for i in range(20)]
+    spark.createDataFrame(rows, TABLES["span_versions"]).repartition(2).write.parquet(table_path(base, "span_versions"))
+
+    report = exchange.fan_out(spark, base, out).collect()
+    assert sorted((r.batch_id, r.sink, r.batch_ok) for r in report) == [
+        (batch, sink, True) for batch in (0, 1) for sink in ("export_log", "span_table")
+    ]
+    assert len(waited) == 4
+    assert read_batches(spark, f"{out}/spans").count() == len(rows)
+    assert spark.read.text(f"{out}/export").count() == len(rows)
